@@ -1,0 +1,76 @@
+"""General DataFrame patterns that stay balanced when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_COPIES_PER_CHUNK = 100_000
+
+
+def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
+    """No rows, with columns given as DDL. The optimizer knows that it is empty."""
+    return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{columns}>>"))).limit(0)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    A later filter on an ordinary column is pushed below it with a copy of its expression, which
+    would parse the same JSON again. Filters stop at a generator, so the value is put through one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def greatest_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    columns: Sequence[str | Column],
+    **aggregates: Column,
+) -> DataFrame:
+    """``columns`` of each key's greatest row by ``order`` (null lowest), with any further aggregates.
+
+    Each task reduces its own rows before the shuffle, so a hot key sends one row per task.
+    """
+    best = F.max_by(F.struct(*columns), F.struct(*order)).alias("_best")
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.groupBy(*keys).agg(best, *named).select(*keys, "_best.*", *aggregates)
+
+
+def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on keys, nulls being equal, in a way that lets Spark split a hot key of ``left``.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
+    later step relies on the join's partitioning. A plain join next to an aggregation by the same
+    keys shares its shuffle and so is never split; a null-safe join always gets shuffles of its own.
+    Spark still broadcasts ``right`` when it finds it small enough.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Spread rows over all shuffle partitions, before a step that makes far more data than it reads.
+
+    With an explicit count, adaptive execution does not merge the partitions for being small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def repeat_rows(rows: DataFrame, copies: str, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
+    """Write out each row as often as its positive column ``copies`` says; many tasks share a large count."""
+    columns = [name for name in rows.columns if name != copies]
+    chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(chunk))))
+    size = F.least(F.col(copies) - F.col("_done"), F.lit(chunk)).cast("int")
+    repeated = spread(chunks, *columns, "_done").withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+    return repeated.select(*columns)
