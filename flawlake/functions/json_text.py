@@ -1,47 +1,37 @@
-"""Strict JSON on top of Spark's lenient parsers.
+"""Strict JSON on top of Spark's lenient parser, without leaving the JVM.
 
-Spark's JSON functions stop at the end of the first value, so they accept any trailing text. Here a
-text is placed inside an envelope, between two keys made from the text's own hash. The envelope
-parses cleanly, with exactly those two keys, only if the text is exactly one JSON value: a text that
-closed the envelope early or added to it would have to contain its own hash.
+``from_json`` stops at the end of the first value, so it accepts any trailing text. Here a text is
+placed inside an envelope, between two keys that no document can know, like a MIME boundary. The
+envelope parses cleanly, with exactly those two keys, only if the text is exactly one JSON value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+import uuid
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from flawlake.functions.basics import let
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_BOUNDARY = [uuid.uuid4().hex, uuid.uuid4().hex]
 
 # Every object fits this type and no other value does; the members are checked but not kept.
 _ANY_OBJECT = "struct<unused: string>"
 
+# What Spark makes of a list, object, boolean or number that it is asked to read as a string.
+_COULD_BE_NO_STRING = r'\A[\[{"]|\A(?:true|false|[-\d.E]+)\z'
+# The end of a number that Spark would respell, such as 1.10. A match inside a string only costs time.
+_FRACTION = r"[.eE+-]\d++\s*+[,}\]]"
 
-def _read_exactly(text: Column, data_type: str) -> Column:
-    """``struct<value>`` if the text is one strict JSON value that fits ``data_type``, else null."""
-
-    def read(seals: Column) -> Column:
-        envelope = F.concat(
-            F.lit('{"sealed":{"'), seals[0], F.lit('":'), text, F.lit(',"'), seals[1], F.lit('":null}}')
-        )
-        return let(
-            F.from_json(envelope, f"sealed map<string, {data_type}>, damage string", _STRICT),
-            lambda parsed: F.when(
-                parsed["damage"].isNull() & (F.map_keys(parsed["sealed"]) == seals),
-                F.struct(F.map_values(parsed["sealed"])[0].alias("value")),
-            ),
-        )
-
-    seals = let(F.xxhash64(text), lambda seal: F.array(seal, F.bitwise_not(seal)).cast("array<string>"))
-    return let(seals, read)
+# A Unicode noncharacter, reserved for a program's internal use.
+_MARK = chr(0xFFFF)
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
 
 
 def is_json(text: Column) -> Column:
@@ -54,47 +44,111 @@ def is_object(text: Column) -> Column:
     return _read_exactly(text, _ANY_OBJECT)["value"].isNotNull()
 
 
+def missing_keys(text: Column, required: Sequence[str]) -> Column:
+    """The required top-level keys that a JSON object lacks, in alphabetical order."""
+    return F.array_except(F.lit(sorted(required)).cast("array<string>"), F.json_object_keys(text))
+
+
+def text_members(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of some top-level members, each null unless it is a JSON string; null for a non-object."""
+
+    def only_strings(members: Column) -> Column:
+        def member(key: str) -> Column:
+            written_as_string = _string(F.from_json(text, f"`{key}` variant")[key]) == members[key]
+            return F.when(~members[key].rlike(_COULD_BE_NO_STRING) | written_as_string, members[key]).alias(key)
+
+        return F.when(members.isNotNull(), F.struct(*map(member, keys)))
+
+    return let(_read_exactly(text, _struct_of_strings(keys))["value"], only_strings)
+
+
+def text_elements(text: Column) -> Column:
+    """The elements of a strict JSON array, each null unless it is a string; null for any other text."""
+    return F.transform(_read_exactly(text, "array<variant>")["value"], _string)
+
+
 def parse_object(text: Column, struct_type: str) -> Column:
-    """The text as a struct if it is one strict JSON object, else null.
+    """The text as a struct whose leaves are strings, if it is one strict JSON object; else null.
 
-    A sound document is read in one pass. Only one with a value of the wrong type is read again, as
-    a variant, so that just that value becomes null and not the list around it.
+    At any depth, a value of the wrong shape is null, a number is the text it was written as, and
+    of repeated keys the last wins. Spark's own reading differs in all three, so the rare document
+    that has any of them is read again, level by level. All others take a single pass.
     """
-    tolerant = F.coalesce(
-        F.try_variant_get(F.try_parse_json(text), "$", struct_type), F.from_json(text, struct_type, _STRICT)
+    data_type = StructType.fromDDL(struct_type)
+    in_one_pass = let(
+        F.when(~text.rlike(_FRACTION), _read_exactly(text, struct_type)["value"]),
+        lambda value: F.when(_repeats_map_key(value, data_type), None).otherwise(value),
     )
-    return F.coalesce(_read_exactly(text, struct_type)["value"], F.when(is_object(text), tolerant))
+    return F.coalesce(in_one_pass, F.when(is_object(text), _read_members(_marked(text), data_type)))
 
 
-def text_members(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of some top-level members, each null unless it is a JSON string; null for a non-object."""
-    members = parse_object(text, f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>")
+def _read_exactly(text: Column, data_type: str) -> Column:
+    """``struct<value>`` if the text is one strict JSON value that fits ``data_type``, else null."""
+    before, after = _BOUNDARY
+    envelope = F.concat(F.lit(f'{{"sealed":{{"{before}":'), text, F.lit(f',"{after}":null}}}}'))
     return let(
-        members,
-        lambda found: F.when(found.isNotNull(), F.struct(*[_string(found[key]).alias(key) for key in keys])),
+        F.from_json(envelope, f"sealed map<string, {data_type}>, damage string", _STRICT),
+        lambda parsed: F.when(
+            parsed["damage"].isNull() & (F.map_keys(parsed["sealed"]) == F.lit(_BOUNDARY)),
+            F.struct(F.map_values(parsed["sealed"])[0].alias("value")),
+        ),
     )
 
 
-def text_elements(text: Column) -> Column:
-    """The elements of a strict JSON array, each null unless it is a string; null for any other text."""
-    return F.transform(_read_exactly(text, "array<variant>")["value"], _string)
+def _struct_of_strings(names: Iterable[str]) -> str:
+    fields = ", ".join(f"`{name}`: string" for name in names)
+    return f"struct<{fields}>"
 
 
 def _string(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def missing_keys(text: Column, required: Sequence[str]) -> Column:
-    """The required top-level keys that a JSON object lacks, in alphabetical order."""
-    return F.array_except(F.lit(sorted(required)).cast("array<string>"), F.json_object_keys(text))
+def _repeats_map_key(value: Column, data_type: DataType) -> Column:
+    """Whether a map anywhere in a parsed value holds a key twice, which ``from_json`` allows."""
+    if isinstance(data_type, MapType):
+        return (F.size(value) > 1) & (F.size(F.array_distinct(F.map_keys(value))) < F.size(value))
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda element: _repeats_map_key(element, data_type.elementType))
+    with_maps = [field for field in data_type if "map<" in field.dataType.simpleString()]
+    return reduce(operator.or_, (_repeats_map_key(value[f.name], f.dataType) for f in with_maps), F.lit(False))
+
 
+def _marked(text: Column) -> Column:
+    """Turn numbers into marked strings, and mark the strings that could be taken for a list or an object."""
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
+    return F.regexp_replace(quoted, r'"(?=[\[{])', f'"{_MARK}')
 
-def last_key_wins(parsed_map: Column) -> Column:
-    """Keep the last value of each key. ``from_json`` leaves all repeats of a key in a map."""
-    keys = F.map_keys(parsed_map)
-    last_entries = F.filter(
-        F.map_entries(parsed_map),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"]),
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, rf'"{_MARK}([-+.\deE]+)"|{_MARK}(?=[-\d\[{{])', "$1")
+
+
+def _read_members(marked: Column, struct_type: StructType) -> Column:
+    return let(
+        F.from_json(marked, _struct_of_strings(struct_type.names)),
+        lambda members: F.struct(*[_read_value(members[f.name], f.dataType).alias(f.name) for f in struct_type]),
     )
-    has_repeats = (F.size(parsed_map) > 1) & (F.size(F.array_distinct(keys)) < F.size(parsed_map))
-    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(parsed_map)
+
+
+def _read_value(marked: Column, data_type: DataType) -> Column:
+    """Read one level as strings, which cannot fail, and each of those strings as the next level."""
+    if isinstance(data_type, StructType):
+        return F.when(marked.startswith("{"), _read_members(marked, data_type))
+    if isinstance(data_type, ArrayType):
+        elements = F.when(marked.startswith("["), F.from_json(marked, "array<string>"))
+        return F.transform(elements, lambda element: _read_value(element, data_type.elementType))
+    if isinstance(data_type, MapType):
+        pairs = F.map_entries(F.from_json(marked, "map<string, string>"))
+        return F.when(marked.startswith("{"), let(pairs, _last_value_per_key))
+    return _unmarked(marked)
+
+
+def _last_value_per_key(pairs: Column) -> Column:
+    def is_last(pair: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(pairs["key"], index + 2, F.size(pairs)), pair["key"])
+
+    def unmarked(pair: Column) -> Column:
+        return F.struct(_unmarked(pair["key"]), _unmarked(pair["value"]))
+
+    return F.map_from_entries(F.transform(F.filter(pairs, is_last), unmarked))

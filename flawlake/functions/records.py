@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from flawlake.functions.basics import concat_lists, distinct_values, first_non_null, let
 from flawlake.functions.json_text import text_elements
 
+SEVERITY_LABELS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
+
 
 def entries(*fields: str) -> Column:
     """The record's entries with only some fields, so that a Parquet scan leaves the others unread."""
@@ -93,7 +95,7 @@ def intervals(events: Column) -> Column:
 def severity_label() -> Column:
     """The source's own severity label in upper case, if it is one of the four known ones."""
     label = F.upper(F.col("database_specific")["severity"])
-    return F.when(label.isin("LOW", "MEDIUM", "HIGH", "CRITICAL"), label)
+    return F.when(label.isin(*SEVERITY_LABELS), label)
 
 
 def weakness_ids() -> Column:

@@ -12,12 +12,17 @@ def size_and_text(content: Column) -> list[Column]:
     return [size, F.try_validate_utf8(content.cast("string")).alias("value")]
 
 
+def digest(text: Column) -> Column:
+    """The 32 bytes of a text's SHA-256, which stand in for it in comparisons."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def words(text: Column) -> Column:
     """The runs of ASCII letters and digits, in lower case.
 
     Other characters go first, because some of them (the Kelvin sign) lower to an ASCII letter.
     """
-    return F.array_remove(F.split(F.lower(F.regexp_replace(text, "[^A-Za-z0-9 ]+", " ")), " "), "")
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"\P{Alnum}+", " ")), " "), "")
 
 
 def url_host(url: Column) -> Column:

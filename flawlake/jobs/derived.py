@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawlake.operators import aliases, current, learning, revisions, sketches
-from flawlake.operators.revisions import ID
+from flawlake.schema import ID
 from flawlake.schema import DAY, DAY_COLUMNS, FIX
 from flawlake.sources.lake import Lake
 from flawlake.sources.scratch import materialize

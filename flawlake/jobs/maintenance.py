@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flawlake.operators import loads
-from flawlake.operators.frames import skew_join, spread
-from flawlake.operators.revisions import ID
+from flawlake.frames import skew_join, spread
+from flawlake.schema import ID
 from flawlake.schema import DAY, DAY_COLUMNS
 from flawlake.sources.lake import Lake
 from flawlake.sources.scratch import materialize

@@ -15,7 +15,7 @@ from flawlake.functions.records import entries
 from flawlake.jobs.intake import ingest_day, run_gate
 from flawlake.operators import gate
 from flawlake.operators.flatten import fixed_version_rows, vulnerability_rows
-from flawlake.operators.frames import skew_join
+from flawlake.frames import skew_join
 from flawlake.operators.parsing import parse_records, without_blank
 from flawlake.run_date import RunDate
 from flawlake.schema import DAY, DOCUMENT, REQUIRED_KEYS, SOURCES

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flawlake.operators.revisions import ID, LOAD_ORDER
+from flawlake.schema import ID, LOAD_ORDER
 from flawlake.operators.scans import cut_into_blocks, running
 from flawlake.schema import PACKAGE
 
@@ -29,8 +29,9 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join each package's spans that overlap or are at most ``gap`` apart."""
     in_order = Window.partitionBy(*PACKAGE).orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    longest_pause = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
     return (
-        spans.withColumn("starts_burst", F.col("first_at") - reached > F.make_dt_interval(secs=F.lit(gap.total_seconds())))
+        spans.withColumn("starts_burst", F.col("first_at") - reached > longest_pause)
         .withColumn("burst", F.count_if("starts_burst").over(in_order))
         .groupBy(*PACKAGE, "burst")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("updates").alias("updates"))
@@ -44,10 +45,9 @@ def fix_transitions(records: DataFrame) -> DataFrame:
     A record is stale, and passed over, if an earlier one has a later ``load_date``. The previous
     record that counts is therefore the greatest earlier one by load date and id: a running maximum.
     """
-    blocks = cut_into_blocks(records, [ID], ["record_id"])
-    previous = {"previous": F.struct(*LOAD_ORDER, "has_fix")}
+    blocks = cut_into_blocks(records, [ID], ["record_id"]).withColumn("previous", F.struct(*LOAD_ORDER, "has_fix"))
     return (
-        running(blocks, [ID], ["record_id"], F.max, previous, include_current=False)
+        running(blocks, [ID], ["record_id"], {"previous": F.max}, inclusive=False)
         .where((F.col("load_date") >= F.col("previous.load_date")) & (F.col("has_fix") != F.col("previous.has_fix")))
         .select(
             "record_id",

@@ -11,8 +11,9 @@ from flawlake.functions.basics import concat_lists, distinct_values
 from flawlake.functions.cvss import rating
 from flawlake.functions.records import fixed_values, weakness_ids
 from flawlake.functions.text import repository_name, url_host
-from flawlake.operators.frames import with_costly_column
-from flawlake.operators.revisions import ID, last_records
+from flawlake.frames import with_costly_column
+from flawlake.operators.revisions import last_records
+from flawlake.schema import ID
 
 
 def base_scores(advisories: DataFrame, severity_type: str, score: Callable[[Column], Column]) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from flawlake.functions.basics import distinct_values
 from flawlake.functions.records import distinct_packages, has_fix, severity_label
-from flawlake.operators.frames import greatest_per_key, skew_join
+from flawlake.frames import greatest_per_key, skew_join
 from flawlake.operators.graphs import connected_components, nearest_origins
-from flawlake.operators.revisions import ID, LOAD_ORDER, last_records
+from flawlake.operators.revisions import last_records
+from flawlake.schema import ID, LOAD_ORDER
 from flawlake.sources.scratch import materialize
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from flawlake.functions.dates import instant
 from flawlake.functions.records import distinct_fixes
-from flawlake.operators.frames import greatest_per_key, skew_join, union_all, with_costly_column
-from flawlake.operators.revisions import ID, identified, last_records
+from flawlake.frames import greatest_per_key, skew_join, union_all, with_costly_column
+from flawlake.operators.revisions import identified, last_records
+from flawlake.schema import ID
 from flawlake.schema import DAY, FIX
 
 

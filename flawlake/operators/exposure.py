@@ -1,29 +1,30 @@
-"""Which installed package versions the live advisories affect.
-
-Joining installs to intervals by package would pair every install of a popular package with all its
-advisories. Instead the interval bounds and the installed versions are laid on one line per package,
-in version order, and a running sum tells how many advisories cover each position.
-"""
+"""Which installed package versions the live advisories affect."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flawlake.frames import skew_join, with_costly_column
 from flawlake.functions.basics import concat_lists
-from flawlake.functions.records import entries, fixed_values, intervals, is_named, package_columns
-from flawlake.functions.versions import ECOSYSTEM_ORDERS, just_above, ordered_key, semver_key, version_order
-from flawlake.operators.frames import skew_join, union_all, with_costly_column
-from flawlake.operators.revisions import ID, live_records
-from flawlake.operators.scans import cut_into_blocks, running
-from flawlake.schema import PACKAGE
+from flawlake.functions.records import (
+    SEVERITY_LABELS,
+    entries,
+    fixed_values,
+    intervals,
+    is_named,
+    package_columns,
+    severity_label,
+)
+from flawlake.functions.versions import ECOSYSTEM_ORDERS, ordered_key, semver_key, version_order
+from flawlake.operators.coverage import ADVISORY_COUNTS, coverage, with_counts, with_extent
+from flawlake.operators.revisions import live_records
+from flawlake.operators.scans import running
+from flawlake.schema import ID, PACKAGE
 
 INSTALL = (*PACKAGE, "installed_version")
-_POSITION = (*PACKAGE, "position")
-
-SortKey = Callable[[Column], Column]
 
 
 def semver_exposure(advisories: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def semver_exposure(advisories: DataFrame, inventory: DataFrame) -> DataFrame:
 
     Both counts are null for a version that is not strict SemVer.
     """
-    return _exposure(advisories, inventory, "SEMVER", semver_key)
+    return _exposure(advisories, inventory, "SEMVER", semver_key(F.col("version")))
 
 
 def ecosystem_exposure(
@@ -39,37 +40,58 @@ def ecosystem_exposure(
 ) -> DataFrame:
     """Like ``semver_exposure`` for ECOSYSTEM ranges, in the ``version_order`` of each install's ecosystem."""
     order = version_order(F.col("ecosystem"), orders)
-    exposure = _exposure(advisories, inventory, "ECOSYSTEM", lambda version: ordered_key(order, version))
+    exposure = _exposure(advisories, inventory, "ECOSYSTEM", ordered_key(order, F.col("version")))
     return exposure.withColumn("version_order", order)
 
 
+def findings_by_severity(advisories: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per service, the findings of ``semver_exposure`` by the severity that their advisories state.
+
+    ``unchecked_installs`` have no strict SemVer version, so nothing is known about them.
+    """
+    counts = {
+        **{f"{label.lower()}_findings": f"label = '{label}'" for label in reversed(SEVERITY_LABELS)},
+        "unrated_findings": "label IS NULL",
+        "fixable_findings": ADVISORY_COUNTS["fixable_count"],
+    }
+    installs = _exposure(advisories, inventory, "SEMVER", semver_key(F.col("version")), counts)
+    return installs.groupBy("service_id").agg(
+        F.count("*").alias("installs"),
+        F.count_if(F.col("fixable_findings").isNull()).alias("unchecked_installs"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
+    )
+
+
 def lowest_safe_versions(advisories: DataFrame, inventory: DataFrame) -> DataFrame:
     """For each affected SemVer install, the lowest higher fix that no live advisory affects."""
+    sort_key = semver_key(F.col("version"))
     installs = inventory.groupBy(*INSTALL).agg(F.count_distinct("service_id").alias("services"))
-    coverage = _coverage(_bounds(advisories, "SEMVER", semver_key), installs, semver_key)
+    installs = _placed(installs, "installed_version", sort_key)
+    covered = coverage(_live_intervals(advisories, "SEMVER", sort_key), installs, PACKAGE)
     safe = F.when((F.col("advisory_count") == 0) & F.col("fix").isNotNull(), F.struct("position", "fix"))
-    ahead = running(coverage, PACKAGE, ["position"], F.min, {"safe": safe}, descending=True)
-    affected = ahead.where(F.col("is_installed") & (F.col("advisory_count") > 0))
-    placed = with_costly_column(installs, "position", semver_key(F.col("installed_version")))
-    return skew_join(placed, affected, _POSITION).select(*INSTALL, F.col("safe.fix").alias("safe_version"), "services")
+    ahead = running(covered, PACKAGE, ["position"], F.min, {"safe": safe}, descending=True)
+    affected = skew_join(installs, ahead.where(F.col("advisory_count") > 0), [*PACKAGE, "position"])
+    return affected.select(*INSTALL, F.col("safe.fix").alias("safe_version"), "services")
 
 
-def _exposure(advisories: DataFrame, inventory: DataFrame, range_type: str, sort_key: SortKey) -> DataFrame:
-    coverage = _coverage(_bounds(advisories, range_type, sort_key), inventory, sort_key).where("is_installed")
-    installs = inventory.select("service_id", *INSTALL).distinct()
-    placed = with_costly_column(installs, "position", sort_key(F.col("installed_version")))
-    counts = [
-        F.when(F.col("position").isNotNull(), F.coalesce(name, F.lit(0))).alias(name)
-        for name in ("advisory_count", "fixable_count")
-    ]
-    return skew_join(placed, coverage, _POSITION, "left").select(*installs.columns, *counts)
+def _exposure(
+    advisories: DataFrame,
+    inventory: DataFrame,
+    range_type: str,
+    sort_key: Column,
+    counts: Mapping[str, str] = ADVISORY_COUNTS,
+) -> DataFrame:
+    installs = _placed(inventory.select("service_id", *INSTALL).distinct(), "installed_version", sort_key)
+    return with_counts(installs, _live_intervals(advisories, range_type, sort_key), PACKAGE, counts)
 
 
-def _bounds(advisories: DataFrame, range_type: str, sort_key: SortKey) -> DataFrame:
-    """Two rows per usable interval: ``step`` +1 at its first position and -1 just after its last.
+def _placed(rows: DataFrame, version: str, sort_key: Column, name: str = "position") -> DataFrame:
+    """Add the position of a version. ``sort_key`` is an expression over the columns ``version`` and ``ecosystem``."""
+    return with_costly_column(rows.withColumn("version", F.col(version)), name, sort_key).drop("version")
 
-    An interval that holds no version has steps of 0, but its ``fix`` may still be an upgrade target.
-    """
+
+def _live_intervals(advisories: DataFrame, range_type: str, sort_key: Column) -> DataFrame:
+    """The intervals in the live advisories' ranges of a type, with package, severity ``label`` and extent."""
 
     def ranges_of(entry: Column) -> Column:
         chosen = F.filter(entry["ranges"], lambda version_range: version_range["type"] == range_type)
@@ -80,59 +102,12 @@ def _bounds(advisories: DataFrame, range_type: str, sort_key: SortKey) -> DataFr
 
     ranges = concat_lists(F.transform(entries("package", "ranges"), ranges_of)).alias("ranges")
     paired = (
-        live_records(advisories, ranges)
-        .select(ID, F.inline("ranges"))
-        .select(ID, *PACKAGE, F.inline(intervals(F.col("events"))))
-    )
-    keyed = with_costly_column(paired, "keys", F.transform(F.array("introduced_version", "end_version"), sort_key))
-    first_key, end_key, kind = F.col("keys")[0], F.col("keys")[1], F.col("end_kind")
-    start = F.when(F.col("introduced_version") == "0", "").otherwise(first_key)
-    stop = F.when(kind == "last_affected", just_above(end_key)).otherwise(end_key)
-    weight = ((kind == "open") | (start < stop)).cast("int")
-
-    def bound(position: Column, step: Column, fix: Column) -> Column:
-        return F.struct(position.alias("position"), step.alias("step"), fix.alias("fix"))
-
-    both = F.array(bound(start, weight, F.lit(None)), bound(stop, -weight, F.when(kind == "fixed", F.col("end_version"))))
-    return (
-        keyed.where(start.isNotNull() & ((kind == "open") | end_key.isNotNull()))
-        .select(ID, *PACKAGE, (kind == "fixed").alias("is_fixable"), F.inline(both))
-        .where(F.col("position").isNotNull())
-    )
-
-
-def _coverage(bounds: DataFrame, installs: DataFrame, sort_key: SortKey) -> DataFrame:
-    """Per package and position, the ``advisory_count`` and ``fixable_count`` that cover it, in blocks.
-
-    An advisory's own intervals may overlap, so only the steps that take its own depth from or to
-    zero count. That window holds the bounds of a single record.
-    """
-    own_bounds = (
-        Window.partitionBy(ID, *PACKAGE).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-
-    def net(step: Column) -> Column:
-        depth = F.sum(step).over(own_bounds)
-        return (depth > 0).cast("int") - (depth - step > 0).cast("int")
-
-    step = F.col("step")
-    steps = bounds.select(
-        *_POSITION, "fix", net(step).alias("step"), net(step * F.col("is_fixable").cast("int")).alias("fixable_step")
-    )
-    versions = installs.select(*INSTALL).dropna().distinct()
-    probes = with_costly_column(versions, "position", sort_key(F.col("installed_version"))).dropna()
-    line = (
-        union_all([steps, probes])
-        .groupBy(*_POSITION)
-        .agg(
-            F.coalesce(F.sum("step"), F.lit(0)).alias("step"),
-            F.coalesce(F.sum("fixable_step"), F.lit(0)).alias("fixable_step"),
-            F.min("fix").alias("fix"),
-            (F.count("installed_version") > 0).alias("is_installed"),
-        )
+        live_records(advisories, ranges, severity_label().alias("label"))
+        .select(ID, "label", F.inline("ranges"))
+        .select(ID, "label", *PACKAGE, F.inline(intervals(F.col("events"))))
     )
-    counts = {"advisory_count": F.col("step"), "fixable_count": F.col("fixable_step")}
-    return running(cut_into_blocks(line, PACKAGE, ["position"]), PACKAGE, ["position"], F.sum, counts)
+    opened = _placed(paired, "introduced_version", sort_key, "introduced_at")
+    return with_extent(_placed(opened, "end_version", sort_key, "end_at"))
 
 
 def listed_exposure(advisories: DataFrame, inventory: DataFrame) -> DataFrame:

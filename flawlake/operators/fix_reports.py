@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from flawlake.functions.dates import instant, stored_day
 from flawlake.functions.versions import semver_key
-from flawlake.operators.frames import skew_join, with_costly_column
+from flawlake.frames import skew_join, with_costly_column
 from flawlake.operators.loads import fill_calendar
-from flawlake.operators.revisions import ID
+from flawlake.schema import ID
 from flawlake.schema import FIX, PACKAGE
 
 

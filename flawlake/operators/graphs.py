@@ -1,38 +1,95 @@
-"""Graph algorithms as repeated joins. Each step is written to shared storage, so none is ever redone."""
+"""Graph algorithms as repeated joins. Each step is written to shared storage, so none is ever redone.
+
+Links are rows ``(node, peer)`` of text and have no direction. A piece of a graph is left to a single
+task only after its links have been counted and found to be at most ``task_links``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.operators.frames import skew_join, union_all
+from flawlake.frames import skew_join, union_all
+from flawlake.operators import small_graphs
 from flawlake.sources.scratch import Workspace, materialize
 
+# About 100 MB and one second in a Python worker, which is less than another pass of joins would take.
+TASK_LINKS = 300_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected links ``(node, peer)``, each node's ``component``: one member that stands for it.
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """Each node that has a link to another, with its ``component``: one member that stands for it.
 
-    Only nodes with a link to another node are returned. Each pass merges every node into its
-    neighbour of the least hash, which shrinks the graph by a constant factor on average. So even
-    a long chain takes a logarithmic number of passes, and a hub is never gathered in one task
-    (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    Each pass merges every node into its neighbour of the least hash, which shrinks the graph by a
+    constant factor on average. So even a long chain takes a logarithmic number of passes, and a hub
+    is never gathered in one task (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    ``links`` is read twice, so it should be cheap to compute.
     """
     with Workspace(links.sparkSession, "components") as work:
-        links, remaining = work.keep(_between_distinct_nodes(links))
-        merges = []
-        while remaining:
+        links, merges = _without_loops(links), []
+        while True:
             merged, _ = work.keep(_merge_targets(links, seed=len(merges)))
             merges.append(merged)
-            links, remaining = work.keep(_between_distinct_nodes(_relabel(_relabel(links, "node", merged), "peer", merged)))
-        components = merges.pop() if merges else links.toDF("node", "component")
+            links, remaining = work.keep(_each_once(_relabel(_relabel(links, "node", merged), "peer", merged)))
+            if remaining <= task_links:
+                break
+        components = links.coalesce(1).mapInArrow(small_graphs.components, "node string, component string")
         for merged in reversed(merges):
             components = _relabel(merged, "component", components)
         return materialize(components, "components")
 
 
-def _between_distinct_nodes(links: DataFrame) -> DataFrame:
+def nearest_origins(links: DataFrame, origins: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+    """Each ``node`` that is connected to an origin, with the fewest ``hops`` and the least such ``origin``.
+
+    Components are independent, so the small ones are searched side by side in a single step, however
+    long their chains are. Only a component that is too large for a task takes a join per level.
+    """
+    with Workspace(links.sparkSession, "search") as work:
+        # An origin is written as a link to itself, so that it travels with its component.
+        graph, _ = work.keep(_each_once(links).union(origins.select("node", "node")))
+        placed = _relabel(graph.withColumn("component", F.col("node")), "component", connected_components(graph))
+        sizes = placed.groupBy("component").agg(F.count("*").alias("links"))
+        large, any_large = work.keep(sizes.where(F.col("links") > task_links).select("component"))
+        found = [
+            skew_join(placed, large, ["component"], "left_anti")
+            .repartition("component")
+            .sortWithinPartitions("component")
+            .select("component", "node", "peer")
+            .mapInArrow(small_graphs.nearest_origins, "node string, hops int, origin string")
+        ]
+        if any_large:
+            found += _search_levels(skew_join(placed, large, ["component"], "left_semi"), work)
+        return materialize(union_all(found), "distances")
+
+
+def _search_levels(graph: DataFrame, work: Workspace) -> list[DataFrame]:
+    """A breadth-first search from all origins at once.
+
+    A neighbour of one level can only lie in that level, the one before or the one after, so a step
+    never looks further back.
+    """
+    links, _ = work.keep(_both_ways(_without_loops(graph)))
+    origins = graph.where(F.col("node") == F.col("peer"))
+    level, found = work.keep(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
+    levels = [level]
+    while found:
+        reached = skew_join(links, level, ["node"]).select(
+            F.col("peer").alias("node"), (F.col("hops") + 1).alias("hops"), "origin"
+        )
+        best = union_all([*levels[-2:], reached]).groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
+        level, found = work.keep(best.select("node", "best.*").where(F.col("hops") == len(levels)))
+        levels.append(level)
+    return levels
+
+
+def _without_loops(links: DataFrame) -> DataFrame:
+    return links.where(F.col("node") != F.col("peer"))
+
+
+def _each_once(links: DataFrame) -> DataFrame:
     ends = [F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer")]
-    return links.where(F.col("node") != F.col("peer")).select(*ends).distinct()
+    return _without_loops(links).select(*ends).distinct()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -42,31 +99,11 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     """Each node with the one of least hash among itself and its neighbours, as its ``component``."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in ("node", "peer")]
-    return _both_ways(links).groupBy("node").agg(F.min(F.least(*ranked))["name"].alias("component"))
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in ("node", "peer")]
+    return _both_ways(links).groupBy("node").agg(F.min(F.least(*ends))["name"].alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components; a node without one stays."""
     joined = skew_join(rows, components.toDF(column, "_label"), [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each node that undirected links connect to an origin: the fewest ``hops``, and the least such ``origin``.
-
-    This is a breadth-first search from all origins at once. A neighbour of one level can only lie
-    in that level, the one before or the one after, so a step never looks further back.
-    """
-    with Workspace(links.sparkSession, "search") as work:
-        links, _ = work.keep(_both_ways(_between_distinct_nodes(links)))
-        level, found = work.keep(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
-        levels = [level]
-        while found:
-            reached = skew_join(links, level, ["node"]).select(
-                F.col("peer").alias("node"), (F.col("hops") + 1).alias("hops"), "origin"
-            )
-            best = union_all([*levels[-2:], reached]).groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
-            level, found = work.keep(best.select("node", "best.*").where(F.col("hops") == len(levels)))
-            levels.append(level)
-        return materialize(union_all(levels), "distances")

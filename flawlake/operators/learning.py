@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from flawlake.functions.records import description
 from flawlake.functions.text import words
-from flawlake.operators.revisions import ID, last_records
+from flawlake.operators.revisions import last_records
+from flawlake.schema import ID
 
 # Every task gets a copy of the model: at most this many weights (32 MiB) and words.
 _MAX_WEIGHTS = 1 << 22

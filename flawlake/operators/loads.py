@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flawlake.functions.basics import greatest_common_divisor
 from flawlake.functions.dates import stored_day
-from flawlake.operators.frames import repeat_rows, skew_join, union_all
+from flawlake.frames import repeat_rows, skew_join, union_all
 from flawlake.schema import DAY
 
 

@@ -12,8 +12,9 @@ from flawlake.functions.basics import ascii_lower, concat_lists, distinct_values
 from flawlake.functions.dates import stored_day
 from flawlake.functions.records import description, entries, fixed_values
 from flawlake.functions.text import purl_parts, words
-from flawlake.operators.frames import greatest_per_key, skew_join, union_all
-from flawlake.operators.revisions import ID, last_records
+from flawlake.frames import greatest_per_key, skew_join, union_all
+from flawlake.operators.revisions import last_records
+from flawlake.schema import ID
 from flawlake.sources.scratch import materialize
 
 ADVISORY_BY_ID = """

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.operators.frames import skew_join, spread
+from flawlake.frames import skew_join, spread
 
 # A term is looked for by its leading piece of the greatest of these widths that fits.
 _ANCHOR_WIDTHS = (0, 1, 2, 4, 8, 16, 32)

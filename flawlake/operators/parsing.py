@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.functions.basics import let
-from flawlake.functions.json_text import last_key_wins, parse_object
-from flawlake.operators.frames import with_costly_column
+from flawlake.frames import with_costly_column
+from flawlake.functions.json_text import parse_object
 from flawlake.schema import DOCUMENT
 
 
-def parse_records(documents: DataFrame) -> DataFrame:
-    """Add the eleven declared fields of each ``value``, and ``malformed``.
+def parse_records(documents: DataFrame, document_type: str = DOCUMENT) -> DataFrame:
+    """Add the declared fields of each ``value``, and ``malformed``.
 
     A text that is not one strict JSON object is malformed, and all its fields are null. In an
     object, a value of the wrong shape is null, a number becomes text, and of repeated keys the last wins.
     """
-    record = let(parse_object(F.col("value"), DOCUMENT), _without_repeated_keys)
-    parsed = with_costly_column(documents, "record", record)
+    parsed = with_costly_column(documents, "record", parse_object(F.col("value"), document_type))
     return parsed.select(*documents.columns, F.col("record").isNull().alias("malformed"), "record.*")
 
 
@@ -27,19 +25,6 @@ def without_blank(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("value").rlike(r"\S"))
 
 
-def _without_repeated_keys(record: Column) -> Column:
-    def clean_range(version_range: Column) -> Column:
-        return version_range.withField("events", F.transform(version_range["events"], last_key_wins))
-
-    def clean_map(holder: Column) -> Column:
-        return holder.withField("database_specific", last_key_wins(holder["database_specific"]))
-
-    def clean_entry(entry: Column) -> Column:
-        return clean_map(entry).withField("ranges", F.transform(entry["ranges"], clean_range))
-
-    return clean_map(record).withField("affected", F.transform(record["affected"], clean_entry))
-
-
 def record_outlines(records: DataFrame) -> DataFrame:
     """One flat line per parsed file: its id, the lengths of its lists, and its severity."""
     listed = F.transform("affected.versions", lambda versions: F.coalesce(F.array_size(versions), F.lit(0)))

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from flawlake.functions.basics import distinct_values
 from flawlake.functions.dates import instant
 from flawlake.functions.records import distinct_fixes
-from flawlake.operators.frames import greatest_per_key
+from flawlake.frames import greatest_per_key
 from flawlake.operators.scans import cut_into_blocks, running
-from flawlake.schema import DAY
-
-ID = "vulnerability_id"
-LOAD_ORDER = ("load_date", "record_id")
+from flawlake.functions.text import digest
+from flawlake.schema import DAY, ID, LOAD_ORDER
 
 
 def identified(advisories: DataFrame) -> DataFrame:
@@ -67,33 +65,26 @@ def description_versions(advisories: DataFrame) -> DataFrame:
 def revision_differences(advisories: DataFrame) -> DataFrame:
     """For each record with a predecessor: whether its text changed, and how many aliases and fixes did.
 
-    Predecessors are found on the narrow keys alone, with a scan that splits an advisory of very many
-    records. The contents are then joined on by ``record_id``, which is unique and so never skewed.
+    Texts are compared by their SHA-256 digests, so they are never shuffled. The predecessor is a running
+    maximum in load order, which splits an advisory of very many records over many tasks.
     """
-    records = identified(advisories)
-    blocks = cut_into_blocks(records.select(ID, *LOAD_ORDER), [ID], LOAD_ORDER)
-    scanned = running(blocks, [ID], LOAD_ORDER, F.max, {"previous": F.struct(*LOAD_ORDER)}, include_current=False)
-    pairs = scanned.select("record_id", ID, F.col("previous.record_id").alias("previous_record_id"))
-    content = F.struct(
-        F.unhex(F.sha2(F.to_json(F.array("summary", "details")), 256)).alias("text"),
+    records = identified(advisories).select(
+        ID,
+        *LOAD_ORDER,
+        digest(F.to_json(F.array("summary", "details"))).alias("text"),
         distinct_values(F.col("aliases")).alias("aliases"),
         distinct_fixes().alias("fixes"),
     )
-    newer = records.select("record_id", content.alias("newer"))
-    older = newer.toDF("previous_record_id", "older")
-
-    def only_in(side: str, other: str, part: str) -> Column:
-        return F.size(F.array_except(f"{side}.{part}", f"{other}.{part}"))
-
-    return (
-        pairs.join(newer, "record_id")
-        .join(older, "previous_record_id")
-        .select(
-            *pairs.columns,
-            (F.col("newer.text") != F.col("older.text")).alias("text_changed"),
-            only_in("newer", "older", "aliases").alias("aliases_added"),
-            only_in("older", "newer", "aliases").alias("aliases_removed"),
-            only_in("newer", "older", "fixes").alias("fixes_added"),
-            only_in("older", "newer", "fixes").alias("fixes_removed"),
-        )
+    blocks = cut_into_blocks(records, [ID], LOAD_ORDER)
+    older = F.struct(*LOAD_ORDER, "text", "aliases", "fixes")
+    pairs = running(blocks.withColumn("older", older), [ID], LOAD_ORDER, {"older": F.max}, inclusive=False)
+    return pairs.where(F.col("older").isNotNull()).select(
+        "record_id",
+        ID,
+        F.col("older.record_id").alias("previous_record_id"),
+        (F.col("text") != F.col("older.text")).alias("text_changed"),
+        F.size(F.array_except("aliases", "older.aliases")).alias("aliases_added"),
+        F.size(F.array_except("older.aliases", "aliases")).alias("aliases_removed"),
+        F.size(F.array_except("fixes", "older.fixes")).alias("fixes_added"),
+        F.size(F.array_except("older.fixes", "fixes")).alias("fixes_removed"),
     )

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flawlake.sources.scratch import materialize
 
-BLOCK = "_block"
+_BLOCK = "_block"
 _CARRY = "_carry"
 
 
@@ -23,7 +23,7 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     The cuts come from a sample, so the rows are written out: all readers then see the same blocks.
     """
-    blocks = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+    blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
     return materialize(blocks, "blocks")
 
 
@@ -31,30 +31,31 @@ def running(
     blocks: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    aggregate: Callable[[Column | str], Column],
-    values: Mapping[str, Column],
-    include_current: bool = True,
+    aggregates: Mapping[str, Callable[[str], Column]],
+    inclusive: bool = True,
     descending: bool = False,
 ) -> DataFrame:
-    """Add, for each named value, its aggregate over the group's rows so far.
+    """Replace each named column by its aggregate over the group's rows so far, with or without the row itself.
 
-    ``aggregate`` must be able to combine its own results, as ``sum``, ``min`` and ``max`` do.
+    An aggregate must be able to combine its own results, as ``sum``, ``min`` and ``max`` do.
     """
+
+    def over(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()}
+
     direction = F.desc if descending else F.asc
-    rows = blocks.withColumns(dict(values))
-    totals = rows.groupBy(*keys, BLOCK).agg(*[aggregate(name).alias(name) for name in values])
-    earlier_blocks = Window.partitionBy(*keys).orderBy(direction(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
-    carries = totals.select(
-        *keys, BLOCK, F.lit(True).alias(_CARRY), *[aggregate(name).over(earlier_blocks).alias(name) for name in values]
-    ).dropna(how="all", subset=list(values))
-    so_far = (
-        Window.partitionBy(*keys, BLOCK)
-        .orderBy(F.desc_nulls_last(_CARRY), *map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    block_by_block = Window.partitionBy(*keys).orderBy(direction(_BLOCK))
+    carries = (
+        blocks.groupBy(*keys, _BLOCK)
+        .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
+        .withColumns({_CARRY: F.lit(True), **over(block_by_block, -1)})
+        .dropna(how="all", subset=list(aggregates))
     )
+    row_by_row = Window.partitionBy(*keys, _BLOCK).orderBy(F.desc_nulls_last(_CARRY), *map(direction, order))
     return (
-        rows.unionByName(carries, allowMissingColumns=True)
-        .withColumns({name: aggregate(name).over(so_far) for name in values})
+        blocks.unionByName(carries, allowMissingColumns=True)
+        .withColumns(over(row_by_row, 0 if inclusive else -1))
         .where(F.col(_CARRY).isNull())
         .drop(_CARRY)
     )

@@ -1,0 +1,69 @@
+"""Task code for the pieces of a graph that are known to be small."""
+
+from __future__ import annotations
+
+import itertools
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ROWS_PER_BATCH = 10_000
+
+
+def components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From links ``(node, peer)`` to ``(node, component)``."""
+    neighbours, component_of = _neighbours(_rows(batches)), {}
+    for start in sorted(neighbours):
+        if start not in component_of:
+            component_of.update((node, start) for node, _, _ in _search(neighbours, [start]))
+    return _batches(component_of.items(), pa.schema({"node": pa.string(), "component": pa.string()}))
+
+
+def nearest_origins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From links ``(component, node, peer)``, sorted by component, to ``(node, hops, origin)``.
+
+    A node with a link to itself is an origin. One component is in memory at a time.
+    """
+
+    def distances() -> Iterator[tuple]:
+        for _, rows in itertools.groupby(_rows(batches), key=lambda row: row[0]):
+            links = [row[1:] for row in rows]
+            yield from _search(_neighbours(links), sorted({node for node, peer in links if node == peer}))
+
+    return _batches(distances(), pa.schema({"node": pa.string(), "hops": pa.int32(), "origin": pa.string()}))
+
+
+def _neighbours(links: Iterable[tuple]) -> Mapping[str, list[str]]:
+    neighbours = defaultdict(list)
+    for node, peer in links:
+        neighbours[node].append(peer)
+        neighbours[peer].append(node)
+    return neighbours
+
+
+def _search(neighbours: Mapping[str, list[str]], origins: list[str]) -> list[tuple]:
+    """Breadth first. Each level stays in the order of ``origins``, so the earliest one wins a tie."""
+    reached, seen = [(origin, 0, origin) for origin in origins], set(origins)
+    for node, hops, origin in reached:
+        for peer in neighbours[node]:
+            if peer not in seen:
+                seen.add(peer)
+                reached.append((peer, hops + 1, origin))
+    return reached
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns), strict=True)
+
+
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    remaining = iter(rows)
+    while held := list(itertools.islice(remaining, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*held, strict=True)), schema=schema)

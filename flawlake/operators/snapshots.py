@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from flawlake.functions.basics import concat_lists, let
 from flawlake.functions.dates import day_text, written_date
 from flawlake.functions.json_text import missing_keys, parse_object, text_members
-from flawlake.operators.frames import skew_join, with_costly_column
+from flawlake.frames import skew_join, with_costly_column
+from flawlake.functions.text import digest
 from flawlake.schema import DOCUMENT, REQUIRED_KEYS
 
 _ENTRIES_AS_MAPS = "struct<affected: array<map<string, string>>>"
@@ -83,9 +84,7 @@ def snapshot_differences(documents: DataFrame) -> DataFrame:
     Texts are compared by their SHA-256 digests, so they are never shuffled. Both windows hold at
     most one row per day, because a path occurs only once.
     """
-    files = documents.select(
-        "source", "file", day_text().alias("snapshot_date"), F.unhex(F.sha2("value", 256)).alias("digest")
-    )
+    files = documents.withColumns({"snapshot_date": day_text(), "digest": digest(F.col("value"))})
     by_source = Window.partitionBy("source").orderBy("snapshot_date")
     snapshots = (
         files.select("source", "snapshot_date")

@@ -4,17 +4,3 @@ A query that runs a job writes into a new lake in the cluster's shared folder an
 written tables; it never changes the datasets. The ``sql`` folder restates many of the queries in
 DuckDB SQL, as an independent check.
 """
-
-from __future__ import annotations
-
-import re
-from importlib.resources import files
-
-
-def equivalent_sql(name: str) -> str:
-    """The DuckDB statement for a query, over views named like the datasets.
-
-    ``{{fragment}}`` in a statement stands for the shared subquery of that name.
-    """
-    text = files(__name__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{equivalent_sql(f'fragments/{found[1]}')})", text)

@@ -24,12 +24,25 @@ DOCUMENT = """struct<
     schema_version: string,
     severity: array<struct<type: string, score: string>>>"""
 
+# What the analyses read: the declared fields, and also each range's ``repo``, ``withdrawn`` and ``related``.
+WIDE_DOCUMENT = (
+    DOCUMENT.replace("events:", "repo: string, events:").removesuffix(">")
+    + ", withdrawn: string, related: array<string>>"
+)
+
+ID = "vulnerability_id"
+
+# The day on which a row was loaded, as zero-padded text.
 DAY = ("year", "month", "day")
 DAY_COLUMNS = "year string, month string, day string"
 
+# The order in which the parsed records of an advisory arrived.
+LOAD_ORDER = ("load_date", "record_id")
+
 # A package is named by both: the same name may exist in several ecosystems.
 PACKAGE = ("ecosystem", "package_name")
-FIX = ("vulnerability_id", *PACKAGE, "fixed_version")
+FIX = (ID, *PACKAGE, "fixed_version")
+FIX_COLUMNS = "vulnerability_id string, ecosystem string, package_name string, fixed_version string"
 
 VULNERABILITIES = (
     "vulnerability_id string, summary string, details string, aliases array<string>, "

@@ -8,8 +8,7 @@ from flawlake.schema import FIXED_VERSIONS, VULNERABILITIES
 
 _DOCUMENT_FILES = "path string, landed_at timestamp_ntz, value string"
 
-# Typed documents with their place in the feed. ``refs`` is the document's ``references``;
-# ``repo``, ``withdrawn`` and ``related`` go beyond the declared schema.
+# Documents typed as ``WIDE_DOCUMENT``, with their place in the feed. ``refs`` is the document's ``references``.
 _ADVISORIES = """
     record_id bigint, source string, load_date date, landed_at timestamp_ntz,
     id string, summary string, details string, aliases array<string>, modified string, published string,

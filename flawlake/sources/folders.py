@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawlake.functions.text import size_and_text
-from flawlake.operators.frames import empty_frame
+from flawlake.frames import empty_frame
 from flawlake.run_date import RunDate
 from flawlake.schema import DAY, SOURCES
 from flawlake.sources.files import FileSystem

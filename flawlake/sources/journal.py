@@ -9,21 +9,20 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 from flawlake.sources.files import FileSystem
-
-Partition = tuple[str, ...]
+from flawlake.sources.partitions import Partition
 
 
 @dataclass(frozen=True)
 class Change:
     """Rows that wait in ``folder`` to join a table, in the place of the partitions in ``replaces``."""
 
-    name: str
+    name: str | None
     folder: str
     replaces: Sequence[Partition]
 
     @property
     def rows_path(self) -> str:
-        """Where the new rows are, laid out like the table."""
+        """Where the new rows are."""
         return f"{self.folder}/rows"
 
 
@@ -39,7 +38,7 @@ class Journal:
     def begin(self, name: str | None, replaces: Sequence[Partition]) -> Iterator[Change]:
         """Make room for a change. If the block fails, its folder stays for the next writer to finish."""
         folder = self._files.new_folder(self._pending, "change")
-        yield Change(name or folder.path.rpartition("/")[2], folder.path, replaces)
+        yield Change(name, folder.path, replaces)
         folder.discard()
 
     def mark_ready(self, change: Change) -> None:
@@ -48,8 +47,10 @@ class Journal:
         self._files.write_text(f"{change.folder}/ready.json", note)
 
     def mark_applied(self, change: Change) -> None:
-        """Note that the table's own folders now hold the change."""
-        self._files.make_folder(self._receipt(change.name))
+        """Note that the table's own folders now hold the change. A named one leaves a lasting receipt."""
+        if change.name:
+            self._files.make_folder(self._receipt(change.name))
+        self._files.move(f"{change.folder}/ready.json", f"{change.folder}/applied.json")
 
     def is_applied(self, name: str) -> bool:
         """Whether a change of that name has been applied."""
@@ -57,12 +58,12 @@ class Journal:
 
     def unfinished(self) -> Change | None:
         """The change that is ready but not applied. Writers finish it first, so there is at most one."""
-        for found in self._files.find(self._pending, "*/ready.json"):
-            note = json.loads(self._files.read_text(f"{self._pending}/{found}"))
-            if not self.is_applied(note["name"]):
-                folder = f"{self._pending}/{found.partition('/')[0]}"
-                return Change(note["name"], folder, [tuple(partition) for partition in note["replaces"]])
-        return None
+        ready = self._files.find(self._pending, "*/ready.json")
+        if not ready:
+            return None
+        folder = f"{self._pending}/{ready[0].partition('/')[0]}"
+        note = json.loads(self._files.read_text(f"{folder}/ready.json"))
+        return Change(note["name"], folder, [tuple(partition) for partition in note["replaces"]])
 
     def _receipt(self, name: str) -> str:
         return f"{self._receipts}/{quote(name, safe='')}"

@@ -8,32 +8,34 @@ written beside the table and noted in a journal. A table has one writer at a tim
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flawlake.operators.frames import empty_frame, skew_join
+from flawlake.frames import empty_frame, skew_join
 from flawlake.session import cached, scoped_settings
 from flawlake.sources.files import FileSystem
-from flawlake.sources.journal import Change, Journal, Partition
+from flawlake.sources.journal import Change, Journal
+from flawlake.sources.partitions import Partition, among, overwrite_with_nothing, partitions_of
+
+# Shuffles rows so that each task holds what should go into one file per partition.
+Arrangement = Callable[[DataFrame], DataFrame]
 
 # Writing costs time per file as well as per byte, so small shuffle partitions are not merged into one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-_SEPARATOR = "\0"
-
 
-def among(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
-    """A filter for the listed values of some partition columns; Spark prunes the other folders by it."""
-    return F.concat_ws(_SEPARATOR, *columns).isin([_SEPARATOR.join(partition) for partition in partitions])
 
-
-def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
-    """The distinct values of partition columns. There is one per folder, however many rows there are."""
-    return sorted(tuple(row) for row in rows.select(*columns).distinct().collect())
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run writes to different tables at the same time. All have ended when this returns or raises."""
+    with scoped_settings(spark, _WRITE_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            running.result()
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class Table:
         return StructType(self._declared.fields + merged)
 
     def read(self, missing_ok: bool = False) -> DataFrame:
-        """The table's rows, without generated columns. A change that a stopped job left half applied is seen in full."""
+        """The rows, without generated columns. A change that a stopped job left half applied is seen in full."""
         return self._read(missing_ok).drop(*self.generated)
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
@@ -77,28 +79,25 @@ class Table:
         self.recover()
         return self._read(missing_ok=True).where(among(self.partition_by, partitions)).drop(*self.generated)
 
-    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``, read from just the partitions they can be in."""
-        stored = self.read_partitions(self._partitions_for(wanted))
-        return skew_join(stored, wanted.select(*keys).distinct(), keys, "left_semi")
-
-    def read_with_positions(self) -> DataFrame:
-        """The rows with the ``_file`` that holds them and their ``_row`` number in it, for a writer."""
+    def read_with_files(self) -> DataFrame:
+        """The rows with the name of the ``_file`` that holds each, for a writer."""
         self.recover()
-        return self._scan(self.path, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        return self._scan(self.path, F.col("_metadata.file_name").alias("_file"))
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> None:
         """Add rows, which may bring new columns. Appends named alike by ``once_as`` happen once."""
         if once_as:
-            self._commit(self._balanced(rows), [], once_as)
+            self._commit(rows, [], once_as)
         else:
             self.recover()
             self._write(self._balanced(rows), self.path, "append")
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], once_as: str | None = None) -> None:
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table does not hold yet. Only the stored key columns are read."""
         with cached(rows):
-            self.append(skew_join(rows, self.read_matching(rows, keys), keys, "left_anti"), once_as)
+            stored = self.read_partitions(self._partitions_for(rows)).select(*keys)
+            seen = skew_join(stored, rows.select(*keys), keys, "left_semi")
+            self.append(skew_join(rows, seen, keys, "left_anti"))
 
     def replace(self, rows: DataFrame, scope: Column | None = None) -> None:
         """Replace the partitions that the rows fall into, and empty all others in ``scope``.
@@ -117,35 +116,34 @@ class Table:
         self.replace(rows, F.lit(True) if self.partition_by else None)
 
     def rewrite(
-        self, rows: DataFrame, partitions: Sequence[Partition], once_as: str | None = None, arranged: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Sequence[Partition],
+        once_as: str | None = None,
+        arrange: Arrangement | None = None,
     ) -> None:
-        """Replace partitions by rows that were computed from them. A stop at any point loses nothing.
-
-        ``arranged`` says that the caller has already shuffled the rows into the files it wants.
-        """
+        """Replace partitions by rows that were computed from them. A stop at any point loses nothing."""
         if partitions:
-            self._commit(rows if arranged else self._balanced(rows, always=True), partitions, once_as)
+            self._commit(rows, partitions, once_as, arrange)
 
-    def merge(
-        self, rows: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None, once_as: str | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None) -> None:
         """Put rows in the place of the stored rows with the same keys, and drop the keys in ``deletes``.
 
         Null keys are equal. The keys must determine the partition: only the partitions of the given
-        rows are read and written again.
+        rows are read and written again. Merging the same rows twice changes nothing.
         """
         if not self.exists():
-            self._commit(self._balanced(rows), [], once_as)
+            self._commit(rows, [])
             return
         with cached(rows):
             touched = rows.select(*keys) if deletes is None else rows.select(*keys).union(deletes.select(*keys))
             partitions = self._partitions_for(touched)
             stored = self.read_partitions(partitions)
             if stored.isEmpty():
-                self._commit(self._balanced(rows), [], once_as)
+                self._commit(rows, [])
             else:
-                kept = skew_join(stored, touched.distinct(), keys, "left_anti")
-                self.rewrite(kept.unionByName(rows, allowMissingColumns=True), partitions, once_as)
+                kept = skew_join(stored, touched, keys, "left_anti")
+                self._commit(kept.unionByName(rows, allowMissingColumns=True), partitions)
 
     def recover(self) -> None:
         """Finish the change that a stopped job left half applied, if any. Every write starts with this."""
@@ -175,8 +173,8 @@ class Table:
     def _scan(self, path: str, *extra: Column) -> DataFrame:
         """Read with an explicit schema, so that ``02`` stays text. Spark stores an empty folder name as null."""
         schema = self.schema()
-        columns = [F.coalesce(name, F.lit("")).alias(name) if name in self.partition_by else name for name in schema.names]
-        return self.spark.read.schema(schema).parquet(path).select(*columns, *extra)
+        rows = self.spark.read.schema(schema).parquet(path).select(*schema.names, *extra)
+        return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
     def _with_generated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items()})
@@ -184,28 +182,42 @@ class Table:
     def _partitions_for(self, rows: DataFrame) -> list[Partition]:
         return partitions_of(self._with_generated(rows), self.partition_by)
 
-    def _balanced(self, rows: DataFrame, always: bool = False) -> DataFrame:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows; adaptive execution splits a large partition over many tasks."""
         rows = self._with_generated(rows)
-        return rows.hint("rebalance", *self.partition_by) if always or self.rebalance else rows
+        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        replaces: Sequence[Partition],
+        name: str | None = None,
+        arrange: Arrangement | None = None,
+    ) -> None:
+        """Write the rows beside the table, then apply them.
 
-    def _commit(self, rows: DataFrame, replaces: Sequence[Partition], name: str | None) -> None:
+        Added rows are laid out at once, since their files only have to be moved. Replacing rows are
+        kept as a plain safety copy, from which the overwrite can be repeated.
+        """
         self.recover()
         if name and self._journal.is_applied(name):
             return
+        self._admit_columns(rows)
         with self._journal.begin(name, replaces) as change:
-            self._write(rows, change.rows_path, "append")
+            if replaces:
+                self._with_generated(rows).write.parquet(change.rows_path)
+            else:
+                self._write(self._balanced(rows), change.rows_path, "append")
             self._journal.mark_ready(change)
-            self._apply(change)
+            self._apply(change, arrange)
 
-    def _apply(self, change: Change) -> None:
+    def _apply(self, change: Change, arrange: Arrangement | None = None) -> None:
         """Bring a ready change into the table. Doing it again, after a stop, gives the same table."""
         if change.replaces:
-            self._overwrite(self._scan(change.rows_path), change.replaces)
+            self._overwrite((arrange or self._balanced)(self._scan(change.rows_path)), change.replaces)
         else:
             for file in self._files.find(change.rows_path, "*/" * len(self.partition_by) + "part-*"):
                 self._files.move(f"{change.rows_path}/{file}", f"{self.path}/{file}")
-            self.spark.catalog.refreshByPath(self.path)
         self._journal.mark_applied(change)
 
     def _overwrite(self, rows: DataFrame, outdated: Sequence[Partition]) -> None:
@@ -217,22 +229,8 @@ class Table:
         partitions = F.collect_set(F.struct(*self.partition_by)).alias("partitions")
         self._write(rows.observe(seen, partitions), self.path, "overwrite")
         if emptied := set(outdated) - {tuple(partition) for partition in seen.get["partitions"]}:
-            self._empty(sorted(emptied))
-
-    def _empty(self, partitions: Sequence[Partition]) -> None:
-        schema = self.schema()
-        view = f"emptied_{uuid.uuid4().hex}"
-        values = ", ".join(f"`{name}` = :{name}" for name in self.partition_by)
-        nulls = ", ".join("NULL" for name in schema.names if name not in self.partition_by)
-        self.spark.read.schema(schema).parquet(self.path).createTempView(view)
-        try:
-            for partition in partitions:
-                self.spark.sql(
-                    f"INSERT OVERWRITE {view} PARTITION ({values}) SELECT {nulls} WHERE false",
-                    args=dict(zip(self.partition_by, partition)),
-                )
-        finally:
-            self.spark.catalog.dropTempView(view)
+            scan = self.spark.read.schema(self.schema()).option("partitionOverwriteMode", "static").parquet(self.path)
+            overwrite_with_nothing(scan, self.partition_by, sorted(emptied))
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         self._admit_columns(rows)
@@ -252,4 +250,5 @@ class Table:
             if known.get(name, data_type) != data_type:
                 raise ValueError(f"Column {name} of {self.path} is {known[name]}, not {data_type}")
         if added := [name for name in rows.columns if name not in known]:
-            rows.select(*added).limit(0).write.parquet(f"{self.path}/_added_columns/{len(known):05d}-{uuid.uuid4().hex}")
+            note = f"{self.path}/_added_columns/{len(known):05d}-{uuid.uuid4().hex}"
+            rows.select(*added).limit(0).write.parquet(note)

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from flawlake.functions.records import distinct_fixes, distinct_packages, has_fix
 from flawlake.operators import activity
 from flawlake.operators.current import with_modified_at
-from flawlake.operators.frames import greatest_per_key, skew_join
-from flawlake.operators.revisions import ID, LOAD_ORDER, identified
+from flawlake.frames import greatest_per_key, skew_join
+from flawlake.operators.revisions import identified
+from flawlake.schema import ID, LOAD_ORDER
 from flawlake.schema import FIX, PACKAGE
 from flawlake.session import cached
 from flawlake.sources.lake import Lake

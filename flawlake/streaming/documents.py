@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from flawlake.functions.json_text import text_members
 from flawlake.jobs.publish import append_records, parsed_once
 from flawlake.operators import gate
-from flawlake.operators.frames import with_costly_column
-from flawlake.operators.revisions import ID
+from flawlake.frames import with_costly_column
+from flawlake.schema import ID
 from flawlake.session import cached
 from flawlake.sources.folders import LOCATION, raw_documents
 from flawlake.sources.lake import Lake
