@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from flawlake.functions.basics import let, look_up
 
+# The qualitative ratings, with the lowest score of each.
+RATINGS = {"NONE": 0.0, "LOW": 0.1, "MEDIUM": 4.0, "HIGH": 7.0, "CRITICAL": 9.0}
+
 # CVSS 3.1: the weight of each metric value. Privileges weigh more when the scope changes.
 _V3_IMPACT = {"H": 0.56, "L": 0.22, "N": 0.0}
 _V3_WEIGHTS = {
@@ -58,13 +61,8 @@ _V4_CLASSES = (
 
 def rating(score: Column) -> Column:
     """The qualitative rating of a score; null for null."""
-    return (
-        F.when(score == 0, "NONE")
-        .when(score < 4, "LOW")
-        .when(score < 7, "MEDIUM")
-        .when(score < 9, "HIGH")
-        .when(score >= 9, "CRITICAL")
-    )
+    highest_first = list(RATINGS.items())[::-1]
+    return let(score, lambda value: F.coalesce(*[F.when(value >= lowest, name) for name, lowest in highest_first]))
 
 
 def _metric_places(vector: Column, prefix: str, allowed: Mapping[str, Sequence[str]]) -> Column:
@@ -77,10 +75,10 @@ def _metric_places(vector: Column, prefix: str, allowed: Mapping[str, Sequence[s
         given = F.array_join(F.regexp_extract_all(vector, F.lit(f"/{metric}:([^/]*)")), "/")
         return look_up({value: index for index, value in enumerate(allowed[metric])}, given).alias(metric)
 
-    return let(
-        F.struct(*map(place, allowed)),
-        lambda places: F.when(vector.rlike(rf"\A{prefix}/") & sum(places[name] for name in allowed).isNotNull(), places),
-    )
+    def if_complete(places: Column) -> Column:
+        return F.when(vector.rlike(rf"\A{prefix}/") & sum(places[metric] for metric in allowed).isNotNull(), places)
+
+    return let(F.struct(*map(place, allowed)), if_complete)
 
 
 def cvss3_base_score(vector: Column) -> Column:

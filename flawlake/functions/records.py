@@ -98,6 +98,11 @@ def severity_label() -> Column:
     return F.when(label.isin(*SEVERITY_LABELS), label)
 
 
+def vectors(severity_type: str) -> Column:
+    """The scores of the record's ``severity`` elements of one type, such as ``CVSS_V3``."""
+    return F.filter("severity", lambda element: element["type"] == severity_type)["score"]
+
+
 def weakness_ids() -> Column:
     """The JSON array that ``database_specific`` holds as text under ``cwe_ids``; non-strings are null."""
     return text_elements(F.col("database_specific")["cwe_ids"])

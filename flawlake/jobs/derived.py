@@ -1,4 +1,4 @@
-"""Tables derived from the loads: current state, history, alias groups, sketches and models."""
+"""Tables derived from the loads: typed records, current state, history, alias groups, sketches and models."""
 
 from __future__ import annotations
 
@@ -8,14 +8,40 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.operators import aliases, current, learning, revisions, sketches
-from flawlake.schema import ID
-from flawlake.schema import DAY, DAY_COLUMNS, FIX
+from flawlake.frames import skew_join
+from flawlake.operators import aliases, current, learning, parsing, revisions, sketches
+from flawlake.schema import DAY, DAY_COLUMNS, FIX, FIX_COLUMNS, ID
 from flawlake.sources.lake import Lake
+from flawlake.sources.partitions import Partition, among, partitions_of
 from flawlake.sources.scratch import materialize
 from flawlake.sources.tables import Table
 
 
+def refresh(lake: Lake, documents: DataFrame) -> None:
+    """Store the records of some days' validated documents, and merge them into the tables of current state.
+
+    Safe to repeat, and days may come in any order: an advisory's fixes follow its last record of all.
+    """
+    days = store_advisory_records(lake, documents)
+    stored = lake.advisories.read()
+    arrived = stored.where(among(DAY, days))
+    merge_revisions(lake, arrived)
+    set_aside_unusable(lake, arrived)
+    sync_fixes(lake, skew_join(stored, arrived.select("id").distinct(), ["id"], "left_semi"))
+    extend_alias_groups(lake, arrived)
+
+
+def store_advisory_records(lake: Lake, documents: DataFrame) -> list[Partition]:
+    """Parse located documents into ``lake.advisories``, in the place of their days. Returns the days.
+
+    Their ``record_id`` is above those of all earlier loads.
+    """
+    days = partitions_of(documents, DAY)
+    highest = lake.advisories.read(missing_ok=True).agg(F.max("record_id")).first()[0] or 0
+    lake.advisories.replace(parsing.advisory_records(documents, highest + 1), among(DAY, days))
+    return days
+
+
 def current_vulnerabilities(lake: Lake) -> Table:
     """One row per advisory. ``outcome`` tells how merges have changed it since the table was seeded."""
     columns = f"{ID} string, summary string, modified_at timestamp_ntz, record_id bigint, outcome string"
@@ -36,14 +62,15 @@ def merge_revisions(lake: Lake, advisories: DataFrame) -> None:
 
 def set_aside_unusable(lake: Lake, advisories: DataFrame) -> Table:
     """Keep note of the records that no merge can place, and of the ``reason``."""
-    table = lake.keyed_table("unusable_records", "record_id bigint, id string, modified string, reason string", ["record_id"])
+    columns = "record_id bigint, id string, modified string, reason string"
+    table = lake.keyed_table("unusable_records", columns, ["record_id"])
     table.merge(current.unusable_records(advisories), ["record_id"])
     return table
 
 
 def current_fixes(lake: Lake) -> Table:
     """One row per fix that its advisory names now."""
-    return lake.keyed_table("current_fixes", ", ".join(f"{name} string" for name in FIX), [ID])
+    return lake.keyed_table("current_fixes", FIX_COLUMNS, [ID])
 
 
 def seed_current_fixes(lake: Lake, fixed_versions: DataFrame) -> None:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.operators import loads
 from flawlake.frames import skew_join, spread
-from flawlake.schema import ID
-from flawlake.schema import DAY, DAY_COLUMNS
+from flawlake.operators import loads
+from flawlake.schema import DAY, DAY_COLUMNS, ID
 from flawlake.sources.lake import Lake
+from flawlake.sources.partitions import partitions_of
 from flawlake.sources.scratch import materialize
-from flawlake.sources.tables import Table, among, partitions_of
+from flawlake.sources.tables import Table
 
 # Compacted files are planned this full, so that an uneven spread does not spill into one more file.
 _FILL = 0.8
@@ -19,23 +19,26 @@ _FILL = 0.8
 
 def file_counts(table: Table) -> DataFrame:
     """Per partition, its ``row_count`` and the number of ``files`` that hold those rows."""
-    per_file = table.read_with_positions().groupBy(*table.partition_by, "_file").count()
+    per_file = table.read_with_files().groupBy(*table.partition_by, "_file").count()
     return per_file.groupBy(*table.partition_by).agg(F.sum("count").alias("row_count"), F.count("*").alias("files"))
 
 
 def compact(table: Table) -> DataFrame:
     """Merge the files of each partition that has more than its rows need. Returns the earlier ``file_counts``.
 
-    Rows are dealt to the new files by their old position, so even a day of equal rows spreads evenly.
+    Rows are dealt to the new files by their position, so even a day of equal rows spreads evenly.
     """
+    keys = table.partition_by
     before = materialize(file_counts(table), "file-counts")
     needed = F.ceil(F.col("row_count") / (_FILL * table.rows_per_file))
-    crowded = before.where(needed < F.col("files")).select(*table.partition_by, needed.alias("_needed"))
-    partitions = partitions_of(crowded, table.partition_by)
-    rows = table.read_with_positions().where(among(table.partition_by, partitions))
-    dealt = skew_join(rows, crowded, table.partition_by).withColumn("_slot", F.pmod(F.xxhash64("_file", "_row"), "_needed"))
-    arranged = spread(dealt.drop("_file", "_row", "_needed"), *table.partition_by, "_slot").drop("_slot")
-    table.rewrite(arranged, partitions, arranged=True)
+    crowded = before.where(needed < F.col("files")).select(*keys, needed.alias("_needed"))
+
+    def one_task_per_file(rows: DataFrame) -> DataFrame:
+        numbered = skew_join(rows.withColumn("_row", F.monotonically_increasing_id()), crowded, keys)
+        return spread(numbered, *keys, F.pmod(F.xxhash64("_row"), "_needed")).select(*rows.columns)
+
+    partitions = partitions_of(crowded, keys)
+    table.rewrite(table.read_partitions(partitions), partitions, arrange=one_task_per_file)
     return before
 
 

@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flawlake.frames import skew_join
 from flawlake.functions.records import entries
 from flawlake.jobs.intake import ingest_day, run_gate
-from flawlake.operators import gate
+from flawlake.operators import gate, snapshots
 from flawlake.operators.flatten import fixed_version_rows, vulnerability_rows
-from flawlake.frames import skew_join
 from flawlake.operators.parsing import parse_records, without_blank
 from flawlake.run_date import RunDate
 from flawlake.schema import DAY, DOCUMENT, REQUIRED_KEYS, SOURCES
 from flawlake.session import cached
 from flawlake.sources.folders import FOLDER, LOCATION
 from flawlake.sources.lake import Lake
+from flawlake.sources.partitions import Partition, among, partitions_of
 from flawlake.sources.scratch import materialize
-from flawlake.sources.tables import Partition, Table, among, partitions_of
+from flawlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -99,29 +100,48 @@ def backfill(lake: Lake, documents: DataFrame, required: Sequence[str] = REQUIRE
 def release_quarantine(lake: Lake, required: Sequence[str]) -> DataFrame:
     """Publish the quarantined documents that pass with other required keys, and return them.
 
-    They are appended to both tables, added to the validated zone and only then taken out of the
-    quarantine. The append is named after the documents, so repeating a stopped release adds nothing twice.
+    They are taken out of the quarantine last, so a stopped release can simply be repeated.
     """
     incomplete = lake.quarantine.read().where(F.col("status") == "missing_fields")
     rejudged = gate.judge(incomplete.drop("status"), required)
     released = materialize(rejudged.where(F.col("status") == "valid").drop("status"), "released")
-    folders = partitions_of(released, FOLDER)
-    if not folders:
-        return released
-    unpublished = skew_join(released, lake.validated.read_partitions(folders), [*LOCATION, "value"], "left_anti")
-    count, digest = unpublished.agg(F.count("*"), F.bit_xor(F.xxhash64(*LOCATION, "value"))).first()
-    with parsed_once(unpublished) as records:
-        append_records(lake, records, once_as=f"release-{count}-{digest}")
-    lake.validated.merge(released, LOCATION)
+    folders = _admit(lake, released)
     still_held = skew_join(lake.quarantine.read_partitions(folders), released, LOCATION, "left_anti")
     lake.quarantine.rewrite(still_held, folders)
     return released
 
 
+def publish_missed(lake: Lake, documents: DataFrame) -> DataFrame:
+    """Publish the revisions among located raw documents that the date filter never lets pass, and return them.
+
+    Each is loaded under the day on which it first showed up. Safe to repeat.
+    """
+    missed = materialize(snapshots.missed_documents(documents), "missed")
+    _admit(lake, missed)
+    return missed
+
+
+def _admit(lake: Lake, documents: DataFrame) -> list[Partition]:
+    """Append located documents to both tables, unless the validated zone has them. Returns their folders.
+
+    They then join that zone, so a rebuild of their day keeps them. The append is named after the
+    documents, so a stop between the steps adds nothing twice.
+    """
+    folders = partitions_of(documents, FOLDER)
+    if folders:
+        unpublished = skew_join(documents, lake.validated.read_partitions(folders), [*LOCATION, "value"], "left_anti")
+        count, digest = unpublished.agg(F.count("*"), F.bit_xor(F.xxhash64(*LOCATION, "value"))).first()
+        with parsed_once(unpublished) as records:
+            append_records(lake, records, once_as=f"admitted-{count}-{digest}")
+        lake.validated.merge(documents, LOCATION)
+    return folders
+
+
 def store_typed_records(lake: Lake, files: DataFrame) -> Table:
     """Store any ``(path, value)`` rows with all declared fields. A malformed one keeps its text."""
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in StructType.fromDDL(DOCUMENT))
-    typed = lake.table("typed_records", f"path string, malformed boolean, malformed_text string, {fields}", rebalance=False)
+    columns = f"path string, malformed boolean, malformed_text string, {fields}"
+    typed = lake.table("typed_records", columns, rebalance=False)
     records = parse_records(files.select("path", "value"))
     typed.replace_all(records.withColumn("malformed_text", F.when(F.col("malformed"), F.col("value"))).drop("value"))
     return typed

@@ -7,9 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flawlake.schema import ID, LOAD_ORDER
 from flawlake.operators.scans import cut_into_blocks, running
-from flawlake.schema import PACKAGE
+from flawlake.schema import ID, LOAD_ORDER, PACKAGE
 
 
 def update_spans(updates: DataFrame, gap: timedelta) -> DataFrame:

@@ -7,20 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flawlake.frames import with_costly_column
 from flawlake.functions.basics import concat_lists, distinct_values
 from flawlake.functions.cvss import rating
-from flawlake.functions.records import fixed_values, weakness_ids
+from flawlake.functions.records import fixed_values, vectors, weakness_ids
 from flawlake.functions.text import repository_name, url_host
-from flawlake.frames import with_costly_column
 from flawlake.operators.revisions import last_records
 from flawlake.schema import ID
 
 
 def base_scores(advisories: DataFrame, severity_type: str, score: Callable[[Column], Column]) -> DataFrame:
     """Each advisory's first ``vector`` of a type, with its ``base_score`` and ``rating`` if it is valid."""
-    vectors = F.filter("severity", lambda element: element["type"] == severity_type)["score"]
-    found = last_records(advisories, F.slice(vectors, 1, 1).alias("vectors"))
-    scored = with_costly_column(found.select(ID, F.explode("vectors").alias("vector")), "base_score", score(F.col("vector")))
+    found = last_records(advisories, F.slice(vectors(severity_type), 1, 1).alias("vectors"))
+    first = found.select(ID, F.explode("vectors").alias("vector"))
+    scored = with_costly_column(first, "base_score", score(F.col("vector")))
     return scored.withColumn("rating", rating(F.col("base_score")))
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.functions.basics import distinct_values
-from flawlake.functions.records import distinct_packages, has_fix, severity_label
 from flawlake.frames import greatest_per_key, skew_join
+from flawlake.functions.basics import distinct_values
+from flawlake.functions.cvss import RATINGS, cvss3_base_score, rating
+from flawlake.functions.records import distinct_packages, has_fix, severity_label, vectors
 from flawlake.operators.graphs import connected_components, nearest_origins
 from flawlake.operators.revisions import last_records
 from flawlake.schema import ID, LOAD_ORDER
@@ -69,7 +70,7 @@ def merged_flaws(advisories: DataFrame) -> DataFrame:
     )
     records = materialize(records, "last-records")
     rows = _with_groups(records, ID, name_links(records)).withColumn("package", F.explode_outer("packages"))
-    return greatest_per_key(
+    merged = greatest_per_key(
         rows,
         ["group_id"],
         ["is_live", *LOAD_ORDER],
@@ -79,7 +80,34 @@ def merged_flaws(advisories: DataFrame) -> DataFrame:
         package_count=F.count_distinct("package"),
         has_fix=F.bool_or("has_fix"),
         all_withdrawn=~F.bool_or("is_live"),
-    ).select("group_id", "advisory_count", "source_count", "package_count", "has_fix", "all_withdrawn", "lead_id", "summary")
+    )
+    counts = ["advisory_count", "source_count", "package_count"]
+    return merged.select("group_id", *counts, "has_fix", "all_withdrawn", "lead_id", "summary")
+
+
+def disputed_ratings(advisories: DataFrame) -> DataFrame:
+    """The flaws whose live advisories do not agree on a rating, with the lowest and the highest and who gives each.
+
+    An advisory gives the label that it states and the rating of its first CVSS 3 vector, so it can also
+    disagree with itself. Of several advisories with the same rating, the least id is named.
+    """
+    records = last_records(advisories, "aliases", "withdrawn", "severity", severity_label().alias("label"))
+    records = materialize(records, "ratings")
+    given = F.array_compact(F.array("label", rating(cvss3_base_score(F.get(vectors("CVSS_V3"), 0)))))
+    ratings = records.where(F.col("withdrawn").isNull()).select(ID, F.explode(given).alias("rating"))
+    level = F.array_position(F.lit(list(RATINGS)), F.col("rating"))
+    extremes = (
+        _with_groups(ratings, ID, name_links(records))
+        .groupBy("group_id")
+        .agg(F.min(F.struct(level, "rating", ID)).alias("low"), F.min(F.struct(-level, "rating", ID)).alias("high"))
+    )
+    return extremes.where(F.col("low.rating") != F.col("high.rating")).select(
+        "group_id",
+        F.col("low.rating").alias("lowest_rating"),
+        F.col(f"low.{ID}").alias("lowest_id"),
+        F.col("high.rating").alias("highest_rating"),
+        F.col(f"high.{ID}").alias("highest_id"),
+    )
 
 
 def distances_to_open_flaws(advisories: DataFrame) -> DataFrame:

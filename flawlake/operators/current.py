@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flawlake.frames import greatest_per_key, skew_join, union_all, with_costly_column
 from flawlake.functions.dates import instant
 from flawlake.functions.records import distinct_fixes
-from flawlake.frames import greatest_per_key, skew_join, union_all, with_costly_column
 from flawlake.operators.revisions import identified, last_records
-from flawlake.schema import ID
-from flawlake.schema import DAY, FIX
+from flawlake.schema import DAY, FIX, ID
 
 
 def with_modified_at(rows: DataFrame) -> DataFrame:
@@ -35,10 +34,11 @@ def newer_revisions(target: DataFrame, advisories: DataFrame) -> DataFrame:
         with_modified_at(identified(advisories)), [ID], first_of_newest, ["summary", "modified_at", "record_id"]
     )
     held = target.select(ID, F.col("modified_at").alias("held_since"), "outcome")
+    outcome = F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted")
     return (
         offered.join(held, ID, "left")
         .where(F.col("held_since").isNull() | (F.col("modified_at") > F.col("held_since")))
-        .select(*offered.columns, F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted").alias("outcome"))
+        .select(*offered.columns, outcome.alias("outcome"))
     )
 
 

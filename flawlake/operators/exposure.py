@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.frames import skew_join, with_costly_column
+from flawlake.frames import skew_join, union_all, with_costly_column
 from flawlake.functions.basics import concat_lists
 from flawlake.functions.records import (
     SEVERITY_LABELS,
@@ -62,14 +63,34 @@ def findings_by_severity(advisories: DataFrame, inventory: DataFrame) -> DataFra
     )
 
 
+def exposure_since(advisories: DataFrame, inventory: DataFrame, since: date) -> DataFrame:
+    """The SemVer installs that the loads from a date on have newly exposed to an advisory, or cleared of one.
+
+    The intervals of then and of now are counted in one sweep: an advisory that covers a version at
+    either time but not then is new, and one that covers it at either time but not now is cleared.
+    """
+    sort_key = semver_key(F.col("version"))
+    states = {"then": advisories.where(F.col("load_date") < F.lit(since)), "now": advisories}
+    ranges = union_all(_live_ranges(rows, "SEMVER").withColumn("state", F.lit(name)) for name, rows in states.items())
+    counts = {"earlier": "state = 'then'", "advisory_count": "state = 'now'", "either": "true"}
+    installs = with_counts(_installs(inventory, sort_key), _intervals(ranges, sort_key), PACKAGE, counts)
+    return installs.where(F.col("either") > F.least("earlier", "advisory_count")).select(
+        "service_id",
+        *INSTALL,
+        (F.col("either") - F.col("earlier")).alias("new_advisories"),
+        (F.col("either") - F.col("advisory_count")).alias("cleared_advisories"),
+        "advisory_count",
+    )
+
+
 def lowest_safe_versions(advisories: DataFrame, inventory: DataFrame) -> DataFrame:
     """For each affected SemVer install, the lowest higher fix that no live advisory affects."""
     sort_key = semver_key(F.col("version"))
     installs = inventory.groupBy(*INSTALL).agg(F.count_distinct("service_id").alias("services"))
     installs = _placed(installs, "installed_version", sort_key)
-    covered = coverage(_live_intervals(advisories, "SEMVER", sort_key), installs, PACKAGE)
+    covered = coverage(_intervals(_live_ranges(advisories, "SEMVER"), sort_key), installs, PACKAGE)
     safe = F.when((F.col("advisory_count") == 0) & F.col("fix").isNotNull(), F.struct("position", "fix"))
-    ahead = running(covered, PACKAGE, ["position"], F.min, {"safe": safe}, descending=True)
+    ahead = running(covered.withColumn("safe", safe), PACKAGE, ["position"], {"safe": F.min}, descending=True)
     affected = skew_join(installs, ahead.where(F.col("advisory_count") > 0), [*PACKAGE, "position"])
     return affected.select(*INSTALL, F.col("safe.fix").alias("safe_version"), "services")
 
@@ -81,8 +102,12 @@ def _exposure(
     sort_key: Column,
     counts: Mapping[str, str] = ADVISORY_COUNTS,
 ) -> DataFrame:
-    installs = _placed(inventory.select("service_id", *INSTALL).distinct(), "installed_version", sort_key)
-    return with_counts(installs, _live_intervals(advisories, range_type, sort_key), PACKAGE, counts)
+    live = _intervals(_live_ranges(advisories, range_type), sort_key)
+    return with_counts(_installs(inventory, sort_key), live, PACKAGE, counts)
+
+
+def _installs(inventory: DataFrame, sort_key: Column) -> DataFrame:
+    return _placed(inventory.select("service_id", *INSTALL).distinct(), "installed_version", sort_key)
 
 
 def _placed(rows: DataFrame, version: str, sort_key: Column, name: str = "position") -> DataFrame:
@@ -90,8 +115,8 @@ def _placed(rows: DataFrame, version: str, sort_key: Column, name: str = "positi
     return with_costly_column(rows.withColumn("version", F.col(version)), name, sort_key).drop("version")
 
 
-def _live_intervals(advisories: DataFrame, range_type: str, sort_key: Column) -> DataFrame:
-    """The intervals in the live advisories' ranges of a type, with package, severity ``label`` and extent."""
+def _live_ranges(advisories: DataFrame, range_type: str) -> DataFrame:
+    """The ``events`` of the live advisories' ranges of a type, with their package and severity ``label``."""
 
     def ranges_of(entry: Column) -> Column:
         chosen = F.filter(entry["ranges"], lambda version_range: version_range["type"] == range_type)
@@ -101,11 +126,12 @@ def _live_intervals(advisories: DataFrame, range_type: str, sort_key: Column) ->
         return F.when(is_named(entry["package"]), named)
 
     ranges = concat_lists(F.transform(entries("package", "ranges"), ranges_of)).alias("ranges")
-    paired = (
-        live_records(advisories, ranges, severity_label().alias("label"))
-        .select(ID, "label", F.inline("ranges"))
-        .select(ID, "label", *PACKAGE, F.inline(intervals(F.col("events"))))
-    )
+    return live_records(advisories, ranges, severity_label().alias("label")).select(ID, "label", F.inline("ranges"))
+
+
+def _intervals(ranges: DataFrame, sort_key: Column) -> DataFrame:
+    """One row per interval of each range, with its extent."""
+    paired = ranges.select("*", F.inline(intervals(F.col("events")))).drop("events")
     opened = _placed(paired, "introduced_version", sort_key, "introduced_at")
     return with_extent(_placed(opened, "end_version", sort_key, "end_at"))
 

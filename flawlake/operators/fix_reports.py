@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flawlake.frames import skew_join, with_costly_column
 from flawlake.functions.dates import instant, stored_day
 from flawlake.functions.versions import semver_key
-from flawlake.frames import skew_join, with_costly_column
 from flawlake.operators.loads import fill_calendar
-from flawlake.schema import ID
-from flawlake.schema import FIX, PACKAGE
+from flawlake.schema import FIX, ID, PACKAGE
 
 
 def _dated(table: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.functions.basics import greatest_common_divisor
-from flawlake.functions.dates import stored_day
 from flawlake.frames import repeat_rows, skew_join, union_all
+from flawlake.functions.basics import greatest_common_divisor
+from flawlake.functions.dates import stored_day, whole_seconds_between
+from flawlake.functions.text import digest
 from flawlake.schema import DAY
 
 
@@ -47,8 +48,11 @@ def reconcile(vulnerabilities: DataFrame, fixed_versions: DataFrame) -> DataFram
 
 def fill_calendar(daily: DataFrame, date: str) -> DataFrame:
     """Add a row of zeros for each day between the first and the last that has none."""
-    calendar = daily.agg(F.sequence(F.min(date), F.max(date)).alias("days")).select(F.explode("days").alias(date))
-    return calendar.join(daily, date, "left").fillna(0)
+    return _calendar(daily, date).join(daily, date, "left").fillna(0)
+
+
+def _calendar(rows: DataFrame, date: str) -> DataFrame:
+    return rows.agg(F.sequence(F.min(date), F.max(date)).alias("days")).select(F.explode("days").alias(date))
 
 
 def volume_flags(vulnerabilities: DataFrame, history_days: int = 28, spike_factor: float = 5) -> DataFrame:
@@ -69,8 +73,35 @@ def volume_flags(vulnerabilities: DataFrame, history_days: int = 28, spike_facto
     return days.where(rows.isNotNull()).withColumn("flag", flag.otherwise("normal"))
 
 
-def _copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+def punctuality(archives: DataFrame, sources: Sequence[str], grace_hours: float) -> DataFrame:
+    """Per source and calendar day, whether its located archives were all there soon after the day ended.
+
+    ``status`` is ``on_time``, ``late`` or ``absent``; a late day has to be loaded again.
+    """
+    day_end = F.date_add("run_date", 1).cast("timestamp_ntz")
+    hours = whole_seconds_between(day_end, F.col("landed_at")) / 3600
+    deliveries = (
+        archives.withColumn("run_date", stored_day())
+        .groupBy("source", "run_date")
+        .agg(
+            F.count("*").alias("archives"),
+            F.count_if(hours > grace_hours).alias("late_archives"),
+            F.max(hours).alias("hours_to_complete"),
+        )
+    )
+    expected = _calendar(deliveries, "run_date").withColumn("source", F.explode(F.lit(list(sources))))
+    status = F.when(F.col("archives") == 0, "absent").when(F.col("late_archives") > 0, "late").otherwise("on_time")
+    days = expected.join(deliveries, ["source", "run_date"], "left").fillna(0, ["archives", "late_archives"])
+    return days.withColumn("status", status)
+
+
+def _copy_counts(rows: DataFrame) -> DataFrame:
+    """Per day, its rows and the distinct numbers of copies. Rows are told apart by digests, so no text is shuffled.
+
+    A day of n rows has at most sqrt(2n) distinct numbers of copies, which bounds the collected set.
+    """
+    copies = rows.groupBy(*DAY, digest(F.to_json(F.struct(*rows.columns)))).count()
+    return copies.groupBy(*DAY).agg(F.sum("count").alias("rows_before"), F.collect_set("count").alias("counts"))
 
 
 def count_loads(vulnerabilities: DataFrame, fixed_versions: DataFrame) -> DataFrame:
@@ -79,11 +110,8 @@ def count_loads(vulnerabilities: DataFrame, fixed_versions: DataFrame) -> DataFr
     A repeated load multiplies the copies of every row, while repeats in the data affect only some;
     so ``loads`` is the greatest common divisor of the copy counts. The fix table is written second,
     so it can only have been repeated together with the other, whose counts therefore apply to it too.
-    A day of n rows has at most sqrt(2n) distinct copy counts, which bounds the collected set.
     """
-    described, fixed = (_copies(rows).select(*DAY, "_copies") for rows in (vulnerabilities, fixed_versions))
-    totals = [F.sum("_copies").alias("rows_before"), F.collect_set("_copies").alias("counts")]
-    described, fixed = described.groupBy(*DAY).agg(*totals), fixed.groupBy(*DAY).agg(*totals)
+    described, fixed = _copy_counts(vulnerabilities), _copy_counts(fixed_versions)
     with_partner = fixed.join(described.select(*DAY, F.col("counts").alias("partner")), list(DAY), "left")
     both = with_partner.withColumn("counts", F.concat("counts", F.coalesce("partner", F.array())))
     days = stacked({"vulnerabilities": described, "fixed_versions": both})
@@ -92,5 +120,6 @@ def count_loads(vulnerabilities: DataFrame, fixed_versions: DataFrame) -> DataFr
 
 def single_load(rows: DataFrame, loads: DataFrame) -> DataFrame:
     """Divide the copies of each row by its day's ``loads``."""
-    counted = skew_join(_copies(rows), loads.select(*DAY, F.col("loads").alias("_loads")), DAY)
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    counted = skew_join(copies, loads.select(*DAY, F.col("loads").alias("_loads")), DAY)
     return repeat_rows(counted.withColumn("_copies", F.expr("_copies div _loads")).drop("_loads"), "_copies")

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flawlake.frames import skew_join, union_all
 from flawlake.functions.basics import ascii_lower, concat_lists, distinct_values, let
 from flawlake.functions.dates import stored_day
 from flawlake.functions.records import description, entries, fixed_values
 from flawlake.functions.text import purl_parts, words
-from flawlake.frames import greatest_per_key, skew_join, union_all
 from flawlake.operators.revisions import last_records
 from flawlake.schema import ID
 from flawlake.sources.scratch import materialize
@@ -54,8 +54,8 @@ def advisories_as_of(requests: DataFrame, vulnerabilities: DataFrame) -> DataFra
     costs at most two rows per day instead of requests times revisions.
     """
     stored = vulnerabilities.withColumns({"term": F.col(ID), "stored_day": stored_day(), "date": stored_day()})
-    answer = F.struct("stored_day", "modified", "summary").alias("answer")
-    daily = greatest_per_key(stored.dropna(subset=["term", "date"]), ["term", "date"], ["modified", "summary"], [answer])
+    answer = F.max(F.struct("stored_day", "modified", "summary")).alias("answer")
+    daily = stored.dropna(subset=["term", "date"]).groupBy("term", "date").agg(answer)
     dated = requests.withColumn("date", F.col("requested_at").cast("date"))
     asked = dated.select("term", "date", F.lit(True).alias("asked")).dropna().distinct()
     so_far = (

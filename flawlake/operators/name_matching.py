@@ -5,6 +5,8 @@ Both searches turn each side into keys such that every true match shares one, an
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,9 @@ def search_summaries(requests: DataFrame, fixed_versions: DataFrame) -> DataFram
     """Per request, the fix rows and packages whose name contains its term, and the first such name."""
     hits = containing_names(requests.select("term").distinct(), known_names(fixed_versions))
     per_term = hits.groupBy("term").agg(
-        F.sum("fix_rows").alias("fix_rows"), F.count("*").alias("packages"), F.min("package_name").alias("first_package")
+        F.sum("fix_rows").alias("fix_rows"),
+        F.count("*").alias("packages"),
+        F.min("package_name").alias("first_package"),
     )
     return skew_join(requests.select("request_id", "term"), per_term, ["term"], "left").fillna(0)
 
@@ -92,7 +96,7 @@ def _term_keys(term: Column) -> Column:
     """A term's deletions for the short names it may match, and its shifted thirds for the long ones."""
     length = F.length(term)
     offsets = range(-MAX_EDITS, MAX_EDITS + 1)
-    probes = F.lit([[growth, third, shift] for growth in offsets for third in range(MAX_EDITS + 1) for shift in offsets])
+    probes = F.lit([list(probe) for probe in itertools.product(offsets, range(MAX_EDITS + 1), offsets)])
     thirds = F.transform(probes, lambda probe: _third_key(term, length + probe[0], probe[1], probe[2]))
     for_short = F.when(length - MAX_EDITS <= _SHORT_NAME, _deletion_keys(term)).otherwise(F.array())
     for_long = F.when(length + MAX_EDITS > _SHORT_NAME, F.array_distinct(thirds)).otherwise(F.array())

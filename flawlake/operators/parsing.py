@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawlake.frames import with_costly_column
+from flawlake.functions.dates import stored_day
 from flawlake.functions.json_text import parse_object
-from flawlake.schema import DOCUMENT
+from flawlake.schema import DAY, DOCUMENT, WIDE_DOCUMENT
 
 
 def parse_records(documents: DataFrame, document_type: str = DOCUMENT) -> DataFrame:
@@ -16,10 +19,16 @@ def parse_records(documents: DataFrame, document_type: str = DOCUMENT) -> DataFr
     A text that is not one strict JSON object is malformed, and all its fields are null. In an
     object, a value of the wrong shape is null, a number becomes text, and of repeated keys the last wins.
     """
-    parsed = with_costly_column(documents, "record", parse_object(F.col("value"), document_type))
+    parsed = with_costly_column(documents, "record", _parsed_value(document_type))
     return parsed.select(*documents.columns, F.col("record").isNull().alias("malformed"), "record.*")
 
 
+@cache
+def _parsed_value(document_type: str) -> Column:
+    """Building this expression takes thousands of calls into the JVM, so it is built only once."""
+    return parse_object(F.col("value"), document_type)
+
+
 def without_blank(documents: DataFrame) -> DataFrame:
     """Drop the files that hold no text, or only white space."""
     return documents.where(F.col("value").rlike(r"\S"))
@@ -41,3 +50,14 @@ def record_outlines(records: DataFrame) -> DataFrame:
         F.get("severity.score", 0).alias("first_score"),
         F.col("database_specific")["severity"].alias("severity_label"),
     )
+
+
+def advisory_records(documents: DataFrame, first_record_id: int) -> DataFrame:
+    """Located documents as the records that the analyses read. Malformed ones are left out.
+
+    Each gets a ``record_id`` of its own, from the given one upwards; the numbers have gaps.
+    """
+    record_id = (F.monotonically_increasing_id() + first_record_id).alias("record_id")
+    numbered = documents.select(record_id, "source", stored_day().alias("load_date"), *DAY, "value")
+    records = parse_records(numbered.where(F.col("load_date").isNotNull()), WIDE_DOCUMENT)
+    return records.where(~F.col("malformed")).drop("malformed", "value").withColumnRenamed("references", "refs")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flawlake.frames import greatest_per_key
 from flawlake.functions.basics import distinct_values
 from flawlake.functions.dates import instant
 from flawlake.functions.records import distinct_fixes
-from flawlake.frames import greatest_per_key
-from flawlake.operators.scans import cut_into_blocks, running
 from flawlake.functions.text import digest
+from flawlake.operators.scans import cut_into_blocks, running
 from flawlake.schema import DAY, ID, LOAD_ORDER
 
 
@@ -37,9 +37,12 @@ def withdrawn_ids(advisories: DataFrame) -> DataFrame:
 def newest_stored(vulnerabilities: DataFrame) -> DataFrame:
     """Each advisory's stored row with the latest ``modified`` instant, and its number of ``stored_rows``."""
     rows = vulnerabilities.where(F.col(ID).isNotNull()).withColumn("modified_at", instant(F.col("modified")))
-    order = ["modified_at", *DAY, "modified", "summary", "details"]
-    columns = ["summary", "details", "modified", "modified_at"]
-    return greatest_per_key(rows, [ID], order, columns, stored_rows=F.count("*"))
+    newest = F.max(F.struct("modified_at", *DAY, "modified", "summary", "details")).alias("newest")
+    return (
+        rows.groupBy(ID)
+        .agg(newest, F.count("*").alias("stored_rows"))
+        .select(ID, "newest.summary", "newest.details", "newest.modified", "newest.modified_at", "stored_rows")
+    )
 
 
 def description_versions(advisories: DataFrame) -> DataFrame:

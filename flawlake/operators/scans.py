@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flawlake.frames import skew_join
 from flawlake.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -46,8 +47,11 @@ def running(
 
     direction = F.desc if descending else F.asc
     block_by_block = Window.partitionBy(*keys).orderBy(direction(_BLOCK))
+    # Only a block's last group can go on in the next. That is one row per shuffle partition: safe to broadcast.
+    crossing = F.broadcast(blocks.groupBy(_BLOCK).agg(F.max(F.struct(*keys)).alias("last")).select("last.*"))
     carries = (
-        blocks.groupBy(*keys, _BLOCK)
+        skew_join(blocks, crossing, keys, "left_semi")
+        .groupBy(*keys, _BLOCK)
         .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
         .withColumns({_CARRY: F.lit(True), **over(block_by_block, -1)})
         .dropna(how="all", subset=list(aggregates))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flawlake.frames import skew_join, with_costly_column
 from flawlake.functions.basics import concat_lists, let
 from flawlake.functions.dates import day_text, written_date
 from flawlake.functions.json_text import missing_keys, parse_object, text_members
-from flawlake.frames import skew_join, with_costly_column
 from flawlake.functions.text import digest
 from flawlake.schema import DOCUMENT, REQUIRED_KEYS
+from flawlake.sources.folders import LOCATION
 
 _ENTRIES_AS_MAPS = "struct<affected: array<map<string, string>>>"
 _RANGES_AS_MAPS = "struct<affected: array<struct<ranges: array<map<string, string>>>>>"
@@ -78,6 +79,13 @@ def missed_revisions(documents: DataFrame) -> DataFrame:
     return covered.drop("picked_up", "folder_date")
 
 
+def missed_documents(documents: DataFrame) -> DataFrame:
+    """The first located file of each of the ``missed_revisions``."""
+    dated = documents.withColumn("first_seen", day_text())
+    first_files = skew_join(dated, missed_revisions(documents), ["source", "file", "first_seen"], "left_semi")
+    return first_files.select(*LOCATION, "value")
+
+
 def snapshot_differences(documents: DataFrame) -> DataFrame:
     """The files ``added``, ``changed`` and ``removed`` between each source's consecutive snapshots.
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from flawlake.functions.basics import concat_lists
 from flawlake.functions.records import fixed_values
 from flawlake.jobs import intake, publish
-from flawlake.operators import gate, parsing, snapshots
+from flawlake.operators import gate, loads, parsing, snapshots
 from flawlake.run_date import RunDate
-from flawlake.schema import DAY
+from flawlake.schema import DAY, SOURCES
 from flawlake.sources.archives import unpack
 from flawlake.sources.datasets import read_dataset
-from flawlake.sources.folders import locate, raw_documents, zone_path
+from flawlake.sources.folders import feed_files, locate, raw_documents, zone_path
 from flawlake.sources.lake import Lake
 
 DEFAULT_RUN_DATE = RunDate.of(2025, 2, 28)
@@ -25,6 +25,16 @@ def _raw_documents(spark: SparkSession, data_dir: str, run_date: RunDate | None
     return raw_documents(read_dataset(spark, data_dir, "raw_files"), run_date)
 
 
+def _with_fix_rows(documents: DataFrame) -> DataFrame:
+    """One line per located raw document, with the number of rows that it gives the fix table."""
+    return parsing.parse_records(documents).select(
+        zone_path("raw").alias("path"),
+        F.col("id").alias("vulnerability_id"),
+        *DAY,
+        F.size(fixed_values(concat_lists(F.col("affected.ranges")))).cast("bigint").alias("fix_rows"),
+    )
+
+
 def daily_ingest(spark: SparkSession, data_dir: str, run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
     """Unpack and gate one day's archives; list the documents modified that day, valid or lacking keys."""
     lake = Lake.scratch(spark, "daily-ingest")
@@ -45,6 +55,12 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack(read_dataset(spark, data_dir, "raw_archives").where(F.col("path").endswith(".zip")))
 
 
+def archive_punctuality(spark: SparkSession, data_dir: str, grace_hours: float = 6.0) -> DataFrame:
+    """Tell per source and day whether its archives landed in time for the daily run, late, or not at all."""
+    archives = feed_files(locate(read_dataset(spark, data_dir, "raw_archives"), "raw"), ".zip")
+    return loads.punctuality(archives, SOURCES, grace_hours)
+
+
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all raw files into accepted and quarantined by form and required keys; give each one's status."""
     checked = intake.sort_by_form(Lake.scratch(spark, "validation"), read_dataset(spark, data_dir, "raw_files"))
@@ -64,12 +80,7 @@ def replay_quarantine(
     """Gate all days, then publish what passes with fewer required keys; list the recovered documents."""
     lake = Lake.scratch(spark, "quarantine-release")
     intake.run_gate(lake, _raw_documents(spark, data_dir))
-    return parsing.parse_records(publish.release_quarantine(lake, required)).select(
-        zone_path("raw").alias("path"),
-        F.col("id").alias("vulnerability_id"),
-        *DAY,
-        F.size(fixed_values(concat_lists(F.col("affected.ranges")))).cast("bigint").alias("fix_rows"),
-    )
+    return _with_fix_rows(publish.release_quarantine(lake, required))
 
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +99,12 @@ def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.missed_revisions(_raw_documents(spark, data_dir))
 
 
+def recover_missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the revisions that no daily run loads, each under the day it first showed up; list them."""
+    lake = Lake.scratch(spark, "missed-updates")
+    return _with_fix_rows(publish.publish_missed(lake, _raw_documents(spark, data_dir)))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files added, changed and removed from each of a source's snapshots to the next."""
     return snapshots.snapshot_differences(_raw_documents(spark, data_dir))

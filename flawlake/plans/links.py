@@ -31,3 +31,8 @@ def merged_flaw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the advisories that related links tie to a severe one without a fix, and how closely."""
     return aliases.distances_to_open_flaws(read_dataset(spark, data_dir, "advisories"))
+
+
+def severity_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the flaws that labels and CVSS vectors rate differently, so that none is triaged by its lowest rating."""
+    return aliases.disputed_ratings(read_dataset(spark, data_dir, "advisories"))

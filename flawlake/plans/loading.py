@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from flawlake.schema import DAY
 from flawlake.sources.datasets import read_dataset
 from flawlake.sources.folders import locate, raw_documents
 from flawlake.sources.lake import Lake
+from flawlake.sources.tables import write_together
 
 DEFAULT_CLOCK = datetime(2025, 3, 1, 0, 30, tzinfo=timezone.utc)
 
@@ -24,8 +26,8 @@ _TABLE_DAY = ["table_name", *DAY]
 def lake_with_copies(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A new lake that holds copies of the named published tables, or of both."""
     lake = Lake.scratch(spark, "tables")
-    for name in names or lake.published:
-        lake.published[name].append(read_dataset(spark, data_dir, name))
+    copies = {name: read_dataset(spark, data_dir, name) for name in names or lake.published}
+    write_together(spark, *[partial(lake.published[name].append, rows) for name, rows in copies.items()])
     return lake
 
 
@@ -105,7 +107,8 @@ def purge_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check day by day that the two stored tables agree."""
-    return loads.reconcile(read_dataset(spark, data_dir, "vulnerabilities"), read_dataset(spark, data_dir, "fixed_versions"))
+    vulnerabilities = read_dataset(spark, data_dir, "vulnerabilities")
+    return loads.reconcile(vulnerabilities, read_dataset(spark, data_dir, "fixed_versions"))
 
 
 def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

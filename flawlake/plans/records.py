@@ -3,13 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flawlake.jobs import derived
 from flawlake.operators import flatten, quality, revisions
 from flawlake.sources.datasets import read_dataset
+from flawlake.sources.folders import locate
 from flawlake.sources.lake import Lake
 
 
+def load_advisory_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse all validated documents into the records that the analyses read; count them per source and day."""
+    lake = Lake.scratch(spark, "advisory-records")
+    derived.store_advisory_records(lake, locate(read_dataset(spark, data_dir, "validated_files"), "validated"))
+    stored = read_dataset(spark, lake.root, "advisories")
+    return stored.groupBy("source", "load_date").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("id").alias("advisory_count"),
+        F.count("withdrawn").alias("withdrawn_records"),
+    )
+
+
 def flatten_fixed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the fix table's rows from all parsed advisories."""
     return flatten.fixed_version_rows(flatten.with_load_day(read_dataset(spark, data_dir, "advisories")))

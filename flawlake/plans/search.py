@@ -26,22 +26,26 @@ def search_fixed_packages(spark: SparkSession, data_dir: str, text: str = "golan
 
 def batch_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all advisory lookups with what the table held when each was made."""
-    return lookups.advisories_as_of(_requests(spark, data_dir, "advisory"), read_dataset(spark, data_dir, "vulnerabilities"))
+    requests = _requests(spark, data_dir, "advisory")
+    return lookups.advisories_as_of(requests, read_dataset(spark, data_dir, "vulnerabilities"))
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all advisory lookups by id or alias, ignoring case and outer spaces."""
-    return lookups.advisories_by_any_name(_requests(spark, data_dir, "advisory"), read_dataset(spark, data_dir, "advisories"))
+    requests = _requests(spark, data_dir, "advisory")
+    return lookups.advisories_by_any_name(requests, read_dataset(spark, data_dir, "advisories"))
 
 
 def batch_package_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all package searches at once and sum up the hits of each."""
-    return name_matching.search_summaries(_requests(spark, data_dir, "package"), read_dataset(spark, data_dir, "fixed_versions"))
+    requests = _requests(spark, data_dir, "package")
+    return name_matching.search_summaries(requests, read_dataset(spark, data_dir, "fixed_versions"))
 
 
 def suggest_package_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the closest known package for each search that names none."""
-    return name_matching.closest_names(_requests(spark, data_dir, "package"), read_dataset(spark, data_dir, "fixed_versions"))
+    requests = _requests(spark, data_dir, "package")
+    return name_matching.closest_names(requests, read_dataset(spark, data_dir, "fixed_versions"))
 
 
 def search_by_purl(spark: SparkSession, data_dir: str, purl_type: str = "golang") -> DataFrame:

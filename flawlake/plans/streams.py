@@ -35,7 +35,7 @@ def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep rolling hourly counts of broken and incomplete documents per source."""
-    return documents.feed_health(_replay_files(spark, data_dir, documents.watch_feed_health)).read(missing_ok=True)
+    return documents.feed_health(_replay_files(spark, data_dir, documents.watch_feed_health)).read()
 
 
 def stream_new_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +47,20 @@ def stream_new_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each advisory's newest revision from records that may come out of order."""
     lake = _replay_records(spark, data_dir, advisories.track_current, "id", "summary", "modified", "withdrawn")
-    return advisories.current_advisories(lake).read(missing_ok=True)
+    return advisories.current_advisories(lake).read()
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts of changes per source and hour of modification, late ones included."""
-    lake = _replay_records(spark, data_dir, advisories.count_hourly_changes, "source", "modified", "withdrawn", "affected")
-    return advisories.hourly_changes(lake).read(missing_ok=True)
+    columns = ("source", "modified", "withdrawn", "affected")
+    lake = _replay_records(spark, data_dir, advisories.count_hourly_changes, *columns)
+    return advisories.hourly_changes(lake).read()
 
 
 def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each package's updates into bursts, so that its users get one notice per burst."""
     lake = _replay_records(spark, data_dir, advisories.track_bursts, "modified", "affected")
-    return advisories.update_bursts(lake).read(missing_ok=True)
+    return advisories.update_bursts(lake).read()
 
 
 def stream_fix_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,53 @@
-"""The input datasets: Parquet files or folders named ``NAME.parquet`` in one data folder."""
+"""The datasets that the ready-made queries read.
+
+A data folder holds each as a Parquet file or folder ``NAME.parquet``. The root of a lake is a data
+folder too: where it has no such file, the dataset comes from the lake's own table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawlake.schema import FIXED_VERSIONS, VULNERABILITIES
+from flawlake.functions.dates import stored_day
+from flawlake.schema import ADVISORIES, DAY, FIXED_VERSIONS, VULNERABILITIES
+from flawlake.sources.files import FileSystem
+from flawlake.sources.folders import zone_path
+from flawlake.sources.lake import Lake
 
 _DOCUMENT_FILES = "path string, landed_at timestamp_ntz, value string"
 
-# Documents typed as ``WIDE_DOCUMENT``, with their place in the feed. ``refs`` is the document's ``references``.
-_ADVISORIES = """
-    record_id bigint, source string, load_date date, landed_at timestamp_ntz,
-    id string, summary string, details string, aliases array<string>, modified string, published string,
-    database_specific map<string, string>,
-    refs array<struct<type: string, url: string>>,
-    affected array<struct<
-        package: struct<name: string, ecosystem: string, purl: string>,
-        ranges: array<struct<type: string, repo: string, events: array<map<string, string>>>>,
-        versions: array<string>,
-        database_specific: map<string, string>>>,
-    schema_version string,
-    severity array<struct<type: string, score: string>>,
-    withdrawn string, related array<string>"""
-
 DATASETS = {
     "raw_archives": "path string, landed_at timestamp_ntz, content binary",
     "raw_files": _DOCUMENT_FILES,
     "validated_files": _DOCUMENT_FILES,
-    "advisories": _ADVISORIES,
+    "advisories": ADVISORIES,
     "vulnerabilities": VULNERABILITIES,
     "fixed_versions": FIXED_VERSIONS,
     "lookup_requests": "request_id bigint, requested_at timestamp_ntz, kind string, term string",
     "package_inventory": "service_id bigint, ecosystem string, package_name string, installed_version string",
 }
 
+_FROM_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
+    "raw_files": lambda lake: _as_files(lake.raw.read(), "raw"),
+    "validated_files": lambda lake: _as_files(lake.validated.read(), "validated"),
+    "advisories": lambda lake: lake.advisories.read().drop(*DAY),
+    "vulnerabilities": lambda lake: lake.vulnerabilities.read(),
+    "fixed_versions": lambda lake: lake.fixed_versions.read(),
+}
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset with its declared schema. Fails if it does not exist."""
-    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if name in _FROM_LAKE and not FileSystem(spark, path).exists(path):
+        return _FROM_LAKE[name](Lake(spark, data_dir))
+    return spark.read.schema(DATASETS[name]).parquet(path)
+
+
+def _as_files(documents: DataFrame, zone: str) -> DataFrame:
+    """A zone does not note when its files landed, so each counts as landed at the end of its day."""
+    day_end = F.date_add(stored_day(), 1).cast("timestamp_ntz")
+    return documents.select(zone_path(zone).alias("path"), day_end.alias("landed_at"), "value")

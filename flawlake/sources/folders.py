@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawlake.functions.text import size_and_text
 from flawlake.frames import empty_frame
+from flawlake.functions.text import size_and_text
 from flawlake.run_date import RunDate
 from flawlake.schema import DAY, SOURCES
 from flawlake.sources.files import FileSystem
@@ -69,9 +69,12 @@ def read_folders(spark: SparkSession, root: str, run_date: RunDate | None = None
         found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
     else:
         found = empty_frame(spark, "path string, content binary")
-    above_sources = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(root)}}}"
-    relative = found.select(F.regexp_replace("path", above_sources, "zone").alias("path"), "content")
-    return locate(relative, "zone").drop("path")
+    return locate(found.select(path_in_zone(files, root, "zone").alias("path"), "content"), "zone").drop("path")
+
+
+def path_in_zone(files: FileSystem, root: str, zone: str) -> Column:
+    """The full ``path`` of a scanned file, with the zone's name in the place of its root."""
+    return F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(root)}}}", zone)
 
 
 def read_documents(spark: SparkSession, root: str, run_date: RunDate | None = None) -> DataFrame:

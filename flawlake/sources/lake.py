@@ -7,12 +7,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flawlake.schema import DAY, DAY_COLUMNS, FIXED_VERSIONS, VULNERABILITIES
+from flawlake.schema import ADVISORIES, DAY, DAY_COLUMNS, FIXED_VERSIONS, VULNERABILITIES
 from flawlake.sources.folders import FOLDER
 from flawlake.sources.scratch import scratch_folder
 from flawlake.sources.tables import Table
 
 _LOCATED = f"source string, {DAY_COLUMNS}, file string"
+_AUDIT = "source string, run_date string, status string, files bigint, share double"
 _DOCUMENTS_PER_FILE = 500_000
 
 
@@ -20,6 +21,7 @@ class Lake:
     """A root folder with the zones, logs and published tables. Each is created by its first write.
 
     Zones hold documents packed into Parquet, since one file per document would drown any file system.
+    ``buckets`` is the number of partitions of a ``keyed_table``; it must stay the same for a lake.
 
     Attributes:
         raw: Every document of every daily snapshot.
@@ -31,6 +33,7 @@ class Lake:
         archive_log: One status per archive, and one for each source that sent none.
         vulnerabilities: One row per loaded document.
         fixed_versions: One row per range event that names a fix.
+        advisories: The validated documents with all their nested parts, for the analyses.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16) -> None:
@@ -41,14 +44,12 @@ class Lake:
         self.validated = self.table("validated", f"{_LOCATED}, value string", rebalance=False, **zone)
         self.quarantine = self.table("quarantine", f"{_LOCATED}, status string, value string", **zone)
         self.outcomes = self.table("outcomes", f"{_LOCATED}, status string", partition_by=DAY)
-        self.audit = self.table(
-            "audit", "source string, run_date string, status string, files bigint, share double",
-            partition_by=["run_date"],
-        )
+        self.audit = self.table("audit", _AUDIT, partition_by=["run_date"])
         self.archive_log = self.table("archive_log", f"{_LOCATED}, status string, members bigint", **zone)
         published = {"partition_by": DAY, "sort_by": ["vulnerability_id"]}
         self.vulnerabilities = self.table("vulnerabilities", VULNERABILITIES, **published)
         self.fixed_versions = self.table("fixed_versions", FIXED_VERSIONS, rows_per_file=8_000_000, **published)
+        self.advisories = self.table("advisories", f"{ADVISORIES}, {DAY_COLUMNS}", partition_by=DAY, sort_by=["id"])
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Lake:
@@ -74,10 +75,3 @@ class Lake:
         return self.table(
             name, f"{columns}, bucket string", partition_by=["bucket"], sort_by=keys, generated={"bucket": bucket}
         )
-
-    def monthly_table(self, name: str, columns: str, time: str) -> Table:
-        """A table partitioned by the month of a time column, so that a merge rewrites only the months it touches."""
-        period = f"left(cast({time} as string), 7)"
-        return self.table(
-            name, f"{columns}, period string", partition_by=["period"], sort_by=[time], generated={"period": period}
-        )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from types import TracebackType
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from flawlake.sources.files import FileSystem, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tidy_block: ContextVar[ExitStack | None] = ContextVar("tidy_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -29,9 +33,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new, empty folder in the shared folder."""
+    """A new, empty folder in the shared folder. It stays, unless it is made inside ``tidy_scratch``."""
     root = shared_folder(spark)
-    return FileSystem(spark, root).new_folder(root, label)
+    folder = FileSystem(spark, root).new_folder(root, label)
+    if block := _tidy_block.get():
+        block.callback(folder.discard)
+    return folder
+
+
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Use their results before that."""
+    with ExitStack() as block:
+        block.callback(_tidy_block.reset, _tidy_block.set(block))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -61,7 +76,5 @@ class Workspace:
     def __enter__(self) -> Workspace:
         return self
 
-    def __exit__(
-        self, kind: type[BaseException] | None, error: BaseException | None, trace: TracebackType | None
-    ) -> None:
+    def __exit__(self, *_: object) -> None:
         self._folder.discard()

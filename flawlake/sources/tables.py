@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flawlake.frames import empty_frame, skew_join
-from flawlake.session import cached, scoped_settings
+from flawlake.session import cached, scoped_defaults
 from flawlake.sources.files import FileSystem
 from flawlake.sources.journal import Change, Journal
 from flawlake.sources.partitions import Partition, among, overwrite_with_nothing, partitions_of
@@ -33,7 +33,7 @@ _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k
 
 def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
     """Run writes to different tables at the same time. All have ended when this returns or raises."""
-    with scoped_settings(spark, _WRITE_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
+    with scoped_defaults(spark, _WRITE_SETTINGS), ThreadPoolExecutor(len(writes)) as pool:
         for running in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
             running.result()
 
@@ -92,18 +92,11 @@ class Table:
             self.recover()
             self._write(self._balanced(rows), self.path, "append")
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys the table does not hold yet. Only the stored key columns are read."""
-        with cached(rows):
-            stored = self.read_partitions(self._partitions_for(rows)).select(*keys)
-            seen = skew_join(stored, rows.select(*keys), keys, "left_semi")
-            self.append(skew_join(rows, seen, keys, "left_anti"))
-
     def replace(self, rows: DataFrame, scope: Column | None = None) -> None:
         """Replace the partitions that the rows fall into, and empty all others in ``scope``.
 
-        ``scope`` is a filter on partition columns. The rows must not be read from this table; after
-        a failure, run the same replacement again.
+        ``scope`` is a filter on partition columns. The rows must not be read from the partitions that
+        they replace; after a failure, run the same replacement again.
         """
         self.recover()
         outdated: list[Partition] = []
@@ -133,16 +126,16 @@ class Table:
         rows are read and written again. Merging the same rows twice changes nothing.
         """
         if not self.exists():
-            self._commit(rows, [])
+            self.append(rows)
             return
         with cached(rows):
             touched = rows.select(*keys) if deletes is None else rows.select(*keys).union(deletes.select(*keys))
-            partitions = self._partitions_for(touched)
+            partitions = partitions_of(self._with_generated(touched), self.partition_by)
             stored = self.read_partitions(partitions)
             if stored.isEmpty():
-                self._commit(rows, [])
+                self.append(rows)
             else:
-                kept = skew_join(stored, touched, keys, "left_anti")
+                kept = skew_join(stored, touched.distinct(), keys, "left_anti")
                 self._commit(kept.unionByName(rows, allowMissingColumns=True), partitions)
 
     def recover(self) -> None:
@@ -179,9 +172,6 @@ class Table:
     def _with_generated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items()})
 
-    def _partitions_for(self, rows: DataFrame) -> list[Partition]:
-        return partitions_of(self._with_generated(rows), self.partition_by)
-
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows; adaptive execution splits a large partition over many tasks."""
         rows = self._with_generated(rows)
@@ -237,7 +227,7 @@ class Table:
         if order := [*self.partition_by, *self.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file)
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with scoped_defaults(rows.sparkSession, _WRITE_SETTINGS):
             writer.partitionBy(*self.partition_by).parquet(path)
 
     def _admit_columns(self, rows: DataFrame) -> None:

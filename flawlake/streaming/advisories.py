@@ -8,29 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flawlake.frames import greatest_per_key, skew_join
 from flawlake.functions.records import distinct_fixes, distinct_packages, has_fix
 from flawlake.operators import activity
 from flawlake.operators.current import with_modified_at
-from flawlake.frames import greatest_per_key, skew_join
 from flawlake.operators.revisions import identified
-from flawlake.schema import ID, LOAD_ORDER
-from flawlake.schema import FIX, PACKAGE
+from flawlake.schema import FIX, FIX_COLUMNS, ID, LOAD_ORDER, PACKAGE
 from flawlake.session import cached
 from flawlake.sources.lake import Lake
 from flawlake.sources.scratch import materialize
-from flawlake.sources.tables import Table
-from flawlake.streaming.runner import StreamRun
+from flawlake.sources.tables import Table, write_together
+from flawlake.streaming.repeats import first_sightings
+from flawlake.streaming.runner import Batch, StreamRun
+from flawlake.streaming.upserts import UpsertTable
 
 BURST_GAP = timedelta(minutes=30)
 
 
-def current_advisories(lake: Lake) -> Table:
+def current_advisories(lake: Lake) -> UpsertTable:
     """Each advisory's record of the latest instant, and the number of records seen."""
     columns = (
         f"{ID} string, record_id bigint, summary string, modified_at timestamp_ntz, "
         "is_withdrawn boolean, records_seen bigint"
     )
-    return lake.keyed_table("current_advisories", columns, [ID])
+    return UpsertTable(lake, "current_advisories", columns, [ID])
 
 
 def track_current(lake: Lake, advisories: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -46,14 +47,13 @@ def track_current(lake: Lake, advisories: DataFrame, run: StreamRun) -> Streamin
         ["record_id", "summary", "modified_at", F.col("withdrawn").isNotNull().alias("is_withdrawn")],
         records_seen=F.count("*"),
     )
-    table = current_advisories(lake)
-    return run.start(newest, lambda changed, _: table.merge(changed, [ID]), "update")
+    return run.start(newest, current_advisories(lake).upsert, "update")
 
 
-def hourly_changes(lake: Lake) -> Table:
+def hourly_changes(lake: Lake) -> UpsertTable:
     """Per source and hour of modification, the records, those with a fix and those withdrawn."""
     columns = "source string, hour_start timestamp_ntz, records bigint, with_fix bigint, withdrawn_records bigint"
-    return lake.monthly_table("hourly_changes", columns, "hour_start")
+    return UpsertTable(lake, "hourly_changes", columns, ["source", "hour_start"])
 
 
 def count_hourly_changes(lake: Lake, advisories: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -69,14 +69,13 @@ def count_hourly_changes(lake: Lake, advisories: DataFrame, run: StreamRun) -> S
         .withColumn("hour_start", F.col("window.start"))
         .drop("window")
     )
-    table = hourly_changes(lake)
-    return run.start(counts, lambda changed, _: table.merge(changed, ["source", "hour_start"]), "update")
+    return run.start(counts, hourly_changes(lake).upsert, "update")
 
 
-def update_bursts(lake: Lake) -> Table:
+def update_bursts(lake: Lake) -> UpsertTable:
     """Per package, the runs of updates with no long gap between them."""
     columns = "ecosystem string, package_name string, first_at timestamp_ntz, last_at timestamp_ntz, updates bigint"
-    return lake.keyed_table("update_bursts", columns, PACKAGE)
+    return UpsertTable(lake, "update_bursts", columns, PACKAGE)
 
 
 def track_bursts(lake: Lake, advisories: DataFrame, run: StreamRun, gap: timedelta = BURST_GAP) -> StreamingQuery:
@@ -85,13 +84,13 @@ def track_bursts(lake: Lake, advisories: DataFrame, run: StreamRun, gap: timedel
     A late record may join two stored bursts, which Spark's session windows cannot report. So each
     batch is merged with the stored bursts of just its packages, and takes their place.
     """
-    updates = with_modified_at(advisories).select("modified_at", F.inline(distinct_packages()))
+    packages = advisories.select("modified", distinct_packages().alias("packages"))
+    updates = with_modified_at(packages).select("modified_at", F.inline("packages"))
     table = update_bursts(lake)
 
-    def store(batch: DataFrame, name: str) -> None:
-        with cached(activity.update_spans(batch, gap)) as spans:
-            bursts = activity.join_spans(spans.unionByName(table.read_matching(spans, PACKAGE)), gap)
-            table.merge(bursts, PACKAGE, once_as=name)
+    def store(arrived: DataFrame, batch: Batch) -> None:
+        with cached(activity.update_spans(arrived, gap)) as spans:
+            table.upsert(activity.join_spans(spans.unionByName(table.read_before(batch, spans)), gap), batch)
 
     return run.start(updates, store)
 
@@ -105,34 +104,37 @@ def fix_transitions(lake: Lake) -> Table:
 def emit_fix_transitions(lake: Lake, advisories: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append to ``fix_transitions``. Batches must come in ``record_id`` order; inside one, any order will do.
 
-    Each advisory's last record is kept in a table. A batch's transitions are stored before that
-    table moves on, so a repeated batch either finds them stored or still finds the old state.
+    Spark's per-key state would hand all of an advisory's records to one task. So each advisory's last
+    record is kept in a table instead, and put in front of the next batch that has the advisory.
     """
     records = identified(advisories).select(ID, *LOAD_ORDER, has_fix().alias("has_fix"))
-    states = lake.keyed_table("fix_states", f"{ID} string, load_date date, record_id bigint, has_fix boolean", [ID])
-    transitions = fix_transitions(lake)
+    states = UpsertTable(lake, "fix_states", f"{ID} string, load_date date, record_id bigint, has_fix boolean", [ID])
 
-    def store(batch: DataFrame, name: str) -> None:
-        with cached(batch), cached(batch.unionByName(states.read_matching(batch, [ID]))) as known:
-            transitions.append(activity.fix_transitions(known), once_as=name)
-            states.merge(greatest_per_key(known, [ID], LOAD_ORDER, [*LOAD_ORDER, "has_fix"]), [ID])
+    def store(arrived: DataFrame, batch: Batch) -> None:
+        with cached(arrived), cached(arrived.unionByName(states.read_before(batch, arrived))) as known:
+            transitions = activity.fix_transitions(known)
+            write_together(
+                known.sparkSession,
+                lambda: fix_transitions(lake).append(transitions, once_as=batch.name),
+                lambda: states.upsert(greatest_per_key(known, [ID], LOAD_ORDER, [*LOAD_ORDER, "has_fix"]), batch),
+            )
 
     return run.start(records, store)
 
 
 def inventory_alerts(lake: Lake) -> Table:
     """Each fix for an installed package, with the number of services that have the package."""
-    return lake.keyed_table("inventory_alerts", f"{', '.join(f'{name} string' for name in FIX)}, services bigint", [ID])
+    return lake.table("inventory_alerts", f"{FIX_COLUMNS}, services bigint", sort_by=[ID])
 
 
 def raise_alerts(lake: Lake, advisories: DataFrame, run: StreamRun, inventory: DataFrame) -> StreamingQuery:
     """Append to ``inventory_alerts`` once per fix. The inventory is read when the job starts."""
-    installed = inventory.dropna(subset=list(PACKAGE)).groupBy(*PACKAGE).agg(F.count_distinct("service_id").alias("services"))
-    installed = materialize(installed, "installed-packages")
-    fixes = identified(advisories).where(F.col("withdrawn").isNull()).select(ID, F.inline(distinct_fixes()))
-    table = inventory_alerts(lake)
+    services = F.count_distinct("service_id").alias("services")
+    installed = materialize(inventory.dropna(subset=list(PACKAGE)).groupBy(*PACKAGE).agg(services), "installed")
+    live = identified(advisories).where(F.col("withdrawn").isNull())
+    fixes = live.select(ID, F.inline(distinct_fixes()), "record_id").dropna()
 
-    def store(batch: DataFrame, name: str) -> None:
-        table.append_unseen(skew_join(batch.distinct(), installed, PACKAGE), FIX, once_as=name)
+    def store(unseen: DataFrame, batch: Batch) -> None:
+        inventory_alerts(lake).append(skew_join(unseen, installed, PACKAGE), once_as=batch.name)
 
-    return run.start(fixes, store)
+    return run.start(first_sightings(fixes, FIX, origin=["record_id"]).drop("record_id"), store)

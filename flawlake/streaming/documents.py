@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flawlake.frames import with_costly_column
 from flawlake.functions.json_text import text_members
 from flawlake.jobs.publish import append_records, parsed_once
 from flawlake.operators import gate
-from flawlake.frames import with_costly_column
 from flawlake.schema import ID
 from flawlake.session import cached
 from flawlake.sources.folders import LOCATION, raw_documents
 from flawlake.sources.lake import Lake
 from flawlake.sources.tables import Table
-from flawlake.streaming.runner import StreamRun
+from flawlake.streaming.repeats import first_sightings
+from flawlake.streaming.runner import Batch, StreamRun
+from flawlake.streaming.upserts import UpsertTable
 
 
 def publish_documents(lake: Lake, files: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -23,18 +25,18 @@ def publish_documents(lake: Lake, files: DataFrame, run: StreamRun) -> Streaming
     status = F.col("status")
     judged = gate.judge(raw_documents(files).select(*LOCATION, "value")).where(status != "skipped")
 
-    def store(batch: DataFrame, name: str) -> None:
-        with cached(batch), parsed_once(batch.where(status == "valid")) as records:
-            lake.quarantine.append(batch.where(status != "valid"), once_as=name)
-            append_records(lake, records, once_as=name)
+    def store(documents: DataFrame, batch: Batch) -> None:
+        with cached(documents), parsed_once(documents.where(status == "valid")) as records:
+            lake.quarantine.append(documents.where(status != "valid"), once_as=batch.name)
+            append_records(lake, records, once_as=batch.name)
 
     return run.start(judged, store)
 
 
-def feed_health(lake: Lake) -> Table:
+def feed_health(lake: Lake) -> UpsertTable:
     """Per source and one-hour window, the files that landed and how many were broken or incomplete."""
     columns = "source string, window_start timestamp_ntz, files bigint, broken bigint, incomplete bigint"
-    return lake.monthly_table("feed_health", columns, "window_start")
+    return UpsertTable(lake, "feed_health", columns, ["source", "window_start"])
 
 
 def watch_feed_health(lake: Lake, files: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -54,22 +56,17 @@ def watch_feed_health(lake: Lake, files: DataFrame, run: StreamRun) -> Streaming
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    table = feed_health(lake)
-    return run.start(counts, lambda changed, _: table.merge(changed, ["source", "window_start"]), "update")
+    return run.start(counts, feed_health(lake).upsert, "update")
 
 
 def revision_feed(lake: Lake) -> Table:
     """Each distinct id and ``modified`` that was ever landed, with a document text of it."""
-    return lake.keyed_table("revision_feed", f"{ID} string, modified string, value string", [ID])
+    return lake.table("revision_feed", f"{ID} string, modified string, value string", sort_by=[ID])
 
 
 def emit_new_revisions(lake: Lake, files: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Append each revision to ``revision_feed`` when it is first seen. That table is the job's only memory."""
+    """Append each revision to ``revision_feed`` when it is first seen."""
     heads = with_costly_column(raw_documents(files), "head", text_members(F.col("value"), ["id", "modified"]))
-    revisions = heads.select(F.col("head.id").alias(ID), "head.modified", "value").dropna()
-    table, keys = revision_feed(lake), [ID, "modified"]
-
-    def store(batch: DataFrame, name: str) -> None:
-        table.append_unseen(batch.groupBy(*keys).agg(F.min("value").alias("value")), keys, once_as=name)
-
-    return run.start(revisions, store)
+    revisions = heads.select(F.col("head.id").alias(ID), "head.modified", "value", "file").dropna()
+    unseen = first_sightings(revisions, [ID, "modified"], origin=["file"]).drop("file")
+    return run.start(unseen, lambda rows, batch: revision_feed(lake).append(rows, once_as=batch.name))

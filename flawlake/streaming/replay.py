@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flawlake.sources.files import FileSystem
 from flawlake.sources.lake import Lake
-from flawlake.streaming.runner import StreamRun, read_landing
+from flawlake.streaming.landing import read_landing
+from flawlake.streaming.runner import StreamRun
 
 StreamingJob = Callable[[Lake, DataFrame, StreamRun], StreamingQuery]
 

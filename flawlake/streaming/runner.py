@@ -1,17 +1,18 @@
-"""Running a streaming job against a landing folder."""
+"""Running a streaming job so that it can stop and resume at any point."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from flawlake.session import scoped_settings
+from flawlake.session import scoped_defaults, scoped_settings
 from flawlake.sources.files import FileSystem
+from flawlake.sources.scratch import tidy_scratch
 
 # No job here drops late data, so state is never evicted and has to live on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -20,14 +21,20 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark turns this off for a stream with state. Storing a batch needs it, to split hot keys and size files.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
 
-def read_landing(
-    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder or its subfolders."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    return (reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader).parquet(folder)
+class Batch(NamedTuple):
+    """Identifies a micro-batch. One that is repeated after a failure keeps its number and its rows."""
+
+    stream_id: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        """A name that no other batch of any stream has, by which a write can be made exactly once."""
+        return f"{self.stream_id}-{self.number}"
 
 
 @dataclass(frozen=True)
@@ -41,20 +48,17 @@ class StreamRun:
     interval: str | None = None
 
     def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, str], None], output_mode: str = "append"
+        self, stream: DataFrame, store: Callable[[DataFrame, Batch], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``store(rows, name)`` for each batch.
-
-        A batch that is repeated after a failure has the same name, and no other batch of any stream
-        has it, so ``store`` can use it to write exactly once.
-        """
+        """Call ``store`` for each batch. It must give the same tables if it is called again for a batch."""
         files = FileSystem(stream.sparkSession, self.checkpoint)
 
-        def store_named(rows: DataFrame, batch_id: int) -> None:
+        def store_batch(rows: DataFrame, number: int) -> None:
             stream_id = json.loads(files.read_text(f"{self.checkpoint}/metadata"))["id"]
-            store(rows, f"{stream_id}-{batch_id}")
+            with scoped_settings(rows.sparkSession, _BATCH_SETTINGS), tidy_scratch():
+                store(rows, Batch(stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
-        with scoped_settings(stream.sparkSession, _STATE_SETTINGS):
-            return writer.foreachBatch(store_named).trigger(**trigger).start()
+        with scoped_defaults(stream.sparkSession, _STATE_SETTINGS):
+            return writer.foreachBatch(store_batch).trigger(**trigger).start()

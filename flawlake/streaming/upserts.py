@@ -4,46 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawlake.frames import skew_join
 from flawlake.sources.lake import Lake
+from flawlake.sources.partitions import partitions_of
 from flawlake.streaming.runner import Batch
 
-_VERSION = "batch_no"
+_BATCH = "batch"
 
 
 class UpsertTable:
     """Holds, for each key, the rows of the last batch that had the key.
 
-    Ids are spread over all buckets, so merging a batch in place would rewrite the whole table each
-    time. Instead a batch is appended under its number, readers pick each key's highest number, and
-    every ``fold_every`` batches the outdated rows are dropped. The numbers are those of one
-    checkpoint: a job that starts from a new checkpoint needs a new table.
+    A batch's keys are spread over the whole table, so merging it in place would rewrite everything each
+    time. Instead each batch has a partition of its own, and readers pick each key's last one. The
+    partitions are numbered by one checkpoint: a job that starts from a new checkpoint needs a new table.
     """
 
     def __init__(self, lake: Lake, name: str, columns: str, keys: Sequence[str], fold_every: int = 16) -> None:
-        self._table = lake.keyed_table(name, f"{columns}, {_VERSION} bigint", keys)
-        self._buckets = [(str(bucket),) for bucket in range(lake.buckets)]
+        if fold_every < 2:
+            raise ValueError("A fold needs at least two batches")
+        self._table = lake.table(name, f"{columns}, {_BATCH} string", partition_by=[_BATCH], sort_by=keys)
         self._keys, self._fold_every = keys, fold_every
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        return self._current(self._table.read(missing_ok=True)).drop(_VERSION)
+        return self._current(self._table.read(missing_ok=True))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``wanted``, for the job that writes the table."""
-        stored = self._table.read_partitions(self._buckets)
-        matching = skew_join(stored, wanted.select(*self._keys).distinct(), self._keys, "left_semi")
-        return self._current(matching).drop(_VERSION)
+    def read_before(self, batch: Batch, wanted: DataFrame) -> DataFrame:
+        """The rows that the keys in ``wanted`` had before a batch, even if that batch is being repeated."""
+        keys = wanted.select(*self._keys).distinct()
+        return self._current(skew_join(self._batches(0, batch.number), keys, self._keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Put rows in the place of all rows with their keys. A repeated batch changes nothing."""
-        self._table.append(rows.withColumn(_VERSION, F.lit(batch.number).cast("bigint")), once_as=batch.name)
-        if (batch.number + 1) % self._fold_every == 0:
-            self._table.rewrite(self._current(self._table.read_partitions(self._buckets)), self._buckets)
+        """Put rows in the place of all rows with their keys. A repeated batch overwrites itself."""
+        if batch.number == 0 and self._table.exists() and not self._table.read().where(_number() > 0).isEmpty():
+            raise ValueError(f"{self._table.path} was written by a job with another checkpoint")
+        self._table.replace(rows.withColumn(_BATCH, F.lit(str(batch.number))))
+        self._fold_before(batch.number)
+
+    def _fold_before(self, number: int) -> None:
+        """Drop outdated rows: after every 16 batches among those 16, after every 256 among those 256, and so on.
+
+        A row is thus rewritten, and a reader opens partitions, only a logarithmic number of times.
+        """
+        span = 1
+        while number and number % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        if span > 1:
+            rows = self._batches(number - span, number)
+            if partitions := partitions_of(rows, [_BATCH]):
+                last = max((name for (name,) in partitions), key=int)
+                self._table.rewrite(self._current(rows).withColumn(_BATCH, F.lit(last)), partitions)
+
+    def _batches(self, first: int, stop: int) -> DataFrame:
+        self._table.recover()
+        return self._table.read(missing_ok=True).where(_number().between(first, stop - 1))
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION))
-        return rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
+        last_first = Window.partitionBy(*self._keys).orderBy(_number().desc())
+        return rows.withColumn("_age", F.rank().over(last_first)).where(F.col("_age") == 1).drop("_age", _BATCH)
+
+
+def _number() -> Column:
+    return F.col(_BATCH).cast("bigint")

@@ -242,8 +242,9 @@ def awkward_datasets(seed: int = 1) -> dict[str, list[Record]]:
     described = [draw.stored() | draw.described() for _ in range(200)]
     fixes = [draw.stored() | draw.package() | {"fixed_version": draw.pick(VERSIONS)} for _ in range(300)]
     requests = [draw.request(number) for number in range(250)]
+    services = [0, 0, 1, 2, 3, 4]
     installs = [
-        {"service_id": draw.pick([0, 0, 1, 2, 3, 4]), **draw.package(), "installed_version": draw.hot("1.0.0", VERSIONS)}
+        {"service_id": draw.pick(services), **draw.package(), "installed_version": draw.hot("1.0.0", VERSIONS)}
         for _ in range(600)
     ]
 

@@ -11,6 +11,8 @@ from fractions import Fraction
 from tests.brute_force.documents import as_list, fixes_of, objects_in, strict_json
 from tests.rows import Record, read_rows
 
+RATINGS = ["NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL"]
+
 # The CVSS 3.1 weights in hundredths. Privileges have one for an unchanged and one for a changed scope.
 CVSS3_WEIGHTS = {
     "AV": {"N": 85, "A": 62, "L": 55, "P": 20},
@@ -166,7 +168,7 @@ def cvss3_score(vector: str | None) -> float | None:
 def rating(score: float | None) -> str | None:
     if score is None:
         return None
-    return ["NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL"][sum(score >= limit for limit in (0.1, 4, 7, 9))]
+    return RATINGS[sum(score >= limit for limit in (0.1, 4, 7, 9))]
 
 
 def cvss3_base_scores(data_dir: str) -> Iterator[tuple]:
@@ -191,3 +193,17 @@ def weakness_trends(data_dir: str) -> list[tuple]:
         (year, weakness, count, count / classified[year], counts[year - 1, weakness])
         for (year, weakness), count in counts.items()
     ]
+
+
+def severity_disagreements(data_dir: str) -> Iterator[tuple]:
+    computed = {name: rated for name, _, _, rated in cvss3_base_scores(data_dir)}
+    for group, records in flaws(data_dir).items():
+        givers = defaultdict(list)
+        for record in records:
+            label = specific(record, "severity").upper()
+            for given in (label if label != "NONE" else None, computed.get(record["id"])):
+                if given in RATINGS and record["withdrawn"] is None:
+                    givers[given].append(record["id"])
+        if len(givers) > 1:
+            lowest, *_, highest = sorted(givers, key=RATINGS.index)
+            yield group, lowest, min(givers[lowest]), highest, min(givers[highest])

@@ -9,8 +9,9 @@ import zipfile
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 from typing import Any, NamedTuple
 
@@ -36,6 +37,14 @@ class Number:
     text: str
 
 
+class Members(dict):
+    """A JSON object. Of repeated keys the last wins, but its text still has all ``pairs``."""
+
+    def __init__(self, pairs: list[tuple[str, Any]]) -> None:
+        super().__init__(pairs)
+        self.pairs = pairs
+
+
 class File(NamedTuple):
     """A document of the raw zone."""
 
@@ -55,17 +64,25 @@ def strict_json(text: str | None) -> Any:
         raise ValueError(constant)
 
     try:
-        return json.loads(text or "", parse_int=Number, parse_float=Number, parse_constant=refuse)
+        return json.loads(
+            text or "", object_pairs_hook=Members, parse_int=Number, parse_float=Number, parse_constant=refuse
+        )
     except ValueError:
         return NO_JSON
 
 
 def as_text(value: Any) -> str | None:
+    return value if value is None or isinstance(value, str) else _json_text(value)
+
+
+def _json_text(value: Any) -> str:
     if isinstance(value, Number):
         return value.text
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), default=lambda number: json.loads(number.text))
+    if isinstance(value, Members):
+        return "{" + ",".join(f"{_json_text(key)}:{_json_text(member)}" for key, member in value.pairs) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def as_list(value: Any) -> list[Any] | None:
@@ -184,9 +201,13 @@ def validation_audit(data_dir: str) -> list[tuple]:
     return [(*key, count, count / folders[key[:2]]) for key, count in outcomes.items()]
 
 
+def _admitted(file: File, record: Record) -> tuple:
+    return "/".join(["raw", file.source, *file.day, file.name]), as_text(record["id"]), *file.day, len(fixes_of(record))
+
+
 def replay_quarantine(data_dir: str) -> list[tuple]:
     return [
-        ("/".join(["raw", file.source, *file.day, file.name]), as_text(record["id"]), *file.day, len(fixes_of(record)))
+        _admitted(file, record)
         for file, record in feed_objects(data_dir)
         if "aliases" not in record and status_of(file, REQUIRED - {"aliases"}) == "valid"
     ]
@@ -233,6 +254,24 @@ def missed_updates(data_dir: str) -> list[tuple]:
     ]
 
 
+def recover_missed_updates(data_dir: str) -> list[tuple]:
+    first_files = {(source, name, first_seen) for source, name, _, first_seen, _ in missed_updates(data_dir)}
+    objects = feed_objects(data_dir)
+    return [_admitted(file, record) for file, record in objects if (file.source, file.name, file.date) in first_files]
+
+
+def load_advisory_records(data_dir: str) -> Iterator[tuple]:
+    folders = defaultdict(list)
+    for row in read_rows(data_dir, "validated_files"):
+        found, record = re.match(r"validated/([^/]+)/(\d{4})/(\d\d)/(\d\d)/", row["path"]), strict_json(row["value"])
+        if found and isinstance(record, dict):
+            with suppress(ValueError):
+                folders[found[1], date(*map(int, found.groups()[1:]))].append(record)
+    for folder, records in folders.items():
+        ids = {as_text(record.get("id")) for record in records} - {None}
+        yield *folder, len(records), len(ids), sum(record.get("withdrawn") is not None for record in records)
+
+
 def snapshot_changes(data_dir: str) -> Iterator[tuple]:
     sources = defaultdict(lambda: defaultdict(dict))
     for file in feed_files(data_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,12 +16,19 @@ from flawlake.sources.scratch import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_datasets
 from tests.rows import write_datasets
 
+# The tests run thousands of tiny jobs: code is rarely hot, and Hadoop starts a process for every local file.
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "")
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, since no result may depend on it."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
