@@ -43,11 +43,11 @@ _V4_MACRO_SCORES = {
     (2, 0, 0): (8.6, 7.0), (2, 0, 1): (7.2, 5.3), (2, 0, 2): (4.7, 2.4),
     (2, 1, 0): (7.3, 5.4), (2, 1, 1): (6.1, 4.6), (2, 1, 2): (2.4, 1.0),
 }
-# The scores for EQ3 = 0 with EQ6 = 1, by (EQ1, EQ2): the other lower neighbour of EQ3 = 0.
+# The same with EQ6 = 1. EQ3 and EQ6 step down together, so these are lower neighbours of the above.
 _V4_LOW_REQUIREMENT_SCORES = {
-    (0, 0): (9.6, 9.0), (0, 1): (9.1, 8.1),
-    (1, 0): (8.9, 7.5), (1, 1): (7.7, 6.6),
-    (2, 0): (7.4, 5.4), (2, 1): (5.5, 4.3),
+    (0, 0, 0): (9.6, 9.0), (0, 0, 1): (9.2, 8.0), (0, 1, 0): (9.1, 8.1), (0, 1, 1): (8.2, 7.0),
+    (1, 0, 0): (8.9, 7.5), (1, 0, 1): (7.6, 5.7), (1, 1, 0): (7.7, 6.6), (1, 1, 1): (5.9, 5.2),
+    (2, 0, 0): (7.4, 5.4), (2, 0, 1): (5.7, 3.6), (2, 1, 0): (5.5, 4.3), (2, 1, 1): (5.1, 1.8),
 }
 # For EQ1 to EQ4: its metrics and, per level, how many severity steps the level's most severe vector
 # lies below the top, and how many steps deep the level is.
@@ -116,8 +116,8 @@ def _v4_interpolation(levels: tuple[int, ...]) -> list[float]:
         for index, (_, depths) in enumerate(_V4_CLASSES)
         if levels[index] + 1 in depths
     }
-    if levels[2] == 0:
-        lower[2] = max(lower[2], _V4_LOW_REQUIREMENT_SCORES[levels[:2]][levels[3] - 1])
+    if levels[2] < 2:
+        lower[2] = max(lower[2], _V4_LOW_REQUIREMENT_SCORES[levels[:3]][levels[3] - 1])
     top = macro_score(*levels)
     offsets, depths = zip(*(by_level[level] for (_, by_level), level in zip(_V4_CLASSES, levels)))
     losses = [(top - lower.get(index, top)) / depth / (len(lower) + 1) for index, depth in enumerate(depths)]

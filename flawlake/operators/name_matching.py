@@ -17,7 +17,7 @@ _ANCHOR_WIDTHS = (0, 1, 2, 4, 8, 16, 32)
 
 MAX_EDITS = 2
 # Names up to this length are matched by deletions, whose number grows with its square; longer ones by thirds.
-_SHORT_NAME = 64
+_SHORT_NAME = 128
 
 
 def known_names(fixed_versions: DataFrame) -> DataFrame:

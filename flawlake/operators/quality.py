@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from flawlake.functions.basics import concat_lists, let
 from flawlake.functions.versions import is_semver
@@ -26,6 +27,14 @@ def _one_row_each(named: Mapping[str, Column]) -> Column:
     return F.explode(F.map_from_arrays(F.lit(list(named)), F.array(*named.values())))
 
 
+def _outline(records: DataFrame, field: str) -> Column:
+    """A column that is null or empty when the field is. Of a list of structs, only the first member is read."""
+    data_type = records.schema[field].dataType
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+        return F.col(field)[data_type.elementType.names[0]]
+    return F.col(field)
+
+
 def null_violations(advisories: DataFrame) -> DataFrame:
     """Per record and not-null field, the number of places where it is null. Reading enforces none of this."""
 
@@ -34,7 +43,7 @@ def null_violations(advisories: DataFrame) -> DataFrame:
 
     packages, ranges = F.col("affected.package"), concat_lists(F.col("affected.ranges"))
     counts = {
-        **{field: F.col(field).isNull().cast("bigint") for field in _NOT_NULL_IN_RECORD},
+        **{field: _outline(advisories, field).isNull().cast("bigint") for field in _NOT_NULL_IN_RECORD},
         **{f"package.{field}": nulls_in(packages, field) for field in _NOT_NULL_IN_PACKAGE},
         **{f"ranges.{field}": nulls_in(ranges, field) for field in _NOT_NULL_IN_RANGE},
     }
@@ -47,8 +56,9 @@ def completeness(advisories: DataFrame) -> DataFrame:
     types = dict(advisories.dtypes)
 
     def gaps(field: str) -> Column:
-        size = F.octet_length(field) if types[field] == "string" else F.size(field)
-        nulls, empties = F.count_if(F.col(field).isNull()), F.count_if(size == 0)
+        value = _outline(advisories, field)
+        size = F.octet_length(value) if types[field] == "string" else F.size(value)
+        nulls, empties = F.count_if(value.isNull()), F.count_if(size == 0)
         return F.struct(nulls.alias("null_records"), empties.alias("empty_records")).alias(field)
 
     counts = advisories.groupBy("source").agg(F.count("*").alias("records"), *map(gaps, PROFILED_FIELDS))

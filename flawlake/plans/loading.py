@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +12,15 @@ from flawlake.operators import flatten, loads, revisions
 from flawlake.plans.intake import DEFAULT_RUN_DATE
 from flawlake.run_date import RunDate
 from flawlake.schema import DAY
-from flawlake.sources.datasets import read_dataset
+from flawlake.sources.datasets import lake_with_copies, read_dataset
 from flawlake.sources.folders import locate, raw_documents
 from flawlake.sources.lake import Lake
-from flawlake.sources.tables import write_together
 
 DEFAULT_CLOCK = datetime(2025, 3, 1, 0, 30, tzinfo=timezone.utc)
 
 _TABLE_DAY = ["table_name", *DAY]
 
 
-def lake_with_copies(spark: SparkSession, data_dir: str, *names: str) -> Lake:
-    """A new lake that holds copies of the named published tables, or of both."""
-    lake = Lake.scratch(spark, "tables")
-    copies = {name: read_dataset(spark, data_dir, name) for name in names or lake.published}
-    write_together(spark, *[partial(lake.published[name].append, rows) for name, rows in copies.items()])
-    return lake
-
-
 def build_daily_tables(spark: SparkSession, data_dir: str, run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
     """Append one day's validated documents to both tables; give their rows."""
     lake = Lake.scratch(spark, "daily-build")

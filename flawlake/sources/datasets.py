@@ -7,6 +7,7 @@ folder too: where it has no such file, the dataset comes from the lake's own tab
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from flawlake.schema import ADVISORIES, DAY, FIXED_VERSIONS, VULNERABILITIES
 from flawlake.sources.files import FileSystem
 from flawlake.sources.folders import zone_path
 from flawlake.sources.lake import Lake
+from flawlake.sources.tables import write_together
 
 _DOCUMENT_FILES = "path string, landed_at timestamp_ntz, value string"
 
@@ -47,6 +49,14 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(path)
 
 
+def lake_with_copies(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+    """A scratch lake that holds copies of the named published tables, or of both, for a job to change."""
+    lake = Lake.scratch(spark, "tables")
+    copies = {name: read_dataset(spark, data_dir, name) for name in names or lake.published}
+    write_together(spark, *[partial(lake.published[name].append, rows) for name, rows in copies.items()])
+    return lake
+
+
 def _as_files(documents: DataFrame, zone: str) -> DataFrame:
     """A zone does not note when its files landed, so each counts as landed at the end of its day."""
     day_end = F.date_add(stored_day(), 1).cast("timestamp_ntz")

@@ -18,7 +18,7 @@ from flawlake.session import cached
 from flawlake.sources.lake import Lake
 from flawlake.sources.scratch import materialize
 from flawlake.sources.tables import Table, write_together
-from flawlake.streaming.repeats import first_sightings
+from flawlake.streaming.repeats import new_keys
 from flawlake.streaming.runner import Batch, StreamRun
 from flawlake.streaming.upserts import UpsertTable
 
@@ -111,7 +111,7 @@ def emit_fix_transitions(lake: Lake, advisories: DataFrame, run: StreamRun) -> S
     states = UpsertTable(lake, "fix_states", f"{ID} string, load_date date, record_id bigint, has_fix boolean", [ID])
 
     def store(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived), cached(arrived.unionByName(states.read_before(batch, arrived))) as known:
+        with cached(arrived.unionByName(states.read_before(batch, arrived))) as known:
             transitions = activity.fix_transitions(known)
             write_together(
                 known.sparkSession,
@@ -132,9 +132,9 @@ def raise_alerts(lake: Lake, advisories: DataFrame, run: StreamRun, inventory: D
     services = F.count_distinct("service_id").alias("services")
     installed = materialize(inventory.dropna(subset=list(PACKAGE)).groupBy(*PACKAGE).agg(services), "installed")
     live = identified(advisories).where(F.col("withdrawn").isNull())
-    fixes = live.select(ID, F.inline(distinct_fixes()), "record_id").dropna()
+    fixes = live.select(ID, F.inline(distinct_fixes())).dropna()
 
     def store(unseen: DataFrame, batch: Batch) -> None:
         inventory_alerts(lake).append(skew_join(unseen, installed, PACKAGE), once_as=batch.name)
 
-    return run.start(first_sightings(fixes, FIX, origin=["record_id"]).drop("record_id"), store)
+    return run.start(new_keys(fixes, FIX), store, "update")

@@ -11,7 +11,6 @@ from flawlake.functions.json_text import text_members
 from flawlake.jobs.publish import append_records, parsed_once
 from flawlake.operators import gate
 from flawlake.schema import ID
-from flawlake.session import cached
 from flawlake.sources.folders import LOCATION, raw_documents
 from flawlake.sources.lake import Lake
 from flawlake.sources.tables import Table
@@ -26,7 +25,7 @@ def publish_documents(lake: Lake, files: DataFrame, run: StreamRun) -> Streaming
     judged = gate.judge(raw_documents(files).select(*LOCATION, "value")).where(status != "skipped")
 
     def store(documents: DataFrame, batch: Batch) -> None:
-        with cached(documents), parsed_once(documents.where(status == "valid")) as records:
+        with parsed_once(documents.where(status == "valid")) as records:
             lake.quarantine.append(documents.where(status != "valid"), once_as=batch.name)
             append_records(lake, records, once_as=batch.name)
 

@@ -1,4 +1,4 @@
-"""Dropping what a stream has carried before, however long ago."""
+"""Dropping what a stream has carried before, however long ago. Spark's checkpointed state remembers the keys."""
 
 from __future__ import annotations
 
@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 _SALTS = 256
 
 
+def new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct key once, in the batch that first has it. The stream must run in update mode.
+
+    In a stream the current time is that of the batch, and stays the same if the batch is repeated.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*keys).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str], origin: Sequence[str]) -> DataFrame:
-    """One row per key, in the batch that first has it. The keys are remembered in Spark's checkpointed state.
+    """One whole row per key, in the batch that first has it. The other columns stay out of the state.
 
-    Spark sends all copies of a key to one task without thinning them out first. So copies are dropped
-    twice: among those that share a salt, which is drawn from their ``origin`` columns, and then overall.
+    Unlike an aggregation, this sends all copies of a key to one task. So copies are dropped twice:
+    among those that share a salt, which is drawn from their ``origin`` columns, and then overall.
     """
     salted = stream.withColumn("_salt", F.pmod(F.xxhash64(*origin), F.lit(_SALTS)))
     return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -10,10 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flawlake.session import scoped_defaults, scoped_settings
+from flawlake.session import cached, scoped_defaults, scoped_settings
 from flawlake.sources.files import FileSystem
 from flawlake.sources.scratch import tidy_scratch
 
+log = logging.getLogger(__name__)
+
 # No job here drops late data, so state is never evicted and has to live on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,12 +53,14 @@ class StreamRun:
     def start(
         self, stream: DataFrame, store: Callable[[DataFrame, Batch], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``store`` for each batch. It must give the same tables if it is called again for a batch."""
+        """Call ``store`` with each batch's cached rows. Called again for a batch, it must give the same tables."""
         files = FileSystem(stream.sparkSession, self.checkpoint)
 
         def store_batch(rows: DataFrame, number: int) -> None:
             stream_id = json.loads(files.read_text(f"{self.checkpoint}/metadata"))["id"]
-            with scoped_settings(rows.sparkSession, _BATCH_SETTINGS), tidy_scratch():
+            with scoped_settings(rows.sparkSession, _BATCH_SETTINGS), tidy_scratch(), cached(rows):
+                # Spark commits a batch's state only when all its rows are computed, even if they are already stored.
+                log.info("Batch %d of %s has %d rows", number, self.checkpoint, rows.count())
                 store(rows, Batch(stream_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from flawlake.session import build_session
 from flawlake.sources.lake import Lake
-from flawlake.sources.scratch import SHARED_FOLDER_SETTING
+from flawlake.sources.scratch import tidy_scratch
 from tests.awkward import awkward_datasets
 from tests.rows import write_datasets
 
@@ -36,9 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
-    yield session
+    with tidy_scratch():
+        yield session
     session.stop()
 
 
@@ -60,12 +59,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_datasets(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """The sample, then the edge cases."""
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     """A lake that nothing has been written to."""

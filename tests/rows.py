@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,11 +81,40 @@ def write_datasets(folder: Path, **datasets: Sequence[Record]) -> str:
     return str(folder)
 
 
+def write_files(root: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Write loose files below a folder, and return the folder."""
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
 def read_rows(data_dir: str, dataset: str) -> list[Record]:
     """A dataset as plain Python values."""
     return pq.read_table(f"{data_dir}/{dataset}.parquet").to_pylist(maps_as_pydicts="strict")
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The result of a DuckDB statement over the datasets."""
+    connection = duckdb.connect()
+    for name in DATASETS:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    return connection.sql(statement).fetchall()
+
+
+def data_files(folder: str) -> set[Path]:
+    """The data files of a table, relative to its folder."""
+    found = (file.relative_to(folder) for file in Path(folder).rglob("part-*"))
+    return {file for file in found if not str(file).startswith(("_", "."))}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after the rows were collected, the plan that really ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any] | Mapping[str, Any]]) -> DataFrame:
     """A DataFrame of tuples or dicts, with columns given as DDL or by the name of a dataset."""
     schema = StructType.fromDDL(DATASETS.get(columns, columns))
@@ -103,9 +135,10 @@ def _comparable(value: Any) -> Any:
     return value
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[Sequence[Any]]) -> None:
+def assert_rows(actual: DataFrame | Iterable[Sequence[Any]], expected: Iterable[Sequence[Any]]) -> None:
     """The same rows, as often, in any order."""
-    found, wanted = Counter(map(_comparable, actual.collect())), Counter(map(_comparable, expected))
+    rows = actual.collect() if isinstance(actual, DataFrame) else actual
+    found, wanted = Counter(map(_comparable, rows)), Counter(map(_comparable, expected))
     missing, unexpected = list((wanted - found).elements()), list((found - wanted).elements())
     assert not missing and not unexpected, (
         f"{len(missing)} missing, such as {missing[:3]}\n{len(unexpected)} unexpected, such as {unexpected[:3]}"

@@ -1,39 +1,75 @@
-"""Every exact query against an independent statement of it, on the sample and on edge cases."""
+"""Every exact query against an independent statement of it, on the sample, on edge cases and on no rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
+from pyspark.sql import Row, SparkSession
 
 from flawlake.plans.catalog import QUERIES, equivalent_sql, has_equivalent_sql
-from flawlake.sources.datasets import DATASETS
-from tests.brute_force import advisories, documents
-from tests.rows import assert_rows
+from flawlake.sources.scratch import tidy_scratch
+from tests.brute_force import advisories, documents, ranges
+from tests.rows import assert_rows, sql_rows
 
 BRUTE_FORCE: dict[str, Callable[[str], Iterable[tuple]]] = {
-    name: getattr(module, name) for module in (advisories, documents) for name in QUERIES if hasattr(module, name)
+    name: getattr(module, name)
+    for module in (advisories, documents, ranges)
+    for name in QUERIES
+    if hasattr(module, name)
 }
 WITH_SQL = [name for name in QUERIES if has_equivalent_sql(name)]
+# These have no single right answer, or are compared with published values, in tests of their own.
+CHECKED_ELSEWHERE = {
+    "advisory_topics", "approx_heavy_packages", "approx_monthly_distincts", "approx_update_age",
+    "cvss4_base_scores", "predict_severity", "predict_weakness",
+}
+
+Results = Callable[[str, str], list[Row]]
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir: str, awkward_dir: str, empty_dir: str) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
 
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]) -> Iterator[Results]:
+    """Runs the queries of the selected tests ahead, several at a time, since each keeps only one core busy."""
 
-def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    connection = duckdb.connect()
-    for name in DATASETS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection.sql(statement).fetchall()
+    def run(name: str, data: str) -> list[Row]:
+        with tidy_scratch():
+            return QUERIES[name](spark.newSession(), folders[data]).collect()
 
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        running = {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+        yield lambda name, data: running[name, data].result()
+        pool.shutdown(cancel_futures=True)
 
+
+def test_every_query_has_a_check():
+    assert set(QUERIES) == {*WITH_SQL, *BRUTE_FORCE, *CHECKED_ELSEWHERE}
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_sql(spark, data_dir, name):
-    expected = sql_rows(data_dir, equivalent_sql(name))
+def test_query_matches_sql(results, folders, name, data):
+    expected = sql_rows(folders[data], equivalent_sql(name))
     assert expected
-    assert_rows(QUERIES[name](spark, data_dir), expected)
+    assert_rows(results(name, data), expected)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_matches_brute_force(spark, data_dir, name):
-    expected = list(BRUTE_FORCE[name](data_dir))
+def test_query_matches_brute_force(results, folders, name, data):
+    expected = list(BRUTE_FORCE[name](folders[data]))
     assert expected
-    assert_rows(QUERIES[name](spark, data_dir), expected)
+    assert_rows(results(name, data), expected)
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_input_gives_no_rows(results, name, data):
+    assert results(name, data) == []
