@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from flawlake.cli import options
-from flawlake.cli.commands import COMMANDS
+from flawlake.cli.commands import COMMANDS, Command, query
+from flawlake.plans.catalog import QUERIES
 from flawlake.session import build_session
 from flawlake.sources.lake import Lake
 from flawlake.sources.scratch import tidy_scratch
@@ -34,8 +36,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flawlake", description="Load and query vulnerability advisories with Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for run, own_options in COMMANDS.items():
-        subcommand = subcommands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        subcommand.set_defaults(run=run)
-        for option in (*own_options, *options.COMMON):
-            subcommand.add_argument(*option.names, **option.settings)
+        _configure(subcommands.add_parser(**_described_by(run)), run, own_options)
+    queries = subcommands.add_parser(**_described_by(query)).add_subparsers(dest="query", required=True, metavar="NAME")
+    for plan in QUERIES.values():
+        _configure(queries.add_parser(**_described_by(plan)), query, [*options.options_of(plan), *options.RESULT])
     return parser
+
+
+def _described_by(function: Callable[..., object]) -> dict[str, str]:
+    text = (inspect.getdoc(function) or "").replace("``", "")
+    return {"name": function.__name__, "help": text.partition("\n")[0], "description": text}
+
+
+def _configure(parser: argparse.ArgumentParser, run: Command, own_options: Sequence[options.Option]) -> None:
+    parser.set_defaults(run=run)
+    for option in (*own_options, *options.COMMON):
+        parser.add_argument(*option.names, **option.settings)

@@ -16,11 +16,10 @@ from flawlake.operators import revisions
 from flawlake.plans.catalog import QUERIES
 from flawlake.plans.search import lookup_advisory, search_fixed_packages
 from flawlake.run_date import RunDate
-from flawlake.schema import DAY
 from flawlake.sources.datasets import DATASETS, read_dataset
 from flawlake.sources.folders import feed_files, read_documents, read_folders
 from flawlake.sources.lake import Lake
-from flawlake.sources.partitions import among
+from flawlake.sources.partitions import WHOLE_TABLE, Scope
 from flawlake.streaming.catalog import STREAMS
 from flawlake.streaming.landing import read_landing, read_raw_zone
 from flawlake.streaming.runner import StreamRun
@@ -39,14 +38,19 @@ def _command(*own_options: Option) -> Callable[[Command], Command]:
     return register
 
 
+def _days(run_date: RunDate | None) -> Scope:
+    return Scope.day(run_date) if run_date else WHOLE_TABLE
+
+
 def _raw_documents(lake: Lake, args: Namespace, run_date: RunDate | None = None) -> DataFrame:
-    documents = read_documents(lake.spark, args.files, run_date) if args.files else lake.raw.read()
-    return feed_files(documents, ".json", args.sources)
+    if args.files:
+        return feed_files(read_documents(lake.spark, args.files, run_date, args.sources), ".json", args.sources)
+    return feed_files(lake.raw.read(_days(run_date)), ".json", args.sources)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
-        rows.write.parquet(args.output)
+        rows.write.format(args.format).save(args.output)
     else:
         rows.show(args.rows, truncate=False)
 
@@ -54,14 +58,15 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 @_command(options.DATE, options.ARCHIVES, options.FEEDS, options.REQUIRED)
 def daily(lake: Lake, args: Namespace) -> None:
     """Go from one day's archives to both published tables. Safe to repeat."""
-    archives = read_folders(lake.spark, args.archives, args.date)
+    archives = read_folders(lake.spark, args.archives, args.date, args.sources)
     publish.run_daily(lake, archives, args.date, sources=args.sources, required=args.required)
 
 
 @_command(options.DATE, options.ARCHIVES, options.FEEDS, options.REQUIRED)
 def ingest(lake: Lake, args: Namespace) -> None:
     """Unpack one day's archives and put their documents through the gate."""
-    intake.ingest_day(lake, read_folders(lake.spark, args.archives, args.date), args.date, args.sources, args.required)
+    archives = read_folders(lake.spark, args.archives, args.date, args.sources)
+    intake.ingest_day(lake, archives, args.date, args.sources, args.required)
 
 
 @_command(options.DATE, options.ALL_DAYS, options.LOOSE_FILES, options.FEEDS)
@@ -79,7 +84,10 @@ def gate(lake: Lake, args: Namespace) -> None:
 @_command(options.DATE, options.FILES, Option("--replace", action="store_true", help="replace the day; do not append"))
 def build(lake: Lake, args: Namespace) -> None:
     """Append one day's validated documents to both published tables."""
-    validated = read_documents(lake.spark, args.files, args.date) if args.files else lake.validated.read()
+    if args.files:
+        validated = read_documents(lake.spark, args.files, args.date)
+    else:
+        validated = lake.validated.read(Scope.day(args.date))
     publish.build_day(lake, validated, args.date, args.replace)
 
 
@@ -92,15 +100,13 @@ def backfill(lake: Lake, args: Namespace) -> None:
 @_command(options.DATE, options.ALL_DAYS)
 def audit(lake: Lake, args: Namespace) -> None:
     """Sum up the gate's outcome log into the audit table."""
-    outcomes = lake.outcomes.read()
-    intake.write_audit(lake, outcomes if args.all_days else outcomes.where(among(DAY, [args.date])))
+    intake.write_audit(lake, lake.outcomes.read(_days(None if args.all_days else args.date)))
 
 
 @_command(options.DATE, options.ALL_DAYS)
 def derive(lake: Lake, args: Namespace) -> None:
     """Parse validated documents for the analyses, and bring the tables of current state up to date."""
-    validated = lake.validated.read()
-    derived.refresh(lake, validated if args.all_days else validated.where(among(DAY, [args.date])))
+    derived.refresh(lake, lake.validated.read(_days(None if args.all_days else args.date)))
 
 
 @_command(options.REQUIRED)
@@ -115,6 +121,12 @@ def recover(lake: Lake, args: Namespace) -> None:
     publish.publish_missed(lake, _raw_documents(lake, args))
 
 
+@_command(Option("table", choices=["vulnerabilities", "fixed_versions"]), Option("folder"), options.FORMAT)
+def adopt(lake: Lake, args: Namespace) -> None:
+    """Copy a published table that was kept elsewhere into the lake. Safe to repeat."""
+    publish.adopt_rows(lake.published[args.table], lake.spark.read.format(args.format).load(args.folder))
+
+
 @_command()
 def compact(lake: Lake, args: Namespace) -> None:
     """Merge the small files of both published tables."""
@@ -156,13 +168,6 @@ def sql(lake: Lake, args: Namespace) -> None:
     _deliver(lake.spark.sql(args.statement), args)
 
 
-@_command(Option("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES)), options.PARAMETERS, *options.RESULT)
-def query(lake: Lake, args: Namespace) -> None:
-    """Run a ready-made query on a lake or a data folder, which it leaves unchanged."""
-    run = QUERIES[args.name]
-    _deliver(run(lake.spark, lake.root, **options.keyword_arguments(run, args.set)), args)
-
-
 @_command(
     Option("job", choices=STREAMS),
     Option("--landing", required=True, metavar="FOLDER", help="where the job's input appears, as Parquet files"),
@@ -180,3 +185,9 @@ def stream(lake: Lake, args: Namespace) -> None:
     else:
         raise ValueError(f"{args.job} reads typed {job.dataset}, not loose files")
     job.start(lake, landed, StreamRun(f"{lake.root}/_checkpoints/{args.job}", args.interval)).awaitTermination()
+
+
+def query(lake: Lake, args: Namespace) -> None:
+    """Run a ready-made query on a lake or a data folder, which it leaves unchanged."""
+    run = QUERIES[args.query]
+    _deliver(run(lake.spark, lake.root, **{name: getattr(args, name) for name in options.defaults_of(run)}), args)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from datetime import date
+from functools import partial
 from typing import Any
 
 from flawlake.run_date import RunDate
@@ -38,14 +39,17 @@ def assignment(text: str) -> tuple[str, str]:
     return key, value
 
 
-def keyword_arguments(function: Callable[..., object], assignments: Iterable[tuple[str, str]]) -> dict[str, Any]:
-    """Read texts as optional parameters of a function, each with the type of its default."""
+def defaults_of(function: Callable[..., object]) -> dict[str, Any]:
+    """The optional parameters of a function."""
     parameters = inspect.signature(function).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in parameters if parameter.default != parameter.empty}
-    texts = dict(assignments)
-    if unknown := sorted(set(texts) - set(defaults)):
-        raise ValueError(f"{function.__name__} has no parameters {unknown}, only {sorted(defaults)}")
-    return {name: _typed_like(defaults[name], text) for name, text in texts.items()}
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def options_of(function: Callable[..., object]) -> Iterator[Option]:
+    """An option for each optional parameter of a function, read with the type of its default."""
+    for name, default in defaults_of(function).items():
+        flag = f"--{name.replace('_', '-')}"
+        yield Option(flag, type=partial(_typed_like, default), default=default, help="by default %(default)s")
 
 
 def _typed_like(example: Any, text: str) -> Any:
@@ -58,13 +62,12 @@ def _typed_like(example: Any, text: str) -> Any:
     return type(example)(text)
 
 
-_ASSIGNMENTS = {"type": assignment, "action": "append", "default": [], "metavar": "KEY=VALUE"}
 _LAYOUT = "laid out as SOURCE/YYYY/MM/DD/FILE"
 
 COMMON = (
     Option("--lake", "--data", required=True, metavar="ROOT", help="the folder that holds the tables"),
     Option("--master", help="the Spark master, unless spark-submit names it"),
-    Option("--conf", **_ASSIGNMENTS, help="a Spark setting; may be repeated"),
+    Option("--conf", type=assignment, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"),
 )
 DATE = Option("date", nargs="*", action=_ReadDate, help="YEAR MONTH DAY or YYYY-MM-DD; by default yesterday, in UTC")
 ALL_DAYS = Option("--all-days", action="store_true", help="take every day instead of one")
@@ -75,8 +78,9 @@ FEEDS = Option("--sources", type=name_list, default=SOURCES, help=f"the feeds to
 REQUIRED = Option(
     "--required", type=name_list, default=REQUIRED_KEYS, help=f"keys to demand; by default {','.join(REQUIRED_KEYS)}"
 )
-PARAMETERS = Option("--set", **_ASSIGNMENTS, help="a parameter of the query; may be repeated")
+FORMAT = Option("--format", default="parquet", help="any format that the session supports; by default parquet")
 RESULT = (
     Option("--rows", type=int, default=100, help="how many rows to print"),
-    Option("--output", metavar="FOLDER", help="write all rows as Parquet to this new folder instead of printing"),
+    Option("--output", metavar="FOLDER", help="write all rows to this new folder instead of printing"),
+    FORMAT,
 )

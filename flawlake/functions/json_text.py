@@ -18,6 +18,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from flawlake.functions.basics import let
 
+# By default the parser gives up on a string of more than 20 million characters.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _BOUNDARY = [uuid.uuid4().hex, uuid.uuid4().hex]
 
@@ -87,7 +89,7 @@ def _read_exactly(text: Column, data_type: str) -> Column:
     before, after = _BOUNDARY
     envelope = F.concat(F.lit(f'{{"sealed":{{"{before}":'), text, F.lit(f',"{after}":null}}}}'))
     return let(
-        F.from_json(envelope, f"sealed map<string, {data_type}>, damage string", _STRICT),
+        F.from_json(envelope, f"sealed map<string, {data_type}>, damage string", _STRICT | _ANY_LENGTH),
         lambda parsed: F.when(
             parsed["damage"].isNull() & (F.map_keys(parsed["sealed"]) == F.lit(_BOUNDARY)),
             F.struct(F.map_values(parsed["sealed"])[0].alias("value")),
@@ -126,7 +128,7 @@ def _unmarked(text: Column) -> Column:
 
 def _read_members(marked: Column, struct_type: StructType) -> Column:
     return let(
-        F.from_json(marked, _struct_of_strings(struct_type.names)),
+        F.from_json(marked, _struct_of_strings(struct_type.names), _ANY_LENGTH),
         lambda members: F.struct(*[_read_value(members[f.name], f.dataType).alias(f.name) for f in struct_type]),
     )
 
@@ -136,10 +138,10 @@ def _read_value(marked: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return F.when(marked.startswith("{"), _read_members(marked, data_type))
     if isinstance(data_type, ArrayType):
-        elements = F.when(marked.startswith("["), F.from_json(marked, "array<string>"))
+        elements = F.when(marked.startswith("["), F.from_json(marked, "array<string>", _ANY_LENGTH))
         return F.transform(elements, lambda element: _read_value(element, data_type.elementType))
     if isinstance(data_type, MapType):
-        pairs = F.map_entries(F.from_json(marked, "map<string, string>"))
+        pairs = F.map_entries(F.from_json(marked, "map<string, string>", _ANY_LENGTH))
         return F.when(marked.startswith("{"), let(pairs, _last_value_per_key))
     return _unmarked(marked)
 

@@ -12,7 +12,7 @@ from flawlake.frames import skew_join
 from flawlake.operators import aliases, current, learning, parsing, revisions, sketches
 from flawlake.schema import DAY, DAY_COLUMNS, FIX, FIX_COLUMNS, ID
 from flawlake.sources.lake import Lake
-from flawlake.sources.partitions import Partition, among, partitions_of
+from flawlake.sources.partitions import Scope
 from flawlake.sources.scratch import materialize
 from flawlake.sources.tables import Table
 
@@ -22,23 +22,21 @@ def refresh(lake: Lake, documents: DataFrame) -> None:
 
     Safe to repeat, and days may come in any order: an advisory's fixes follow its last record of all.
     """
-    days = store_advisory_records(lake, documents)
-    stored = lake.advisories.read()
-    arrived = stored.where(among(DAY, days))
+    arrived = lake.advisories.read(store_advisory_records(lake, documents))
     merge_revisions(lake, arrived)
     set_aside_unusable(lake, arrived)
-    sync_fixes(lake, skew_join(stored, arrived.select("id").distinct(), ["id"], "left_semi"))
+    sync_fixes(lake, skew_join(lake.advisories.read(), arrived.select("id").distinct(), ["id"], "left_semi"))
     extend_alias_groups(lake, arrived)
 
 
-def store_advisory_records(lake: Lake, documents: DataFrame) -> list[Partition]:
+def store_advisory_records(lake: Lake, documents: DataFrame) -> Scope:
     """Parse located documents into ``lake.advisories``, in the place of their days. Returns the days.
 
     Their ``record_id`` is above those of all earlier loads.
     """
-    days = partitions_of(documents, DAY)
+    days = Scope.of(documents, DAY)
     highest = lake.advisories.read(missing_ok=True).agg(F.max("record_id")).first()[0] or 0
-    lake.advisories.replace(parsing.advisory_records(documents, highest + 1), among(DAY, days))
+    lake.advisories.replace(parsing.advisory_records(documents, highest + 1), days)
     return days
 
 
@@ -56,8 +54,7 @@ def seed_current_vulnerabilities(lake: Lake, vulnerabilities: DataFrame) -> None
 def merge_revisions(lake: Lake, advisories: DataFrame) -> None:
     """Insert unknown advisories and overwrite known ones by strictly newer revisions. Safe to repeat."""
     table = current_vulnerabilities(lake)
-    table.recover()
-    table.merge(current.newer_revisions(table.read(missing_ok=True), advisories), [ID])
+    table.merge(current.newer_revisions(table.read_to_change(), advisories), [ID])
 
 
 def set_aside_unusable(lake: Lake, advisories: DataFrame) -> Table:
@@ -81,7 +78,7 @@ def seed_current_fixes(lake: Lake, fixed_versions: DataFrame) -> None:
 def sync_fixes(lake: Lake, advisories: DataFrame) -> DataFrame:
     """Make each advisory's fixes those of its last record. Returns every fix with its ``change``."""
     table, change = current_fixes(lake), F.col("change")
-    changes = materialize(current.fix_changes(table.read(missing_ok=True), advisories), "fix-changes")
+    changes = materialize(current.fix_changes(table.read_to_change(), advisories), "fix-changes")
     table.merge(changes.where(change == "inserted").drop("change"), FIX, deletes=changes.where(change == "deleted"))
     return changes
 
@@ -113,7 +110,7 @@ def extend_alias_groups(lake: Lake, advisories: DataFrame) -> DataFrame:
     """Add the links of new records to the stored groups. Returns the names that are new or moved."""
     table = alias_groups(lake)
     links = aliases.name_links(revisions.identified(advisories))
-    changes = materialize(aliases.regrouped_names(table.read(missing_ok=True), links), "regrouped-names")
+    changes = materialize(aliases.regrouped_names(table.read_to_change(), links), "regrouped-names")
     table.merge(changes.select("identifier", F.col("new_group_id").alias("group_id")), ["identifier"])
     return changes
 

@@ -9,7 +9,7 @@ from flawlake.frames import skew_join, spread
 from flawlake.operators import loads
 from flawlake.schema import DAY, DAY_COLUMNS, ID
 from flawlake.sources.lake import Lake
-from flawlake.sources.partitions import partitions_of
+from flawlake.sources.partitions import Scope
 from flawlake.sources.scratch import materialize
 from flawlake.sources.tables import Table
 
@@ -37,8 +37,8 @@ def compact(table: Table) -> DataFrame:
         numbered = skew_join(rows.withColumn("_row", F.monotonically_increasing_id()), crowded, keys)
         return spread(numbered, *keys, F.pmod(F.xxhash64("_row"), "_needed")).select(*rows.columns)
 
-    partitions = partitions_of(crowded, keys)
-    table.rewrite(table.read_partitions(partitions), partitions, arrange=one_task_per_file)
+    scope = Scope.of(crowded, keys)
+    table.rewrite(table.read_to_change(scope), scope, arrange=one_task_per_file)
     return before
 
 
@@ -55,11 +55,11 @@ def undo_repeated_loads(lake: Lake, repair_name: str) -> DataFrame:
     )
     found = loads.count_loads(lake.vulnerabilities.read(), lake.fixed_versions.read())
     log.append(found.withColumn("repair", F.lit(repair_name)), once_as=repair_name)
-    findings = log.read_partitions([(repair_name,)]).drop("repair")
+    findings = log.read(Scope(["repair"], [(repair_name,)])).drop("repair")
     for name, table in lake.published.items():
         repeated = findings.where((F.col("table_name") == name) & (F.col("loads") > 1))
-        days = partitions_of(repeated, DAY)
-        table.rewrite(loads.single_load(table.read_partitions(days), repeated), days, once_as=f"repair-{repair_name}")
+        days = Scope.of(repeated, DAY)
+        table.rewrite(loads.single_load(table.read_to_change(days), repeated), days, once_as=f"repair-{repair_name}")
     return findings
 
 
@@ -70,6 +70,6 @@ def purge(lake: Lake, ids: DataFrame) -> DataFrame:
     hits = skew_join(stored, ids, [ID], "left_semi").groupBy("table_name", *DAY).agg(F.count("*").alias("deleted_rows"))
     hits = materialize(hits, "purged-days")
     for name, table in lake.published.items():
-        days = partitions_of(hits.where(F.col("table_name") == name), DAY)
-        table.rewrite(skew_join(table.read_partitions(days), ids, [ID], "left_anti"), days)
+        days = Scope.of(hits.where(F.col("table_name") == name), DAY)
+        table.rewrite(skew_join(table.read_to_change(days), ids, [ID], "left_anti"), days)
     return hits

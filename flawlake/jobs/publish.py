@@ -22,9 +22,9 @@ from flawlake.schema import DAY, DOCUMENT, REQUIRED_KEYS, SOURCES
 from flawlake.session import cached
 from flawlake.sources.folders import FOLDER, LOCATION
 from flawlake.sources.lake import Lake
-from flawlake.sources.partitions import Partition, among, partitions_of
+from flawlake.sources.partitions import Scope
 from flawlake.sources.scratch import materialize
-from flawlake.sources.tables import Table
+from flawlake.sources.tables import Table, write_together
 
 log = logging.getLogger(__name__)
 
@@ -49,31 +49,46 @@ def append_records(lake: Lake, records: DataFrame, once_as: str | None = None) -
 
     Without ``once_as`` a repeated call adds the rows again.
     """
+    loaded = _report(records)
     lake.vulnerabilities.append(vulnerability_rows(records), once_as)
     lake.fixed_versions.append(fixed_version_rows(records), once_as)
-    return _report(records)
+    return loaded
 
 
-def replace_records(lake: Lake, records: DataFrame, days: Sequence[Partition]) -> int:
+def replace_records(lake: Lake, records: DataFrame, days: Scope) -> int:
     """Make typed records the whole content of some days in both tables. Returns their number.
 
-    After a stop, even one between the two writes, calling this again leaves each day there once.
+    After a stop, even with only one table written, calling this again leaves each day there once.
     """
-    lake.vulnerabilities.replace(vulnerability_rows(records), among(DAY, days))
-    lake.fixed_versions.replace(fixed_version_rows(records), among(DAY, days))
-    return _report(records)
+    loaded = _report(records)
+    write_together(
+        lake.spark,
+        lambda: lake.vulnerabilities.replace(vulnerability_rows(records), days),
+        lambda: lake.fixed_versions.replace(fixed_version_rows(records), days),
+    )
+    return loaded
 
 
 def reload_fixes(lake: Lake, records: DataFrame) -> None:
     """Replace the records' days in the fix table. A day whose records have no fixes is emptied."""
-    lake.fixed_versions.replace(fixed_version_rows(records), among(DAY, partitions_of(records, DAY)))
+    lake.fixed_versions.replace(fixed_version_rows(records), Scope.of(records, DAY))
+
+
+def adopt_rows(table: Table, rows: DataFrame) -> None:
+    """Take over the days of a published table that was kept elsewhere. Safe to repeat.
+
+    Reading partition folders without a schema turns ``02`` into a number, so the padding is restored.
+    """
+    numbers = [name for name, data_type in rows.dtypes if name in DAY and data_type != "string"]
+    table.replace(rows.withColumns({name: F.format_string("%02d", name) for name in numbers}))
 
 
 def build_day(lake: Lake, validated: DataFrame, run_date: RunDate, replace: bool = False) -> int:
     """Publish one day of located documents, added to that day or in its place. Returns the number of records."""
     log.info("Building %s", run_date)
-    with parsed_once(validated.where(among(DAY, [run_date]))) as records:
-        return replace_records(lake, records, [run_date]) if replace else append_records(lake, records)
+    day = Scope.day(run_date)
+    with parsed_once(validated.where(day.condition)) as records:
+        return replace_records(lake, records, day) if replace else append_records(lake, records)
 
 
 def run_daily(
@@ -87,13 +102,13 @@ def run_daily(
     """Go from located archives to both tables, by default for the UTC day before ``now``. Safe to repeat."""
     run_date = run_date or RunDate.yesterday(now)
     ingest_day(lake, archives, run_date, sources, required)
-    return build_day(lake, lake.validated.read(), run_date, replace=True)
+    return build_day(lake, lake.validated.read(Scope.day(run_date)), run_date, replace=True)
 
 
 def backfill(lake: Lake, documents: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> int:
     """Gate and publish all days of located raw documents at once, as one daily run per day would."""
     days = run_gate(lake, documents, required=required)
-    with parsed_once(lake.validated.read().where(among(DAY, days))) as records:
+    with parsed_once(lake.validated.read(days)) as records:
         return replace_records(lake, records, days)
 
 
@@ -106,7 +121,7 @@ def release_quarantine(lake: Lake, required: Sequence[str]) -> DataFrame:
     rejudged = gate.judge(incomplete.drop("status"), required)
     released = materialize(rejudged.where(F.col("status") == "valid").drop("status"), "released")
     folders = _admit(lake, released)
-    still_held = skew_join(lake.quarantine.read_partitions(folders), released, LOCATION, "left_anti")
+    still_held = skew_join(lake.quarantine.read_to_change(folders), released, LOCATION, "left_anti")
     lake.quarantine.rewrite(still_held, folders)
     return released
 
@@ -121,15 +136,15 @@ def publish_missed(lake: Lake, documents: DataFrame) -> DataFrame:
     return missed
 
 
-def _admit(lake: Lake, documents: DataFrame) -> list[Partition]:
+def _admit(lake: Lake, documents: DataFrame) -> Scope:
     """Append located documents to both tables, unless the validated zone has them. Returns their folders.
 
     They then join that zone, so a rebuild of their day keeps them. The append is named after the
     documents, so a stop between the steps adds nothing twice.
     """
-    folders = partitions_of(documents, FOLDER)
-    if folders:
-        unpublished = skew_join(documents, lake.validated.read_partitions(folders), [*LOCATION, "value"], "left_anti")
+    folders = Scope.of(documents, FOLDER)
+    if folders.values:
+        unpublished = skew_join(documents, lake.validated.read_to_change(folders), LOCATION, "left_anti")
         count, digest = unpublished.agg(F.count("*"), F.bit_xor(F.xxhash64(*LOCATION, "value"))).first()
         with parsed_once(unpublished) as records:
             append_records(lake, records, once_as=f"admitted-{count}-{digest}")

@@ -18,6 +18,7 @@ from flawlake.sources.datasets import read_dataset
 from flawlake.sources.folders import feed_files, locate, raw_documents, zone_path
 from flawlake.sources.lake import Lake
 
+# A query must give the same rows whenever it is run, so unlike the commands it does not default to yesterday.
 DEFAULT_RUN_DATE = RunDate.of(2025, 2, 28)
 
 
@@ -36,7 +37,11 @@ def _with_fix_rows(documents: DataFrame) -> DataFrame:
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
-    """Unpack and gate one day's archives; list the documents modified that day, valid or lacking keys."""
+    """Unpack and gate one day's archives; list the documents modified that day, valid or lacking keys.
+
+    Sources resend everything every day, so only this small part is worth loading. A damaged archive is
+    skipped whole, and a later member overwrites an earlier one of its name.
+    """
     lake = Lake.scratch(spark, "daily-ingest")
     intake.ingest_day(lake, locate(read_dataset(spark, data_dir, "raw_archives"), "raw", run_date), run_date)
     of_the_day = lake.staged.read().where(F.col("status").isin("valid", "missing_fields"))
@@ -44,31 +49,51 @@ def daily_ingest(spark: SparkSession, data_dir: str, run_date: RunDate = DEFAULT
 
 
 def daily_gate(spark: SparkSession, data_dir: str, run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
-    """Route one day's raw documents to the validated zone or the quarantine; give each file's outcome."""
+    """Route one day's raw documents to the validated zone or the quarantine; give each file's outcome.
+
+    The ``status`` is ``valid``, ``skipped`` (modified on another day), ``missing_fields``, ``corrupt``
+    or ``error``. It answers why a document did or did not reach the tables.
+    """
     lake = Lake.scratch(spark, "daily-gate")
     intake.run_gate(lake, _raw_documents(spark, data_dir, run_date), run_date)
     return lake.outcomes.read().select("source", "file", "status")
 
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files in all ZIP archives, and the archives that are corrupt or empty."""
+    """List the files in all ZIP archives, and the archives that are corrupt or empty.
+
+    Use it to see what a download really held. A file comes with its unchanged text; an archive without
+    usable files has one row, with ``member_no`` 0.
+    """
     return unpack(read_dataset(spark, data_dir, "raw_archives").where(F.col("path").endswith(".zip")))
 
 
 def archive_punctuality(spark: SparkSession, data_dir: str, grace_hours: float = 6.0) -> DataFrame:
-    """Tell per source and day whether its archives landed in time for the daily run, late, or not at all."""
+    """Tell per source and day whether its archives landed in time for the daily run, late, or not at all.
+
+    An archive is late if it lands more than ``grace_hours`` after its day has ended. The run for that
+    day has then missed it, and should be repeated.
+    """
     archives = feed_files(locate(read_dataset(spark, data_dir, "raw_archives"), "raw"), ".zip")
     return loads.punctuality(archives, SOURCES, grace_hours)
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all raw files into accepted and quarantined by form and required keys; give each one's status."""
+    """Split all raw files into accepted and quarantined by form and required keys; give each one's status.
+
+    Unlike the gate, this ignores paths and dates, so it shows the health of everything a source sends.
+    ``missing_keys`` names what an incomplete document lacks.
+    """
     checked = intake.sort_by_form(Lake.scratch(spark, "validation"), read_dataset(spark, data_dir, "raw_files"))
     return checked.read().select("path", "status", "missing_keys")
 
 
 def validation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and give the number of files per source, day and outcome of the gate."""
+    """Store and give the number of files per source, day and outcome of the gate.
+
+    ``share`` is the part of the source's folder for that day, so a feed that breaks stands out whatever
+    its size.
+    """
     lake = Lake.scratch(spark, "audit")
     intake.write_audit(lake, gate.judge(_raw_documents(spark, data_dir)))
     return lake.audit.read()
@@ -77,34 +102,56 @@ def validation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_quarantine(
     spark: SparkSession, data_dir: str, required: Sequence[str] = ("id", "affected", "modified")
 ) -> DataFrame:
-    """Gate all days, then publish what passes with fewer required keys; list the recovered documents."""
+    """Gate all days, then publish what passes with fewer required keys; list the recovered documents.
+
+    Many sound advisories simply have no aliases. ``fix_rows`` tells what each recovered one adds to the
+    fix table.
+    """
     lake = Lake.scratch(spark, "quarantine-release")
     intake.run_gate(lake, _raw_documents(spark, data_dir))
     return _with_fix_rows(publish.release_quarantine(lake, required))
 
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all raw files as typed records; give one line about each, malformed ones included."""
+    """Store all raw files as typed records; give one line about each, malformed ones included.
+
+    A value of the wrong shape costs only that field. The line holds the id, the lengths of the lists
+    and the severity, which is enough to see whether parsing lost anything.
+    """
     typed = publish.store_typed_records(Lake.scratch(spark, "parsing"), read_dataset(spark, data_dir, "raw_files"))
     return parsing.record_outlines(typed.read())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that sources send and the declared schema drops."""
+    """List the keys that sources send and the declared schema drops.
+
+    One row per source, ``level`` (document, entry or range) and key, with the number of files that have
+    it and the day it was first seen. A growing count is a reason to declare the key.
+    """
     return snapshots.undeclared_keys(_raw_documents(spark, data_dir))
 
 
 def missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the revisions that showed up outside their own day, so that no daily run loads them."""
+    """List the revisions that showed up outside their own day, so that no daily run loads them.
+
+    One row per source, file and ``modified``, with the day it was first seen.
+    ``recover_missed_updates`` publishes them.
+    """
     return snapshots.missed_revisions(_raw_documents(spark, data_dir))
 
 
 def recover_missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the revisions that no daily run loads, each under the day it first showed up; list them."""
+    """Publish the revisions that no daily run loads, each under the day it first showed up; list them.
+
+    Without this, the tables lack an update until its advisory happens to be modified again.
+    """
     lake = Lake.scratch(spark, "missed-updates")
     return _with_fix_rows(publish.publish_missed(lake, _raw_documents(spark, data_dir)))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files added, changed and removed from each of a source's snapshots to the next."""
+    """List the files added, changed and removed from each of a source's snapshots to the next.
+
+    Whole texts are compared, so this also finds deletions and edits that left ``modified`` as it was.
+    """
     return snapshots.snapshot_differences(_raw_documents(spark, data_dir))

@@ -12,24 +12,39 @@ from flawlake.sources.lake import Lake
 
 
 def alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all ids and aliases that name the same flaw, directly or through other advisories."""
+    """Group all ids and aliases that name the same flaw, directly or through other advisories.
+
+    Each source has its own name for a flaw. One row per name; ``group_id`` is the least name of its
+    group.
+    """
     return aliases.name_groups(aliases.name_links(last_records(read_dataset(spark, data_dir, "advisories"), "aliases")))
 
 
 def alias_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add new advisories to the stored alias groups; list the names that are new or whose groups merged."""
+    """Add new advisories to the stored alias groups; list the names that are new or whose groups merged.
+
+    Whoever stores a ``group_id`` needs this list to follow it. ``old_group_id`` is null for a new name.
+    """
     lake = Lake.scratch(spark, "alias-groups")
     derived.seed_alias_groups(lake, read_dataset(spark, data_dir, "vulnerabilities"))
     return derived.extend_alias_groups(lake, read_dataset(spark, data_dir, "advisories"))
 
 
 def merged_flaw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the advisories about one flaw into one record, so that it counts once."""
+    """Merge the advisories about one flaw into one record, so that it counts once.
+
+    One row per alias group. Its summary is that of ``lead_id``, the last loaded advisory that is not
+    withdrawn, if there is one.
+    """
     return aliases.merged_flaws(read_dataset(spark, data_dir, "advisories"))
 
 
 def related_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the advisories that related links tie to a severe one without a fix, and how closely."""
+    """Find the advisories that related links tie to a severe one without a fix, and how closely.
+
+    ``hops`` is the number of links to the nearest such advisory, ``origin_id``. Near ones may share its
+    cause and are worth a second look.
+    """
     return aliases.distances_to_open_flaws(read_dataset(spark, data_dir, "advisories"))
 
 

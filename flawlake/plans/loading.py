@@ -22,7 +22,11 @@ _TABLE_DAY = ["table_name", *DAY]
 
 
 def build_daily_tables(spark: SparkSession, data_dir: str, run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
-    """Append one day's validated documents to both tables; give their rows."""
+    """Append one day's validated documents to both tables; give their rows.
+
+    ``table_name`` tells the rows apart. Everything in the day's folders counts: a file that is not a
+    JSON object becomes a row of nulls, and a blank one none.
+    """
     lake = Lake.scratch(spark, "daily-build")
     publish.build_day(lake, locate(read_dataset(spark, data_dir, "validated_files"), "validated", run_date), run_date)
     return loads.stacked(lake.read_published()).select(
@@ -32,7 +36,11 @@ def build_daily_tables(spark: SparkSession, data_dir: str, run_date: RunDate = D
 
 
 def scheduled_daily_run(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:
-    """Run the whole load for the UTC day before ``now``; count each advisory's rows in both tables."""
+    """Run the whole load for the UTC day before ``now``; count each advisory's rows in both tables.
+
+    This is what a scheduler starts: unpack, gate, and only then build. The day is replaced, so a retry
+    doubles nothing.
+    """
     lake = Lake.scratch(spark, "daily-run")
     publish.run_daily(lake, locate(read_dataset(spark, data_dir, "raw_archives"), "raw"), now=now)
     is_fix = F.col("table_name") == "fixed_versions"
@@ -44,7 +52,11 @@ def scheduled_daily_run(spark: SparkSession, data_dir: str, now: datetime = DEFA
 
 
 def backfill_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate and publish all days of the raw zone in one run; give the rows of both tables."""
+    """Gate and publish all days of the raw zone in one run; give the rows of both tables.
+
+    Each folder is judged against its own date, so the tables equal those of one daily run per day, at
+    the cost of a single scan.
+    """
     lake = Lake.scratch(spark, "backfill")
     publish.backfill(lake, raw_documents(read_dataset(spark, data_dir, "raw_files")))
     return loads.stacked(lake.read_published()).select(
@@ -53,7 +65,11 @@ def backfill_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all parsed advisories to both stored tables; count each day's rows before and after."""
+    """Append all parsed advisories to both stored tables; count each day's rows before and after.
+
+    Records go to the day on which they were loaded. Nothing stored is removed or merged, so a day can
+    hold old and new rows.
+    """
     lake = lake_with_copies(spark, data_dir)
     publish.append_records(lake, flatten.with_load_day(read_dataset(spark, data_dir, "advisories")))
     earlier = loads.stacked({name: read_dataset(spark, data_dir, name) for name in lake.published})
@@ -63,7 +79,11 @@ def append_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the advisories' days of the fix table twice, which doubles nothing; give the whole table."""
+    """Reload the advisories' days of the fix table twice, which doubles nothing; give the whole table.
+
+    A reloaded day loses all its stored rows, even if it has no fixes any more. Other days are not
+    touched.
+    """
     lake = lake_with_copies(spark, data_dir, "fixed_versions")
     records = flatten.with_load_day(read_dataset(spark, data_dir, "advisories"))
     publish.reload_fixes(lake, records)
@@ -72,7 +92,10 @@ def replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append advisories with ``source`` and ``withdrawn`` to the stored table; give old and new rows."""
+    """Append advisories with ``source`` and ``withdrawn`` to the stored table; give old and new rows.
+
+    Old files are not rewritten; their rows read as null in the new columns.
+    """
     lake, added = lake_with_copies(spark, data_dir, "vulnerabilities"), ("source", "withdrawn")
     records = flatten.with_load_day(read_dataset(spark, data_dir, "advisories"))
     lake.vulnerabilities.append(flatten.vulnerability_rows(records, *added))
@@ -80,7 +103,11 @@ def append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut days that were loaded several times back to one load; count each day's rows before and after."""
+    """Cut days that were loaded several times back to one load; count each day's rows before and after.
+
+    A retried append multiplies every row of its day, while repeats in the data affect only some.
+    ``loads`` is that factor, and only days where it is above 1 are rewritten.
+    """
     lake = lake_with_copies(spark, data_dir)
     findings = maintenance.undo_repeated_loads(lake, "first")
     after = loads.stacked(lake.read_published()).groupBy(*_TABLE_DAY).agg(F.count("*").alias("rows_after"))
@@ -88,7 +115,11 @@ def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete withdrawn advisories from both tables; count each day's deleted and remaining rows."""
+    """Delete withdrawn advisories from both tables; count each day's deleted and remaining rows.
+
+    An advisory counts as withdrawn only if its last record says so, since withdrawals can be taken
+    back.
+    """
     lake = lake_with_copies(spark, data_dir)
     deleted = maintenance.purge(lake, revisions.withdrawn_ids(read_dataset(spark, data_dir, "advisories")))
     remaining = loads.stacked(lake.read_published()).groupBy(*_TABLE_DAY).agg(F.count("*").alias("remaining_rows"))
@@ -96,11 +127,19 @@ def purge_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check day by day that the two stored tables agree."""
+    """Check day by day that the two stored tables agree.
+
+    They are written one after the other, so a stopped run leaves them apart. Per day it counts the rows
+    of each, the advisories without a fix and the fixes without an advisory.
+    """
     vulnerabilities = read_dataset(spark, data_dir, "vulnerabilities")
     return loads.reconcile(vulnerabilities, read_dataset(spark, data_dir, "fixed_versions"))
 
 
 def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which nothing, or far more than usual, was loaded."""
+    """Flag the days on which nothing, or far more than usual, was loaded.
+
+    One row per calendar day. ``baseline`` is the median of the 28 days before, and a ``spike`` is more
+    than five times that.
+    """
     return loads.volume_flags(read_dataset(spark, data_dir, "vulnerabilities"))

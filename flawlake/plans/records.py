@@ -13,7 +13,11 @@ from flawlake.sources.lake import Lake
 
 
 def load_advisory_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse all validated documents into the records that the analyses read; count them per source and day."""
+    """Parse all validated documents into the records that the analyses read; count them per source and day.
+
+    The published tables drop ranges, listed versions, severities and withdrawals. These records keep
+    them.
+    """
     lake = Lake.scratch(spark, "advisory-records")
     derived.store_advisory_records(lake, locate(read_dataset(spark, data_dir, "validated_files"), "validated"))
     stored = read_dataset(spark, lake.root, "advisories")
@@ -25,42 +29,74 @@ def load_advisory_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_fixed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the fix table's rows from all parsed advisories."""
+    """Derive the fix table's rows from all parsed advisories.
+
+    One row per range event that names a fix, under the day of its load. Repeated events stay repeated.
+    """
     return flatten.fixed_version_rows(flatten.with_load_day(read_dataset(spark, data_dir, "advisories")))
 
 
 def unnest_range_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every range event with its position in the record."""
+    """List every range event with its position in the record.
+
+    One row per key of an event, so that plain SQL can reach what the nested record holds. Positions
+    count from 1.
+    """
     return flatten.event_rows(read_dataset(spark, data_dir, "advisories"))
 
 
 def affected_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each introduced version with the version that ends it."""
+    """Pair each introduced version with the version that ends it.
+
+    The fix table cannot tell where a flaw began, because the two are separate events. ``end_kind`` is
+    ``fixed``, ``last_affected`` or ``open``.
+    """
     return flatten.paired_intervals(read_dataset(spark, data_dir, "advisories"))
 
 
 def range_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges whose events are incomplete, repeated or contradictory."""
+    """List the ranges whose events are incomplete, repeated or contradictory.
+
+    One row per range and ``defect``: ``no_events``, ``bad_start``, ``not_one_key``, ``empty_value``,
+    ``repeated_event``, ``mixed_ends`` or ``bad_semver``. These are the ranges to report to their
+    source.
+    """
     return quality.defective_ranges(read_dataset(spark, data_dir, "advisories"))
 
 
 def required_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records with a null where the declared schema allows none."""
+    """List the records with a null where the declared schema allows none.
+
+    Neither the gate nor the parser rejects a null. One row per record and field, with the number of
+    places.
+    """
     return quality.null_violations(read_dataset(spark, data_dir, "advisories"))
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each source fills each field."""
+    """Measure how well each source fills each field.
+
+    Null and empty values are counted apart. Check ``filled_share`` before relying on a field in a
+    report.
+    """
     return quality.completeness(read_dataset(spark, data_dir, "advisories"))
 
 
 def latest_vulnerabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the stored advisory table to each advisory's newest revision."""
+    """Reduce the stored advisory table to each advisory's newest revision.
+
+    ``modified`` is compared as a time, not as text, so offsets and fractions do not mislead.
+    ``stored_rows`` counts all the advisory's rows.
+    """
     return revisions.newest_stored(read_dataset(spark, data_dir, "vulnerabilities"))
 
 
 def upsert_current_vulnerabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new records into a table with one row per advisory, where only newer revisions win; give the table."""
+    """Merge new records into a table with one row per advisory, where only newer revisions win; give the table.
+
+    ``outcome`` is ``inserted``, ``updated`` or ``unchanged``. Records without an id or a usable
+    ``modified`` are set aside in a table of their own.
+    """
     lake, advisories = Lake.scratch(spark, "current-vulnerabilities"), read_dataset(spark, data_dir, "advisories")
     derived.seed_current_vulnerabilities(lake, read_dataset(spark, data_dir, "vulnerabilities"))
     derived.merge_revisions(lake, advisories)
@@ -69,18 +105,30 @@ def upsert_current_vulnerabilities(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def sync_current_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a table of current fixes in line with the last records; tell what became of each fix."""
+    """Bring a table of current fixes in line with the last records; tell what became of each fix.
+
+    The append-only fix table keeps fixes that a later revision took back. Here each is ``kept``,
+    ``inserted`` or ``deleted``.
+    """
     lake = Lake.scratch(spark, "current-fixes")
     derived.seed_current_fixes(lake, read_dataset(spark, data_dir, "fixed_versions"))
     return derived.sync_fixes(lake, read_dataset(spark, data_dir, "advisories"))
 
 
 def vulnerability_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history of each advisory's description; give the days on which each version was valid."""
+    """Store the history of each advisory's description; give the days on which each version was valid.
+
+    A new version starts when summary, details, aliases or withdrawal change. It answers what an
+    advisory said on a given day; ``valid_to`` is exclusive, and null for the current version.
+    """
     history = derived.store_history(Lake.scratch(spark, "history"), read_dataset(spark, data_dir, "advisories"))
     return history.read().select("vulnerability_id", "version_no", "record_id", "valid_from", "valid_to")
 
 
 def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell what each revision changed in an advisory's text, aliases and fixes."""
+    """Tell what each revision changed in an advisory's text, aliases and fixes.
+
+    One row per record that has a predecessor. Most reloads change nothing that matters; this finds
+    those that do.
+    """
     return revisions.revision_differences(read_dataset(spark, data_dir, "advisories"))

@@ -19,71 +19,125 @@ def _stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def fix_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each fix once, on the day it first appeared, with that day's summary."""
+    """List each fix once, on the day it first appeared, with that day's summary.
+
+    Every reload of an advisory repeats its fixes; this is the news among them. ``days_listed`` counts
+    the days that have the fix.
+    """
     return fix_reports.first_listings(*_stored_tables(spark, data_dir))
 
 
 def highest_fix_per_package(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each package's highest fixed version by SemVer precedence."""
+    """Give each package's highest fixed version by SemVer precedence.
+
+    As text, 1.9.0 would be above 1.10.0. Commits and other fixes that are not SemVer are only counted,
+    as ``other_fixes``.
+    """
     return fix_reports.highest_fixes(read_dataset(spark, data_dir, "fixed_versions"))
 
 
 def top_packages(spark: SparkSession, data_dir: str, per_ecosystem: int = 10) -> DataFrame:
-    """Rank each ecosystem's packages by their number of advisories with a fix."""
+    """Rank each ecosystem's packages by their number of advisories with a fix.
+
+    Advisories and versions are counted once however often they were loaded. Ties go to the first name.
+    """
     return fix_reports.most_fixed_packages(read_dataset(spark, data_dir, "fixed_versions"), per_ecosystem)
 
 
 def fix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count fixes, advisories and packages by ecosystem, year and month, with subtotals."""
+    """Count fixes, advisories and packages by ecosystem, year and month, with subtotals.
+
+    ``level`` is ``month``, ``year``, ``ecosystem`` or ``total``. Advisories and packages are exact
+    distinct counts, so they do not add up from level to level.
+    """
     return fix_reports.fix_subtotals(read_dataset(spark, data_dir, "fixed_versions"))
 
 
 def time_to_first_fix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per ecosystem the days from an advisory's publication to its first stored fix."""
+    """Measure per ecosystem the days from an advisory's publication to its first stored fix.
+
+    It gives the mean, and the exact median and 90th percentile. Advisories without a fix are not in it;
+    see ``open_backlog``.
+    """
     return fix_reports.fix_delays(*_stored_tables(spark, data_dir))
 
 
 def open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track day by day how many known advisories have no fix yet."""
+    """Track day by day how many known advisories have no fix yet.
+
+    An advisory opens when it is first stored and closes with its first fix. A rising ``backlog`` means
+    that fixes are falling behind.
+    """
     return fix_reports.daily_backlog(*_stored_tables(spark, data_dir))
 
 
 def cvss3_base_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and rate each advisory's CVSS 3 vector."""
+    """Score and rate each advisory's CVSS 3 vector.
+
+    Sources give the vector but not the number that triage sorts by. A malformed vector has no score.
+    """
     return advisory_reports.base_scores(read_dataset(spark, data_dir, "advisories"), "CVSS_V3", cvss3_base_score)
 
 
 def cvss4_base_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and rate each advisory's CVSS 4 vector."""
+    """Score and rate each advisory's CVSS 4 vector.
+
+    The score follows from the base metrics; threat and environmental metrics are ignored. A malformed
+    vector has no score.
+    """
     return advisory_reports.base_scores(read_dataset(spark, data_dir, "advisories"), "CVSS_V4", cvss4_base_score)
 
 
 def reference_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the sites that advisories link to, by type of link."""
+    """Count the sites that advisories link to, by type of link.
+
+    It shows which trackers and mirrors the feed depends on. ``host`` is null for anything but an HTTP
+    or HTTPS address.
+    """
     return advisory_reports.linked_hosts(read_dataset(spark, data_dir, "advisories"))
 
 
 def repository_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count advisories and fix commits per source repository."""
+    """Count advisories and fix commits per source repository.
+
+    Many advisories name a repository and no package, so package reports miss them. ``shared_commits``
+    fix more than one advisory.
+    """
     return advisory_reports.repository_summaries(read_dataset(spark, data_dir, "advisories"))
 
 
 def weakness_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count advisories per weakness class and year of publication."""
+    """Count advisories per weakness class and year of publication.
+
+    ``share`` is the part of that year's classified advisories, and ``previous_count`` the count of the
+    year before.
+    """
     return advisory_reports.weaknesses_by_year(read_dataset(spark, data_dir, "advisories"))
 
 
 def approx_monthly_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches; estimate from them each ecosystem's advisories and packages per month and overall."""
+    """Store daily sketches; estimate from them each ecosystem's advisories and packages per month and overall.
+
+    Distinct counts cannot be added up, but sketches can, so any period is answered without reading the
+    fix table again. Estimates are typically within 2%.
+    """
     stored = store_daily_sketches(Lake.scratch(spark, "sketches"), read_dataset(spark, data_dir, "fixed_versions"))
     return sketches.period_estimates(stored.read(), F.array(F.concat_ws("-", "year", "month"), F.lit("all")))
 
 
 def approx_update_age(spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimate per source how long after publication advisories are still modified."""
+    """Estimate per source how long after publication advisories are still modified.
+
+    Percentiles of ``modified`` minus ``published``, in seconds. They tell how far back a load has to
+    expect changes.
+    """
     return sketches.update_age_percentiles(read_dataset(spark, data_dir, "advisories"), percents)
 
 
 def approx_heavy_packages(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """Find the package names that dominate the fix table, with estimated row counts."""
+    """Find the package names that dominate the fix table, with estimated row counts.
+
+    Every name with at least ``share`` of the rows is found, in one pass and without a shuffle by name.
+    These are the keys that skew joins.
+    """
     return sketches.heavy_packages(read_dataset(spark, data_dir, "fixed_versions"), share)

@@ -15,46 +15,75 @@ def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def lookup_advisory(spark: SparkSession, data_dir: str, vulnerability_id: str = "VUL-2025-27140") -> DataFrame:
-    """Give every stored row of one advisory."""
+    """Give every stored row of one advisory.
+
+    The id must match exactly. An advisory has a row for each day and source that it was loaded from.
+    """
     return lookups.advisory_by_id(read_dataset(spark, data_dir, "vulnerabilities"), vulnerability_id)
 
 
 def search_fixed_packages(spark: SparkSession, data_dir: str, text: str = "golang") -> DataFrame:
-    """Give the stored fixes of the packages whose name contains a text."""
+    """Give the stored fixes of the packages whose name contains a text.
+
+    Case matters, and ``%`` and ``_`` are ordinary characters. Fixes of all days count.
+    """
     return lookups.fixes_by_name(read_dataset(spark, data_dir, "fixed_versions"), text)
 
 
 def batch_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all advisory lookups with what the table held when each was made."""
+    """Answer all advisory lookups with what the table held when each was made.
+
+    It reconstructs what users were told. A day is loaded after it ends, so a request sees only earlier
+    days.
+    """
     requests = _requests(spark, data_dir, "advisory")
     return lookups.advisories_as_of(requests, read_dataset(spark, data_dir, "vulnerabilities"))
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all advisory lookups by id or alias, ignoring case and outer spaces."""
+    """Answer all advisory lookups by id or alias, ignoring case and outer spaces.
+
+    Users often know a flaw by another source's name. Each request gets the number of matching
+    advisories and the best one; a match by id beats one by alias.
+    """
     requests = _requests(spark, data_dir, "advisory")
     return lookups.advisories_by_any_name(requests, read_dataset(spark, data_dir, "advisories"))
 
 
 def batch_package_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all package searches at once and sum up the hits of each."""
+    """Run all package searches at once and sum up the hits of each.
+
+    Per request: the fix rows and packages whose name contains the term, and the first such name. The
+    fix table is scanned once, not once per search.
+    """
     requests = _requests(spark, data_dir, "package")
     return name_matching.search_summaries(requests, read_dataset(spark, data_dir, "fixed_versions"))
 
 
 def suggest_package_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the closest known package for each search that names none."""
+    """Suggest the closest known package for each search that names none.
+
+    One row per distinct term. A suggestion is at most two edits away; of equally close names, the one
+    with more fixes wins.
+    """
     requests = _requests(spark, data_dir, "package")
     return name_matching.closest_names(requests, read_dataset(spark, data_dir, "fixed_versions"))
 
 
 def search_by_purl(spark: SparkSession, data_dir: str, purl_type: str = "golang") -> DataFrame:
-    """Give the current fixes of all packages of one package URL type."""
+    """Give the current fixes of all packages of one package URL type.
+
+    A package's name rarely says which ecosystem it is from, so a search by name misses most of these.
+    """
     return lookups.fixes_by_purl_type(read_dataset(spark, data_dir, "advisories"), purl_type)
 
 
 def ranked_text_search(
     spark: SparkSession, data_dir: str, words: Sequence[str] = ("heap", "buffer", "overflow"), limit: int = 100
 ) -> DataFrame:
-    """Rank the advisories whose description best matches some words."""
+    """Rank the advisories whose description best matches some words.
+
+    The best ``limit`` advisories by BM25 over summary and details: rare words count more, and long
+    texts less.
+    """
     return lookups.best_text_matches(read_dataset(spark, data_dir, "advisories"), words, limit)

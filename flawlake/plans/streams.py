@@ -29,48 +29,79 @@ def _replay_records(spark: SparkSession, data_dir: str, job: StreamingJob, *colu
 
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate and publish raw documents as they land, each exactly once; count both tables' rows per day."""
+    """Gate and publish raw documents as they land, each exactly once; count both tables' rows per day.
+
+    This is the daily load without the wait. A file counts under its folder's date, however late it
+    lands.
+    """
     return day_counts(_replay_files(spark, data_dir, documents.publish_documents).read_published())
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep rolling hourly counts of broken and incomplete documents per source."""
+    """Keep rolling hourly counts of broken and incomplete documents per source.
+
+    A window starts every quarter hour, by landing time, so a source that turns bad shows within
+    minutes.
+    """
     return documents.feed_health(_replay_files(spark, data_dir, documents.watch_feed_health)).read()
 
 
 def stream_new_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn repeating snapshots into a feed that carries each revision once."""
+    """Turn repeating snapshots into a feed that carries each revision once.
+
+    A revision is an id with a ``modified``. Unlike the date filter, this loses none for showing up
+    late.
+    """
     lake = _replay_files(spark, data_dir, documents.emit_new_revisions)
     return documents.revision_feed(lake).read(missing_ok=True).drop("value")
 
 
 def stream_current_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each advisory's newest revision from records that may come out of order."""
+    """Keep each advisory's newest revision from records that may come out of order.
+
+    Newest means the latest ``modified``, not the last to arrive. Records without an id or a usable time
+    are ignored.
+    """
     lake = _replay_records(spark, data_dir, advisories.track_current, "id", "summary", "modified", "withdrawn")
     return advisories.current_advisories(lake).read()
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep counts of changes per source and hour of modification, late ones included."""
+    """Keep counts of changes per source and hour of modification, late ones included.
+
+    Per hour, in UTC: the records, those with a fix and those withdrawn. It shows when a source rewrites
+    in bulk.
+    """
     columns = ("source", "modified", "withdrawn", "affected")
     lake = _replay_records(spark, data_dir, advisories.count_hourly_changes, *columns)
     return advisories.hourly_changes(lake).read()
 
 
 def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each package's updates into bursts, so that its users get one notice per burst."""
+    """Group each package's updates into bursts, so that its users get one notice per burst.
+
+    A pause of more than 30 minutes ends a burst. A late update may join two bursts into one.
+    """
     lake = _replay_records(spark, data_dir, advisories.track_bursts, "modified", "affected")
     return advisories.update_bursts(lake).read()
 
 
 def stream_fix_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an event when an advisory gains a fix after having none, or loses its last one."""
+    """Raise an event when an advisory gains a fix after having none, or loses its last one.
+
+    ``transition`` is ``fix_added`` or ``fix_removed``. A record from an earlier load than one already
+    seen raises nothing.
+    """
     lake = _replay_records(spark, data_dir, advisories.emit_fix_transitions, "id", "load_date", "affected")
     return advisories.fix_transitions(lake).read(missing_ok=True)
 
 
 def stream_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert once when a fix arrives for a package that some service has installed."""
+    """Alert once when a fix arrives for a package that some service has installed.
+
+    Reloads repeat fixes all the time, but each alerts only once. ``services`` counts those that have
+    the package.
+    """
     job = partial(advisories.raise_alerts, inventory=read_dataset(spark, data_dir, "package_inventory"))
     lake = _replay_records(spark, data_dir, job, "id", "withdrawn", "affected")
     return advisories.inventory_alerts(lake).read(missing_ok=True)

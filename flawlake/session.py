@@ -7,8 +7,12 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's default of 4 MiB would give each task only 32 loose documents.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+
 # Memory, executors and the number of shuffle partitions belong to the deployment.
 DEFAULT_SETTINGS = {
+    **SMALL_FILE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

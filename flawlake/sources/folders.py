@@ -35,7 +35,7 @@ def locate(files: DataFrame, zone: str, run_date: RunDate | None = None) -> Data
     day = run_date.folder if run_date else _ANY_DAY
     parts = F.split(path, "/", len(LOCATION) + 1)
     return files.where(path.rlike(rf"\A{re.escape(zone)}/[^/]+/{day}/")).withColumns(
-        {name: parts[place] for place, name in enumerate(LOCATION, start=1)}
+        {name: F.get(parts, place) for place, name in enumerate(LOCATION, start=1)}
     )
 
 
@@ -55,21 +55,26 @@ def zone_path(zone: str) -> Column:
     return F.concat_ws("/", F.lit(zone), *LOCATION)
 
 
-def read_folders(spark: SparkSession, root: str, run_date: RunDate | None = None) -> DataFrame:
-    """Read the files of one day, or of all days, below a zone's root as located rows with ``content``.
+def read_folders(
+    spark: SparkSession, root: str, run_date: RunDate | None = None, sources: Sequence[str] | None = None
+) -> DataFrame:
+    """Read the files below a zone's root as located rows; by default those of all days and sources.
 
-    A missing root is an error, a source or day without a folder is not. Like every Spark scan this
-    passes over empty files and those whose name starts with a dot or an underscore.
+    Each has its ``content``, ``uri`` and ``length``. A missing root is an error, a source or day without
+    a folder is not. Like every Spark scan this passes over empty files and those whose name starts with
+    a dot or an underscore.
     """
     files = FileSystem(spark, root)
     if not files.exists(root):
         raise FileNotFoundError(f"The zone {root} does not exist")
-    folders = [f"{root}/{folder}" for folder in files.find(root, f"*/{run_date.folder if run_date else _ANY_DAY}")]
+    of_the_day = files.find(root, f"*/{run_date.folder if run_date else _ANY_DAY}")
+    folders = [f"{root}/{folder}" for folder in of_the_day if sources is None or folder.partition("/")[0] in sources]
     if folders:
         found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
     else:
-        found = empty_frame(spark, "path string, content binary")
-    return locate(found.select(path_in_zone(files, root, "zone").alias("path"), "content"), "zone").drop("path")
+        found = empty_frame(spark, "path string, length bigint, content binary")
+    relative = found.withColumns({"uri": F.col("path"), "path": path_in_zone(files, root, "zone")})
+    return locate(relative, "zone").select(*LOCATION, "content", "uri", "length")
 
 
 def path_in_zone(files: FileSystem, root: str, zone: str) -> Column:
@@ -77,6 +82,8 @@ def path_in_zone(files: FileSystem, root: str, zone: str) -> Column:
     return F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(root)}}}", zone)
 
 
-def read_documents(spark: SparkSession, root: str, run_date: RunDate | None = None) -> DataFrame:
+def read_documents(
+    spark: SparkSession, root: str, run_date: RunDate | None = None, sources: Sequence[str] | None = None
+) -> DataFrame:
     """Like ``read_folders``, with each file's ``size_bytes`` and whole text as ``value``."""
-    return read_folders(spark, root, run_date).select(*LOCATION, *size_and_text(F.col("content")))
+    return read_folders(spark, root, run_date, sources).select(*LOCATION, *size_and_text(F.col("content")))

@@ -2,36 +2,78 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flawlake.run_date import RunDate
+from flawlake.schema import DAY
+
 Partition = tuple[str, ...]
 
 _SEPARATOR = "\0"
+# Values that stand in a folder's name as they are, and mean nothing in a glob pattern.
+_PLAIN_VALUE = re.compile(r"[A-Za-z0-9_.-]+")
+# With more values than this, listing their common parent is cheaper than listing each.
+_MOST_LISTED_VALUES = 8
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Some partitions of a table, named by their values in all or some of its partition columns."""
+
+    columns: Sequence[str]
+    values: Sequence[Partition]
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> Scope:
+        """The partitions that rows fall into. There is one value per folder, however many rows there are."""
+        return cls(columns, sorted(map(tuple, rows.select(*columns).distinct().collect())))
+
+    @classmethod
+    def day(cls, run_date: RunDate) -> Scope:
+        """The partitions of one day."""
+        return cls(DAY, [run_date])
+
+    @property
+    def condition(self) -> Column:
+        """Whether a row lies in these partitions."""
+        return F.concat_ws(_SEPARATOR, *self.columns).isin([_SEPARATOR.join(value) for value in self.values])
+
+    def glob(self, partition_by: Sequence[str]) -> str:
+        """A pattern for folders that hold at least these partitions; empty for the table's own folder.
+
+        Spark prunes partitions only after listing them, so without this a daily job would list all days.
+        """
+        chosen = dict(zip(self.columns, map(set, zip(*self.values))))
 
+        def level(name: str) -> str:
+            values = sorted(chosen.get(name, ()))
+            is_listed = 0 < len(values) <= _MOST_LISTED_VALUES and all(map(_PLAIN_VALUE.fullmatch, values))
+            return f"{name}={{{','.join(values)}}}" if is_listed else f"{name}=*"
 
-def among(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
-    """A filter for the listed values of some partition columns; Spark prunes the other folders by it."""
-    return F.concat_ws(_SEPARATOR, *columns).isin([_SEPARATOR.join(partition) for partition in partitions])
+        levels = list(map(level, partition_by))
+        while levels and levels[-1].endswith("*"):
+            levels.pop()
+        return "/".join(levels)
 
 
-def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
-    """The distinct values of partition columns. There is one per folder, however many rows there are."""
-    return sorted(tuple(row) for row in rows.select(*columns).distinct().collect())
+WHOLE_TABLE = Scope(columns=(), values=[()])
 
 
-def overwrite_with_nothing(scan: DataFrame, columns: Sequence[str], partitions: Iterable[Partition]) -> None:
+def overwrite_with_nothing(scan: DataFrame, scope: Scope) -> None:
     """Overwrite partitions of a scanned folder with zero rows, which a dynamic overwrite would pass over."""
     spark, view = scan.sparkSession, f"emptied_{uuid.uuid4().hex}"
-    values = ", ".join(f"`{name}` = :{name}" for name in columns)
-    nulls = ", ".join("NULL" for name in scan.columns if name not in columns)
+    values = ", ".join(f"`{name}` = :{name}" for name in scope.columns)
+    nulls = ", ".join("NULL" for name in scan.columns if name not in scope.columns)
     statement = f"INSERT OVERWRITE {view} PARTITION ({values}) SELECT {nulls} WHERE false"
     scan.createTempView(view)
     try:
-        for partition in partitions:
-            spark.sql(statement, args=dict(zip(columns, partition, strict=True)))
+        for partition in scope.values:
+            spark.sql(statement, args=dict(zip(scope.columns, partition, strict=True)))
     finally:
         spark.catalog.dropTempView(view)

@@ -8,7 +8,7 @@ written beside the table and noted in a journal. A table has one writer at a tim
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flawlake.frames import empty_frame, skew_join
+from flawlake.frames import empty_frame, skew_join, union_all
 from flawlake.session import cached, scoped_defaults
 from flawlake.sources.files import FileSystem
 from flawlake.sources.journal import Change, Journal
-from flawlake.sources.partitions import Partition, among, overwrite_with_nothing, partitions_of
+from flawlake.sources.partitions import WHOLE_TABLE, Partition, Scope, overwrite_with_nothing
 
 # Shuffles rows so that each task holds what should go into one file per partition.
 Arrangement = Callable[[DataFrame], DataFrame]
@@ -70,19 +70,19 @@ class Table:
         merged = self.spark.read.option("mergeSchema", "true").parquet(*added).schema.fields if added else []
         return StructType(self._declared.fields + merged)
 
-    def read(self, missing_ok: bool = False) -> DataFrame:
+    def read(self, scope: Scope = WHOLE_TABLE, missing_ok: bool = False) -> DataFrame:
         """The rows, without generated columns. A change that a stopped job left half applied is seen in full."""
-        return self._read(missing_ok).drop(*self.generated)
+        return self._read(scope, missing_ok).drop(*self.generated)
 
-    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """The rows of some partitions, for a writer that goes on to change them; none if there is no table yet."""
+    def read_to_change(self, scope: Scope = WHOLE_TABLE) -> DataFrame:
+        """The rows, for a writer that goes on to change them; none if there is no table yet."""
         self.recover()
-        return self._read(missing_ok=True).where(among(self.partition_by, partitions)).drop(*self.generated)
+        return self.read(scope, missing_ok=True)
 
     def read_with_files(self) -> DataFrame:
         """The rows with the name of the ``_file`` that holds each, for a writer."""
         self.recover()
-        return self._scan(self.path, F.col("_metadata.file_name").alias("_file"))
+        return self._scan(self.path, extra=[F.col("_metadata.file_name").alias("_file")])
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> None:
         """Add rows, which may bring new columns. Appends named alike by ``once_as`` happen once."""
@@ -92,51 +92,47 @@ class Table:
             self.recover()
             self._write(self._balanced(rows), self.path, "append")
 
-    def replace(self, rows: DataFrame, scope: Column | None = None) -> None:
+    def replace(self, rows: DataFrame, scope: Scope | None = None) -> None:
         """Replace the partitions that the rows fall into, and empty all others in ``scope``.
 
-        ``scope`` is a filter on partition columns. The rows must not be read from the partitions that
-        they replace; after a failure, run the same replacement again.
+        The rows must not be read from the partitions that they replace; after a failure, run the same
+        replacement again.
         """
         self.recover()
-        outdated: list[Partition] = []
-        if scope is not None and self.exists():
-            outdated = partitions_of(self._read().where(scope), self.partition_by)
+        outdated = Scope.of(self._read(scope), self.partition_by).values if scope and self.exists() else []
         self._overwrite(self._balanced(rows), outdated)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self.replace(rows, F.lit(True) if self.partition_by else None)
+        self.replace(rows, WHOLE_TABLE if self.partition_by else None)
 
     def rewrite(
-        self,
-        rows: DataFrame,
-        partitions: Sequence[Partition],
-        once_as: str | None = None,
-        arrange: Arrangement | None = None,
+        self, rows: DataFrame, scope: Scope, once_as: str | None = None, arrange: Arrangement | None = None
     ) -> None:
         """Replace partitions by rows that were computed from them. A stop at any point loses nothing."""
-        if partitions:
-            self._commit(rows, partitions, once_as, arrange)
+        if tuple(scope.columns) != tuple(self.partition_by):
+            raise ValueError(f"A rewrite of {self.path} must name its partitions by {self.partition_by}")
+        if scope.values:
+            self._commit(rows, scope.values, once_as, arrange)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None) -> None:
         """Put rows in the place of the stored rows with the same keys, and drop the keys in ``deletes``.
 
         Null keys are equal. The keys must determine the partition: only the partitions of the given
-        rows are read and written again. Merging the same rows twice changes nothing.
+        rows are read, and they are written again only if a stored row has to go. Merging the same rows
+        twice changes nothing.
         """
         if not self.exists():
             self.append(rows)
             return
         with cached(rows):
-            touched = rows.select(*keys) if deletes is None else rows.select(*keys).union(deletes.select(*keys))
-            partitions = partitions_of(self._with_generated(touched), self.partition_by)
-            stored = self.read_partitions(partitions)
-            if stored.isEmpty():
+            touched = union_all(frame.select(*keys) for frame in (rows, deletes) if frame is not None).distinct()
+            scope = Scope.of(self._with_generated(touched), self.partition_by)
+            stored = self.read_to_change(scope)
+            if skew_join(stored, touched, keys, "left_semi").isEmpty():
                 self.append(rows)
             else:
-                kept = skew_join(stored, touched.distinct(), keys, "left_anti")
-                self._commit(kept.unionByName(rows, allowMissingColumns=True), partitions)
+                self.rewrite(union_all([skew_join(stored, touched, keys, "left_anti"), rows]), scope)
 
     def recover(self) -> None:
         """Finish the change that a stopped job left half applied, if any. Every write starts with this."""
@@ -155,18 +151,20 @@ class Table:
     def _declared(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def _read(self, missing_ok: bool = False) -> DataFrame:
-        if missing_ok and not self.exists():
-            return empty_frame(self.spark, self.columns)
-        rows = self._scan(self.path)
+    def _read(self, scope: Scope, missing_ok: bool = False) -> DataFrame:
+        folders = scope.glob(self.partition_by)
+        is_empty = (folders and not self._files.find(self.path, folders)) if self.exists() else missing_ok
+        rows = empty_frame(self.spark, self.schema().toDDL()) if is_empty else self._scan(self.path, folders)
         if change := self._journal.unfinished():
-            rows = rows.where(~among(self.partition_by, change.replaces)).union(self._scan(change.rows_path))
-        return rows
+            replaced = Scope(self.partition_by, change.replaces)
+            rows = rows.where(~replaced.condition).union(self._scan(change.rows_path))
+        return rows.where(scope.condition)
 
-    def _scan(self, path: str, *extra: Column) -> DataFrame:
+    def _scan(self, path: str, folders: str = "", extra: Sequence[Column] = ()) -> DataFrame:
         """Read with an explicit schema, so that ``02`` stays text. Spark stores an empty folder name as null."""
         schema = self.schema()
-        rows = self.spark.read.schema(schema).parquet(path).select(*schema.names, *extra)
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{folders}")
+        rows = rows.select(*schema.names, *extra)
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
     def _with_generated(self, rows: DataFrame) -> DataFrame:
@@ -220,7 +218,7 @@ class Table:
         self._write(rows.observe(seen, partitions), self.path, "overwrite")
         if emptied := set(outdated) - {tuple(partition) for partition in seen.get["partitions"]}:
             scan = self.spark.read.schema(self.schema()).option("partitionOverwriteMode", "static").parquet(self.path)
-            overwrite_with_nothing(scan, self.partition_by, sorted(emptied))
+            overwrite_with_nothing(scan, Scope(self.partition_by, sorted(emptied)))
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         self._admit_columns(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flawlake.frames import skew_join
 from flawlake.sources.lake import Lake
-from flawlake.sources.partitions import partitions_of
+from flawlake.sources.partitions import Scope
 from flawlake.streaming.runner import Batch
 
 _BATCH = "batch"
@@ -55,13 +55,12 @@ class UpsertTable:
             span *= self._fold_every
         if span > 1:
             rows = self._batches(number - span, number)
-            if partitions := partitions_of(rows, [_BATCH]):
-                last = max((name for (name,) in partitions), key=int)
-                self._table.rewrite(self._current(rows).withColumn(_BATCH, F.lit(last)), partitions)
+            folded = Scope.of(rows, [_BATCH])
+            last = max((name for (name,) in folded.values), key=int, default="")
+            self._table.rewrite(self._current(rows).withColumn(_BATCH, F.lit(last)), folded)
 
     def _batches(self, first: int, stop: int) -> DataFrame:
-        self._table.recover()
-        return self._table.read(missing_ok=True).where(_number().between(first, stop - 1))
+        return self._table.read_to_change().where(_number().between(first, stop - 1))
 
     def _current(self, rows: DataFrame) -> DataFrame:
         last_first = Window.partitionBy(*self._keys).orderBy(_number().desc())

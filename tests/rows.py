@@ -123,8 +123,12 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any] | Mapp
 
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable[Any], data_type: str = "string") -> list[Any]:
-    """The result of an expression over the column ``x`` for each value."""
-    return [row[0] for row in frame(spark, f"x {data_type}", zip(values)).select(expression).collect()]
+    """The result of an expression over the column ``x`` for each value.
+
+    The shuffle makes tasks compute it; on local rows the optimizer would do so itself.
+    """
+    numbered = frame(spark, f"number int, x {data_type}", enumerate(values)).repartition(8)
+    return [result for _, result in sorted(numbered.select("number", expression).collect())]
 
 
 def _comparable(value: Any) -> Any:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import zlib
 from random import Random
 from typing import Any
 
@@ -67,9 +68,10 @@ def test_wrong_shapes_numbers_and_repeated_keys_at_any_depth(spark):
 
 
 def test_a_very_long_document_is_read_whole(spark):
-    details = 'line "1.5",\n' * 200_000
+    details = ('line "1.5",\n' + "x" * 100) * 200_000
+    checksum = zlib.crc32(details.encode())
     texts = [document(details=details), document(details=details, aliases="mistyped")]
-    assert evaluate(spark, parse_object(F.col("x"), DOCUMENT)["details"], texts) == [details, details]
+    assert evaluate(spark, F.crc32(parse_object(F.col("x"), DOCUMENT)["details"]), texts) == [checksum, checksum]
 
 
 def test_only_strings_count_as_text(spark):
