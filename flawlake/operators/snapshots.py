@@ -13,6 +13,7 @@ from flawlake.functions.json_text import missing_keys, parse_object, text_member
 from flawlake.functions.text import digest
 from flawlake.schema import DOCUMENT, REQUIRED_KEYS
 from flawlake.sources.folders import LOCATION
+from flawlake.sources.scratch import materialize
 
 _ENTRIES_AS_MAPS = "struct<affected: array<map<string, string>>>"
 _RANGES_AS_MAPS = "struct<affected: array<struct<ranges: array<map<string, string>>>>>"
@@ -59,13 +60,16 @@ def missed_revisions(documents: DataFrame) -> DataFrame:
     The date filter skips them on every other day, so they are never published. Revisions of days
     for which the zone has no snapshot at all are left out.
     """
-    text = F.col("value")
-    complete = F.size(missing_keys(text, REQUIRED_KEYS)) == 0
+    text, own_day = F.col("value"), written_date(F.col("modified"))
     dated = documents.withColumn("folder_date", day_text())
-    modified = F.when(complete, text_members(text, ["modified"])["modified"])
-    own_day = written_date(F.col("modified"))
+    first_day = F.lit(dated.agg(F.min("folder_date")).first()[0])
+
+    def if_relevant(modified: Column) -> Column:
+        # Most of a snapshot is older than the zone, and is dropped before its keys are checked.
+        return F.when((modified >= first_day) & (F.size(missing_keys(text, REQUIRED_KEYS)) == 0), modified)
+
     revisions = (
-        with_costly_column(dated, "modified", modified)
+        with_costly_column(dated, "modified", let(text_members(text, ["modified"])["modified"], if_relevant))
         .where(F.col("modified").isNotNull())
         .groupBy("source", "file", "modified")
         .agg(
@@ -80,9 +84,13 @@ def missed_revisions(documents: DataFrame) -> DataFrame:
 
 
 def missed_documents(documents: DataFrame) -> DataFrame:
-    """The first located file of each of the ``missed_revisions``."""
+    """The first located file of each of the ``missed_revisions``.
+
+    These are written out first. Spark then knows their size, and need not shuffle any text if they are few.
+    """
+    missed = materialize(missed_revisions(documents), "missed-revisions")
     dated = documents.withColumn("first_seen", day_text())
-    first_files = skew_join(dated, missed_revisions(documents), ["source", "file", "first_seen"], "left_semi")
+    first_files = skew_join(dated, missed, ["source", "file", "first_seen"], "left_semi")
     return first_files.select(*LOCATION, "value")
 
 

@@ -36,10 +36,13 @@ class Journal:
 
     @contextmanager
     def begin(self, name: str | None, replaces: Sequence[Partition]) -> Iterator[Change]:
-        """Make room for a change. If the block fails, its folder stays for the next writer to finish."""
+        """Make room for a change. If the block fails once it is ready, it stays for the next writer to finish."""
         folder = self._files.new_folder(self._pending, "change")
-        yield Change(name, folder.path, replaces)
-        folder.discard()
+        try:
+            yield Change(name, folder.path, replaces)
+        finally:
+            if not self._files.exists(f"{folder.path}/ready.json"):
+                folder.discard()
 
     def mark_ready(self, change: Change) -> None:
         """Note that all new rows are written. From here on the change counts as made."""

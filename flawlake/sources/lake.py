@@ -14,7 +14,8 @@ from flawlake.sources.tables import Table
 
 _LOCATED = f"source string, {DAY_COLUMNS}, file string"
 _AUDIT = "source string, run_date string, status string, files bigint, share double"
-_DOCUMENTS_PER_FILE = 500_000
+# JSON compresses well and is slow to parse, so a zone's files are cut into small pieces.
+_ZONE = {"partition_by": FOLDER, "rows_per_file": 500_000, "row_group_bytes": 8 * 1024 * 1024}
 
 
 class Lake:
@@ -38,14 +39,13 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16) -> None:
         self.spark, self.root, self._buckets = spark, root.rstrip("/"), buckets
-        zone = {"partition_by": FOLDER, "rows_per_file": _DOCUMENTS_PER_FILE}
-        self.raw = self.table("raw", f"{_LOCATED}, size_bytes bigint, value string", **zone)
-        self.staged = self.table("staged", f"{_LOCATED}, status string, value string", **zone)
-        self.validated = self.table("validated", f"{_LOCATED}, value string", rebalance=False, **zone)
-        self.quarantine = self.table("quarantine", f"{_LOCATED}, status string, value string", **zone)
+        self.raw = self.table("raw", f"{_LOCATED}, size_bytes bigint, value string", **_ZONE)
+        self.staged = self.table("staged", f"{_LOCATED}, status string, value string", **_ZONE)
+        self.validated = self.table("validated", f"{_LOCATED}, value string", rebalance=False, **_ZONE)
+        self.quarantine = self.table("quarantine", f"{_LOCATED}, status string, value string", **_ZONE)
         self.outcomes = self.table("outcomes", f"{_LOCATED}, status string", partition_by=DAY)
         self.audit = self.table("audit", _AUDIT, partition_by=["run_date"])
-        self.archive_log = self.table("archive_log", f"{_LOCATED}, status string, members bigint", **zone)
+        self.archive_log = self.table("archive_log", f"{_LOCATED}, status string, members bigint", **_ZONE)
         published = {"partition_by": DAY, "sort_by": ["vulnerability_id"]}
         self.vulnerabilities = self.table("vulnerabilities", VULNERABILITIES, **published)
         self.fixed_versions = self.table("fixed_versions", FIXED_VERSIONS, rows_per_file=8_000_000, **published)

@@ -7,6 +7,7 @@ written beside the table and noted in a journal. A table has one writer at a tim
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -48,6 +49,7 @@ class Table:
         sort_by: The order inside a file, which lets a filter on these columns skip most of it.
         generated: SQL expressions for the partition columns that follow from other columns.
         rows_per_file: The most rows that one file holds.
+        row_group_bytes: The size of the pieces of a file, each of which is read by one task.
         rebalance: Whether new rows are shuffled into few, evenly sized files per partition.
     """
 
@@ -58,8 +60,13 @@ class Table:
     sort_by: Sequence[str] = ()
     generated: Mapping[str, str] = field(default_factory=dict)
     rows_per_file: int = 2_000_000
+    row_group_bytes: int = 128 * 1024 * 1024
     rebalance: bool = True
 
+    def unshuffled(self) -> Table:
+        """The same table, for writing rows that are already spread well over their tasks."""
+        return dataclasses.replace(self, rebalance=False)
+
     def exists(self) -> bool:
         """Whether anything, even zero rows, has been written."""
         return self._files.exists(self.path)
@@ -226,7 +233,7 @@ class Table:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file)
         with scoped_defaults(rows.sparkSession, _WRITE_SETTINGS):
-            writer.partitionBy(*self.partition_by).parquet(path)
+            writer.option("parquet.block.size", self.row_group_bytes).partitionBy(*self.partition_by).parquet(path)
 
     def _admit_columns(self, rows: DataFrame) -> None:
         """Refuse a changed type, and note new columns in a file without rows.

@@ -1,4 +1,4 @@
-"""Feeding stored history through a streaming job, to build its tables before it goes live."""
+"""Feeding stored history through a streaming job, to see the tables that it would have built."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flawlake.session import scoped_settings
 from flawlake.sources.files import FileSystem
 from flawlake.sources.lake import Lake
 from flawlake.streaming.landing import read_landing
@@ -15,6 +16,8 @@ from flawlake.streaming.runner import StreamRun
 
 StreamingJob = Callable[[Lake, DataFrame, StreamRun], StreamingQuery]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(lake: Lake, history: DataFrame, arrival_order: str, job: StreamingJob, deliveries: int = 3) -> None:
     """Land the rows in deliveries of about equal size, in the order of a column, and run the job on each.
@@ -32,8 +35,12 @@ def replay(lake: Lake, history: DataFrame, arrival_order: str, job: StreamingJob
     folder = files.new_folder(lake.root, "replay")
     waiting, landing = f"{folder.path}/waiting", f"{folder.path}/landing"
     history.withColumn("delivery", F.coalesce(delivery, F.lit(0))).write.partitionBy("delivery").parquet(waiting)
-    for number in range(deliveries):
-        if files.exists(f"{waiting}/delivery={number}"):
-            files.move(f"{waiting}/delivery={number}", f"{landing}/{number}")
-            stream = read_landing(lake.spark, landing, history.schema)
-            job(lake, stream, StreamRun(f"{folder.path}/checkpoint")).awaitTermination()
+    # Every partition opens a state store in every batch, so more partitions than cores only add cost.
+    partitions = min(int(lake.spark.conf.get(_PARTITIONS)), lake.spark.sparkContext.defaultParallelism)
+    with scoped_settings(lake.spark, {_PARTITIONS: str(partitions)}):
+        for number in range(deliveries):
+            if files.exists(f"{waiting}/delivery={number}"):
+                files.move(f"{waiting}/delivery={number}", f"{landing}/{number}")
+                stream = read_landing(lake.spark, landing, history.schema)
+                job(lake, stream, StreamRun(f"{folder.path}/checkpoint")).awaitTermination()
+    folder.discard()
