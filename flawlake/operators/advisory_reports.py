@@ -75,13 +75,13 @@ def weaknesses_by_year(advisories: DataFrame) -> DataFrame:
         .groupBy("published_year", "weakness")
         .agg(F.count("*").alias("advisory_count"), F.count_if(F.col("index") == 0).alias("listed_first"))
     )
-    # Four digits make at most 10,000 years, so the totals are safe to broadcast.
-    totals = F.broadcast(counts.groupBy("published_year").agg(F.sum("listed_first").alias("classified")))
+    # Both windows run over the finished counts. Each classified advisory lists exactly one weakness first.
+    classified = F.sum("listed_first").over(Window.partitionBy("published_year"))
     year_before = Window.partitionBy("weakness").orderBy("published_year").rangeBetween(-1, -1)
-    return counts.join(totals, "published_year").select(
+    return counts.select(
         "published_year",
         "weakness",
         "advisory_count",
-        (F.col("advisory_count") / F.col("classified")).alias("share"),
+        (F.col("advisory_count") / classified).alias("share"),
         F.coalesce(F.sum("advisory_count").over(year_before), F.lit(0)).alias("previous_count"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawlake.frames import repeat_rows, skew_join, union_all
@@ -47,12 +47,15 @@ def reconcile(vulnerabilities: DataFrame, fixed_versions: DataFrame) -> DataFram
 
 
 def fill_calendar(daily: DataFrame, date: str) -> DataFrame:
-    """Add a row of zeros for each day between the first and the last that has none."""
-    return _calendar(daily, date).join(daily, date, "left").fillna(0)
+    """Add a row of zeros for each day between the first and the last that has none; a null date is dropped.
 
-
-def _calendar(rows: DataFrame, date: str) -> DataFrame:
-    return rows.agg(F.sequence(F.min(date), F.max(date)).alias("days")).select(F.explode("days").alias(date))
+    The window holds one row per day, whatever the size of the tables.
+    """
+    until = F.coalesce(F.date_sub(F.lead(date).over(Window.orderBy(date)), 1), date)
+    days = daily.withColumn("_until", until).withColumn("_day", F.explode(F.sequence(date, "_until")))
+    is_given = F.col("_day") == F.col(date)
+    counts = [F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in daily.columns if name != date]
+    return days.select(F.col("_day").alias(date), *counts)
 
 
 def volume_flags(vulnerabilities: DataFrame, history_days: int = 28, spike_factor: float = 5) -> DataFrame:
@@ -89,7 +92,8 @@ def punctuality(archives: DataFrame, sources: Sequence[str], grace_hours: float)
             F.max(hours).alias("hours_to_complete"),
         )
     )
-    expected = _calendar(deliveries, "run_date").withColumn("source", F.explode(F.lit(list(sources))))
+    span = deliveries.agg(F.sequence(F.min("run_date"), F.max("run_date")).alias("days"))
+    expected = span.select(F.explode("days").alias("run_date")).withColumn("source", F.explode(F.lit(list(sources))))
     status = F.when(F.col("archives") == 0, "absent").when(F.col("late_archives") > 0, "late").otherwise("on_time")
     days = expected.join(deliveries, ["source", "run_date"], "left").fillna(0, ["archives", "late_archives"])
     return days.withColumn("status", status)

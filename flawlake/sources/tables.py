@@ -7,11 +7,10 @@ written beside the table and noted in a journal. A table has one writer at a tim
 
 from __future__ import annotations
 
-import dataclasses
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
@@ -65,7 +64,7 @@ class Table:
 
     def unshuffled(self) -> Table:
         """The same table, for writing rows that are already spread well over their tasks."""
-        return dataclasses.replace(self, rebalance=False)
+        return replace(self, rebalance=False)
 
     def exists(self) -> bool:
         """Whether anything, even zero rows, has been written."""
