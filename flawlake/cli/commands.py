@@ -23,6 +23,7 @@ from flawlake.sources.partitions import WHOLE_TABLE, Scope
 from flawlake.streaming.catalog import STREAMS
 from flawlake.streaming.landing import read_landing, read_raw_zone
 from flawlake.streaming.runner import StreamRun
+from flawlake.views import run_sql
 
 log = logging.getLogger(__name__)
 
@@ -162,10 +163,8 @@ def search(lake: Lake, args: Namespace) -> None:
 
 @_command(Option("statement"), *options.RESULT)
 def sql(lake: Lake, args: Namespace) -> None:
-    """Run Spark SQL over the tables vulnerabilities and fixed_versions."""
-    for name in lake.published:
-        read_dataset(lake.spark, lake.root, name).createOrReplaceTempView(name)
-    _deliver(lake.spark.sql(args.statement), args)
+    """Run Spark SQL over the lake's tables, each named like its folder."""
+    _deliver(run_sql(lake, args.statement), args)
 
 
 @_command(

@@ -1,15 +1,16 @@
 """Learning a label from advisory descriptions, to fill it in where the source gave none.
 
-The model is naive Bayes over the words that a description contains. Training only counts, so it
-needs no repeated passes over the data and gives the same model however the rows are partitioned.
+The model is a logistic regression over the words that a description contains. Most words say nothing
+about the label, so it is regularised towards few of them, and less so the more examples there are.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,12 @@ from flawlake.functions.text import words
 from flawlake.operators.revisions import last_records
 from flawlake.schema import ID
 
-# Every task gets a copy of the model: at most this many weights (32 MiB) and words.
-_MAX_WEIGHTS = 1 << 22
+# Every task gets a copy of the model: at most this many weights (16 MiB) and words.
+_MAX_WEIGHTS = 1 << 21
 _MAX_WORDS = 1 << 16
 _MIN_DESCRIPTIONS_PER_WORD = 3
+_LASSO_SHARE = 0.3
+_PASSES = 25
 # Added to every description, so that there is a vocabulary even if all texts are empty.
 _ANY_TEXT = "<text>"
 
@@ -52,7 +55,10 @@ def train_classifier(examples: DataFrame) -> PipelineModel | None:
         vocabSize=max(1, min(_MAX_WORDS, _MAX_WEIGHTS // labels)),
     )
     indexer = StringIndexer(inputCol="taught", outputCol="class")
-    pipeline = Pipeline(stages=[indexer, vectorizer, NaiveBayes(labelCol="class")])
+    regression = LogisticRegression(
+        labelCol="class", regParam=1 / math.sqrt(rows), elasticNetParam=_LASSO_SHARE, maxIter=_PASSES
+    )
+    pipeline = Pipeline(stages=[indexer, vectorizer, regression])
     return pipeline.fit(examples.select("words", F.col("label").alias("taught")))
 
 
@@ -63,7 +69,7 @@ def classify(descriptions: DataFrame, model: PipelineModel | None) -> DataFrame:
         return descriptions.select(
             ID, "label", unknown.cast("string").alias("predicted"), unknown.cast("double").alias("confidence")
         )
-    indexer, vectorizer, bayes = model.stages
+    indexer, vectorizer, regression = model.stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    scored = naming.transform(bayes.transform(vectorizer.transform(descriptions)))
+    scored = naming.transform(regression.transform(vectorizer.transform(descriptions)))
     return scored.select(ID, "label", "predicted", F.array_max(vector_to_array("probability")).alias("confidence"))
