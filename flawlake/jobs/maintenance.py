@@ -56,10 +56,13 @@ def undo_repeated_loads(lake: Lake, repair_name: str) -> DataFrame:
     found = loads.count_loads(lake.vulnerabilities.read(), lake.fixed_versions.read())
     log.append(found.withColumn("repair", F.lit(repair_name)), once_as=repair_name)
     findings = log.read(Scope(["repair"], [(repair_name,)])).drop("repair")
-    for name, table in lake.published.items():
+
+    def repair(name: str, table: Table) -> None:
         repeated = findings.where((F.col("table_name") == name) & (F.col("loads") > 1))
         days = Scope.of(repeated, DAY)
         table.rewrite(loads.single_load(table.read_to_change(days), repeated), days, once_as=f"repair-{repair_name}")
+
+    lake.change_published(repair)
     return findings
 
 
@@ -69,7 +72,10 @@ def purge(lake: Lake, ids: DataFrame) -> DataFrame:
     stored = loads.stacked(lake.read_published())
     hits = skew_join(stored, ids, [ID], "left_semi").groupBy("table_name", *DAY).agg(F.count("*").alias("deleted_rows"))
     hits = materialize(hits, "purged-days")
-    for name, table in lake.published.items():
+
+    def delete(name: str, table: Table) -> None:
         days = Scope.of(hits.where(F.col("table_name") == name), DAY)
         table.rewrite(skew_join(table.read_to_change(days), ids, [ID], "left_anti"), days)
+
+    lake.change_published(delete)
     return hits

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flawlake.schema import ADVISORIES, DAY, DAY_COLUMNS, FIXED_VERSIONS, VULNERABILITIES
 from flawlake.sources.folders import FOLDER
 from flawlake.sources.scratch import scratch_folder
-from flawlake.sources.tables import Table
+from flawlake.sources.tables import Table, write_together
 
 _LOCATED = f"source string, {DAY_COLUMNS}, file string"
 _AUDIT = "source string, run_date string, status string, files bigint, share double"
@@ -65,12 +66,16 @@ class Lake:
         """The rows of the two published tables by name; none for a table that no load has written yet."""
         return {name: table.read(missing_ok=True) for name, table in self.published.items()}
 
+    def change_published(self, change: Callable[[str, Table], object]) -> None:
+        """Call ``change(name, table)`` for both published tables at the same time."""
+        write_together(self.spark, *[partial(change, name, table) for name, table in self.published.items()])
+
     def table(self, name: str, columns: str, **layout: Any) -> Table:
         """A table of this lake; see ``Table`` for the layout options."""
         return Table(self.spark, f"{self.root}/{name}", columns, **layout)
 
     def keyed_table(self, name: str, columns: str, keys: Sequence[str]) -> Table:
-        """A table partitioned by a hash of ``keys``, so that a merge rewrites only the buckets it touches."""
+        """A table partitioned by a hash of ``keys``, so that a small merge need not rewrite all of it."""
         bucket = f"cast(pmod(xxhash64({', '.join(keys)}), {self._buckets}) as string)"
         return self.table(
             name, f"{columns}, bucket string", partition_by=["bucket"], sort_by=keys, generated={"bucket": bucket}

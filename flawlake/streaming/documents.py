@@ -13,7 +13,7 @@ from flawlake.operators import gate
 from flawlake.schema import ID
 from flawlake.sources.folders import LOCATION, raw_documents
 from flawlake.sources.lake import Lake
-from flawlake.sources.tables import Table
+from flawlake.sources.tables import Table, write_together
 from flawlake.streaming.repeats import first_sightings
 from flawlake.streaming.runner import Batch, StreamRun
 from flawlake.streaming.upserts import UpsertTable
@@ -26,8 +26,11 @@ def publish_documents(lake: Lake, files: DataFrame, run: StreamRun) -> Streaming
 
     def store(documents: DataFrame, batch: Batch) -> None:
         with parsed_once(documents.where(status == "valid")) as records:
-            lake.quarantine.append(documents.where(status != "valid"), once_as=batch.name)
-            append_records(lake, records, once_as=batch.name)
+            write_together(
+                documents.sparkSession,
+                lambda: append_records(lake, records, once_as=batch.name),
+                lambda: lake.quarantine.append(documents.where(status != "valid"), once_as=batch.name),
+            )
 
     return run.start(judged, store)
 
