@@ -6,6 +6,8 @@ task only after its links have been counted and found to be at most ``task_links
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from flawlake.sources.scratch import Workspace, materialize
 
 # About 100 MB and one second in a Python worker, which is less than another pass of joins would take.
 TASK_LINKS = 300_000
+# Large graphs are mostly shallow: this many levels cover nearly all of one.
+_FIRST_DEPTH = 6
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
@@ -40,49 +44,70 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """Each ``node`` that is connected to an origin, with the fewest ``hops`` and the least such ``origin``.
-
-    Components are independent, so the small ones are searched side by side in a single step, however
-    long their chains are. Only a component that is too large for a task takes a join per level.
-    """
+    """Each ``node`` that is connected to an origin, with the fewest ``hops`` and the least such ``origin``."""
     with Workspace(links.sparkSession, "search") as work:
         # An origin is written as a link to itself, so that it travels with its component.
-        graph, _ = work.keep(_each_once(links).union(origins.select("node", "node")))
-        placed = _relabel(graph.withColumn("component", F.col("node")), "component", connected_components(graph))
-        sizes = placed.groupBy("component").agg(F.count("*").alias("links"))
-        large, any_large = work.keep(sizes.where(F.col("links") > task_links).select("component"))
-        found = [
-            skew_join(placed, large, ["component"], "left_anti")
-            .repartition("component")
-            .sortWithinPartitions("component")
-            .select("component", "node", "peer")
-            .mapInArrow(small_graphs.nearest_origins, "node string, hops int, origin string")
-        ]
-        if any_large:
-            found += _search_levels(skew_join(placed, large, ["component"], "left_semi"), work)
-        return materialize(union_all(found), "distances")
-
-
-def _search_levels(graph: DataFrame, work: Workspace) -> list[DataFrame]:
-    """A breadth-first search from all origins at once.
+        graph = _each_once(links).union(origins.select("node", "node"))
+        return materialize(_search(graph, work, task_links, _FIRST_DEPTH), "distances")
+
+
+def _search(graph: DataFrame, work: Workspace, task_links: int, depth: int) -> DataFrame:
+    """Search the small components side by side in one step, and the large ones with a join per level.
+
+    After ``depth`` levels the searched part is cut out. The rest is searched afresh, because the long
+    tails of a large core are small components once the core is gone.
+    """
+    graph, _ = work.keep(graph)
+    placed = _relabel(graph.withColumn("component", F.col("node")), "component", connected_components(graph))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("links"))
+    large, any_large = work.keep(sizes.where(F.col("links") > task_links).select("component"))
+    found = [
+        skew_join(placed, large, ["component"], "left_anti")
+        .repartition("component")
+        .sortWithinPartitions("component")
+        .select("component", "node", "peer")
+        .mapInArrow(small_graphs.nearest_origins, "node string, hops int, origin string")
+    ]
+    if any_large:
+        core, _ = work.keep(skew_join(placed, large, ["component"], "left_semi").select("node", "peer"))
+        levels = _first_levels(core, work, depth)
+        found += levels
+        if len(levels) > depth:
+            beyond = _search(_unsearched(core, levels), work, task_links, 2 * depth).where(F.col("hops") > 1)
+            found.append(beyond.withColumn("hops", F.col("hops") + depth - 1))
+    return union_all(found)
+
+
+def _first_levels(graph: DataFrame, work: Workspace, depth: int) -> list[DataFrame]:
+    """The nodes at 0 to ``depth`` hops, as far as there are any: a breadth-first search from all origins at once.
 
     A neighbour of one level can only lie in that level, the one before or the one after, so a step
     never looks further back.
     """
-    links, _ = work.keep(_both_ways(_without_loops(graph)))
+    links, levels = _both_ways(_without_loops(graph)), []
     origins = graph.where(F.col("node") == F.col("peer"))
-    level, found = work.keep(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
-    levels = [level]
-    while found:
+    next_level = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    while len(levels) <= depth:
+        level, size = work.keep(next_level)
+        if not size:
+            break
+        levels.append(level)
         reached = skew_join(links, level, ["node"]).select(
             F.col("peer").alias("node"), (F.col("hops") + 1).alias("hops"), "origin"
         )
         best = union_all([*levels[-2:], reached]).groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
-        level, found = work.keep(best.select("node", "best.*").where(F.col("hops") == len(levels)))
-        levels.append(level)
+        next_level = best.select("node", "best.*").where(F.col("hops") == len(levels))
     return levels
 
 
+def _unsearched(graph: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """The graph from the last level on, with each node of that level linked straight to its origin."""
+    passed = union_all(levels[:-1]).select("node")
+    for end in ("node", "peer"):
+        graph = skew_join(graph, passed.toDF(end), [end], "left_anti")
+    return graph.union(levels[-1].select("origin", F.explode(F.array("origin", "node"))).distinct())
+
+
 def _without_loops(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("peer"))
 

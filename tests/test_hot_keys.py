@@ -13,6 +13,7 @@ from flawlake.frames import repeat_rows, skew_join
 from flawlake.operators.graphs import connected_components, nearest_origins
 from flawlake.operators.scans import cut_into_blocks, running
 from flawlake.session import scoped_settings
+from flawlake.sources.scratch import Workspace
 from tests.brute_force import advisories as brute_force
 from tests.rows import assert_rows, frame, physical_plan
 
@@ -79,3 +80,17 @@ def test_distances_in_large_and_small_components(spark):
         frame(spark, "node string, peer string", links), frame(spark, "node string", zip(origins)), task_links=100
     )
     assert_rows(found, brute_force.nearest_origins(links, origins))
+
+
+def test_a_long_tail_on_a_large_component_takes_few_steps(spark, monkeypatch):
+    steps, keep = [], Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda work, rows: steps.append(rows) or keep(work, rows))
+    hubs = [(hub, f"{hub}-spoke{number}") for hub in ("tail0", "tail9") for number in range(600)]
+    ladder = [*pairwise(f"side{number}" for number in range(40)), ("side39", "tail39")]
+    links = [*hubs, *pairwise(f"tail{number}" for number in range(400)), *ladder]
+    origins = ["tail0-spoke1", "side0"]
+    found = nearest_origins(
+        frame(spark, "node string, peer string", links), frame(spark, "node string", zip(origins)), task_links=500
+    )
+    assert_rows(found, brute_force.nearest_origins(links, origins))
+    assert len(steps) < 50
