@@ -16,7 +16,7 @@ from flawlake.frames import skew_join, spread
 _ANCHOR_WIDTHS = (0, 1, 2, 4, 8, 16, 32)
 
 MAX_EDITS = 2
-# Names up to this length are matched by deletions, whose number grows with its square; longer ones by thirds.
+# Names up to this length are always matched by deletions; see ``_short_length``.
 _SHORT_NAME = 128
 
 
@@ -72,8 +72,9 @@ def closest_names(requests: DataFrame, fixed_versions: DataFrame) -> DataFrame:
     names = known_names(fixed_versions)
     terms = requests.where(F.col("term") != "").select("term").distinct()
     unknown = terms.join(names, terms["term"] == names["package_name"], "left_anti")
-    name_keys = spread(names, "package_name").withColumn("key", F.explode(_name_keys(F.col("package_name"))))
-    term_keys = spread(unknown, "term").withColumn("key", F.explode(_term_keys(F.col("term"))))
+    short = _short_length(terms)
+    name_keys = spread(names, "package_name").withColumn("key", F.explode(_name_keys(F.col("package_name"), short)))
+    term_keys = spread(unknown, "term").withColumn("key", F.explode(_term_keys(F.col("term"), short)))
     best = (
         name_keys.join(term_keys.hint("merge"), "key")
         .withColumn("distance", F.levenshtein("term", "package_name", MAX_EDITS))
@@ -86,20 +87,33 @@ def closest_names(requests: DataFrame, fixed_versions: DataFrame) -> DataFrame:
     )
 
 
-def _name_keys(name: Column) -> Column:
+def _short_length(terms: DataFrame) -> int:
+    """The longest name that is matched by its deletions, whose number grows with the square of its length.
+
+    A longer name is matched by its thirds, and may at worst meet every long term. So the length is
+    doubled until those terms are fewer than the deletions would be.
+    """
+    by_size = terms.groupBy(F.pow(2, F.ceil(F.log2(F.length("term") + MAX_EDITS)))).count().collect()
+    short = _SHORT_NAME
+    while sum(count for size, count in by_size if size > short) > short * short / 2:
+        short *= 2
+    return short
+
+
+def _name_keys(name: Column, short: int) -> Column:
     length = F.length(name)
     thirds = F.array(*[_third_key(name, length, F.lit(third), F.lit(0)) for third in range(MAX_EDITS + 1)])
-    return F.when(length <= _SHORT_NAME, _deletion_keys(name)).otherwise(thirds)
+    return F.when(length <= short, _deletion_keys(name)).otherwise(thirds)
 
 
-def _term_keys(term: Column) -> Column:
+def _term_keys(term: Column, short: int) -> Column:
     """A term's deletions for the short names it may match, and its shifted thirds for the long ones."""
     length = F.length(term)
     offsets = range(-MAX_EDITS, MAX_EDITS + 1)
     probes = F.lit([list(probe) for probe in itertools.product(offsets, range(MAX_EDITS + 1), offsets)])
     thirds = F.transform(probes, lambda probe: _third_key(term, length + probe[0], probe[1], probe[2]))
-    for_short = F.when(length - MAX_EDITS <= _SHORT_NAME, _deletion_keys(term)).otherwise(F.array())
-    for_long = F.when(length + MAX_EDITS > _SHORT_NAME, F.array_distinct(thirds)).otherwise(F.array())
+    for_short = F.when(length - MAX_EDITS <= short, _deletion_keys(term)).otherwise(F.array())
+    for_long = F.when(length + MAX_EDITS > short, F.array_distinct(thirds)).otherwise(F.array())
     return F.concat(for_short, for_long)
 
 

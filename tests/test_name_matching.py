@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pytest
+
 from flawlake.operators.name_matching import closest_names, containing_names
 from tests.brute_force.advisories import edit_distance
 from tests.rows import assert_rows, frame
@@ -20,7 +22,9 @@ def edited(text: str, edits: int, random: Random) -> str:
     return "".join(letters)
 
 
-def test_suggestions_for_short_and_very_long_names(spark):
+@pytest.mark.parametrize("short_name", [128, 2], ids=["few long terms", "many long terms"])
+def test_suggestions_for_short_and_very_long_names(spark, monkeypatch, short_name):
+    monkeypatch.setattr("flawlake.operators.name_matching._SHORT_NAME", short_name)
     random = Random(4)
     names = ["".join(random.choices(LETTERS, k=size)) for size in [*range(8)] * 6 + [30, 127, 128, 129, 130, 160]]
     terms = {edited(name, edits, random) for name in names for edits in (1, 2, 2, 3)} - {"", *names}
