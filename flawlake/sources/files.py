@@ -29,6 +29,11 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(f"{folder}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def subfolders(self, folder: str) -> list[str]:
+        """The names of the folders directly in a folder."""
+        listed = self._hadoop.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in listed if entry.isDirectory())
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._hadoop.mkdirs(self._path(path))

@@ -67,9 +67,7 @@ def read_folders(
     files = FileSystem(spark, root)
     if not files.exists(root):
         raise FileNotFoundError(f"The zone {root} does not exist")
-    of_the_day = files.find(root, f"*/{run_date.folder if run_date else _ANY_DAY}")
-    folders = [f"{root}/{folder}" for folder in of_the_day if sources is None or folder.partition("/")[0] in sources]
-    if folders:
+    if folders := _day_folders(files, root, run_date, sources):
         found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
     else:
         found = empty_frame(spark, "path string, length bigint, content binary")
@@ -77,6 +75,15 @@ def read_folders(
     return locate(relative, "zone").select(*LOCATION, "content", "uri", "length")
 
 
+def _day_folders(files: FileSystem, root: str, run_date: RunDate | None, sources: Sequence[str] | None) -> list[str]:
+    """Walk down level by level: a glob pattern would fail on a source with a colon in its name."""
+    folders = [f"{root}/{name}" for name in files.subfolders(root) if sources is None or name in sources]
+    for level in run_date or _ANY_DAY.split("/"):
+        below = [(folder, name) for folder in folders for name in files.subfolders(folder)]
+        folders = [f"{folder}/{name}" for folder, name in below if re.fullmatch(level, name)]
+    return folders
+
+
 def path_in_zone(files: FileSystem, root: str, zone: str) -> Column:
     """The full ``path`` of a scanned file, with the zone's name in the place of its root."""
     return F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(root)}}}", zone)
