@@ -1,111 +1,84 @@
 """Graph algorithms as repeated joins. Each step is written to shared storage, so none is ever redone.
 
-Links are rows ``(node, peer)`` of text and have no direction. A piece of a graph is left to a single
-task only after its links have been counted and found to be at most ``task_links``.
+Links are rows ``(node, peer)`` and have no direction. Graphs of all sizes take the same steps. Like a
+partial aggregate, each step first draws what it can from every batch of links, which saves steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.frames import skew_join, union_all
-from flawlake.operators import small_graphs
+from flawlake.frames import skew_join
+from flawlake.operators import link_batches
 from flawlake.sources.scratch import Workspace, materialize
 
-# About 100 MB and one second in a Python worker, which is less than another pass of joins would take.
-TASK_LINKS = 300_000
-# Large graphs are mostly shallow: this many levels cover nearly all of one.
-_FIRST_DEPTH = 6
-
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each node that has a link to another, with its ``component``: one member that stands for it.
 
-    Each pass merges every node into its neighbour of the least hash, which shrinks the graph by a
+    Each pass merges every node into the one of least hash near it, which shrinks the graph by a
     constant factor on average. So even a long chain takes a logarithmic number of passes, and a hub
     is never gathered in one task (randomised contraction: Bögeholz, Brand and Todor, 2020).
     ``links`` is read twice, so it should be cheap to compute.
     """
     with Workspace(links.sparkSession, "components") as work:
-        links, merges = _without_loops(links), []
-        while True:
-            merged, _ = work.keep(_merge_targets(links, seed=len(merges)))
-            merges.append(merged)
-            links, remaining = work.keep(_each_once(_relabel(_relabel(links, "node", merged), "peer", merged)))
-            if remaining <= task_links:
-                break
-        components = links.coalesce(1).mapInArrow(small_graphs.components, "node string, component string")
-        for merged in reversed(merges):
-            components = _relabel(merged, "component", components)
+        *earlier, components = _contract(links, work)
+        for merged in reversed(earlier):
+            components = relabel(merged, "component", components)
         return materialize(components, "components")
 
 
-def nearest_origins(links: DataFrame, origins: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """Each ``node`` that is connected to an origin, with the fewest ``hops`` and the least such ``origin``."""
+def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each ``node`` that is connected to an origin, with the fewest ``hops`` and the least such ``origin``.
+
+    Ways are improved until none gets shorter. The links are sorted so that nodes which the contraction
+    merged early lie together, and a pass follows a way as far as it stays in one batch. So the number
+    of passes depends on how often a way changes its batch, and not on its length.
+    """
     with Workspace(links.sparkSession, "search") as work:
-        # An origin is written as a link to itself, so that it travels with its component.
-        graph = _each_once(links).union(origins.select("node", "node"))
-        return materialize(_search(graph, work, task_links, _FIRST_DEPTH), "distances")
+        links, _ = work.keep(_each_once(links))
+        placed, _ = work.keep(skew_join(_both_ways(links), _places(_contract(links, work)), ["node"]))
+        starts = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+        ways, improved = work.keep(starts.dropna().distinct())
+        while improved:
+            offered = (
+                skew_join(placed, ways, ["node"], "left")
+                .repartitionByRange("place", "node", "peer")
+                .sortWithinPartitions("place", "node")
+                .select("node", "peer", "hops", "origin")
+                .mapInArrow(link_batches.shorter_ways, "node string, hops int, origin string")
+            )
+            both = ways.withColumn("is_new", F.lit(False)).union(offered.withColumn("is_new", F.lit(True)))
+            best = both.groupBy("node").agg(F.min(F.struct("hops", "origin", "is_new")).alias("way"))
+            ways, improved = work.keep(best.select("node", "way.*"), counting=F.col("is_new"))
+            ways = ways.drop("is_new")
+        return materialize(ways, "distances")
+
+
+def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their components; a node without one stays."""
+    joined = skew_join(rows, components.toDF(column, "_label"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _search(graph: DataFrame, work: Workspace, task_links: int, depth: int) -> DataFrame:
-    """Search the small components side by side in one step, and the large ones with a join per level.
+def _contract(links: DataFrame, work: Workspace) -> list[DataFrame]:
+    """Merge nodes until no link remains. Each pass gives the ``component`` that each of its nodes went into."""
+    links, merges, remaining = _without_loops(links), [], True
+    while remaining:
+        merged, _ = work.keep(_merge_targets(links, seed=len(merges)))
+        merges.append(merged)
+        links, remaining = work.keep(_each_once(relabel(relabel(links, "node", merged), "peer", merged)))
+    return merges
 
-    After ``depth`` levels the searched part is cut out. The rest is searched afresh, because the long
-    tails of a large core are small components once the core is gone.
-    """
-    graph, _ = work.keep(graph)
-    placed = _relabel(graph.withColumn("component", F.col("node")), "component", connected_components(graph))
-    sizes = placed.groupBy("component").agg(F.count("*").alias("links"))
-    large, any_large = work.keep(sizes.where(F.col("links") > task_links).select("component"))
-    found = [
-        skew_join(placed, large, ["component"], "left_anti")
-        .repartition("component")
-        .sortWithinPartitions("component")
-        .select("component", "node", "peer")
-        .mapInArrow(small_graphs.nearest_origins, "node string, hops int, origin string")
-    ]
-    if any_large:
-        core, _ = work.keep(skew_join(placed, large, ["component"], "left_semi").select("node", "peer"))
-        levels = _first_levels(core, work, depth)
-        found += levels
-        if len(levels) > depth:
-            beyond = _search(_unsearched(core, levels), work, task_links, 2 * depth).where(F.col("hops") > 1)
-            found.append(beyond.withColumn("hops", F.col("hops") + depth - 1))
-    return union_all(found)
-
-
-def _first_levels(graph: DataFrame, work: Workspace, depth: int) -> list[DataFrame]:
-    """The nodes at 0 to ``depth`` hops, as far as there are any: a breadth-first search from all origins at once.
-
-    A neighbour of one level can only lie in that level, the one before or the one after, so a step
-    never looks further back.
-    """
-    links, levels = _both_ways(_without_loops(graph)), []
-    origins = graph.where(F.col("node") == F.col("peer"))
-    next_level = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    while len(levels) <= depth:
-        level, size = work.keep(next_level)
-        if not size:
-            break
-        levels.append(level)
-        reached = skew_join(links, level, ["node"]).select(
-            F.col("peer").alias("node"), (F.col("hops") + 1).alias("hops"), "origin"
-        )
-        best = union_all([*levels[-2:], reached]).groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
-        next_level = best.select("node", "best.*").where(F.col("hops") == len(levels))
-    return levels
-
-
-def _unsearched(graph: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """The graph from the last level on, with each node of that level linked straight to its origin."""
-    passed = union_all(levels[:-1]).select("node")
-    for end in ("node", "peer"):
-        graph = skew_join(graph, passed.toDF(end), [end], "left_anti")
-    return graph.union(levels[-1].select("origin", F.explode(F.array("origin", "node"))).distinct())
+
+def _places(merges: list[DataFrame]) -> DataFrame:
+    """Each node with its ``place``: what it has been merged into, from the last pass down to the first."""
+    places = merges[-1].select("node", F.array("component").alias("place"))
+    for merged in reversed(merges[:-1]):
+        joined = skew_join(merged, places.toDF("component", "place"), ["component"], "left")
+        places = joined.select("node", F.array_append(F.coalesce("place", F.array()), F.col("component")).alias("place"))
+    return places
 
 
 def _without_loops(links: DataFrame) -> DataFrame:
@@ -123,12 +96,10 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the one of least hash among itself and its neighbours, as its ``component``."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in ("node", "peer")]
-    return _both_ways(links).groupBy("node").agg(F.min(F.least(*ends))["name"].alias("component"))
-
-
-def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components; a node without one stays."""
-    joined = skew_join(rows, components.toDF(column, "_label"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    """Each node with the one of least hash that any batch of its links leads to, as its ``component``."""
+    kind = links.schema["node"].dataType.simpleString()
+    ranks = [F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("node", "peer")]
+    offers = links.select("node", "peer", *ranks).mapInArrow(
+        link_batches.least_reachable, f"node {kind}, rank bigint, component {kind}"
+    )
+    return offers.groupBy("node").agg(F.min(F.struct("rank", "component"))["component"].alias("component"))

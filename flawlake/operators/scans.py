@@ -39,6 +39,7 @@ def running(
     """Replace each named column by its aggregate over the group's rows so far, with or without the row itself.
 
     An aggregate must be able to combine its own results, as ``sum``, ``min`` and ``max`` do.
+    Without keys, all rows are one group.
     """
 
     def over(window: WindowSpec, last_row: int) -> dict[str, Column]:
@@ -47,10 +48,8 @@ def running(
 
     direction = F.desc if descending else F.asc
     block_by_block = Window.partitionBy(*keys).orderBy(direction(_BLOCK))
-    # Only a block's last group can go on in the next. That is one row per shuffle partition: safe to broadcast.
-    crossing = F.broadcast(blocks.groupBy(_BLOCK).agg(F.max(F.struct(*keys)).alias("last")).select("last.*"))
     carries = (
-        skew_join(blocks, crossing, keys, "left_semi")
+        _crossing_groups(blocks, keys)
         .groupBy(*keys, _BLOCK)
         .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
         .withColumns({_CARRY: F.lit(True), **over(block_by_block, -1)})
@@ -63,3 +62,11 @@ def running(
         .where(F.col(_CARRY).isNull())
         .drop(_CARRY)
     )
+
+
+def _crossing_groups(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only a block's last group can go on in the next. That is one row per shuffle partition: safe to broadcast."""
+    if not keys:
+        return blocks
+    crossing = F.broadcast(blocks.groupBy(_BLOCK).agg(F.max(F.struct(*keys)).alias("last")).select("last.*"))
+    return skew_join(blocks, crossing, keys, "left_semi")

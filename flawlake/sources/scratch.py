@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flawlake.sources.files import FileSystem, OwnFolder
@@ -66,11 +66,11 @@ class Workspace:
         self._folder = scratch_folder(spark, label)
         self._steps = 0
 
-    def keep(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Write a step; return it read back, and its number of rows."""
+    def keep(self, rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
+        """Write a step; return it read back, and its number of rows, or of those for which ``counting`` holds."""
         self._steps += 1
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted = rows.observe(written, F.count_if(F.lit(True) if counting is None else counting).alias("rows"))
         return _write_and_read(counted, f"{self._folder.path}/{self._steps}"), written.get["rows"]
 
     def __enter__(self) -> Workspace:

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import pairwise
 from random import Random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from flawlake.frames import repeat_rows, skew_join
 from flawlake.operators.graphs import connected_components, nearest_origins
 from flawlake.operators.scans import cut_into_blocks, running
 from flawlake.session import scoped_settings
+from flawlake.session import scoped_settings
 from flawlake.sources.scratch import Workspace
 from tests.brute_force import advisories as brute_force
 from tests.rows import assert_rows, frame, physical_plan
@@ -66,31 +68,34 @@ def tangled_links() -> list[tuple[str, str]]:
     return [*hub, *chain, *loose, *chain[:5], ("alone", "alone"), ("link001", "link000")]
 
 
-def test_components_of_a_graph_too_large_for_one_task(spark):
+@pytest.fixture
+def small_batches(spark):
+    """Stands in for a graph that is far larger than one batch."""
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        yield
+
+
+def test_components_of_a_graph_that_spans_many_batches(spark, small_batches):
     links = tangled_links()
-    found = dict(connected_components(frame(spark, "node string, peer string", links), task_links=0).collect())
+    found = dict(connected_components(frame(spark, "node string, peer string", links).repartition(8, "peer")).collect())
     expected = brute_force.least_connected(link for link in links if link[0] != link[1])
     assert brute_force.least_connected(found.items()) == expected
     assert len(set(found.values())) == len(set(expected.values()))
 
 
-def test_distances_in_large_and_small_components(spark):
+def test_distances_in_large_and_small_components(spark, small_batches):
     links, origins = tangled_links(), ["spoke7", "spoke8", "Ａ", "link000", "link088", "n1", "n2", "unlinked"]
-    found = nearest_origins(
-        frame(spark, "node string, peer string", links), frame(spark, "node string", zip(origins)), task_links=100
-    )
+    found = nearest_origins(frame(spark, "node string, peer string", links), frame(spark, "node string", zip(origins)))
     assert_rows(found, brute_force.nearest_origins(links, origins))
 
 
-def test_a_long_tail_on_a_large_component_takes_few_steps(spark, monkeypatch):
+def test_a_long_tail_on_a_large_component_takes_few_steps(spark, small_batches, monkeypatch):
     steps, keep = [], Workspace.keep
-    monkeypatch.setattr(Workspace, "keep", lambda work, rows: steps.append(rows) or keep(work, rows))
+    monkeypatch.setattr(Workspace, "keep", lambda work, rows, **how: steps.append(rows) or keep(work, rows, **how))
     hubs = [(hub, f"{hub}-spoke{number}") for hub in ("tail0", "tail9") for number in range(600)]
     ladder = [*pairwise(f"side{number}" for number in range(40)), ("side39", "tail39")]
     links = [*hubs, *pairwise(f"tail{number}" for number in range(400)), *ladder]
     origins = ["tail0-spoke1", "side0"]
-    found = nearest_origins(
-        frame(spark, "node string, peer string", links), frame(spark, "node string", zip(origins)), task_links=500
-    )
+    found = nearest_origins(frame(spark, "node string, peer string", links), frame(spark, "node string", zip(origins)))
     assert_rows(found, brute_force.nearest_origins(links, origins))
     assert len(steps) < 50
