@@ -7,13 +7,33 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from flawlake.sources.task_files import Storage
+
+# Hadoop's settings for S3, by the names that Arrow's client gives them.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._hadoop = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._hadoop = self._path(location).getFileSystem(self._settings)
+
+    def resolve(self, path: str) -> str:
+        """Where an existing path really lies, with its scheme and behind any mount table."""
+        return self._hadoop.resolvePath(self._path(path)).toString()
+
+    def for_tasks(self) -> Storage:
+        """What tasks open resolved paths with. It carries the session's S3 keys and endpoint, if there are any."""
+        return Storage({option: value for option, key in _S3_SETTINGS.items() if (value := self._settings.get(key))})
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
