@@ -18,8 +18,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from flawlake.functions.basics import let
 
-# By default the parser gives up on a string of more than 20 million characters.
-_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# By default the parser gives up on a string of 20 million characters, and on 1,000 digits or levels.
+_ANY_LENGTH = dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _BOUNDARY = [uuid.uuid4().hex, uuid.uuid4().hex]
 
@@ -31,8 +31,8 @@ _COULD_BE_NO_STRING = r'\A[\[{"]|\A(?:true|false|[-\d.E]+)\z'
 # The end of a number that Spark would respell, such as 1.10. A match inside a string only costs time.
 _FRACTION = r"[.eE+-]\d++\s*+[,}\]]"
 
-# A Unicode noncharacter, reserved for a program's internal use.
-_MARK = chr(0xFFFF)
+# Like the boundary, a text that no document can know.
+_MARK = f"@{uuid.uuid4().hex}@"
 _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.\deE]++)'
 
 
@@ -47,8 +47,12 @@ def is_object(text: Column) -> Column:
 
 
 def missing_keys(text: Column, required: Sequence[str]) -> Column:
-    """The required top-level keys that a JSON object lacks, in alphabetical order."""
-    return F.array_except(F.lit(sorted(required)).cast("array<string>"), F.json_object_keys(text))
+    """The required top-level keys that a JSON object lacks, in alphabetical order.
+
+    Spark cannot list the keys of a document beyond its parser's default limits, so there each is asked for.
+    """
+    asked = F.array_compact(F.array(*[F.when(_lacks_key(text, key), key) for key in sorted(required)]))
+    return F.coalesce(F.array_except(F.lit(sorted(required)).cast("array<string>"), F.json_object_keys(text)), asked)
 
 
 def text_members(text: Column, keys: Sequence[str]) -> Column:
@@ -97,6 +101,13 @@ def _read_exactly(text: Column, data_type: str) -> Column:
     )
 
 
+def _lacks_key(text: Column, key: str) -> Column:
+    """With no nulls left, a member that is there is either a boolean or does not fit one."""
+    member = key.replace("null", "true")
+    parsed = _read_exactly(F.replace(text, F.lit("null"), F.lit("true")), f"struct<`{member}`: boolean>")
+    return F.to_json(parsed["value"], {"ignoreNullFields": "true"}) == "{}"
+
+
 def _struct_of_strings(names: Iterable[str]) -> str:
     fields = ", ".join(f"`{name}`: string" for name in names)
     return f"struct<{fields}>"
@@ -119,11 +130,11 @@ def _repeats_map_key(value: Column, data_type: DataType) -> Column:
 def _marked(text: Column) -> Column:
     """Turn numbers into marked strings, and mark the strings that could be taken for a list or an object."""
     quoted = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
-    return F.regexp_replace(quoted, r'"(?=[\[{])', f'"{_MARK}')
+    return F.regexp_replace(quoted, r'"(?=[\[{]|\\u00[57][bB])', f'"{_MARK}')
 
 
 def _unmarked(text: Column) -> Column:
-    return F.regexp_replace(text, rf'"{_MARK}([-+.\deE]+)"|{_MARK}(?=[-\d\[{{])', "$1")
+    return F.regexp_replace(text, rf'"{_MARK}([-+.\deE]+)"|{_MARK}', "$1")
 
 
 def _read_members(marked: Column, struct_type: StructType) -> Column:

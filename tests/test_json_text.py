@@ -85,3 +85,9 @@ def test_only_strings_count_as_text(spark):
 def test_a_null_key_is_present_and_a_nested_one_is_not(spark):
     texts = ['{"b": null, "a": 1}', '{"A": 1, "c": {"b": 1}}']
     assert evaluate(spark, missing_keys(F.col("x"), ["b", "a"]), texts) == [[], ["a", "b"]]
+
+
+def test_no_text_is_mistaken_for_a_mark_or_a_list_when_a_document_is_read_again(spark):
+    text = '{"id": "\uffff1", "aliases": "\\u005b1,2]", "summary": 1.50}'
+    (record,) = evaluate(spark, parse_object(F.col("x"), DOCUMENT), [text])
+    assert (record.id, record.aliases, record.summary) == ("\uffff1", None, "1.50")
