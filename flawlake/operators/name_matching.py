@@ -5,19 +5,19 @@ Both searches turn each side into keys such that every true match shares one, an
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawlake.frames import skew_join, spread
+from flawlake.functions.text import digest
+from flawlake.sources.scratch import materialize
 
 # A term is looked for by its leading piece of the greatest of these widths that fits.
 _ANCHOR_WIDTHS = (0, 1, 2, 4, 8, 16, 32)
 
 MAX_EDITS = 2
-# Names up to this length are always matched by deletions; see ``_short_length``.
-_SHORT_NAME = 128
+# The beginnings of a text are hashed in pieces of this length, so that a very long one is not hashed again for each.
+_PIECE = 256
 
 
 def known_names(fixed_versions: DataFrame) -> DataFrame:
@@ -72,11 +72,8 @@ def closest_names(requests: DataFrame, fixed_versions: DataFrame) -> DataFrame:
     names = known_names(fixed_versions)
     terms = requests.where(F.col("term") != "").select("term").distinct()
     unknown = terms.join(names, terms["term"] == names["package_name"], "left_anti")
-    short = _short_length(terms)
-    name_keys = spread(names, "package_name").withColumn("key", F.explode(_name_keys(F.col("package_name"), short)))
-    term_keys = spread(unknown, "term").withColumn("key", F.explode(_term_keys(F.col("term"), short)))
     best = (
-        name_keys.join(term_keys.hint("merge"), "key")
+        candidate_pairs(unknown, names)
         .withColumn("distance", F.levenshtein("term", "package_name", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy("term")
@@ -87,54 +84,71 @@ def closest_names(requests: DataFrame, fixed_versions: DataFrame) -> DataFrame:
     )
 
 
-def _short_length(terms: DataFrame) -> int:
-    """The longest name that is matched by its deletions, whose number grows with the square of its length.
-
-    A longer name is matched by its thirds, and may at worst meet every long term. So the length is
-    doubled until those terms are fewer than the deletions would be.
-    """
-    by_size = terms.groupBy(F.pow(2, F.ceil(F.log2(F.length("term") + MAX_EDITS)))).count().collect()
-    short = _SHORT_NAME
-    while sum(count for size, count in by_size if size > short) > short * short / 2:
-        short *= 2
-    return short
-
+def candidate_pairs(terms: DataFrame, names: DataFrame) -> DataFrame:
+    """Pairs of a ``term`` and another text among the ``known_names``: all within two edits, and none beyond four."""
+    texts = names.select("package_name", "fix_rows").union(terms.select("term", F.lit(None))).toDF("text", "fix_rows")
+    forked = spread(materialize(_with_forks(texts), "forks"), "text")
+    keys = forked.select("text", "fix_rows", F.explode(_deletion_keys()))
+    name_keys = keys.where(F.isnotnull("fix_rows")).toDF("package_name", "fix_rows", "key")
+    term_keys = keys.where(F.isnull("fix_rows")).drop("fix_rows").toDF("term", "key")
+    return name_keys.join(term_keys.hint("merge"), "key")
 
-def _name_keys(name: Column, short: int) -> Column:
-    length = F.length(name)
-    thirds = F.array(*[_third_key(name, length, F.lit(third), F.lit(0)) for third in range(MAX_EDITS + 1)])
-    return F.when(length <= short, _deletion_keys(name)).otherwise(thirds)
 
+def _with_forks(texts: DataFrame) -> DataFrame:
+    """Add the positions where a text first (``firsts``) and last (``lasts``) differs from some text of the other kind.
 
-def _term_keys(term: Column, short: int) -> Column:
-    """A term's deletions for the short names it may match, and its shifted thirds for the long ones."""
-    length = F.length(term)
-    offsets = range(-MAX_EDITS, MAX_EDITS + 1)
-    probes = F.lit([list(probe) for probe in itertools.product(offsets, range(MAX_EDITS + 1), offsets)])
-    thirds = F.transform(probes, lambda probe: _third_key(term, length + probe[0], probe[1], probe[2]))
-    for_short = F.when(length - MAX_EDITS <= short, _deletion_keys(term)).otherwise(F.array())
-    for_long = F.when(length + MAX_EDITS > short, F.array_distinct(thirds)).otherwise(F.array())
-    return F.concat(for_short, for_long)
+    Those are the forks on its way through the tree of all beginnings, and of all endings. A text has few
+    of them, however long it is and however much of it the others share. Names have ``fix_rows``, terms none.
+    """
+    way, start, step = F.col("way"), F.col("start"), F.col("step")
+    pieces = (
+        spread(texts, "text")
+        .select("*", F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "way"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(way), F.lit(_PIECE))))
+        .select(
+            digest(F.col("text")).alias("owner"),
+            F.isnull("fix_rows").alias("is_term"),
+            "backwards",
+            "start",
+            F.xxhash64("backwards", F.left(way, start)).alias("before"),
+            F.substr(way, start + 1, F.lit(_PIECE)).alias("piece"),
+        )
+    )
+    last_step = F.least(F.length("piece"), F.lit(_PIECE - 1))
+    steps = pieces.withColumn("step", F.explode(F.sequence(F.lit(0), last_step))).select(
+        "owner",
+        "is_term",
+        "backwards",
+        (start + step).alias("depth"),
+        F.xxhash64("before", F.left("piece", step)).alias("beginning"),
+        F.when(step < F.length("piece"), F.ascii(F.substr("piece", step + 1))).otherwise(-1).alias("next"),
+    )
+    varies = [(F.min(name) != F.max(name)).alias(name) for name in ("is_term", "next")]
+    forks = steps.groupBy("beginning").agg(*varies).where("is_term AND next")
+    depths = [F.collect_list(F.when(F.col("backwards") == side, F.col("depth"))) for side in (0, 1)]
+    found = skew_join(steps, forks.select("beginning"), ["beginning"], "left_semi").groupBy("owner").agg(*depths)
+    return texts.join(found.toDF("owner", "ahead", "behind"), digest(F.col("text")) == F.col("owner")).select(
+        *texts.columns,
+        F.transform("ahead", lambda depth: depth + 1).alias("firsts"),
+        F.transform("behind", lambda depth: F.length("text") - depth).alias("lasts"),
+    )
 
 
-def _deletion_keys(text: Column) -> Column:
-    """Hashes of the text with up to two characters deleted. Texts within two edits share one.
+def _deletion_keys() -> Column:
+    """Hashes of a text with up to two characters deleted, such that a term and a name within two edits share one.
 
-    A position past the end deletes nothing, which yields the variants with fewer deletions.
+    Between two such texts, one edit can be put where they first differ, and the other right after it or
+    where they last differ. A position outside the text deletes nothing.
     """
+    text = F.col("text")
+    nowhere = F.length(text) + 1
 
-    def without(source: Column, position: Column) -> Column:
-        return F.overlay(source, F.lit(""), position, 1)
-
-    def second_deletions(shorter: Column, index: Column) -> Column:
-        positions = F.sequence(index + 1, F.greatest(F.length(text), index + 1))
-        return F.transform(positions, lambda position: F.xxhash64(without(shorter, position)))
-
-    first_deletions = F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda position: without(text, position))
-    return F.array_distinct(F.flatten(F.transform(first_deletions, second_deletions)))
+    def without(first: Column, last: Column) -> Column:
+        shorter = F.when(last > first, F.overlay(text, F.lit(""), last, 1)).otherwise(text)
+        return F.xxhash64(F.overlay(shorter, F.lit(""), first, 1))
 
+    def with_first(first: Column) -> Column:
+        return F.transform(F.concat("lasts", F.array(first + 1, nowhere)), lambda last: without(first, last))
 
-def _third_key(text: Column, name_length: Column, third: Column, shift: Column) -> Column:
-    """Two edits leave one third of a name whole, and move it by at most two places."""
-    start, stop = (F.floor(name_length * edge / (MAX_EDITS + 1)).cast("int") for edge in (third, third + 1))
-    return F.xxhash64(name_length, third, F.substr(text, F.greatest(start + shift + 1, F.lit(1)), stop - start))
+    only_last = F.transform(F.array_append(F.array_remove("lasts", 0), nowhere), lambda last: without(last, nowhere))
+    return F.array_union(F.flatten(F.transform("firsts", with_first)), only_last)

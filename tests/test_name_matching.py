@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
-import pytest
-
-from flawlake.operators.name_matching import closest_names, containing_names
+from flawlake.operators.name_matching import candidate_pairs, closest_names, containing_names, known_names
 from tests.brute_force.advisories import edit_distance
 from tests.rows import assert_rows, frame
 
@@ -22,11 +20,10 @@ def edited(text: str, edits: int, random: Random) -> str:
     return "".join(letters)
 
 
-@pytest.mark.parametrize("short_name", [128, 2], ids=["few long terms", "many long terms"])
-def test_suggestions_for_short_and_very_long_names(spark, monkeypatch, short_name):
-    monkeypatch.setattr("flawlake.operators.name_matching._SHORT_NAME", short_name)
+def test_suggestions_for_short_and_very_long_names(spark):
     random = Random(4)
-    names = ["".join(random.choices(LETTERS, k=size)) for size in [*range(8)] * 6 + [30, 127, 128, 129, 130, 160]]
+    sizes = [*range(8)] * 6 + [30, 127, 128, 129, 130, 160, 256, 257, 513]
+    names = ["".join(random.choices(LETTERS, k=size)) for size in sizes]
     terms = {edited(name, edits, random) for name in names for edits in (1, 2, 2, 3)} - {"", *names}
     expected = []
     for term in terms:
@@ -37,6 +34,24 @@ def test_suggestions_for_short_and_very_long_names(spark, monkeypatch, short_nam
     assert_rows(found, expected)
 
 
+def test_every_pair_within_two_edits_is_a_candidate(spark):
+    random = Random(6)
+    # Each name has letters of its own, so that no other text lends it a fork.
+    alphabets = [[chr(0x4E00 + 2 * number + step) for step in (0, 1)] for number in range(3000)]
+    pairs = [["".join(random.choices(letters, k=random.randint(3, 6))) for _ in range(2)] for letters in alphabets]
+    pairs = {(term, name) for term, name in pairs if 0 < edit_distance(term, name) <= 2}
+    rows = frame(spark, "term string, package_name string", pairs)
+    assert pairs <= set(map(tuple, candidate_pairs(rows, known_names(rows)).select("term", "package_name").collect()))
+
+
+def test_a_long_shared_prefix_makes_few_candidates(spark):
+    random = Random(7)
+    texts = ["org.example." * 20 + "".join(random.choices("abcdefghijklmnop", k=8)) for _ in range(4000)]
+    terms = frame(spark, "term string", zip([*texts[:2000], texts[-1] + "x"]))
+    names = known_names(frame(spark, "package_name string", zip(texts[2000:])))
+    assert 1 <= candidate_pairs(terms, names).count() < 2000
+
+
 def test_pieces_of_any_length_are_found_anywhere_in_a_name(spark):
     random = Random(5)
     names = {"".join(random.choices(LETTERS, k=size)) for size in range(70)}
