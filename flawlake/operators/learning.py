@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,12 @@ from flawlake.functions.text import words
 from flawlake.operators.revisions import last_records
 from flawlake.schema import ID
 
-# Every task gets a copy of the model: at most this many weights (16 MiB) and words.
+# Words are hashed to features, so none is left out. Every task gets a copy of the model, and where
+# that would exceed this many weights (16 MiB), more words share a feature.
 _MAX_WEIGHTS = 1 << 21
-_MAX_WORDS = 1 << 16
-_MIN_DESCRIPTIONS_PER_WORD = 3
+_FEATURES_PER_WORD = 4
 _LASSO_SHARE = 0.3
 _PASSES = 25
-# Added to every description, so that there is a vocabulary even if all texts are empty.
-_ANY_TEXT = "<text>"
 
 
 def labelled_descriptions(advisories: DataFrame, label: Column, train_before: date) -> DataFrame:
@@ -37,7 +35,7 @@ def labelled_descriptions(advisories: DataFrame, label: Column, train_before: da
     return records.withColumn("label", label).select(
         ID,
         "label",
-        F.array_union(words(description()), F.lit([_ANY_TEXT])).alias("words"),
+        F.array_distinct(words(description())).alias("words"),
         (F.col("label").isNotNull() & (F.col("load_date") < F.lit(train_before))).alias("is_training"),
     )
 
@@ -47,13 +45,9 @@ def train_classifier(examples: DataFrame) -> PipelineModel | None:
     rows, labels = examples.agg(F.count("*"), F.count_distinct("label")).first()
     if not rows:
         return None
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        binary=True,
-        minDF=min(_MIN_DESCRIPTIONS_PER_WORD, rows),
-        vocabSize=max(1, min(_MAX_WORDS, _MAX_WEIGHTS // labels)),
-    )
+    (vocabulary,) = examples.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()
+    features = max(1, min(_FEATURES_PER_WORD * vocabulary, _MAX_WEIGHTS // labels))
+    vectorizer = HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=features)
     indexer = StringIndexer(inputCol="taught", outputCol="class")
     regression = LogisticRegression(
         labelCol="class", regParam=1 / math.sqrt(rows), elasticNetParam=_LASSO_SHARE, maxIter=_PASSES

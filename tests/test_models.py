@@ -85,3 +85,18 @@ def test_themes_have_their_own_words_and_a_wordless_advisory_has_none(spark, tmp
         (2, frozenset({"sql", "injection"}), 4): 4,
         (None, None, None): 2,
     }
+
+
+def test_the_words_of_a_rare_theme_survive(spark, tmp_path):
+    summaries = ["Heap overflow"] * 700 + ["SQL injection"] * 500 + ["Rowhammer bitflip"] * 2
+    data_dir = write_datasets(tmp_path, advisories=[advisory(*numbered, day=1) for numbered in enumerate(summaries)])
+    rare = models.advisory_topics(spark, data_dir, themes=3).where("theme = 3").collect()
+    assert [row.theme_words for row in rare] == [["bitflip", "rowhammer"]] * 2
+
+
+def test_a_word_of_a_single_example_is_learnt(spark, tmp_path):
+    taught = [advisory(number, "heap overflow", day=1) for number in range(30)]
+    others = [advisory(30, "rowhammer", 1, "CWE-2"), advisory(31, "rowhammer", 20), advisory(32, "unheard", 20)]
+    data_dir = write_datasets(tmp_path, advisories=[*taught, *others])
+    answers = {row[0]: row[2:] for row in models.predict_weakness(spark, data_dir).collect()}
+    assert answers["ADV-31"] != answers["ADV-32"]
