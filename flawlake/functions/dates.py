@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flawlake.schema import DAY
 
+_EPOCH = "timestamp_ntz '1970-01-01'"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 # Group 1 is the local time, with the fraction cut to microseconds.
@@ -29,6 +30,16 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(20, 6)")).cast("bigint")
 
 
+def epoch_micros(time: Column) -> Column:
+    """The microseconds from 1970 to a ``timestamp_ntz``."""
+    return ((time - F.expr(_EPOCH)).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return F.expr(_EPOCH) + micros * F.expr("interval 1 microsecond")
+
+
 def written_date(text: Column) -> Column:
     """A timestamp text cut at its first ``T``. This is the day as written: an offset shifts nothing."""
     return F.substring_index(text, "T", 1)

@@ -1,58 +1,122 @@
-"""Patterns over time in the updates of packages and advisories."""
+"""Patterns over time in a stream of updates. Spark's state store remembers each package or advisory.
+
+A state function meets all rows of its key in one task. So each batch is first reduced by many tasks,
+which leaves even a key with a third of the records only a few rows.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from flawlake.functions.dates import epoch_micros, from_epoch_micros
+from flawlake.schema import ID, PACKAGE
 
-from flawlake.operators.scans import cut_into_blocks, running
-from flawlake.schema import ID, LOAD_ORDER, PACKAGE
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Inside tasks, times are microseconds and dates are days since 1970.
+_SPAN = ["first_at", "last_at", "updates"]
+_SPANS = "ecosystem string, package_name string, first_at bigint, last_at bigint, updates bigint"
+_RECORD = ["record_id", "day", "has_fix"]
 
-def update_spans(updates: DataFrame, gap: timedelta) -> DataFrame:
-    """Sum up each package's ``modified_at`` instants into spans ``(first_at, last_at, updates)``.
 
-    A span is what falls into one time slot as long as the gap, so it never straddles two bursts.
-    However busy a package is, it is left with at most one row per slot.
+def update_bursts(updates: DataFrame, gap: timedelta) -> DataFrame:
+    """All bursts ``(first_at, last_at, updates)`` of each package that a batch has a ``modified_at`` for.
+
+    A pause of more than ``gap`` ends a burst. A late update may join two, so a package's state is all its
+    bursts; however busy it is, there is at most one per ``gap``. The stream must run in update mode.
     """
-    slot = F.window("modified_at", f"{gap // timedelta(microseconds=1)} microseconds")
-    spans = updates.groupBy(*PACKAGE, slot).agg(
-        F.min("modified_at").alias("first_at"), F.max("modified_at").alias("last_at"), F.count("*").alias("updates")
-    )
-    return spans.drop("window")
-
-
-def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Join each package's spans that overlap or are at most ``gap`` apart."""
-    in_order = Window.partitionBy(*PACKAGE).orderBy("first_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    longest_pause = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
-    return (
-        spans.withColumn("starts_burst", F.col("first_at") - reached > longest_pause)
-        .withColumn("burst", F.count_if("starts_burst").over(in_order))
-        .groupBy(*PACKAGE, "burst")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("updates").alias("updates"))
-        .drop("burst")
+    pause = gap // timedelta(microseconds=1)
+    timed = updates.select(*PACKAGE, epoch_micros(F.col("modified_at")).alias("time"))
+    bursts = (
+        timed.mapInArrow(partial(_sum_up_slots, pause=pause), _SPANS)
+        .groupBy(*PACKAGE)
+        .applyInPandasWithState(
+            partial(_join_spans, pause=pause),
+            _SPANS,
+            "bursts array<array<bigint>>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     )
+    return bursts.withColumns({name: from_epoch_micros(F.col(name)) for name in _SPAN[:2]})
 
 
 def fix_transitions(records: DataFrame) -> DataFrame:
     """The records whose ``has_fix`` differs from that of their advisory's previous one, in ``record_id`` order.
 
-    A record is stale, and passed over, if an earlier one has a later ``load_date``. The previous
-    record that counts is therefore the greatest earlier one by load date and id: a running maximum.
+    A record is stale, and passed over, if an earlier one has a later ``load_date``. An advisory's state
+    is its last record that counts. Batches must come in ``record_id`` order.
     """
-    blocks = cut_into_blocks(records, [ID], ["record_id"]).withColumn("previous", F.struct(*LOAD_ORDER, "has_fix"))
-    return (
-        running(blocks, [ID], ["record_id"], {"previous": F.max}, inclusive=False)
-        .where((F.col("load_date") >= F.col("previous.load_date")) & (F.col("has_fix") != F.col("previous.has_fix")))
-        .select(
-            "record_id",
-            ID,
-            "load_date",
-            F.col("previous.record_id").alias("previous_record_id"),
-            F.when(F.col("has_fix"), "fix_added").otherwise("fix_removed").alias("transition"),
+    narrow = records.select(ID, "record_id", F.unix_date("load_date").alias("day"), F.col("has_fix").cast("int"))
+    changes = (
+        narrow.repartitionByRange(ID, "record_id")
+        .mapInArrow(_ends_of_runs, narrow.schema)
+        .groupBy(ID)
+        .applyInPandasWithState(
+            _follow_advisory,
+            f"{ID} string, record_id bigint, day bigint, has_fix bigint, previous_record_id bigint",
+            "record_id bigint, day bigint, has_fix bigint",
+            "append",
+            GroupStateTimeout.NoTimeout,
         )
     )
+    load_date = F.date_from_unix_date(F.col("day").cast("int")).alias("load_date")
+    transition = F.when(F.col("has_fix") == 1, "fix_added").otherwise("fix_removed").alias("transition")
+    return changes.select("record_id", ID, load_date, "previous_record_id", transition)
+
+
+def _sum_up_slots(batches: Iterable[pa.RecordBatch], pause: int) -> Iterator[pa.RecordBatch]:
+    """What falls into one time slot as long as the pause belongs to one burst, and becomes one span."""
+    for batch in batches:
+        slotted = pa.table(batch).append_column("slot", [batch["time"].to_numpy() // pause])
+        spans = slotted.group_by([*PACKAGE, "slot"]).aggregate([("time", how) for how in ("min", "max", "count")])
+        yield from spans.drop_columns("slot").rename_columns([*PACKAGE, *_SPAN]).to_batches()
+
+
+def _join_spans(package: tuple, parts: Iterable[pd.DataFrame], state: GroupState, pause: int) -> Iterator[pd.DataFrame]:
+    bursts = np.array(state.get[0] if state.exists else [[], [], []], np.int64)
+    for part in parts:
+        spans = np.hstack([bursts, [part[name].to_numpy() for name in _SPAN]])
+        first, last, updates = spans[:, np.argsort(spans[0])]
+        starts = np.flatnonzero(np.append(True, first[1:] - np.maximum.accumulate(last)[:-1] > pause))
+        bursts = np.array([first[starts], np.maximum.reduceat(last, starts), np.add.reduceat(updates, starts)])
+    state.update((bursts.tolist(),))
+    yield pd.DataFrame(dict(zip([*PACKAGE, *_SPAN], [*package, *bursts], strict=True)))
+
+
+def _ends_of_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce one range of records: drop the stale ones, and all but the ends of a run with one day and fix state."""
+    if not (held := list(batches)):
+        return
+    records = pa.Table.from_batches(held).sort_by([(ID, "ascending"), ("record_id", "ascending")])
+    advisory = pc.dictionary_encode(records[ID]).combine_chunks().indices.to_numpy().astype(np.int64)
+    # One number that rises with the advisory and then with the day lets a single running maximum serve all advisories.
+    progress = (advisory << 32) + records["day"].to_numpy()
+    counts = progress == np.maximum.accumulate(progress)
+    differs = np.diff((2 * progress + records["has_fix"].to_numpy())[counts]) != 0
+    yield from records.filter(counts).filter(np.append(True, differs) | np.append(differs, True)).to_batches()
+
+
+def _follow_advisory(advisory: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    previous, changes = state.get if state.exists else None, []
+    for record in sorted(row for part in parts for row in zip(*(part[name].tolist() for name in _RECORD), strict=True)):
+        if previous is None or record[1] >= previous[1]:
+            if previous is not None and record[2] != previous[2]:
+                changes.append((*advisory, *record, previous[0]))
+            previous = record
+    state.update(previous)
+    if changes:
+        yield pd.DataFrame(changes, columns=[ID, *_RECORD, "previous_record_id"])

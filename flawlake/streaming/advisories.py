@@ -14,11 +14,10 @@ from flawlake.operators import activity
 from flawlake.operators.current import with_modified_at
 from flawlake.operators.revisions import identified
 from flawlake.schema import FIX, FIX_COLUMNS, ID, LOAD_ORDER, PACKAGE
-from flawlake.session import cached
 from flawlake.sources.lake import Lake
 from flawlake.sources.scratch import materialize
-from flawlake.sources.tables import Table, write_together
-from flawlake.streaming.repeats import new_keys
+from flawlake.sources.tables import Table
+from flawlake.streaming.repeats import first_sightings
 from flawlake.streaming.runner import Batch, StreamRun
 from flawlake.streaming.upserts import UpsertTable
 
@@ -81,18 +80,12 @@ def update_bursts(lake: Lake) -> UpsertTable:
 def track_bursts(lake: Lake, advisories: DataFrame, run: StreamRun, gap: timedelta = BURST_GAP) -> StreamingQuery:
     """Keep ``update_bursts`` up to date.
 
-    A late record may join two stored bursts, which Spark's session windows cannot report. So each
-    batch is merged with the stored bursts of just its packages, and takes their place.
+    A late record may join two bursts, which Spark's session windows cannot report. So each batch gives
+    all bursts of its packages out of their state, and those take the place of the stored ones.
     """
     packages = advisories.select("modified", distinct_packages().alias("packages"))
     updates = with_modified_at(packages).select("modified_at", F.inline("packages"))
-    table = update_bursts(lake)
-
-    def store(arrived: DataFrame, batch: Batch) -> None:
-        with cached(activity.update_spans(arrived, gap)) as spans:
-            table.upsert(activity.join_spans(spans.unionByName(table.read_before(batch, spans)), gap), batch)
-
-    return run.start(updates, store)
+    return run.start(activity.update_bursts(updates, gap), update_bursts(lake).upsert, "update")
 
 
 def fix_transitions(lake: Lake) -> Table:
@@ -102,24 +95,9 @@ def fix_transitions(lake: Lake) -> Table:
 
 
 def emit_fix_transitions(lake: Lake, advisories: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Append to ``fix_transitions``. Batches must come in ``record_id`` order; inside one, any order will do.
-
-    Spark's per-key state would hand all of an advisory's records to one task. So each advisory's last
-    record is kept in a table instead, and put in front of the next batch that has the advisory.
-    """
-    records = identified(advisories).select(ID, *LOAD_ORDER, has_fix().alias("has_fix"))
-    states = UpsertTable(lake, "fix_states", f"{ID} string, load_date date, record_id bigint, has_fix boolean", [ID])
-
-    def store(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived.unionByName(states.read_before(batch, arrived))) as known:
-            transitions = activity.fix_transitions(known)
-            write_together(
-                known.sparkSession,
-                lambda: fix_transitions(lake).append(transitions, once_as=batch.name),
-                lambda: states.upsert(greatest_per_key(known, [ID], LOAD_ORDER, [*LOAD_ORDER, "has_fix"]), batch),
-            )
-
-    return run.start(records, store)
+    """Append to ``fix_transitions``. Batches must come in ``record_id`` order; inside one, any order will do."""
+    transitions = activity.fix_transitions(identified(advisories).select(ID, *LOAD_ORDER, has_fix().alias("has_fix")))
+    return run.start(transitions, lambda rows, batch: fix_transitions(lake).append(rows, once_as=batch.name))
 
 
 def inventory_alerts(lake: Lake) -> Table:
@@ -132,9 +110,9 @@ def raise_alerts(lake: Lake, advisories: DataFrame, run: StreamRun, inventory: D
     services = F.count_distinct("service_id").alias("services")
     installed = materialize(inventory.dropna(subset=list(PACKAGE)).groupBy(*PACKAGE).agg(services), "installed")
     live = identified(advisories).where(F.col("withdrawn").isNull())
-    fixes = live.select(ID, F.inline(distinct_fixes())).dropna()
+    fixes = live.select("record_id", ID, F.inline(distinct_fixes())).dropna()
 
     def store(unseen: DataFrame, batch: Batch) -> None:
         inventory_alerts(lake).append(skew_join(unseen, installed, PACKAGE), once_as=batch.name)
 
-    return run.start(new_keys(fixes, FIX), store, "update")
+    return run.start(first_sightings(fixes, FIX, origin=["record_id"]).drop("record_id"), store)

@@ -11,16 +11,6 @@ from pyspark.sql import functions as F
 _SALTS = 256
 
 
-def new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct key once, in the batch that first has it. The stream must run in update mode.
-
-    In a stream the current time is that of the batch, and stays the same if the batch is repeated.
-    """
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = timed.groupBy(*keys).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
-
-
 def first_sightings(stream: DataFrame, keys: Sequence[str], origin: Sequence[str]) -> DataFrame:
     """One whole row per key, in the batch that first has it. The other columns stay out of the state.
 

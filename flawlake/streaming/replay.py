@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flawlake.session import scoped_settings
+from flawlake.session import is_local, scoped_settings
 from flawlake.sources.files import FileSystem
 from flawlake.sources.lake import Lake
 from flawlake.streaming.landing import read_landing
@@ -35,12 +35,16 @@ def replay(lake: Lake, history: DataFrame, arrival_order: str, job: StreamingJob
     folder = files.new_folder(lake.root, "replay")
     waiting, landing = f"{folder.path}/waiting", f"{folder.path}/landing"
     history.withColumn("delivery", F.coalesce(delivery, F.lit(0))).write.partitionBy("delivery").parquet(waiting)
-    # Every partition opens a state store in every batch, so more partitions than cores only add cost.
-    partitions = min(int(lake.spark.conf.get(_PARTITIONS)), lake.spark.sparkContext.defaultParallelism)
-    with scoped_settings(lake.spark, {_PARTITIONS: str(partitions)}):
+    with scoped_settings(lake.spark, _state_partitions(lake.spark)):
         for number in range(deliveries):
             if files.exists(f"{waiting}/delivery={number}"):
                 files.move(f"{waiting}/delivery={number}", f"{landing}/{number}")
                 stream = read_landing(lake.spark, landing, history.schema)
                 job(lake, stream, StreamRun(f"{folder.path}/checkpoint")).awaitTermination()
     folder.discard()
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """A cluster keeps its setting. One machine has fixed cores, and each further partition only opens another store."""
+    cores = spark.sparkContext.defaultParallelism
+    return {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), cores))} if is_local(spark) else {}

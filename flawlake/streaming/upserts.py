@@ -1,4 +1,4 @@
-"""A keyed table that a stream updates at the cost of its batch, not of the table."""
+"""The sink of a stream in update mode. Jobs only write to it: their state is in Spark's state store."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flawlake.frames import skew_join
 from flawlake.sources.lake import Lake
 from flawlake.sources.partitions import Scope
 from flawlake.streaming.runner import Batch
@@ -33,11 +32,6 @@ class UpsertTable:
         """The current rows; none before the first batch."""
         return self._current(self._table.read(missing_ok=True))
 
-    def read_before(self, batch: Batch, wanted: DataFrame) -> DataFrame:
-        """The rows that the keys in ``wanted`` had before a batch, even if that batch is being repeated."""
-        keys = wanted.select(*self._keys).distinct()
-        return self._current(skew_join(self._batches(0, batch.number), keys, self._keys, "left_semi"))
-
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Put rows in the place of all rows with their keys. A repeated batch overwrites itself."""
         if batch.number == 0 and self._table.exists() and not self._table.read().where(_number() > 0).isEmpty():

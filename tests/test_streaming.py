@@ -7,8 +7,11 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from flawlake.operators import activity
+from flawlake.schema import ID
 from flawlake.sources.datasets import DATASETS
 from flawlake.sources.journal import Journal
 from flawlake.sources.lake import Lake
@@ -91,6 +94,16 @@ def test_transitions_survive_a_stop_after_the_state_has_moved_on(lake):
     assert_rows(advisories.fix_transitions(lake).read(), [(3, "ADV-1", date(2025, 2, 28), 1, "fix_added")])
 
 
+def test_a_hot_advisory_reaches_its_state_as_a_few_rows(lake):
+    records = [record(number, fixed="1.0.0" if 1000 <= number < 2000 else None) for number in range(3000)]
+    narrow = {ID: ["ADV-1"] * 3000, "record_id": range(3000), "day": [0] * 3000, "has_fix": [0] * 1000 + [1] * 2000}
+    assert sum(map(len, activity._ends_of_runs([pa.record_batch(narrow)]))) == 4
+    deliver(lake, advisories.emit_fix_transitions, "advisories", *reversed(records))
+    found = advisories.fix_transitions(lake).read().select("record_id", "previous_record_id", "transition")
+    assert_rows(found, [(1000, 999, "fix_added"), (2000, 1999, "fix_removed")])
+    assert {path.name for path in Path(lake.root).iterdir()} == {"landing", "checkpoint", "fix_transitions"}
+
+
 @pytest.mark.parametrize("step", ["mark_ready", "mark_applied"])
 def test_no_alert_is_lost_or_sent_twice(lake, step):
     inventory = frame(lake.spark, "package_inventory", [(1, "Go", "pkg", "0.1.0"), (2, "Go", "pkg", None)])
