@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from flawlake.cli import options
 from flawlake.cli.commands import COMMANDS, Command, query
 from flawlake.plans.catalog import QUERIES
-from flawlake.session import build_session
-from flawlake.sources.lake import Lake
+from flawlake.session import build_session, scoped_settings
+from flawlake.sources.lake import TABLE_FORMAT_SETTING, Lake
 from flawlake.sources.scratch import tidy_scratch
 
 log = logging.getLogger("flawlake")
@@ -23,8 +23,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        with tidy_scratch():
-            args.run(Lake(build_session(args.master, dict(args.conf)), args.lake), args)
+        spark = build_session(args.master, dict(args.conf))
+        chosen_format = {TABLE_FORMAT_SETTING: args.table_format} if args.table_format else {}
+        with tidy_scratch(), scoped_settings(spark, chosen_format):
+            args.run(Lake(spark, args.lake), args)
     except Exception:
         log.exception("%s failed", args.command)
         return 1

@@ -17,7 +17,7 @@ from flawlake.plans.catalog import QUERIES
 from flawlake.plans.search import lookup_advisory, search_fixed_packages
 from flawlake.run_date import RunDate
 from flawlake.sources.datasets import DATASETS, read_dataset
-from flawlake.sources.folders import feed_files, read_documents, read_folders
+from flawlake.sources.folders import feed_files, list_files, read_documents, read_texts
 from flawlake.sources.lake import Lake
 from flawlake.sources.partitions import WHOLE_TABLE, Scope
 from flawlake.streaming.catalog import STREAMS
@@ -45,7 +45,7 @@ def _days(run_date: RunDate | None) -> Scope:
 
 def _raw_documents(lake: Lake, args: Namespace, run_date: RunDate | None = None) -> DataFrame:
     if args.files:
-        return feed_files(read_documents(lake.spark, args.files, run_date, args.sources), ".json", args.sources)
+        return read_documents(lake.spark, args.files, run_date, args.sources)
     return feed_files(lake.raw.read(_days(run_date)), ".json", args.sources)
 
 
@@ -59,14 +59,14 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 @_command(options.DATE, options.ARCHIVES, options.FEEDS, options.REQUIRED)
 def daily(lake: Lake, args: Namespace) -> None:
     """Go from one day's archives to both published tables. Safe to repeat."""
-    archives = read_folders(lake.spark, args.archives, args.date, args.sources)
+    archives = list_files(lake.spark, args.archives, args.date, args.sources)
     publish.run_daily(lake, archives, args.date, sources=args.sources, required=args.required)
 
 
 @_command(options.DATE, options.ARCHIVES, options.FEEDS, options.REQUIRED)
 def ingest(lake: Lake, args: Namespace) -> None:
     """Unpack one day's archives and put their documents through the gate."""
-    archives = read_folders(lake.spark, args.archives, args.date, args.sources)
+    archives = list_files(lake.spark, args.archives, args.date, args.sources)
     intake.ingest_day(lake, archives, args.date, args.sources, args.required)
 
 
@@ -76,6 +76,12 @@ def pack(lake: Lake, args: Namespace) -> None:
     intake.pack_folders(lake, args.files, None if args.all_days else args.date, args.sources)
 
 
+@_command(options.DATE, options.ALL_DAYS, options.ZONE, options.FEEDS, options.REQUIRED)
+def check(lake: Lake, args: Namespace) -> None:
+    """Log an outcome for every archive and loose document in a raw zone, and quarantine rejected documents."""
+    intake.check_zone(lake, args.files, None if args.all_days else args.date, args.sources, args.required)
+
+
 @_command(options.DATE, options.FILES, options.FEEDS, options.REQUIRED)
 def gate(lake: Lake, args: Namespace) -> None:
     """Route one day's raw documents to the validated zone or the quarantine."""
@@ -86,7 +92,9 @@ def gate(lake: Lake, args: Namespace) -> None:
 def build(lake: Lake, args: Namespace) -> None:
     """Append one day's validated documents to both published tables."""
     if args.files:
-        validated = read_documents(lake.spark, args.files, args.date)
+        listed = list_files(lake.spark, args.files, args.date)
+        # Markers and checksums like _SUCCESS and .a.crc are no documents.
+        validated = read_texts(listed.where(F.col("file").rlike(r"\.json\z|(\A|/)[^._/][^/]*\z")))
     else:
         validated = lake.validated.read(Scope.day(args.date))
     publish.build_day(lake, validated, args.date, args.replace)
@@ -128,6 +136,12 @@ def adopt(lake: Lake, args: Namespace) -> None:
     publish.adopt_rows(lake.published[args.table], lake.spark.read.format(args.format).load(args.folder))
 
 
+@_command(Option("folder", help="the root of the new lake"), options.FORMAT)
+def migrate(lake: Lake, args: Namespace) -> None:
+    """Copy both published tables to a new lake in another format. Safe to repeat."""
+    publish.migrate(lake, Lake(lake.spark, args.folder, args.format))
+
+
 @_command()
 def compact(lake: Lake, args: Namespace) -> None:
     """Merge the small files of both published tables."""
@@ -149,16 +163,16 @@ def purge(lake: Lake, args: Namespace) -> None:
     log.info("Deleted %d row(s)", days.agg(F.sum("deleted_rows")).first()[0] or 0)
 
 
-@_command(Option("id"), *options.RESULT)
+@_command(Option("id"), *options.DAYS, *options.RESULT)
 def lookup(lake: Lake, args: Namespace) -> None:
     """Show every stored row of one advisory."""
-    _deliver(lookup_advisory(lake.spark, lake.root, args.id), args)
+    _deliver(lookup_advisory(lake.spark, lake.root, args.id, args.first_day, args.last_day), args)
 
 
-@_command(Option("text"), *options.RESULT)
+@_command(Option("text"), *options.DAYS, *options.RESULT)
 def search(lake: Lake, args: Namespace) -> None:
     """Show the fixes of the packages whose name contains a text."""
-    _deliver(search_fixed_packages(lake.spark, lake.root, args.text), args)
+    _deliver(search_fixed_packages(lake.spark, lake.root, args.text, args.first_day, args.last_day), args)
 
 
 @_command(Option("statement"), *options.RESULT)

@@ -49,7 +49,8 @@ def options_of(function: Callable[..., object]) -> Iterator[Option]:
     """An option for each optional parameter of a function, read with the type of its default."""
     for name, default in defaults_of(function).items():
         flag = f"--{name.replace('_', '-')}"
-        yield Option(flag, type=partial(_typed_like, default), default=default, help="by default %(default)s")
+        if not any(flag in common.names for common in COMMON):
+            yield Option(flag, type=partial(_typed_like, default), default=default, help="by default %(default)s")
 
 
 def _typed_like(example: Any, text: str) -> Any:
@@ -66,14 +67,20 @@ _LAYOUT = "laid out as SOURCE/YYYY/MM/DD/FILE"
 
 COMMON = (
     Option("--lake", "--data", required=True, metavar="ROOT", help="the folder that holds the tables"),
+    Option("--table-format", default="", help="the file format of the published tables; by default parquet"),
     Option("--master", help="the Spark master, unless spark-submit names it"),
     Option("--conf", type=assignment, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"),
 )
 DATE = Option("date", nargs="*", action=_ReadDate, help="YEAR MONTH DAY or YYYY-MM-DD; by default yesterday, in UTC")
+DAYS = (
+    Option("--first-day", type=date.fromisoformat, default=date.min, help="leave the earlier days unread"),
+    Option("--last-day", type=date.fromisoformat, default=date.max, help="leave the later days unread"),
+)
 ALL_DAYS = Option("--all-days", action="store_true", help="take every day instead of one")
 ARCHIVES = Option("--archives", required=True, metavar="FOLDER", help=f"the ZIP files, {_LAYOUT}")
 FILES = Option("--files", metavar="FOLDER", help=f"read loose JSON files, {_LAYOUT}, instead of the lake's zone")
 LOOSE_FILES = Option("--files", required=True, metavar="FOLDER", help=f"the JSON files, {_LAYOUT}")
+ZONE = Option("--files", required=True, metavar="FOLDER", help=f"the ZIP and JSON files, {_LAYOUT}")
 FEEDS = Option("--sources", type=name_list, default=SOURCES, help=f"the feeds to load; by default {','.join(SOURCES)}")
 REQUIRED = Option(
     "--required", type=name_list, default=REQUIRED_KEYS, help=f"keys to demand; by default {','.join(REQUIRED_KEYS)}"

@@ -6,10 +6,13 @@ of a range's ``events``. Any list, element or value may be null.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flawlake.functions.basics import concat_lists, distinct_values, first_non_null, let
+from flawlake.functions.cvss import cvss3_base_score, cvss4_base_score, rating
 from flawlake.functions.json_text import text_elements
 
 SEVERITY_LABELS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
@@ -103,6 +106,13 @@ def vectors(severity_type: str) -> Column:
     return F.filter("severity", lambda element: element["type"] == severity_type)["score"]
 
 
+@cache
+def vector_ratings() -> tuple[Column, ...]:
+    """The ratings of the record's first valid CVSS 4 and CVSS 3 vectors; null where there is none."""
+    scorers = {"CVSS_V4": cvss4_base_score, "CVSS_V3": cvss3_base_score}
+    return tuple(rating(first_non_null(F.transform(vectors(kind), score))) for kind, score in scorers.items())
+
+
 def weakness_ids() -> Column:
     """The JSON array that ``database_specific`` holds as text under ``cwe_ids``; non-strings are null."""
     return text_elements(F.col("database_specific")["cwe_ids"])

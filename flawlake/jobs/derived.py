@@ -9,38 +9,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawlake.frames import skew_join
+from flawlake.functions.dates import day_text, stored_day
 from flawlake.operators import aliases, current, learning, parsing, revisions, sketches
+from flawlake.operators.scans import cut_into_blocks, running
 from flawlake.schema import DAY, DAY_COLUMNS, FIX, FIX_COLUMNS, ID
+from flawlake.sources.folders import LOCATION
+from flawlake.sources.keyed_tables import KeyedTable
 from flawlake.sources.lake import Lake
 from flawlake.sources.partitions import Scope
-from flawlake.sources.scratch import materialize
+from flawlake.sources.scratch import materialize, tidy_scratch
 from flawlake.sources.tables import Table
 
+_NUMBERS_PER_DAY = 10**12
+
 
 def refresh(lake: Lake, documents: DataFrame) -> None:
     """Store the records of some days' validated documents, and merge them into the tables of current state.
 
     Safe to repeat, and days may come in any order: an advisory's fixes follow its last record of all.
     """
-    arrived = lake.advisories.read(store_advisory_records(lake, documents))
+    days = store_advisory_records(lake, documents)
+    arrived = lake.advisories.read(days)
     merge_revisions(lake, arrived)
     set_aside_unusable(lake, arrived)
-    sync_fixes(lake, skew_join(lake.advisories.read(), arrived.select("id").distinct(), ["id"], "left_semi"))
+    # No day before the arrived ones can hold the last record of their advisories.
+    since = lake.advisories.read().where(day_text() >= min(map("-".join, days.values), default=""))
+    sync_fixes(lake, skew_join(since, arrived.select("id").distinct(), ["id"], "left_semi"))
     extend_alias_groups(lake, arrived)
 
 
 def store_advisory_records(lake: Lake, documents: DataFrame) -> Scope:
-    """Parse located documents into ``lake.advisories``, in the place of their days. Returns the days.
-
-    Their ``record_id`` is above those of all earlier loads.
-    """
+    """Parse located documents into ``lake.advisories``, in the place of their days. Returns the days."""
+    documents = documents.where(stored_day().isNotNull())
     days = Scope.of(documents, DAY)
-    highest = lake.advisories.read(missing_ok=True).agg(F.max("record_id")).first()[0] or 0
-    lake.advisories.replace(parsing.advisory_records(documents, highest + 1), days)
+    numbered = documents.join(_record_numbers(lake, documents, days), list(LOCATION))
+    lake.advisories.replace(parsing.advisory_records(numbered), days)
     return days
 
 
-def current_vulnerabilities(lake: Lake) -> Table:
+def _record_numbers(lake: Lake, documents: DataFrame, days: Scope) -> DataFrame:
+    """Each file of some days with its ``record_id``, which it keeps for good.
+
+    Numbers rise with the day. Within one, new files follow those already known, in order of source and name.
+    """
+    columns = f"source string, {DAY_COLUMNS}, file string, record_id bigint"
+    table = lake.table("record_numbers", columns, partition_by=DAY)
+    known, order = table.read_to_change(days), ["source", "file"]
+    unseen = documents.select(*LOCATION).subtract(known.select(*LOCATION)).withColumn("place", F.lit(1))
+    highest = known.groupBy(*DAY).agg(F.max("record_id").alias("highest"))
+    record_id = F.coalesce("highest", F.unix_date(stored_day()).cast("bigint") * _NUMBERS_PER_DAY) + F.col("place")
+    with tidy_scratch():
+        placed = running(cut_into_blocks(unseen, DAY, order), DAY, order, {"place": F.sum})
+        table.append(skew_join(placed, highest, DAY, "left").select(*LOCATION, record_id.alias("record_id")))
+    return table.read(days)
+
+
+def current_vulnerabilities(lake: Lake) -> KeyedTable:
     """One row per advisory. ``outcome`` tells how merges have changed it since the table was seeded."""
     columns = f"{ID} string, summary string, modified_at timestamp_ntz, record_id bigint, outcome string"
     return lake.keyed_table("current_vulnerabilities", columns, [ID])
@@ -54,10 +78,11 @@ def seed_current_vulnerabilities(lake: Lake, vulnerabilities: DataFrame) -> None
 def merge_revisions(lake: Lake, advisories: DataFrame) -> None:
     """Insert unknown advisories and overwrite known ones by strictly newer revisions. Safe to repeat."""
     table = current_vulnerabilities(lake)
-    table.merge(current.newer_revisions(table.read_to_change(), advisories), [ID])
+    stored = table.read_to_change(revisions.identified(advisories))
+    table.merge(current.newer_revisions(stored, advisories), [ID])
 
 
-def set_aside_unusable(lake: Lake, advisories: DataFrame) -> Table:
+def set_aside_unusable(lake: Lake, advisories: DataFrame) -> KeyedTable:
     """Keep note of the records that no merge can place, and of the ``reason``."""
     columns = "record_id bigint, id string, modified string, reason string"
     table = lake.keyed_table("unusable_records", columns, ["record_id"])
@@ -65,7 +90,7 @@ def set_aside_unusable(lake: Lake, advisories: DataFrame) -> Table:
     return table
 
 
-def current_fixes(lake: Lake) -> Table:
+def current_fixes(lake: Lake) -> KeyedTable:
     """One row per fix that its advisory names now."""
     return lake.keyed_table("current_fixes", FIX_COLUMNS, [ID])
 
@@ -76,9 +101,10 @@ def seed_current_fixes(lake: Lake, fixed_versions: DataFrame) -> None:
 
 
 def sync_fixes(lake: Lake, advisories: DataFrame) -> DataFrame:
-    """Make each advisory's fixes those of its last record. Returns every fix with its ``change``."""
+    """Make each advisory's fixes those of its last record. Returns the changed fixes with their ``change``."""
     table, change = current_fixes(lake), F.col("change")
-    changes = materialize(current.fix_changes(table.read_to_change(), advisories), "fix-changes")
+    stored = table.read_to_change(revisions.identified(advisories))
+    changes = materialize(current.fix_changes(stored, advisories).where(change != "kept"), "fix-changes")
     table.merge(changes.where(change == "inserted").drop("change"), FIX, deletes=changes.where(change == "deleted"))
     return changes
 
@@ -95,7 +121,7 @@ def store_history(lake: Lake, advisories: DataFrame) -> Table:
     return table
 
 
-def alias_groups(lake: Lake) -> Table:
+def alias_groups(lake: Lake) -> KeyedTable:
     """Every known name with the least name of its group."""
     return lake.keyed_table("alias_groups", "identifier string, group_id string", ["identifier"])
 
@@ -107,10 +133,19 @@ def seed_alias_groups(lake: Lake, vulnerabilities: DataFrame) -> None:
 
 
 def extend_alias_groups(lake: Lake, advisories: DataFrame) -> DataFrame:
-    """Add the links of new records to the stored groups. Returns the names that are new or moved."""
+    """Add the links of new records to the stored groups. Returns the names that are new or moved.
+
+    Only the buckets of the linked names are read, unless a stored group gets another name: its members
+    may lie anywhere.
+    """
     table = alias_groups(lake)
     links = aliases.name_links(revisions.identified(advisories))
-    changes = materialize(aliases.regrouped_names(table.read_to_change(), links), "regrouped-names")
+    renamed = aliases.renamed_groups(table.read_to_change(links.select(F.col("peer").alias("identifier"))), links)
+    renamed = materialize(renamed, "renamed-groups")
+    changes, merged = renamed.where(F.isnull("old_group_id")), renamed.dropna().drop("identifier")
+    if not merged.isEmpty():
+        moved = skew_join(table.read().toDF("identifier", "old_group_id"), merged, ["old_group_id"])
+        changes = materialize(changes.unionByName(moved), "regrouped-names")
     table.merge(changes.select("identifier", F.col("new_group_id").alias("group_id")), ["identifier"])
     return changes
 

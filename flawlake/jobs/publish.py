@@ -83,6 +83,13 @@ def adopt_rows(table: Table, rows: DataFrame) -> None:
     table.replace(rows.withColumns({name: F.format_string("%02d", name) for name in numbers}))
 
 
+def migrate(old: Lake, new: Lake) -> None:
+    """Copy both published tables to a lake that keeps them in another format. Safe to repeat; the old ones stay."""
+    if old.root == new.root:
+        raise ValueError("A migration needs another folder for the new tables")
+    new.change_published(lambda name, table: table.replace(old.published[name].read()))
+
+
 def build_day(lake: Lake, validated: DataFrame, run_date: RunDate, replace: bool = False) -> int:
     """Publish one day of located documents, added to that day or in its place. Returns the number of records."""
     log.info("Building %s", run_date)
@@ -107,7 +114,7 @@ def run_daily(
 
 def backfill(lake: Lake, documents: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> int:
     """Gate and publish all days of located raw documents at once, as one daily run per day would."""
-    days = run_gate(lake, documents, required=required)
+    days = run_gate(lake, documents, required=required).widened_to(DAY)
     with parsed_once(lake.validated.read(days)) as records:
         return replace_records(lake, records, days)
 
@@ -118,8 +125,8 @@ def release_quarantine(lake: Lake, required: Sequence[str]) -> DataFrame:
     They are taken out of the quarantine last, so a stopped release can simply be repeated.
     """
     incomplete = lake.quarantine.read().where(F.col("status") == "missing_fields")
-    rejudged = gate.judge(incomplete.drop("status"), required)
-    released = materialize(rejudged.where(F.col("status") == "valid").drop("status"), "released")
+    rejudged = gate.judge(incomplete.select(*LOCATION, "value"), required)
+    released = materialize(rejudged.where(F.col("status") == "valid").select(*LOCATION, "value"), "released")
     folders = _admit(lake, released)
     still_held = skew_join(lake.quarantine.read_to_change(folders), released, LOCATION, "left_anti")
     lake.quarantine.rewrite(still_held, folders)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from flawlake.frames import greatest_per_key, skew_join
 from flawlake.functions.basics import distinct_values
-from flawlake.functions.cvss import RATINGS, cvss3_base_score, rating
-from flawlake.functions.records import distinct_packages, has_fix, severity_label, vectors
+from flawlake.functions.cvss import RATINGS
+from flawlake.functions.records import distinct_packages, has_fix, severity_label, vector_ratings
 from flawlake.operators.graphs import connected_components, nearest_origins
 from flawlake.operators.revisions import last_records
 from flawlake.schema import ID, LOAD_ORDER
@@ -39,20 +39,19 @@ def name_groups(links: DataFrame) -> DataFrame:
     return _with_groups(names, "identifier", links).select("identifier", "group_id", "group_size", "is_advisory")
 
 
-def regrouped_names(groups: DataFrame, new_links: DataFrame) -> DataFrame:
-    """The names that new links add or move to another group, with ``old_group_id`` and ``new_group_id``.
+def renamed_groups(groups: DataFrame, new_links: DataFrame) -> DataFrame:
+    """The new names, and the stored groups that new links rename, with ``old_group_id`` and ``new_group_id``.
 
     Each stored group takes part as a single node, so the graph grows with the new links only.
+    ``groups`` need only hold the linked names.
     """
-    old = groups.select("identifier", F.col("group_id").alias("old_group_id"))
     links = new_links.distinct()
     for end in ("node", "peer"):
-        links = skew_join(links, old.toDF(end, f"{end}_group"), [end], "left")
+        links = skew_join(links, groups.toDF(end, f"{end}_group"), [end], "left")
     links = materialize(links, "new-links")
     between_groups = links.select(*[F.coalesce(f"{end}_group", end).alias(end) for end in ("node", "peer")])
-    unseen = links.where(F.col("peer_group").isNull()).select("peer", "peer_group").distinct()
-    names = old.union(unseen).withColumn("stand_in", F.coalesce("old_group_id", "identifier"))
-    moved = _with_groups(names, "stand_in", between_groups).where(~F.col("group_id").eqNullSafe(F.col("old_group_id")))
+    nodes = links.select(F.coalesce("peer_group", "peer"), "peer_group").toDF("identifier", "old_group_id").distinct()
+    moved = _with_groups(nodes, "identifier", between_groups).where("group_id IS DISTINCT FROM old_group_id")
     return moved.select("identifier", "old_group_id", F.col("group_id").alias("new_group_id"))
 
 
@@ -69,18 +68,18 @@ def merged_flaws(advisories: DataFrame) -> DataFrame:
         distinct_packages().alias("packages"),
     )
     records = materialize(records, "last-records")
-    rows = _with_groups(records, ID, name_links(records)).withColumn("package", F.explode_outer("packages"))
+    rows = materialize(_with_groups(records, ID, name_links(records)), "flaws")
+    listed = rows.select("group_id", F.explode_outer("packages").alias("package"))
     merged = greatest_per_key(
         rows,
         ["group_id"],
         ["is_live", *LOAD_ORDER],
         [F.col(ID).alias("lead_id"), "summary"],
-        advisory_count=F.count_distinct(ID),
+        advisory_count=F.count("*"),
         source_count=F.count_distinct("source"),
-        package_count=F.count_distinct("package"),
         has_fix=F.bool_or("has_fix"),
         all_withdrawn=~F.bool_or("is_live"),
-    )
+    ).join(listed.groupBy("group_id").agg(F.count_distinct("package").alias("package_count")), "group_id")
     counts = ["advisory_count", "source_count", "package_count"]
     return merged.select("group_id", *counts, "has_fix", "all_withdrawn", "lead_id", "summary")
 
@@ -88,12 +87,12 @@ def merged_flaws(advisories: DataFrame) -> DataFrame:
 def disputed_ratings(advisories: DataFrame) -> DataFrame:
     """The flaws whose live advisories do not agree on a rating, with the lowest and the highest and who gives each.
 
-    An advisory gives the label that it states and the rating of its first CVSS 3 vector, so it can also
-    disagree with itself. Of several advisories with the same rating, the least id is named.
+    An advisory gives the label that it states and the ratings of its first valid CVSS 3 and CVSS 4 vectors, so
+    it can also disagree with itself. Of several advisories with the same rating, the least id is named.
     """
     records = last_records(advisories, "aliases", "withdrawn", "severity", severity_label().alias("label"))
     records = materialize(records, "ratings")
-    given = F.array_compact(F.array("label", rating(cvss3_base_score(F.get(vectors("CVSS_V3"), 0)))))
+    given = F.array_compact(F.array("label", *vector_ratings()))
     ratings = records.where(F.col("withdrawn").isNull()).select(ID, F.explode(given).alias("rating"))
     level = F.array_position(F.lit(list(RATINGS)), F.col("rating"))
     extremes = (

@@ -68,9 +68,11 @@ def fix_subtotals(fixed_versions: DataFrame) -> DataFrame:
         .when(F.grouping("month") == 1, "year")
         .otherwise("month")
     )
-    totals = fixed_versions.rollup("ecosystem", "year", "month").agg(
+    # Subtotals and distinct counts multiply their input, so it is reduced first.
+    monthly = fixed_versions.groupBy("ecosystem", "year", "month", ID, "package_name").count()
+    totals = monthly.rollup("ecosystem", "year", "month").agg(
         level.alias("level"),
-        F.count("*").alias("fix_rows"),
+        F.sum("count").alias("fix_rows"),
         F.count_distinct(ID).alias("advisory_count"),
         F.count_distinct("package_name").alias("package_count"),
     )

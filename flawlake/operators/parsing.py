@@ -52,12 +52,8 @@ def record_outlines(records: DataFrame) -> DataFrame:
     )
 
 
-def advisory_records(documents: DataFrame, first_record_id: int) -> DataFrame:
-    """Located documents as the records that the analyses read. Malformed ones are left out.
-
-    Each gets a ``record_id`` of its own, from the given one upwards; the numbers have gaps.
-    """
-    record_id = (F.monotonically_increasing_id() + first_record_id).alias("record_id")
-    numbered = documents.select(record_id, "source", stored_day().alias("load_date"), *DAY, "value")
-    records = parse_records(numbered.where(F.col("load_date").isNotNull()), WIDE_DOCUMENT)
+def advisory_records(documents: DataFrame) -> DataFrame:
+    """Located documents with a ``record_id`` as the records that the analyses read. Malformed ones are left out."""
+    dated = documents.select("record_id", "source", stored_day().alias("load_date"), *DAY, "value")
+    records = parse_records(dated, WIDE_DOCUMENT)
     return records.where(~F.col("malformed")).drop("malformed", "value").withColumnRenamed("references", "refs")

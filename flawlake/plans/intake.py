@@ -65,7 +65,7 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     Use it to see what a download really held. A file comes with its unchanged text; an archive without
     usable files has one row, with ``member_no`` 0.
     """
-    return unpack(read_dataset(spark, data_dir, "raw_archives").where(F.col("path").endswith(".zip")))
+    return unpack(read_dataset(spark, data_dir, "raw_archives").where(F.col("path").endswith(".zip"))).drop("reason")
 
 
 def archive_punctuality(spark: SparkSession, data_dir: str, grace_hours: float = 6.0) -> DataFrame:

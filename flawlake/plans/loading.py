@@ -19,20 +19,41 @@ from flawlake.sources.lake import Lake
 DEFAULT_CLOCK = datetime(2025, 3, 1, 0, 30, tzinfo=timezone.utc)
 
 _TABLE_DAY = ["table_name", *DAY]
+_ALL_COLUMNS = (
+    "table_name", "vulnerability_id", "summary", "details", "aliases", "modified", "published", "schema_version",
+    "package_name", "ecosystem", "fixed_version", "introduced_version", *DAY,
+)
 
 
-def build_daily_tables(spark: SparkSession, data_dir: str, run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
+def build_daily_tables(
+    spark: SparkSession, data_dir: str, run_date: RunDate = DEFAULT_RUN_DATE, table_format: str = ""
+) -> DataFrame:
     """Append one day's validated documents to both tables; give their rows.
 
     ``table_name`` tells the rows apart. Everything in the day's folders counts: a file that is not a
     JSON object becomes a row of nulls, and a blank one none.
     """
-    lake = Lake.scratch(spark, "daily-build")
+    lake = Lake.scratch(spark, "daily-build", table_format)
     publish.build_day(lake, locate(read_dataset(spark, data_dir, "validated_files"), "validated", run_date), run_date)
-    return loads.stacked(lake.read_published()).select(
-        "table_name", "vulnerability_id", "summary", "details", "aliases", "modified", "published", "schema_version",
-        "package_name", "ecosystem", "fixed_version", "introduced_version", *DAY,
-    )
+    return loads.stacked(lake.read_published()).select(*_ALL_COLUMNS)
+
+
+def migrate_table_format(
+    spark: SparkSession,
+    data_dir: str,
+    old_format: str = "parquet",
+    new_format: str = "orc",
+    run_date: RunDate = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Move both stored tables to another file format and append one day's records there; give the new tables' rows.
+
+    The old tables stay as they are, so readers can switch over when they are ready. The format changes no value.
+    """
+    new = Lake.scratch(spark, "migrated", new_format)
+    publish.migrate(lake_with_copies(spark, data_dir, table_format=old_format), new)
+    of_the_day = read_dataset(spark, data_dir, "advisories").where(F.col("load_date") == str(run_date))
+    publish.append_records(new, flatten.with_load_day(of_the_day))
+    return loads.stacked(new.read_published()).select(*_ALL_COLUMNS)
 
 
 def scheduled_daily_run(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_CLOCK) -> DataFrame:

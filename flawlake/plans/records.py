@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawlake.frames import skew_join
 from flawlake.jobs import derived
 from flawlake.operators import flatten, quality, revisions
+from flawlake.schema import FIX
 from flawlake.sources.datasets import read_dataset
 from flawlake.sources.folders import locate
 from flawlake.sources.lake import Lake
@@ -112,7 +114,9 @@ def sync_current_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.scratch(spark, "current-fixes")
     derived.seed_current_fixes(lake, read_dataset(spark, data_dir, "fixed_versions"))
-    return derived.sync_fixes(lake, read_dataset(spark, data_dir, "advisories"))
+    changes = derived.sync_fixes(lake, read_dataset(spark, data_dir, "advisories"))
+    kept = skew_join(derived.current_fixes(lake).read(), changes, FIX, "left_anti")
+    return changes.unionByName(kept.withColumn("change", F.lit("kept")))
 
 
 def vulnerability_history(spark: SparkSession, data_dir: str) -> DataFrame:

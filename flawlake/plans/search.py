@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flawlake.functions.dates import day_text
 from flawlake.operators import lookups, name_matching
 from flawlake.sources.datasets import read_dataset
 
@@ -14,20 +16,42 @@ def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return lookups.requests_of_kind(read_dataset(spark, data_dir, "lookup_requests"), kind)
 
 
-def lookup_advisory(spark: SparkSession, data_dir: str, vulnerability_id: str = "VUL-2025-27140") -> DataFrame:
-    """Give every stored row of one advisory.
+def _stored_between(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """On a lake's table this opens no other day."""
+    is_limited = (first_day, last_day) != (date.min, date.max)
+    return rows.where(day_text().between(first_day.isoformat(), last_day.isoformat())) if is_limited else rows
+
+
+def lookup_advisory(
+    spark: SparkSession,
+    data_dir: str,
+    vulnerability_id: str = "VUL-2025-27140",
+    first_day: date = date.min,
+    last_day: date = date.max,
+    table_format: str = "",
+) -> DataFrame:
+    """Give every stored row of one advisory, by default of all days.
 
     The id must match exactly. An advisory has a row for each day and source that it was loaded from.
     """
-    return lookups.advisory_by_id(read_dataset(spark, data_dir, "vulnerabilities"), vulnerability_id)
+    stored = read_dataset(spark, data_dir, "vulnerabilities", table_format)
+    return lookups.advisory_by_id(_stored_between(stored, first_day, last_day), vulnerability_id)
 
 
-def search_fixed_packages(spark: SparkSession, data_dir: str, text: str = "golang") -> DataFrame:
-    """Give the stored fixes of the packages whose name contains a text.
+def search_fixed_packages(
+    spark: SparkSession,
+    data_dir: str,
+    text: str = "golang",
+    first_day: date = date.min,
+    last_day: date = date.max,
+    table_format: str = "",
+) -> DataFrame:
+    """Give the stored fixes of the packages whose name contains a text, by default of all days.
 
-    Case matters, and ``%`` and ``_`` are ordinary characters. Fixes of all days count.
+    Case matters, and ``%`` and ``_`` are ordinary characters.
     """
-    return lookups.fixes_by_name(read_dataset(spark, data_dir, "fixed_versions"), text)
+    stored = read_dataset(spark, data_dir, "fixed_versions", table_format)
+    return lookups.fixes_by_name(_stored_between(stored, first_day, last_day), text)
 
 
 def batch_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

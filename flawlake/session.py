@@ -7,12 +7,10 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark's default of 4 MiB would give each task only 32 loose documents.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
-
 # Memory, executors and the number of shuffle partitions belong to the deployment.
 DEFAULT_SETTINGS = {
-    **SMALL_FILE_SETTINGS,
+    # Spark's default of 4 MiB would give each task of a stream only 32 loose documents.
+    "spark.sql.files.openCostInBytes": "64k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,6 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on the machine that started the session."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block, and put the earlier ones back after it."""

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawlake.frames import empty_frame
 from flawlake.functions.dates import stored_day
 from flawlake.schema import ADVISORIES, DAY, FIXED_VERSIONS, VULNERABILITIES
 from flawlake.sources.files import FileSystem
@@ -20,6 +21,7 @@ from flawlake.sources.lake import Lake
 from flawlake.sources.tables import write_together
 
 _DOCUMENT_FILES = "path string, landed_at timestamp_ntz, value string"
+_INVENTORY = "service_id bigint, ecosystem string, package_name string, installed_version string"
 
 DATASETS = {
     "raw_archives": "path string, landed_at timestamp_ntz, content binary",
@@ -29,7 +31,11 @@ DATASETS = {
     "vulnerabilities": VULNERABILITIES,
     "fixed_versions": FIXED_VERSIONS,
     "lookup_requests": "request_id bigint, requested_at timestamp_ntz, kind string, term string",
-    "package_inventory": "service_id bigint, ecosystem string, package_name string, installed_version string",
+    "package_inventory": _INVENTORY,
+    "system_inventory": _INVENTORY,
+    "commit_log": (
+        "commit_id string, repository string, parents array<string>, tags array<string>, committed_at timestamp_ntz"
+    ),
 }
 
 _FROM_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
@@ -41,17 +47,23 @@ _FROM_LAKE: dict[str, Callable[[Lake], DataFrame]] = {
 }
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset with its declared schema. Fails if it does not exist."""
+def read_dataset(spark: SparkSession, data_dir: str, name: str, table_format: str | None = None) -> DataFrame:
+    """Read a dataset with its declared schema. Fails if it does not exist. See ``Lake`` for ``table_format``."""
     path = f"{data_dir}/{name}.parquet"
     if name in _FROM_LAKE and not FileSystem(spark, path).exists(path):
-        return _FROM_LAKE[name](Lake(spark, data_dir))
+        return _FROM_LAKE[name](Lake(spark, data_dir, table_format))
     return spark.read.schema(DATASETS[name]).parquet(path)
 
 
-def lake_with_copies(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a dataset that the user may not have; it then has no rows."""
+    is_there = FileSystem(spark, data_dir).exists(f"{data_dir}/{name}.parquet")
+    return read_dataset(spark, data_dir, name) if is_there else empty_frame(spark, DATASETS[name])
+
+
+def lake_with_copies(spark: SparkSession, data_dir: str, *names: str, table_format: str | None = None) -> Lake:
     """A scratch lake that holds copies of the named published tables, or of both, for a job to change."""
-    lake = Lake.scratch(spark, "tables")
+    lake = Lake.scratch(spark, "tables", table_format)
     copies = {name: read_dataset(spark, data_dir, name) for name in names or lake.published}
     write_together(spark, *[partial(lake.published[name].append, rows) for name, rows in copies.items()])
     return lake

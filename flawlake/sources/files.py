@@ -19,22 +19,27 @@ _S3_SETTINGS = {
 }
 
 
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def task_storage(spark: SparkSession) -> Storage:
+    """What tasks open resolved paths with. It carries the session's S3 keys and endpoint, if there are any."""
+    settings = _hadoop_settings(spark)
+    return Storage({option: value for option, key in _S3_SETTINGS.items() if (value := settings.get(key))})
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._hadoop = self._path(location).getFileSystem(self._settings)
+        self._hadoop = self._path(location).getFileSystem(_hadoop_settings(spark))
 
     def resolve(self, path: str) -> str:
         """Where an existing path really lies, with its scheme and behind any mount table."""
         return self._hadoop.resolvePath(self._path(path)).toString()
 
-    def for_tasks(self) -> Storage:
-        """What tasks open resolved paths with. It carries the session's S3 keys and endpoint, if there are any."""
-        return Storage({option: value for option, key in _S3_SETTINGS.items() if (value := self._settings.get(key))})
-
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))

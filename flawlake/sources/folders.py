@@ -6,17 +6,21 @@ Files come either from real folders or from a dataset with one row per file. Bot
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawlake.frames import empty_frame
+from flawlake.frames import spread
 from flawlake.functions.text import size_and_text
 from flawlake.run_date import RunDate
 from flawlake.schema import DAY, SOURCES
-from flawlake.sources.files import FileSystem
+from flawlake.sources import task_files
+from flawlake.sources.files import FileSystem, task_storage
+from flawlake.sources.scratch import materialize
 
 FOLDER = ("source", *DAY)
 LOCATION = (*FOLDER, "file")
@@ -55,31 +59,47 @@ def zone_path(zone: str) -> Column:
     return F.concat_ws("/", F.lit(zone), *LOCATION)
 
 
-def read_folders(
+def list_files(
     spark: SparkSession, root: str, run_date: RunDate | None = None, sources: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read the files below a zone's root as located rows; by default those of all days and sources.
+    """Every file below a zone's root as a located row with ``uri`` and ``length``; by default of all days and sources.
 
-    Each has its ``content``, ``uri`` and ``length``. A missing root is an error, a source or day without
-    a folder is not. Like every Spark scan this passes over empty files and those whose name starts with
-    a dot or an underscore.
+    A missing root is an error, a source or day without a folder is not. Tasks list the day folders into
+    a table. So the names never gather in one place, and none is passed over for being empty or starting
+    with a dot or an underscore, as it would be in a Spark scan.
     """
     files = FileSystem(spark, root)
     if not files.exists(root):
         raise FileNotFoundError(f"The zone {root} does not exist")
-    if folders := _day_folders(files, root, run_date, sources):
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders)
-    else:
-        found = empty_frame(spark, "path string, length bigint, content binary")
-    relative = found.withColumns({"uri": F.col("path"), "path": path_in_zone(files, root, "zone")})
-    return locate(relative, "zone").select(*LOCATION, "content", "uri", "length")
+    names = _day_folders(files, root, run_date, sources)
+    folders = json.dumps([{"path": f"zone/{name}", "uri": files.resolve(f"{root}/{name}")} for name in names])
+    rows = spark.range(1).select(F.inline(F.from_json(F.lit(folders), "array<struct<path: string, uri: string>>")))
+    list_folders = partial(task_files.files_below, storage=task_storage(spark))
+    listed = spread(rows).mapInArrow(list_folders, "path string, uri string, length bigint")
+    return locate(materialize(listed, "listing"), "zone").select(*LOCATION, "uri", "length")
+
+
+def read_texts(listed: DataFrame) -> DataFrame:
+    """Read listed files, dealt evenly to the tasks, as located rows with ``size_bytes`` and the text as ``value``."""
+    read = partial(task_files.contents, storage=task_storage(listed.sparkSession))
+    wanted = spread(listed.select(zone_path("zone").alias("path"), "uri"), "path")
+    return locate(wanted.mapInArrow(read, "path string, content binary"), "zone").select(
+        *LOCATION, *size_and_text(F.col("content"))
+    )
+
+
+def read_documents(
+    spark: SparkSession, root: str, run_date: RunDate | None = None, sources: Sequence[str] = SOURCES
+) -> DataFrame:
+    """The texts of the JSON files that lie directly in the sources' day folders."""
+    return read_texts(feed_files(list_files(spark, root, run_date, sources), ".json", sources))
 
 
 def _day_folders(files: FileSystem, root: str, run_date: RunDate | None, sources: Sequence[str] | None) -> list[str]:
-    """Walk down level by level: a glob pattern would fail on a source with a colon in its name."""
-    folders = [f"{root}/{name}" for name in files.subfolders(root) if sources is None or name in sources]
+    """Walk down from the root level by level: a glob pattern would fail on a source with a colon in its name."""
+    folders = [name for name in files.subfolders(root) if sources is None or name in sources]
     for level in run_date or _ANY_DAY.split("/"):
-        below = [(folder, name) for folder in folders for name in files.subfolders(folder)]
+        below = [(folder, name) for folder in folders for name in files.subfolders(f"{root}/{folder}")]
         folders = [f"{folder}/{name}" for folder, name in below if re.fullmatch(level, name)]
     return folders
 
@@ -87,10 +107,3 @@ def _day_folders(files: FileSystem, root: str, run_date: RunDate | None, sources
 def path_in_zone(files: FileSystem, root: str, zone: str) -> Column:
     """The full ``path`` of a scanned file, with the zone's name in the place of its root."""
     return F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(root)}}}", zone)
-
-
-def read_documents(
-    spark: SparkSession, root: str, run_date: RunDate | None = None, sources: Sequence[str] | None = None
-) -> DataFrame:
-    """Like ``read_folders``, with each file's ``size_bytes`` and whole text as ``value``."""
-    return read_folders(spark, root, run_date, sources).select(*LOCATION, *size_and_text(F.col("content")))

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flawlake.schema import ADVISORIES, DAY, DAY_COLUMNS, FIXED_VERSIONS, VULNERABILITIES
 from flawlake.sources.folders import FOLDER
+from flawlake.sources.keyed_tables import KeyedTable
 from flawlake.sources.scratch import scratch_folder
 from flawlake.sources.tables import Table, write_together
 
+TABLE_FORMAT_SETTING = "spark.flawlake.tableFormat"
+
 _LOCATED = f"source string, {DAY_COLUMNS}, file string"
+_VERDICT = "status string, reason string"
 _AUDIT = "source string, run_date string, status string, files bigint, share double"
 # JSON compresses well and is slow to parse, so a zone's files are cut into small pieces.
 _ZONE = {"partition_by": FOLDER, "rows_per_file": 500_000, "row_group_bytes": 8 * 1024 * 1024}
@@ -23,7 +27,8 @@ class Lake:
     """A root folder with the zones, logs and published tables. Each is created by its first write.
 
     Zones hold documents packed into Parquet, since one file per document would drown any file system.
-    ``buckets`` is the number of partitions of a ``keyed_table``; it must stay the same for a lake.
+    The two published tables are kept in ``table_format``: by default that of the session's setting
+    ``spark.flawlake.tableFormat``, or else Parquet.
 
     Attributes:
         raw: Every document of every daily snapshot.
@@ -33,29 +38,32 @@ class Lake:
         outcomes: One status per judged file.
         audit: The number of files per source, day and status.
         archive_log: One status per archive, and one for each source that sent none.
+        intake_log: One outcome per archive and loose document of a checked zone.
         vulnerabilities: One row per loaded document.
         fixed_versions: One row per range event that names a fix.
         advisories: The validated documents with all their nested parts, for the analyses.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16) -> None:
-        self.spark, self.root, self._buckets = spark, root.rstrip("/"), buckets
+    def __init__(self, spark: SparkSession, root: str, table_format: str | None = None) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+        table_format = table_format or spark.conf.get(TABLE_FORMAT_SETTING, "parquet")
         self.raw = self.table("raw", f"{_LOCATED}, size_bytes bigint, value string", **_ZONE)
-        self.staged = self.table("staged", f"{_LOCATED}, status string, value string", **_ZONE)
+        self.staged = self.table("staged", f"{_LOCATED}, {_VERDICT}, value string", **_ZONE)
         self.validated = self.table("validated", f"{_LOCATED}, value string", rebalance=False, **_ZONE)
-        self.quarantine = self.table("quarantine", f"{_LOCATED}, status string, value string", **_ZONE)
-        self.outcomes = self.table("outcomes", f"{_LOCATED}, status string", partition_by=DAY)
+        self.quarantine = self.table("quarantine", f"{_LOCATED}, {_VERDICT}, value string", **_ZONE)
+        self.outcomes = self.table("outcomes", f"{_LOCATED}, {_VERDICT}", partition_by=FOLDER)
         self.audit = self.table("audit", _AUDIT, partition_by=["run_date"])
-        self.archive_log = self.table("archive_log", f"{_LOCATED}, status string, members bigint", **_ZONE)
-        published = {"partition_by": DAY, "sort_by": ["vulnerability_id"]}
+        self.archive_log = self.table("archive_log", f"{_LOCATED}, {_VERDICT}, members bigint", **_ZONE)
+        self.intake_log = self.table("intake_log", f"{_LOCATED}, outcome string, reason string", partition_by=FOLDER)
+        published = {"partition_by": DAY, "sort_by": ["vulnerability_id"], "format": table_format}
         self.vulnerabilities = self.table("vulnerabilities", VULNERABILITIES, **published)
         self.fixed_versions = self.table("fixed_versions", FIXED_VERSIONS, rows_per_file=8_000_000, **published)
         self.advisories = self.table("advisories", f"{ADVISORIES}, {DAY_COLUMNS}", partition_by=DAY, sort_by=["id"])
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> Lake:
+    def scratch(cls, spark: SparkSession, label: str, table_format: str | None = None) -> Lake:
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, label).path)
+        return cls(spark, scratch_folder(spark, label).path, table_format)
 
     @property
     def published(self) -> dict[str, Table]:
@@ -74,9 +82,6 @@ class Lake:
         """A table of this lake; see ``Table`` for the layout options."""
         return Table(self.spark, f"{self.root}/{name}", columns, **layout)
 
-    def keyed_table(self, name: str, columns: str, keys: Sequence[str]) -> Table:
-        """A table partitioned by a hash of ``keys``, so that a small merge need not rewrite all of it."""
-        bucket = f"cast(pmod(xxhash64({', '.join(keys)}), {self._buckets}) as string)"
-        return self.table(
-            name, f"{columns}, bucket string", partition_by=["bucket"], sort_by=keys, generated={"bucket": bucket}
-        )
+    def keyed_table(self, name: str, columns: str, keys: Sequence[str]) -> KeyedTable:
+        """A table of this lake that is read and changed by key."""
+        return KeyedTable(self.spark, f"{self.root}/{name}", columns, keys)

@@ -18,8 +18,6 @@ Partition = tuple[str, ...]
 _SEPARATOR = "\0"
 # Values that stand in a folder's name as they are, and mean nothing in a glob pattern.
 _PLAIN_VALUE = re.compile(r"[A-Za-z0-9_.-]+")
-# With more values than this, listing their common parent is cheaper than listing each.
-_MOST_LISTED_VALUES = 8
 
 
 @dataclass(frozen=True)
@@ -39,12 +37,17 @@ class Scope:
         """The partitions of one day."""
         return cls(DAY, [run_date])
 
+    def widened_to(self, columns: Sequence[str]) -> Scope:
+        """All partitions that agree with one of these in some of their columns."""
+        places = [self.columns.index(name) for name in columns]
+        return Scope(columns, sorted({tuple(value[place] for place in places) for value in self.values}))
+
     @property
     def condition(self) -> Column:
         """Whether a row lies in these partitions."""
         return F.concat_ws(_SEPARATOR, *self.columns).isin([_SEPARATOR.join(value) for value in self.values])
 
-    def glob(self, partition_by: Sequence[str]) -> str:
+    def glob(self, partition_by: Sequence[str], most_values: int) -> str:
         """A pattern for folders that hold at least these partitions; empty for the table's own folder.
 
         Spark prunes partitions only after listing them, so without this a daily job would list all days.
@@ -53,7 +56,7 @@ class Scope:
 
         def level(name: str) -> str:
             values = sorted(chosen.get(name, ()))
-            is_listed = 0 < len(values) <= _MOST_LISTED_VALUES and all(map(_PLAIN_VALUE.fullmatch, values))
+            is_listed = 0 < len(values) <= most_values and all(map(_PLAIN_VALUE.fullmatch, values))
             return f"{name}={{{','.join(values)}}}" if is_listed else f"{name}=*"
 
         levels = list(map(level, partition_by))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -10,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flawlake.session import is_local
 from flawlake.sources.files import FileSystem, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,14 +23,16 @@ _tidy_block: ContextVar[ExitStack | None] = ContextVar("tidy_block", default=Non
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder, which
+    is removed when the process ends.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder:
         return folder.rstrip("/")
-    if spark.conf.get("spark.master").partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="flawlake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
     spark.conf.set(SHARED_FOLDER_SETTING, folder)
     return folder
 

@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables that any Spark reader can open.
+"""Partitioned tables of plain files, which any Spark reader can open.
 
 Old rows are only ever removed by Spark's own partition overwrite. A change that a plain retry
 would get wrong, because it reads the rows it replaces or must be added exactly once, is first
@@ -50,6 +50,8 @@ class Table:
         rows_per_file: The most rows that one file holds.
         row_group_bytes: The size of the pieces of a file, each of which is read by one task.
         rebalance: Whether new rows are shuffled into few, evenly sized files per partition.
+        format: Any of Spark's file formats that can hold the columns.
+        listed_values: Up to this many values of a partition column, a read lists their folders and not their parent.
     """
 
     spark: SparkSession
@@ -61,6 +63,8 @@ class Table:
     rows_per_file: int = 2_000_000
     row_group_bytes: int = 128 * 1024 * 1024
     rebalance: bool = True
+    format: str = "parquet"
+    listed_values: int = 8
 
     def unshuffled(self) -> Table:
         """The same table, for writing rows that are already spread well over their tasks."""
@@ -98,15 +102,15 @@ class Table:
             self.recover()
             self._write(self._balanced(rows), self.path, "append")
 
-    def replace(self, rows: DataFrame, scope: Scope | None = None) -> None:
-        """Replace the partitions that the rows fall into, and empty all others in ``scope``.
+    def replace(self, rows: DataFrame, scope: Scope | None = None) -> Scope:
+        """Replace the partitions that the rows fall into, and empty all others in ``scope``. Returns the former.
 
         The rows must not be read from the partitions that they replace; after a failure, run the same
         replacement again.
         """
         self.recover()
         outdated = Scope.of(self._read(scope), self.partition_by).values if scope and self.exists() else []
-        self._overwrite(self._balanced(rows), outdated)
+        return self._overwrite(self._balanced(rows), outdated)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
@@ -121,24 +125,28 @@ class Table:
         if scope.values:
             self._commit(rows, scope.values, once_as, arrange)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None) -> Scope:
         """Put rows in the place of the stored rows with the same keys, and drop the keys in ``deletes``.
 
         Null keys are equal. The keys must determine the partition: only the partitions of the given
-        rows are read, and they are written again only if a stored row has to go. Merging the same rows
-        twice changes nothing.
+        rows are read, and they are written again only if a stored row has to go. Returns those
+        partitions. Merging the same rows twice changes nothing.
         """
         if not self.exists():
-            self.append(rows)
-            return
+            return self.replace(rows)
         with cached(rows):
             touched = union_all(frame.select(*keys) for frame in (rows, deletes) if frame is not None).distinct()
-            scope = Scope.of(self._with_generated(touched), self.partition_by)
+            scope = self.partitions_of(touched)
             stored = self.read_to_change(scope)
             if skew_join(stored, touched, keys, "left_semi").isEmpty():
                 self.append(rows)
             else:
                 self.rewrite(union_all([skew_join(stored, touched, keys, "left_anti"), rows]), scope)
+        return scope
+
+    def partitions_of(self, rows: DataFrame) -> Scope:
+        """The partitions that rows would fall into."""
+        return Scope.of(self._with_generated(rows), self.partition_by)
 
     def recover(self) -> None:
         """Finish the change that a stopped job left half applied, if any. Every write starts with this."""
@@ -158,7 +166,7 @@ class Table:
         return StructType.fromDDL(self.columns)
 
     def _read(self, scope: Scope, missing_ok: bool = False) -> DataFrame:
-        folders = scope.glob(self.partition_by)
+        folders = scope.glob(self.partition_by, self.listed_values)
         is_empty = (folders and not self._files.find(self.path, folders)) if self.exists() else missing_ok
         rows = empty_frame(self.spark, self.schema().toDDL()) if is_empty else self._scan(self.path, folders)
         if change := self._journal.unfinished():
@@ -169,12 +177,13 @@ class Table:
     def _scan(self, path: str, folders: str = "", extra: Sequence[Column] = ()) -> DataFrame:
         """Read with an explicit schema, so that ``02`` stays text. Spark stores an empty folder name as null."""
         schema = self.schema()
-        rows = self.spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{folders}")
+        rows = self.spark.read.schema(schema).option("basePath", path).load(f"{path}/{folders}", self.format)
         rows = rows.select(*schema.names, *extra)
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
 
     def _with_generated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items()})
+        """Rows of a journalled change bring their generated columns, and keep them."""
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items() if name not in rows.columns})
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows; adaptive execution splits a large partition over many tasks."""
@@ -199,7 +208,7 @@ class Table:
         self._admit_columns(rows)
         with self._journal.begin(name, replaces) as change:
             if replaces:
-                self._with_generated(rows).write.parquet(change.rows_path)
+                self._with_generated(rows).write.save(change.rows_path, self.format)
             else:
                 self._write(self._balanced(rows), change.rows_path, "append")
             self._journal.mark_ready(change)
@@ -214,25 +223,28 @@ class Table:
                 self._files.move(f"{change.rows_path}/{file}", f"{self.path}/{file}")
         self._journal.mark_applied(change)
 
-    def _overwrite(self, rows: DataFrame, outdated: Sequence[Partition]) -> None:
-        """Overwrite the partitions that have rows, then empty the ``outdated`` ones that have none."""
-        if not outdated:
+    def _overwrite(self, rows: DataFrame, outdated: Sequence[Partition]) -> Scope:
+        """Overwrite and return the partitions that have rows, and empty the ``outdated`` ones that have none."""
+        if not self.partition_by:
             self._write(rows, self.path, "overwrite")
-            return
+            return WHOLE_TABLE
         seen = Observation()
         partitions = F.collect_set(F.struct(*self.partition_by)).alias("partitions")
         self._write(rows.observe(seen, partitions), self.path, "overwrite")
-        if emptied := set(outdated) - {tuple(partition) for partition in seen.get["partitions"]}:
-            scan = self.spark.read.schema(self.schema()).option("partitionOverwriteMode", "static").parquet(self.path)
-            overwrite_with_nothing(scan, Scope(self.partition_by, sorted(emptied)))
+        written = sorted(map(tuple, seen.get["partitions"]))
+        if emptied := set(outdated).difference(written):
+            reader = self.spark.read.schema(self.schema()).option("partitionOverwriteMode", "static")
+            overwrite_with_nothing(reader.load(self.path, self.format), Scope(self.partition_by, sorted(emptied)))
+        return Scope(self.partition_by, written)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         self._admit_columns(rows)
         if order := [*self.partition_by, *self.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file)
+        writer = writer.option("parquet.block.size", self.row_group_bytes).partitionBy(*self.partition_by)
         with scoped_defaults(rows.sparkSession, _WRITE_SETTINGS):
-            writer.option("parquet.block.size", self.row_group_bytes).partitionBy(*self.partition_by).parquet(path)
+            writer.save(path, self.format)
 
     def _admit_columns(self, rows: DataFrame) -> None:
         """Refuse a changed type, and note new columns in a file without rows.

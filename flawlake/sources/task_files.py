@@ -20,6 +20,8 @@ BUFFER_BYTES = 16 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 256
 _READ_AHEAD_BYTES = 1024 * 1024
+_LISTED = pa.schema({"path": pa.string(), "uri": pa.string(), "length": pa.int64()})
+_READ = pa.schema({"path": pa.string(), "content": pa.binary()})
 
 
 class StorageError(Exception):
@@ -33,10 +35,17 @@ class _StoredFile(io.BufferedReader):
         except OSError as error:
             raise StorageError(str(error)) from error
 
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Refuse a position before the start with the error that readers expect of a file."""
+        try:
+            return super().seek(offset, whence)
+        except ValueError as error:
+            raise OSError(str(error)) from error
+
 
 @dataclass
 class Storage:
-    """Opens locations like ``hdfs://host/folder/file`` inside a task; see ``FileSystem.for_tasks``."""
+    """Opens locations like ``hdfs://host/folder/file`` inside a task; see ``files.task_storage``."""
 
     s3_options: dict[str, str] = field(default_factory=dict, repr=False)
     _clients: dict[str, tuple[fs.FileSystem, str]] = field(default_factory=dict, init=False, repr=False)
@@ -66,6 +75,30 @@ class Storage:
         return fs.FileSystem.from_uri(f"s3://{bucket}")
 
 
+def files_below(batches: Iterable[pa.RecordBatch], storage: Storage) -> Iterator[pa.RecordBatch]:
+    """From folders ``(path, uri)`` to ``(path, uri, length)`` of all files below them, whatever their names."""
+
+    def listed(path: str, uri: str) -> Iterator[tuple]:
+        client, folder = storage.locate(uri)
+        for entry in client.get_file_info(fs.FileSelector(folder, recursive=True)):
+            if entry.is_file:
+                rest = entry.path.removeprefix(folder)
+                yield path + rest, uri + rest, entry.size
+
+    return in_batches((row for batch in batches for folder in batch.to_pylist() for row in listed(**folder)), _LISTED)
+
+
+def contents(batches: Iterable[pa.RecordBatch], storage: Storage) -> Iterator[pa.RecordBatch]:
+    """From files ``(path, uri)`` to ``(path, content)``."""
+
+    def read(path: str, uri: str) -> tuple[str, bytes]:
+        client, location = storage.locate(uri)
+        with client.open_input_file(location) as file:
+            return path, file.read()
+
+    return in_batches((read(**file) for batch in batches for file in batch.to_pylist()), _READ)
+
+
 def in_batches(rows: Iterable[tuple], schema: pa.Schema, buffer_bytes: int = BUFFER_BYTES) -> Iterator[pa.RecordBatch]:
     """Gather rows into batches of about ``buffer_bytes``."""
     held: list[tuple] = []

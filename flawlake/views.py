@@ -24,6 +24,7 @@ def readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
         "outcomes": lake.outcomes,
         "audit": lake.audit,
         "archive_log": lake.archive_log,
+        "intake_log": lake.intake_log,
         "current_vulnerabilities": derived.current_vulnerabilities(lake),
         "current_fixes": derived.current_fixes(lake),
         "alias_groups": derived.alias_groups(lake),

@@ -229,6 +229,16 @@ class _Rows:
     def package(self) -> Record:
         return {"ecosystem": self.pick(ECOSYSTEMS), "package_name": self.hot("hot", NAMES)}
 
+    def commit(self, place: int) -> Record:
+        """Range events name versions, so those serve as commits too."""
+        return {
+            "commit_id": VERSIONS[place],
+            "repository": REPOSITORIES[0] if place % 7 else "",
+            "parents": self.some(lambda: self.pick(VERSIONS[max(place - 4, 0) : place])),
+            "tags": self.some(lambda: self.pick(VERSIONS[-6:]), 1),
+            "committed_at": self.pick([None, datetime(1960, 1, 1), datetime(2020, 1, 1), datetime(2020, 1, 2)]),
+        }
+
     def request(self, request_id: int) -> Record:
         near_names = ["hto", "ho", "hotter", "%", "_", "net", "n" * 69 + "x", "xx" + "n" * 70, "\U0001f601x", "né"]
         kind, terms = self.pick([("advisory", [*IDS, "alias-3 ", "A", "É"]), ("package", [*NAMES, *near_names])])
@@ -264,4 +274,6 @@ def awkward_datasets(seed: int = 1) -> dict[str, list[Record]]:
         "fixed_versions": with_retries(fixes),
         "lookup_requests": requests + requests[:20],
         "package_inventory": installs,
+        "system_inventory": installs[::2],
+        "commit_log": [draw.commit(place) for place in range(1, len(VERSIONS) - 2)],
     }

@@ -40,6 +40,7 @@ _ENTRY = pa.struct(
 )
 _DESCRIBED = {**_texts("summary", "details"), "aliases": _TEXTS, **_texts("modified", "published")}
 _FILES = {"path": pa.string(), "landed_at": _TIME, "value": pa.string()}
+_INVENTORY = {"service_id": pa.int64(), **_texts("ecosystem", "package_name", "installed_version")}
 _COLUMNS = {
     "raw_archives": {"path": pa.string(), "landed_at": _TIME, "content": pa.binary()},
     "raw_files": _FILES,
@@ -64,7 +65,9 @@ _COLUMNS = {
         "vulnerability_id", "package_name", "ecosystem", "fixed_version", "introduced_version", "year", "month", "day"
     ),
     "lookup_requests": {"request_id": pa.int64(), "requested_at": _TIME, **_texts("kind", "term")},
-    "package_inventory": {"service_id": pa.int64(), **_texts("ecosystem", "package_name", "installed_version")},
+    "package_inventory": _INVENTORY,
+    "system_inventory": _INVENTORY,
+    "commit_log": {**_texts("commit_id", "repository"), "parents": _TEXTS, "tags": _TEXTS, "committed_at": _TIME},
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -24,12 +26,12 @@ def lose_executor_data(spark: SparkSession) -> int:
     "brute_force", [documents.scheduled_daily_run, documents.stream_new_revisions, advisories.alias_group_changes]
 )
 def test_lost_data_is_computed_again(spark, awkward_dir, monkeypatch, brute_force):
-    lost, write = [], DataFrameWriter.parquet
+    lost = []
 
-    def write_after_a_loss(writer: DataFrameWriter, path: str) -> None:
-        lost.append(lose_executor_data(spark))
-        write(writer, path)
+    def after_a_loss(write: Callable[..., None]) -> Callable[..., None]:
+        return lambda *arguments: lost.append(lose_executor_data(spark)) or write(*arguments)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, after_a_loss(getattr(DataFrameWriter, method)))
     assert_rows(QUERIES[brute_force.__name__](spark, awkward_dir), brute_force(awkward_dir))
     assert any(lost)

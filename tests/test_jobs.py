@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
+from zipfile import ZIP_STORED
 
 from pyspark.sql import DataFrame
 
 from flawlake.jobs import derived, intake, maintenance, publish
 from flawlake.run_date import RunDate
 from flawlake.schema import DAY
+from flawlake.session import scoped_settings
 from flawlake.sources.datasets import read_dataset
 from flawlake.sources.folders import locate
+from flawlake.sources.keyed_tables import ROWS_PER_BUCKET_SETTING
 from flawlake.sources.lake import Lake
 from flawlake.sources.tables import Table
 from tests.awkward import archive, document
-from tests.rows import assert_rows, data_files, frame
+from tests.rows import assert_rows, data_files, frame, write_files
 from tests.stops import on_table, stopped_at
 
 TODAY, YESTERDAY = RunDate.of(2025, 2, 28), RunDate.of(2025, 2, 27)
@@ -56,6 +59,57 @@ def test_the_gate_routes_each_document_and_a_rerun_overwrites_by_name(lake):
     assert_rows(lake.outcomes.read().select("status"), [("valid",)] * 2)
 
 
+def test_gating_one_source_keeps_the_quarantine_and_log_of_the_others(lake):
+    intake.run_gate(lake, located(lake, RAW), TODAY)
+    before = [table.read().collect() for table in (lake.quarantine, lake.outcomes)]
+    intake.run_gate(lake, located(lake, RAW).where("source = 'Go'"), TODAY)
+    for table, rows in zip((lake.quarantine, lake.outcomes), before, strict=True):
+        assert_rows(table.read(), rows)
+
+
+def test_a_checked_zone_logs_each_cause_and_a_rerun_replaces_its_own_folder(lake, tmp_path):
+    sound = archive([("a.json", "checked text")], ZIP_STORED)
+    contents = {
+        "readable.zip": sound,
+        "empty.zip": b"",
+        "not_zip.zip": b"<html>",
+        "broken_zip.zip": sound[:-30],
+        "bad_member.zip": sound.replace(b"checked", b"altered"),
+        "empty.json": "",
+        "not_utf8.json": b"\xff",
+        "bad_json.json": "{",
+        "not_object.json": "[]",
+        "bad_modified.json": document(modified=None),
+        "missing_fields.json": document(without="aliases"),
+        "skipped.json": "{}",
+        "valid.json": document(),
+    }
+    files = {f"{source}/2025/02/28/{name}": content for source in ("Go", "Hex") for name, content in contents.items()}
+    intake.check_zone(lake, write_files(tmp_path / "first", files))
+    intake.check_zone(lake, write_files(tmp_path / "second", {"Go/2025/02/28/readable.zip": sound}), TODAY)
+
+    log = lake.intake_log.read().collect()
+    expected = [("Go", "readable.zip", "readable"), *(("Hex", name, name.partition(".")[0]) for name in contents)]
+    assert_rows([(row.source, row.file, row.outcome) for row in log], expected)
+    reasons = {row.file: row.reason for row in log if row.reason}
+    assert set(contents) - set(reasons) == {"readable.zip", "skipped.json", "valid.json"}
+    assert "CRC" in reasons["bad_member.zip"] and "<html>" in reasons["not_zip.zip"]
+    assert "aliases" in reasons["missing_fields.json"]
+    rejected = [("Hex", name, reason) for name, reason in reasons.items() if name.endswith(".json")]
+    assert_rows(lake.quarantine.read().select("source", "file", "reason"), rejected)
+
+
+def test_deep_nesting_and_long_numbers_pass_the_gate_and_the_build(lake):
+    texts = {}
+    for name, value in {"deep": "[" * 5000 + "]" * 5000, "long": "1" * 5000}.items():
+        for lacking in ("", "aliases"):
+            members = document(id=name, aliases=None, without=lacking)[1:]
+            texts[f"Go/2025/02/28/{name}{lacking}.json"] = f'{{"extra": {value}, {members}'
+    publish.backfill(lake, located(lake, texts))
+    assert_published(lake, ("deep", "28"), ("long", "28"))
+    assert_rows(lake.quarantine.read().select("reason"), [("Missing keys: aliases",)] * 2)
+
+
 def test_the_audit_of_a_date_is_replaced(lake):
     intake.run_gate(lake, located(lake, RAW))
     intake.write_audit(lake, lake.outcomes.read())
@@ -152,8 +206,10 @@ def test_merging_the_same_records_again_rewrites_nothing(spark, lake, awkward_di
 
     def merge() -> list[set]:
         derived.merge_revisions(lake, advisories)
-        changes = derived.sync_fixes(lake, advisories)
-        assert_rows(tables[1].read(), changes.where("change != 'deleted'").drop("change").collect())
+        before = set(tables[1].read().collect())
+        changes = derived.sync_fixes(lake, advisories).collect()
+        assert all((fix[:-1] in before) == (fix.change == "deleted") for fix in changes)
+        assert_rows(tables[1].read(), before ^ {fix[:-1] for fix in changes})
         derived.extend_alias_groups(lake, advisories)
         return [data_files(table.path) for table in tables]
 
@@ -174,3 +230,45 @@ def test_derived_tables_do_not_depend_on_the_order_of_days(lake):
     records = read_dataset(lake.spark, lake.root, "advisories")
     assert_rows(records.select("id", "withdrawn"), [("B", None), ("B", "now"), (None, None)])
     assert records.select("record_id").distinct().count() == 3
+
+
+def test_deriving_a_day_again_changes_no_table_and_files_keep_their_numbers(lake):
+    texts = {f"Go/2025/02/28/{name}.json": document(id=name) for name in ("b", "c", None)}
+
+    def derive(documents: DataFrame) -> dict[str, list]:
+        derived.refresh(lake, documents)
+        names = ("advisories", "current_vulnerabilities", "current_fixes", "alias_groups", "unusable_records")
+        return {name: sorted(lake.spark.read.parquet(f"{lake.root}/{name}").collect(), key=repr) for name in names}
+
+    first = derive(located(lake, texts))
+    assert derive(located(lake, texts).repartition(5)) == first and len(first["unusable_records"]) == 1
+    derived.store_advisory_records(lake, located(lake, {"Go/2025/02/28/a.json": document(id="a"), **texts}))
+    numbers = dict(lake.advisories.read().select("record_id", "id").collect())
+    assert len(numbers) == 4 and all(numbers[row.record_id] == row.id for row in first["advisories"])
+
+
+def test_a_small_batch_reads_and_rewrites_a_small_share_of_large_tables(spark, lake, monkeypatch):
+    stored = [
+        {"vulnerability_id": f"ADV-{number}", "modified": "2025-01-01T00:00:00Z", "fixed_version": "1", "day": "01"}
+        for number in range(2000)
+    ]
+    record = {"record_id": 1, "load_date": date(2025, 2, 1), "id": "ADV-7", "modified": "2025-02-01T00:00:00Z"}
+    arrived = frame(spark, "advisories", [{**record, "aliases": ["NEW-1"]}])
+    tables = derived.current_vulnerabilities(lake), derived.current_fixes(lake), derived.alias_groups(lake)
+    opened, read = set(), Table._read
+
+    def watched(table: Table, scope, *rest) -> DataFrame:
+        opened.update(read(table, scope, *rest).inputFiles())
+        return read(table, scope, *rest)
+
+    with scoped_settings(spark, {ROWS_PER_BUCKET_SETTING: "50"}):
+        derived.seed_current_vulnerabilities(lake, frame(spark, "vulnerabilities", stored))
+        derived.seed_current_fixes(lake, frame(spark, "fixed_versions", stored))
+        derived.seed_alias_groups(lake, frame(spark, "vulnerabilities", stored))
+        before = [data_files(table.path) for table in tables]
+        monkeypatch.setattr(Table, "_read", watched)
+        for update in (derived.merge_revisions, derived.sync_fixes, derived.extend_alias_groups):
+            update(lake, arrived)
+    assert min(map(len, before)) >= 40 and len(opened) <= 8
+    assert [len(data_files(table.path) - files) for table, files in zip(tables, before, strict=True)] == [1, 1, 1]
+    assert [table.read().count() for table in tables] == [2000, 1999, 2001]

@@ -7,8 +7,10 @@ import pytest
 from flawlake.operators import flatten, gate, parsing
 from flawlake.plans.catalog import QUERIES
 from flawlake.session import scoped_settings
+from flawlake.sources.archives import unpack_once
 from flawlake.sources.datasets import read_dataset
-from flawlake.sources.folders import raw_documents
+from flawlake.sources.folders import locate, raw_documents
+from flawlake.sources.scratch import materialize
 from tests.rows import physical_plan
 
 
@@ -60,3 +62,11 @@ def test_raw_text_becomes_fix_rows_in_one_stage_inside_the_jvm(spark, sample_dir
     valid = gate.judge(raw_documents(read_dataset(spark, sample_dir, "raw_files"))).where("status = 'valid'")
     plan = physical_plan(flatten.fixed_version_rows(parsing.parse_records(valid)))
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_repeated_member_names_are_settled_without_shuffling_any_text(spark, sample_dir, monkeypatch):
+    members = locate(unpack_once(read_dataset(spark, sample_dir, "raw_archives")), "raw")
+    steps = []
+    monkeypatch.setattr(gate, "materialize", lambda rows, label: steps.append(rows) or materialize(rows, label))
+    assert "hashpartitioning" not in physical_plan(gate.archived_documents(members))
+    assert steps and not [rows for rows in steps if "value#" in physical_plan(rows)]
