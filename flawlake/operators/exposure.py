@@ -18,12 +18,14 @@ from flawlake.functions.records import (
     is_named,
     package_columns,
     severity_label,
+    vector_ratings,
 )
 from flawlake.functions.versions import ECOSYSTEM_ORDERS, ordered_key, semver_key, version_order
 from flawlake.operators.coverage import ADVISORY_COUNTS, coverage, with_counts, with_extent
 from flawlake.operators.revisions import live_records
 from flawlake.operators.scans import running
 from flawlake.schema import ID, PACKAGE
+from flawlake.sources.scratch import materialize
 
 INSTALL = (*PACKAGE, "installed_version")
 
@@ -33,29 +35,46 @@ def semver_exposure(advisories: DataFrame, inventory: DataFrame) -> DataFrame:
 
     Both counts are null for a version that is not strict SemVer.
     """
-    return _exposure(advisories, inventory, "SEMVER", semver_key(F.col("version")))
+    sort_key = semver_key(F.col("version"))
+    live = _intervals(_live_ranges(advisories, "SEMVER"), sort_key)
+    return with_counts(_installs(inventory, sort_key), live, PACKAGE)
 
 
 def ecosystem_exposure(
     advisories: DataFrame, inventory: DataFrame, orders: Mapping[str, str] = ECOSYSTEM_ORDERS
 ) -> DataFrame:
-    """Like ``semver_exposure`` for ECOSYSTEM ranges, in the ``version_order`` of each install's ecosystem."""
+    """Like ``semver_exposure`` for ECOSYSTEM ranges, in the ``version_order`` of each install's ecosystem.
+
+    A bound that is not valid in that order could lie anywhere. The advisories that contain an install
+    only if it lies far enough are its ``undecided_count``.
+    """
     order = version_order(F.col("ecosystem"), orders)
-    exposure = _exposure(advisories, inventory, "ECOSYSTEM", ordered_key(order, F.col("version")))
-    return exposure.withColumn("version_order", order)
+    sort_key = ordered_key(order, F.col("version"))
+    widened = _intervals(_live_ranges(advisories, "ECOSYSTEM"), sort_key).withColumns(
+        {"is_certain": F.col("is_placed"), "is_placed": F.lit(True), "start": F.coalesce("start", F.lit(""))}
+    )
+    counts = {**{name: f"is_certain AND {holds}" for name, holds in ADVISORY_COUNTS.items()}, "possible": "true"}
+    exposure = with_counts(_installs(inventory, sort_key), widened, PACKAGE, counts)
+    undecided = F.col("possible") - F.col("advisory_count")
+    return exposure.withColumns({"version_order": order, "undecided_count": undecided}).drop("possible")
 
 
 def findings_by_severity(advisories: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per service, the findings of ``semver_exposure`` by the severity that their advisories state.
+    """Per service, the findings of ``semver_exposure`` by their advisories' label, or else their vectors' rating.
 
-    ``unchecked_installs`` have no strict SemVer version, so nothing is known about them.
+    A vector that scores 0 counts as low. ``unchecked_installs`` have no strict SemVer version, so nothing
+    is known about them.
     """
     counts = {
         **{f"{label.lower()}_findings": f"label = '{label}'" for label in reversed(SEVERITY_LABELS)},
         "unrated_findings": "label IS NULL",
         "fixable_findings": ADVISORY_COUNTS["fixable_count"],
     }
-    installs = _exposure(advisories, inventory, "SEMVER", semver_key(F.col("version")), counts)
+    sort_key = semver_key(F.col("version"))
+    live = live_records(advisories, _ranges_of_type("SEMVER"), "severity", severity_label().alias("stated"))
+    rated = with_costly_column(live, "label", F.coalesce("stated", *vector_ratings())).replace("NONE", "LOW", ["label"])
+    ranges = rated.select(ID, "label", F.inline("ranges"))
+    installs = with_counts(_installs(inventory, sort_key), _intervals(ranges, sort_key), PACKAGE, counts)
     return installs.groupBy("service_id").agg(
         F.count("*").alias("installs"),
         F.count_if(F.col("fixable_findings").isNull()).alias("unchecked_installs"),
@@ -95,19 +114,10 @@ def lowest_safe_versions(advisories: DataFrame, inventory: DataFrame) -> DataFra
     return affected.select(*INSTALL, F.col("safe.fix").alias("safe_version"), "services")
 
 
-def _exposure(
-    advisories: DataFrame,
-    inventory: DataFrame,
-    range_type: str,
-    sort_key: Column,
-    counts: Mapping[str, str] = ADVISORY_COUNTS,
-) -> DataFrame:
-    live = _intervals(_live_ranges(advisories, range_type), sort_key)
-    return with_counts(_installs(inventory, sort_key), live, PACKAGE, counts)
-
-
 def _installs(inventory: DataFrame, sort_key: Column) -> DataFrame:
-    return _placed(inventory.select("service_id", *INSTALL).distinct(), "installed_version", sort_key)
+    """The distinct installs with their position. They are written out, since the sweep reads them three times."""
+    installs = inventory.select("service_id", *INSTALL).distinct()
+    return materialize(_placed(installs, "installed_version", sort_key), "installs")
 
 
 def _placed(rows: DataFrame, version: str, sort_key: Column, name: str = "position") -> DataFrame:
@@ -116,8 +126,11 @@ def _placed(rows: DataFrame, version: str, sort_key: Column, name: str = "positi
 
 
 def _live_ranges(advisories: DataFrame, range_type: str) -> DataFrame:
-    """The ``events`` of the live advisories' ranges of a type, with their package and severity ``label``."""
+    """The ``events`` of the live advisories' ranges of a type, with their package."""
+    return live_records(advisories, _ranges_of_type(range_type)).select(ID, F.inline("ranges"))
+
 
+def _ranges_of_type(range_type: str) -> Column:
     def ranges_of(entry: Column) -> Column:
         chosen = F.filter(entry["ranges"], lambda version_range: version_range["type"] == range_type)
         named = F.transform(
@@ -125,8 +138,7 @@ def _live_ranges(advisories: DataFrame, range_type: str) -> DataFrame:
         )
         return F.when(is_named(entry["package"]), named)
 
-    ranges = concat_lists(F.transform(entries("package", "ranges"), ranges_of)).alias("ranges")
-    return live_records(advisories, ranges, severity_label().alias("label")).select(ID, "label", F.inline("ranges"))
+    return concat_lists(F.transform(entries("package", "ranges"), ranges_of)).alias("ranges")
 
 
 def _intervals(ranges: DataFrame, sort_key: Column) -> DataFrame:

@@ -195,15 +195,12 @@ def weakness_trends(data_dir: str) -> list[tuple]:
     ]
 
 
-def severity_disagreements(data_dir: str) -> Iterator[tuple]:
-    computed = {name: rated for name, _, _, rated in cvss3_base_scores(data_dir)}
+def disputed_ratings(data_dir: str, ratings_by_record: dict[int, list[str]]) -> Iterator[tuple]:
     for group, records in flaws(data_dir).items():
         givers = defaultdict(list)
         for record in records:
-            label = specific(record, "severity").upper()
-            for given in (label if label != "NONE" else None, computed.get(record["id"])):
-                if given in RATINGS and record["withdrawn"] is None:
-                    givers[given].append(record["id"])
+            for given in ratings_by_record[record["record_id"]] if record["withdrawn"] is None else ():
+                givers[given].append(record["id"])
         if len(givers) > 1:
             lowest, *_, highest = sorted(givers, key=RATINGS.index)
             yield group, lowest, min(givers[lowest]), highest, min(givers[highest])

@@ -23,7 +23,8 @@ WITH_SQL = [name for name in QUERIES if has_equivalent_sql(name)]
 # These have no single right answer, or are compared with published values, in tests of their own.
 CHECKED_ELSEWHERE = {
     "advisory_topics", "approx_heavy_packages", "approx_monthly_distincts", "approx_update_age",
-    "cvss4_base_scores", "predict_severity", "predict_weakness",
+    "cvss4_base_scores", "predict_severity", "predict_weakness", "service_findings_by_severity",
+    "severity_disagreements",
 }
 
 Results = Callable[[str, str], list[Row]]

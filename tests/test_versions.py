@@ -10,9 +10,21 @@ import pytest
 from packaging.version import Version
 from pyspark.sql import functions as F
 
-from flawlake.functions.versions import dotted_key, dpkg_key, just_above, pep440_key, rpm_key, semver_key, version_order
+from flawlake.functions.versions import (
+    apk_key,
+    dotted_key,
+    dpkg_key,
+    gem_key,
+    just_above,
+    maven_key,
+    pep440_key,
+    rpm_key,
+    semver_key,
+    version_order,
+)
+from flawlake.operators.exposure import ecosystem_exposure
 from tests.brute_force.versions import dotted, dpkg, rpm
-from tests.rows import evaluate
+from tests.rows import assert_rows, evaluate, frame
 
 HUGE = "9" * 25
 PRE_RELEASES = ["", "-0", "-2", "-10", "-1a", "-A", "-a", "-a-", "-a.1", "-a.b", "-ab", "-rc.2", "-rc.10", f"-{HUGE}"]
@@ -73,6 +85,57 @@ def test_keys_follow_the_scheme(spark, sort_key, order, versions):
     assert sorted({"", *keys, *above})[1::2] == sorted(set(keys))
 
 
+@pytest.mark.parametrize(
+    ("sort_key", "chain"),
+    [
+        (
+            maven_key,
+            "0.9 < 1-alpha < 1-a1 = 1.0-alpha-1 < 1-beta9 < 1-beta10 = 1.0.0.Beta10 < 1-M2 < 1-rc = 1.CR < 1-rc1 "
+            "< 1-SNAPSHOT < 1 = 1.0 = 1.0.0.RELEASE = 1-ga = 1.Final < 1-sp < 1-sp1 < 1-android < 1-jre = 1.jre "
+            "< 1-1 = 1-ga-1 < 1-2 < 1.0.1 < 1.1-rc1 < 1.1 < 1.10 < 2",
+        ),
+        (
+            gem_key,
+            "0.9 < 1.A < 1.a.b < 1.a.0.b < 1.a = 1.0.a = 1.0.a.0 < 1.a.0.1 < 1.a1 < 1.ab < 1.0-rc1 = 1.pre.rc.1 "
+            "< 1.0.0.rc2 < 1.0.0.rc10 < 1 = 1.0.0 < 1.0.0.1 < 1.0.1 < 1.9 < 1.10",
+        ),
+        (
+            apk_key,
+            "0.9 < 1.0_alpha < 1.0_alpha2 < 1.0_beta < 1.0_pre < 1.0_rc9 < 1.0_rc10 < 1.0 < 1.0-r1 < 1.0-r10 "
+            "< 1.0_git20200101 < 1.0_p1 < 1.0_p1-r1 < 1.0_p2 < 1.0a < 1.0b < 1.0.0 < 1.0.1 < 1.01 < 1.1 < 1.9 < 1.10",
+        ),
+    ],
+    ids=["maven", "gem", "apk"],
+)
+def test_keys_follow_a_chain_written_by_hand(spark, sort_key, chain):
+    expected = [set(equals.split(" = ")) for equals in chain.split(" < ")]
+    versions = sorted(set().union(*expected))
+    *keys, unknown = evaluate(spark, sort_key(F.col("x")), [*versions, "latest"])
+    assert ranked(versions, dict(zip(versions, keys, strict=True)).get) == expected and unknown is None
+
+
+def test_installs_are_matched_in_their_own_order_and_a_bad_bound_leaves_them_undecided(spark):
+    cases = {
+        ("Maven", "a", "5.2.19"): ("0", "5.2.20.RELEASE", 1, 0),
+        ("Maven", "b", "2.0-beta9"): ("0", "2.0-beta10", 1, 0),
+        ("RubyGems", "c", "6.1.0"): ("0", "7.0.0.rc2", 1, 0),
+        ("Alpine:v3.18", "d", "9.1-r0"): ("0", "9.3_p2-r0", 1, 0),
+        ("PyPI", "e", "2.0"): ("1.0", "next week", 0, 1),
+        ("PyPI", "f", "0.5"): ("1.0", "next week", 0, 0),
+    }
+    entries = [
+        {
+            "package": {"ecosystem": ecosystem, "name": name},
+            "ranges": [{"type": "ECOSYSTEM", "events": [{"introduced": introduced}, {"fixed": fixed}]}],
+        }
+        for (ecosystem, name, _), (introduced, fixed, *_) in cases.items()
+    ]
+    advisories = frame(spark, "advisories", [{"record_id": 1, "id": "ADV-1", "affected": entries}])
+    found = ecosystem_exposure(advisories, frame(spark, "package_inventory", [(1, *install) for install in cases]))
+    expected = [(name, *case[2:]) for (_, name, _), case in cases.items()]
+    assert_rows(found.select("package_name", "advisory_count", "undecided_count"), expected)
+
+
 def test_semver_is_strict(spark):
     texts = [None, "", "0", "1.2", "v1.2.3", "01.2.3", "1.2.3.4", "1.2.3-01", "1.2.3-", "1.2.3+", " 1.2.3", "1.2.3\n"]
     assert set(evaluate(spark, semver_key(F.col("x")), texts)) == {None}
