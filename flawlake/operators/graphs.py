@@ -6,13 +6,33 @@ partial aggregate, each step first draws what it can from every batch of links,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.frames import skew_join
+from flawlake.frames import skew_join, union_all
 from flawlake.operators import link_batches
+from flawlake.session import scoped_defaults
 from flawlake.sources.scratch import Workspace, materialize
 
+# So many links take about 100 MB in a Python worker.
+_LARGE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100000"}
+
+
+class Rule(NamedTuple):
+    """What a node makes of the values that reach it: one by one inside a task, and as an aggregate across tasks."""
+
+    receive: Callable[[tuple | None, tuple], tuple]
+    combine: Callable[[Column], Column]
+
+
+LEAST = Rule(link_batches.least, F.min)
+NEAREST = Rule(link_batches.nearest, F.min)
+ALL_BITS = Rule(link_batches.all_bits, lambda value: F.struct(F.bit_or(value["bits"]).alias("bits")))
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each node that has a link to another, with its ``component``: one member that stands for it.
@@ -32,28 +52,45 @@ def connected_components(links: DataFrame) -> DataFrame:
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that is connected to an origin, with the fewest ``hops`` and the least such ``origin``.
 
-    Ways are improved until none gets shorter. The links are sorted so that nodes which the contraction
-    merged early lie together, and a pass follows a way as far as it stays in one batch. So the number
-    of passes depends on how often a way changes its batch, and not on its length.
+    Nodes that the contraction merges early are near each other, so that gives the links their places.
     """
     with Workspace(links.sparkSession, "search") as work:
         links, _ = work.keep(_each_once(links))
-        placed, _ = work.keep(skew_join(_both_ways(links), _places(_contract(links, work)), ["node"]))
-        starts = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-        ways, improved = work.keep(starts.dropna().distinct())
-        while improved:
+        placed = skew_join(_both_ways(links), _places(_contract(links, work)), ["node"])
+        start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"))
+        starts = origins.select("node").dropna().distinct().withColumn("value", start)
+        return pass_on(placed, starts, NEAREST).select("node", "value.*")
+
+
+def pass_on(links: DataFrame, values: DataFrame, rule: Rule, graph: Sequence[str] = ()) -> DataFrame:
+    """Pass the struct ``value`` of each ``node`` to its ``peer``, and on from there, until no value changes.
+
+    The columns in ``graph`` tell separate graphs apart. Links are sorted by their ``place``, and a pass
+    follows them as far as they stay in one batch. So if near links have near places, the number of
+    passes depends on how often a way changes its batch, and not on its length. A graph drops out with
+    the first pass that changes nothing in it.
+    """
+    node, spark = [*graph, "node"], links.sparkSession
+    improve = partial(link_batches.better_values, receive=rule.receive)
+    with Workspace(spark, "passing") as work, scoped_defaults(spark, _LARGE_BATCHES):
+        links, _ = work.keep(links)
+        values, changed = work.keep(values.select(*node, "value", F.lit(True).alias("is_new")))
+        while changed:
+            known = values.drop("is_new")
+            changed_graphs = values.where("is_new").select(*graph).distinct()
+            unsettled = skew_join(links, changed_graphs, graph, "left_semi") if graph else links
             offered = (
-                skew_join(placed, ways, ["node"], "left")
-                .repartitionByRange("place", "node", "peer")
-                .sortWithinPartitions("place", "node")
-                .select("node", "peer", "hops", "origin")
-                .mapInArrow(link_batches.shorter_ways, "node string, hops int, origin string")
+                skew_join(unsettled, known, node, "left")
+                .repartitionByRange(*graph, "place", "node", "peer")
+                .sortWithinPartitions(*graph, "place", "node")
+                .select(*node, "peer", "value")
+                .mapInArrow(improve, known.schema)
             )
-            both = ways.withColumn("is_new", F.lit(False)).union(offered.withColumn("is_new", F.lit(True)))
-            best = both.groupBy("node").agg(F.min(F.struct("hops", "origin", "is_new")).alias("way"))
-            ways, improved = work.keep(best.select("node", "way.*"), counting=F.col("is_new"))
-            ways = ways.drop("is_new")
-        return materialize(ways, "distances")
+            best = union_all([known.withColumn("old", F.col("value")), offered]).groupBy(*node)
+            best = best.agg(*[rule.combine(F.col(name)).alias(name) for name in ("value", "old")])
+            is_new = ~F.col("value").eqNullSafe(F.col("old"))
+            values, changed = work.keep(best.select(*node, "value", is_new.alias("is_new")), counting=F.col("is_new"))
+        return materialize(values.drop("is_new"), "passed")
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -77,7 +114,8 @@ def _places(merges: list[DataFrame]) -> DataFrame:
     places = merges[-1].select("node", F.array("component").alias("place"))
     for merged in reversed(merges[:-1]):
         joined = skew_join(merged, places.toDF("component", "place"), ["component"], "left")
-        places = joined.select("node", F.array_append(F.coalesce("place", F.array()), F.col("component")).alias("place"))
+        place = F.array_append(F.coalesce("place", F.array()), F.col("component"))
+        places = joined.select("node", place.alias("place"))
     return places
 
 

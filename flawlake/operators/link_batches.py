@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,25 +40,43 @@ def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return roots
 
 
-def shorter_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From directed links ``(node, peer, hops, origin)`` to the ways ``(node, hops, origin)`` that they open.
+def least(known: tuple | None, passed: tuple) -> tuple:
+    """The lesser of two values."""
+    return min(known or passed, passed)
 
-    ``hops`` and ``origin`` are the best way known to ``node``, or null. Ways are followed over all
-    links of the batch, and only those are given out that beat what the batch knows.
+
+def nearest(known: tuple | None, passed: tuple) -> tuple:
+    """The lesser of two values that start with a number of hops, of which the passed one has made another."""
+    return least(known, (passed[0] + 1, *passed[1:]))
+
+
+def all_bits(known: tuple | None, passed: tuple) -> tuple:
+    """The bits that are set in either of two values."""
+    return ((known or passed)[0] | passed[0],)
+
+
+def better_values(
+    batches: Iterable[pa.RecordBatch], receive: Callable[[tuple | None, tuple], tuple]
+) -> Iterator[pa.RecordBatch]:
+    """From directed links ``(graph..., node, peer, value)`` to the ``(graph..., node, value)`` that they improve.
+
+    ``value`` is the best known for ``node``, or null. It is passed over all links of the batch until nothing changes.
     """
     for batch in batches:
-        peers, known = defaultdict(list), {}
-        for node, peer, hops, origin in zip(*batch.to_pydict().values(), strict=True):
-            peers[node].append(peer)
-            if hops is not None:
-                known[node] = hops, origin
-        queue, better = sorted((*way, node) for node, way in known.items()), {}
+        peers, known, better = defaultdict(list), {}, {}
+        fields = zip(*(field.to_pylist() for field in batch["value"].flatten()), strict=True)
+        ends = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns[:-1])
+        for *graph, node, peer, value in zip(*ends, fields, strict=True):
+            peers[*graph, node].append((*graph, peer))
+            if value[0] is not None:
+                known[*graph, node] = value
+        queue = sorted((value, node) for node, value in known.items())
         while queue:
-            hops, origin, node = heapq.heappop(queue)
-            for peer in peers.pop(node, ()):
-                if peer not in known or (hops + 1, origin) < known[peer]:
-                    known[peer] = better[peer] = hops + 1, origin
-                    heapq.heappush(queue, (hops + 1, origin, peer))
+            value, node = heapq.heappop(queue)
+            for peer in peers.get(node, ()) if value == known[node] else ():
+                if (received := receive(known.get(peer), value)) != known.get(peer):
+                    known[peer] = better[peer] = received
+                    heapq.heappush(queue, (received, peer))
         if better:
-            columns = [list(better), *zip(*better.values(), strict=True)]
+            columns = [*zip(*better, strict=True), list(better.values())]
             yield pa.record_batch(columns, schema=batch.drop_columns("peer").schema)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
 from typing import Any, NamedTuple
 
 from tests.brute_force.advisories import last_records
@@ -30,18 +31,24 @@ class Interval(NamedTuple):
             return position < place(self.end)
         return self.end is None or position <= place(self.end)
 
+    def may_contain(self, position: Any, place: Place) -> bool:
+        widest = self._replace(introduced=self.introduced if place(self.introduced) else "0")
+        return (widest if place(self.end) else widest._replace(end=None, end_kind="open")).contains(position, place)
 
-def intervals_of(advisory: str, version_range: Record) -> Iterator[Interval]:
+
+def intervals_of(advisory: str, version_range: Record) -> Iterator[tuple[Interval, set[str]]]:
+    """Each interval, with all the fixes that its range names from there on."""
     spans: list[list[Record]] = []
     for event in objects_in(version_range, "events"):
         if event.get("introduced") is not None:
             spans.append([])
         if spans:
             spans[-1].append(event)
-    for span in spans:
+    for number, span in enumerate(spans):
         ends = [(event.get(kind), kind) for kind in ("fixed", "last_affected") for event in span]
         end = next((end for end in ends if end[0] is not None), (None, "open"))
-        yield Interval(advisory, span[0]["introduced"], *end)
+        fixes = {event.get("fixed") for later in spans[number:] for event in later} - {None}
+        yield Interval(advisory, span[0]["introduced"], *end), fixes
 
 
 def _live_entries(data_dir: str) -> list[tuple[str, Record]]:
@@ -50,83 +57,140 @@ def _live_entries(data_dir: str) -> list[tuple[str, Record]]:
 
 
 def _counts(intervals: list[Interval], position: Any, place: Place) -> tuple:
-    if position is None:
-        return None, None
     covering = [interval for interval in intervals if interval.contains(position, place)]
     fixable = [interval for interval in covering if interval.end_kind == "fixed"]
     return tuple(len({interval.advisory for interval in found}) for found in (covering, fixable))
 
 
-def native_range_exposure(data_dir: str) -> Iterator[tuple]:
+def native_range_exposure(data_dir: str, inventory: str = "package_inventory") -> Iterator[tuple]:
     packages = defaultdict(list)
     for advisory, entry in _live_entries(data_dir):
         package = entry.get("package") or {}
         for version_range in objects_in(entry, "ranges"):
             if version_range.get("type") == "ECOSYSTEM" and None not in (package.get("ecosystem"), package.get("name")):
-                packages[package["ecosystem"], package["name"]] += intervals_of(advisory, version_range)
-    for install in {tuple(row.values()) for row in read_rows(data_dir, "package_inventory")}:
+                packages[package["ecosystem"], package["name"]] += dict(intervals_of(advisory, version_range))
+    for install in {tuple(row.values()) for row in read_rows(data_dir, inventory)}:
         _, ecosystem, name, version = install
-        if ecosystem is None:
-            yield *install, None, None, None
+        place = dpkg if ":" in (ecosystem or "") else dotted
+        if ecosystem is None or place(version) is None:
+            yield *install, None, None, None if ecosystem is None else place.__name__, None
         else:
-            place = dpkg if ":" in ecosystem else dotted
-            yield *install, *_counts(packages[ecosystem, name], place(version), place), place.__name__
+            intervals = packages[ecosystem, name]
+            counts = _counts(intervals, place(version), place)
+            possible = {interval.advisory for interval in intervals if interval.may_contain(place(version), place)}
+            yield *install, *counts, place.__name__, len(possible) - counts[0]
 
 
-class Repository:
-    """What the advisories say about one repository. A position is a tag's version and whether it is just after it."""
+def system_package_exposure(data_dir: str) -> Iterator[tuple]:
+    return native_range_exposure(data_dir, "system_inventory")
 
-    def __init__(self) -> None:
-        self.intervals: list[Interval] = []
-        self.tags: dict[str, Any] = {}
-        self._not_before, self._not_after = defaultdict(list), defaultdict(list)
-
-    def add(self, intervals: list[Interval], tags: list[str]) -> None:
-        self.intervals += intervals
-        self.tags |= {tag: dotted(tag) and (dotted(tag), False) for tag in tags if intervals}
-        if len(intervals) == 1 and (held := sorted(filter(None, map(dotted, tags)))):
-            if intervals[0].introduced != "0":
-                self._not_after[intervals[0].introduced].append((held[0], False))
-            self._not_before[intervals[0].end].append((held[-1], intervals[0].end_kind == "fixed"))
-
-    def place(self, commit: str | None) -> Any:
-        earliest, latest = max(self._not_before[commit], default=None), min(self._not_after[commit], default=None)
-        return None if not commit or (earliest and latest and earliest > latest) else latest or earliest
-
-    def refs(self) -> list[tuple]:
-        commits = {interval.introduced for interval in self.intervals} - {"0"}
-        commits |= {interval.end for interval in self.intervals}
-        return [
-            *((position, tag, "tag") for tag, position in self.tags.items()),
-            *((self.place(commit), commit, "commit") for commit in filter(None, commits)),
-        ]
-
-
-def _repositories(data_dir: str) -> dict[str, Repository]:
-    repositories = defaultdict(Repository)
+
+def _git_ranges(data_dir: str) -> Iterator[tuple[str, str, Record, set[str]]]:
     for advisory, entry in _live_entries(data_dir):
-        ranges = [found for found in objects_in(entry, "ranges") if found.get("type") == "GIT"]
-        ranges = [found for found in ranges if found["repo"] is not None]
-        for git_range in ranges:
-            tags = [tag for tag in entry["versions"] or [] if tag is not None and len(ranges) == 1]
-            name = git_range["repo"].lower().rstrip("/").removesuffix(".git")
-            repositories[name].add(list(intervals_of(advisory, git_range)), tags)
-    return repositories
+        for found in objects_in(entry, "ranges"):
+            if found.get("type") == "GIT" and found["repo"] is not None:
+                repository = found["repo"].lower().rstrip("/").removesuffix(".git")
+                yield repository, advisory, found, set(filter(None, entry["versions"] or []))
+
+
+def git_intervals(data_dir: str) -> Iterator[tuple[str, Interval, set[str], set[str]]]:
+    """Each interval's repository, the interval, the fixes that end it, and the tags that its entry lists."""
+    for repository, advisory, git_range, tags in _git_ranges(data_dir):
+        for interval, fixes in intervals_of(advisory, git_range):
+            yield repository, interval, fixes, tags
+
+
+class History:
+    """The logged commits of one repository."""
+
+    def __init__(self) -> None:
+        self.commits: dict[str, Record] = {}
+        self.children = defaultdict(set)
+
+    def descendants(self, *commits: str) -> set[str]:
+        found, newest = set(), set(commits) & set(self.commits)
+        while newest:
+            found |= newest
+            newest = {child for commit in newest for child in self.children[commit]} - found
+        return found
+
+    def tags(self, commit: str) -> set[str]:
+        return set(filter(None, self.commits[commit]["tags"] or []))
+
+    def refs(self, commits: Iterable[str]) -> set[tuple[str, str]]:
+        return {ref for commit in commits for ref in _refs([commit], self.tags(commit))}
+
+
+def _refs(commits: Iterable[str | None], tags: Iterable[str]) -> set[tuple[str, str]]:
+    return {*((commit, "commit") for commit in commits if commit), *((tag, "tag") for tag in tags)}
+
+
+def _histories(data_dir: str) -> dict[str, History]:
+    histories = defaultdict(History)
+    for commit in read_rows(data_dir, "commit_log"):
+        history = histories[commit["repository"]]
+        history.commits[commit["commit_id"]] = commit
+        for parent in commit["parents"] or []:
+            history.children[parent].add(commit["commit_id"])
+    return histories
+
+
+class Contents(NamedTuple):
+    interval: Interval
+    is_placed: bool
+    inside: set[tuple[str, str]]
+    named: set[tuple[str, str]]
+
+
+def _contents(data_dir: str, histories: dict[str, History]) -> dict[str, list[Contents]]:
+    ends, listed, found = defaultdict(set), defaultdict(set), defaultdict(list)
+    for repository, interval, fixes, tags in git_intervals(data_dir):
+        ends[repository, interval] |= fixes | {interval.end} - {None}
+        listed[repository, interval] |= tags
+    for (repository, interval), closing in ends.items():
+        history, opening = histories[repository], {interval.introduced} - {"0"}
+        inside = _refs([*opening, interval.end_kind == "last_affected" and interval.end], listed[repository, interval])
+        if is_placed := opening | closing <= set(history.commits):
+            opened = history.descendants(*opening) if opening else set(history.commits)
+            inside |= history.refs(opened - history.descendants(*closing))
+            if interval.end_kind == "last_affected":
+                inside |= history.refs([interval.end])
+        found[repository].append(Contents(interval, is_placed, inside, inside | _refs(closing, [])))
+    return found
 
 
 def commit_range_exposure(data_dir: str) -> Iterator[tuple]:
-    for name, repository in _repositories(data_dir).items():
-        undecided = {interval.advisory for interval in repository.intervals if not interval.is_placed(repository.place)}
-        for position, ref, kind in repository.refs():
-            yield name, ref, kind, *_counts(repository.intervals, position, repository.place), len(undecided)
+    histories = _histories(data_dir)
+    for repository, contents in _contents(data_dir, histories).items():
+        logged = histories[repository].refs(histories[repository].commits)
+        for ref in logged.union(*(content.named for content in contents)):
+            covering = [content.interval for content in contents if ref in content.inside]
+            certain = {interval.advisory for interval in covering}
+            fixable = {interval.advisory for interval in covering if interval.end_kind == "fixed"}
+            possible = {content.interval.advisory for content in contents if not (content.is_placed and ref in logged)}
+            yield repository, *ref, len(certain), len(fixable), len(possible - certain)
 
 
 def commit_range_contents(data_dir: str) -> Iterator[tuple]:
-    for name, repository in _repositories(data_dir).items():
-        placed = sorted(ref for ref in repository.refs() if ref[0])
-        for interval in set(repository.intervals):
-            inside = [(ref, kind) for position, ref, kind in placed if interval.contains(position, repository.place)]
-            tags = [ref for ref, kind in inside if kind == "tag"]
-            contents = *(tags[:1] + tags[-1:] or [None, None]), len(tags), len(inside) - len(tags)
-            known = contents if interval.is_placed(repository.place) else [None] * 4
-            yield interval.advisory, name, *interval[1:], *known
+    for repository, contents in _contents(data_dir, _histories(data_dir)).items():
+        for interval, is_placed, inside, _ in contents:
+            tags = sorted((ref for ref, kind in inside if kind == "tag"), key=lambda tag: (dotted(tag) or (), tag))
+            extremes = tags[:1] + tags[-1:] or [None, None]
+            yield interval.advisory, repository, *interval[1:], is_placed, *extremes, len(tags), len(inside) - len(tags)
+
+
+def first_fixed_releases(data_dir: str) -> Iterator[tuple]:
+    histories = _histories(data_dir)
+    fixes = {
+        (advisory, repository, event["fixed"])
+        for repository, advisory, git_range, _ in _git_ranges(data_dir)
+        for event in objects_in(git_range, "events")
+        if event.get("fixed")
+    }
+    for advisory, repository, fix in fixes:
+        history = histories[repository]
+        if releases := [commit for commit in history.descendants(fix) if history.tags(commit)]:
+            first = min(releases, key=lambda commit: (history.commits[commit]["committed_at"] or datetime.max, commit))
+            yield advisory, repository, fix, "released", first, min(history.tags(first))
+        else:
+            yield advisory, repository, fix, "unreleased" if fix in history.commits else "unknown", None, None

@@ -14,7 +14,6 @@ from flawlake.frames import repeat_rows, skew_join
 from flawlake.operators.graphs import connected_components, nearest_origins
 from flawlake.operators.scans import cut_into_blocks, running
 from flawlake.session import scoped_settings
-from flawlake.session import scoped_settings
 from flawlake.sources.scratch import Workspace
 from tests.brute_force import advisories as brute_force
 from tests.rows import assert_rows, frame, physical_plan
