@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawlake.functions.basics import let
+from flawlake.functions.bitmaps import bit_of, has_bit, word_of
 from flawlake.llm.documents import declaration, keyed_bytes, keyed_rows, run_starts, slices, text_of, with_new_text
 from flawlake.sources.scratch import Workspace, materialize
 
 _HASH = ("high", "low")
-_WORD_BITS = 64
 _SLICE_LINES = 200_000
 
 
@@ -78,22 +78,18 @@ def _with_bitmaps(documents: DataFrame, rule: LineRule) -> DataFrame:
 
 def _kept_text() -> Column:
     def of_lines(lines: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.floor(F.size(lines) / _WORD_BITS))
+        numbers = F.sequence(F.lit(0), word_of(F.size(lines)))
         unpacked = F.transform(numbers, lambda number: F.coalesce(F.col("keep_bitmap")[number], F.lit(-1)))
-        return let(
-            unpacked,
-            lambda words: F.filter(lines, lambda _, at: F.bit_get(words[F.floor(at / _WORD_BITS)], at % _WORD_BITS) == 1),
-        )
+        return let(unpacked, lambda words: F.filter(lines, lambda _, position: has_bit(words, position)))
 
     return F.array_join(let(F.split(text_of("row.text"), "\n"), of_lines), "\n")
 
 
 def _as_bitmaps(dropped: DataFrame) -> DataFrame:
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("position") % _WORD_BITS)
     words = (
         dropped.repartition("key")
-        .groupBy("key", F.floor(F.col("position") / _WORD_BITS).alias("number"))
-        .agg(F.bitwise_not(F.bit_or(bit)).alias("word"), F.count("*").alias("n_dropped"))
+        .groupBy("key", word_of(F.col("position")).alias("number"))
+        .agg(F.bitwise_not(F.bit_or(bit_of(F.col("position")))).alias("word"), F.count("*").alias("n_dropped"))
     )
     bitmap = F.map_from_entries(F.sort_array(F.collect_list(F.struct("number", "word"))))
     return words.groupBy("key").agg(F.sum("n_dropped").alias("n_dropped"), bitmap.alias("keep_bitmap"))
@@ -138,8 +134,11 @@ def _stream_runs(batches: Iterable[pa.RecordBatch], rule: LineRule) -> Iterator[
     for batch in batches:
         lines = batch if held is None else pa.concat_batches([held, batch])
         new_run = run_starts(lines["high"].to_numpy()) | run_starts(lines["low"].to_numpy())
+        new_document = new_run | run_starts(lines["key"].field("mark").to_numpy())
+        # A repeated row brings the same lines again.
+        distinct = new_document | run_starts(lines["position"].to_numpy())
+        lines, new_run, document = lines.filter(distinct), new_run[distinct], np.cumsum(new_document[distinct])
         run = np.cumsum(new_run) - 1
-        document = np.cumsum(new_run | run_starts(lines["key"].field("mark").to_numpy()))
         rank = document - document[new_run][run] + 1
         frequent = (np.maximum.reduceat(rank, np.flatnonzero(new_run)) >= rule.min_documents)[run]
         head = rank <= rule.min_documents

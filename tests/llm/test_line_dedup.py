@@ -38,7 +38,9 @@ def test_digests_agree_with_sql(spark, corpus_dir):
     assert_rows(queries.repeated_lines(spark, corpus_dir), sql_rows(corpus_dir, "documents", REPEATED_LINES_SQL))
 
 
-@pytest.mark.parametrize("rule", [LineRule(), LineRule(1, 0, keep_first=True), LineRule(8, 3, keep_first=True), LineRule(58)])
+@pytest.mark.parametrize(
+    "rule", [LineRule(), LineRule(1, 0, keep_first=True), LineRule(8, 3, keep_first=True), LineRule(58)]
+)
 def test_runs_that_cross_batches_and_partitions(spark, many_pieces, rule):
     random = Random(6)
 
@@ -62,3 +64,8 @@ def test_repeats_count_once_and_other_columns_pass_through(spark):
     left = [*[(1, "own", 3)] * 3, (None, "mine", 4), (None, "", 0), (2, None, None)]
     expected = [(doc_id, text, "web", *CLASHING_NAMES, n_chars) for doc_id, text, n_chars in left]
     assert_rows(drop_repeated_lines(texts, LineRule(min_documents=3)), expected)
+
+
+def test_repeats_of_the_first_document_all_keep_its_line(spark, many_pieces):
+    found = line_report(documents(spark, [(1, "shared\nshared"), (2, "shared")] * 50), LineRule(2, keep_first=True))
+    assert_rows(found, [(1, 2, 1, "shared"), (2, 1, 1, "")] * 50)
