@@ -28,7 +28,9 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, with_decoded: bo
     and repeated ids are passed through. ``with_decoded`` adds what ``decode_documents`` gives, in the same pass.
     """
     texts = documents.select("doc_id", F.make_valid_utf8(text_of()).alias("text"))
-    columns = f"{declaration(texts, 'doc_id')}, n_tokens bigint, token_ids array<int>" + ", decoded string" * with_decoded
+    columns = f"{declaration(texts, 'doc_id')}, n_tokens bigint, token_ids array<int>"
+    if with_decoded:
+        columns += ", decoded string"
     return texts.mapInArrow(partial(_encode, codec=Codec.load(tokenizer_file), with_decoded=with_decoded), columns)
 
 

@@ -25,7 +25,11 @@ _WORD_END = ord(" ")
 _NO_MERGE = np.iinfo(np.int64).max
 
 # The steps that a tokenizer file must name for this codec to apply.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # Unicode versions and regex engines all agree on the Latin blocks, which NFC leaves as they are.
 _BEYOND_LATIN = r"[^\x{0}-\x{24F}]"
 # The bytes that tokenizer files spell as themselves; the others are spelt from U+0100 on.

@@ -81,8 +81,9 @@ def _chunks(documents: DataFrame, fingerprint_bits: int) -> DataFrame:
         F.length(text_of()).alias("length"),
         F.regexp_replace(text_of(), f"{WHITE_SPACE}+", "").alias("text"),
     ).withColumn("text_sha256", F.sha2("text", 256))
+    numbered = F.posexplode_outer(chunks_of(F.col("text"))).alias("position", "chunk")
     return (
-        texts.select("key", "length", "text_sha256", F.posexplode_outer(chunks_of(F.col("text"))).alias("position", "chunk"))
+        texts.select("key", "length", "text_sha256", numbered)
         .withColumn("chunk", text_of("chunk"))
         .withColumn("fingerprint", F.shiftrightunsigned(F.xxhash64("chunk"), 64 - fingerprint_bits))
     )

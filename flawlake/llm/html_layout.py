@@ -16,7 +16,8 @@ from flawlake.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, T
 
 # Elements whose content a browser does not show, and those that it sets off by a margin or starts on a new line.
 _NOT_SHOWN = frozenset(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
+    video""".split()
 )
 _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
 _SPACED = HEADINGS | LISTS | _PREFORMATTED | frozenset("blockquote dl figure hr p table".split())

@@ -83,7 +83,7 @@ def _thresholds(sized: DataFrame, weights: DataFrame, budget: Budget) -> DataFra
     """Each source's ``source_size``, ``target``, whole ``epochs``, and ``threshold`` for one more."""
     with Workspace(sized.sparkSession, "thresholds") as work:
         totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-        positive = weights.where(F.col("weight") > 0).groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+        positive = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
         sources, _ = work.keep(skew_join(totals, positive, ["source"], "left").fillna(0.0, ["weight"]))
         targets = _with_targets(sources, budget)
         words, whole = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
@@ -117,15 +117,16 @@ def _boundaries(sized: DataFrame, searched: DataFrame, bits: int) -> DataFrame:
 
     If that bucket holds one document, the ``threshold`` is settled on the side of it that comes nearer.
     """
-    inside = skew_join(sized.withColumn("bucket", F.shiftright("lot", bits + _BUCKET_BITS)), searched, ["source", "bucket"])
+    bucketed = sized.withColumn("bucket", F.shiftright("lot", bits + _BUCKET_BITS))
+    inside = skew_join(bucketed, searched, ["source", "bucket"])
     histogram = inside.groupBy("source", "wanted", F.shiftright("lot", bits).alias("bucket")).agg(
         F.sum("size").alias("words"), F.min("lot").alias("first_lot"), F.max("lot").alias("last_lot")
     )
     before = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
-    wanted = F.col("wanted")
+    wanted, is_single = F.col("wanted"), F.col("first_lot") == F.col("last_lot")
     threshold = F.col("first_lot") + (2 * wanted >= F.col("words")).cast("int")
     return (
         histogram.withColumn("wanted", wanted - before)
         .where((wanted >= 0) & (wanted < F.col("words")))
-        .select("source", "bucket", "wanted", F.when(F.col("first_lot") == F.col("last_lot"), threshold).alias("threshold"))
+        .select("source", "bucket", "wanted", F.when(is_single, threshold).alias("threshold"))
     )

@@ -102,7 +102,8 @@ def _boilerplate(measured: DataFrame, limits: Limits) -> DataFrame:
     # Written out, the frequent lines have a known size, and Spark broadcasts them only while they are few.
     found = skew_join(lines, materialize(frequent.select("host", "line_hash"), "boilerplate"), ["host", "line_hash"])
     gathered = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("position", "chars"))).alias("found"))
-    return gathered.select("key", F.col("found.position").alias("removed"), _total(F.col("found.chars")).alias("removed_chars"))
+    removed_chars = _total(F.col("found.chars")).alias("removed_chars")
+    return gathered.select("key", F.col("found.position").alias("removed"), removed_chars)
 
 
 def _measures(documents: DataFrame, host: str) -> DataFrame:
@@ -144,7 +145,8 @@ def _repeated_words(words: Column) -> Column:
         return [F.get(values, start + step) for step in range(_WINDOW_WORDS)]
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS))))
+        gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
+        return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(_WINDOW_WORDS))))
 
     def of_hashes(hashes: Column) -> Column:
         numbered = F.transform(hashes, lambda value, start: F.shiftleft(value, _POSITION_BITS) + start)

@@ -73,7 +73,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of both results."""
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir), with_decoded=True)
+    documents = read_table(spark, data_dir, "documents")
+    encoded = encode_documents(documents, tokenizer_file(tokenizer_dir), with_decoded=True)
     return encoded.select(
         "doc_id",
         "n_tokens",

@@ -2,7 +2,8 @@
 
 EXACT_COPIES_SQL = r"""
 WITH normalised AS (
-    SELECT doc_id, length(coalesce(text, '')) AS size, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS text
+    SELECT doc_id, length(coalesce(text, '')) AS size,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS text
     FROM documents
 )
 SELECT doc_id, first(doc_id) OVER (PARTITION BY text ORDER BY size DESC, doc_id) AS keep_id,

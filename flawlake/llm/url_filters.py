@@ -8,11 +8,14 @@ broadcast, and the addresses of one host are spread over as many tasks as they f
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawlake.frames import greatest_per_key, skew_join, union_all
 from flawlake.functions.basics import ascii_lower
+from flawlake.functions.bitmaps import WORD_BITS, bit_of, has_bit, word_of
 from flawlake.llm.documents import text_of
 from flawlake.operators.scans import cut_into_blocks, running
 from flawlake.sources.scratch import materialize
@@ -22,7 +25,6 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # No UTF-8 text has this byte, so a prefix followed by it sorts after all keys that start with the prefix.
 _INTERVAL_END = b"\xff"
-_WORD_BITS = 64
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -83,19 +85,15 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """
     prefixes = prefixes.toDF("key")
     lengths = sorted(length for (length,) in prefixes.select(F.length("key")).distinct().collect()) or [0]
-    level = (F.array_position(F.lit(lengths), F.length("key")) - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), level % _WORD_BITS)
-    flips = {
-        f"open_{word}": F.when(F.floor(level / _WORD_BITS) == word, bit)
-        for word in range(-(-len(lengths) // _WORD_BITS))
-    }
-    ends = prefixes.withColumns(flips).withColumn("key", F.explode(F.array("key", F.concat("key", F.lit(_INTERVAL_END)))))
+    level = F.array_position(F.lit(lengths), F.length("key")) - 1
+    words = range(math.ceil(len(lengths) / WORD_BITS))
+    flips = {f"open_{word}": F.when(word_of(level) == word, bit_of(level)) for word in words}
+    interval = F.array("key", F.concat("key", F.lit(_INTERVAL_END)))
+    ends = prefixes.withColumns(flips).withColumn("key", F.explode(interval))
     # Ends have no row number, so an interval opens before the points that lie on its start.
     order = ["key", "row"]
     blocks = cut_into_blocks(union_all([points, ends]), [], order)
     swept = running(blocks, [], order, dict.fromkeys(flips, F.bit_xor)).where(F.col("row").isNotNull())
-    open_lengths = F.filter(
-        F.lit(lengths), lambda _, at: F.bit_get(F.array(*flips)[F.floor(at / _WORD_BITS)], at % _WORD_BITS) == 1
-    )
+    open_lengths = F.filter(F.lit(lengths), lambda _, at: has_bit(F.array(*flips), at))
     stack = F.transform(open_lengths, lambda length: F.substring("key", F.lit(1), length))
     return swept.select(*[name for name in points.columns if name != "key"], stack.alias("stack"))

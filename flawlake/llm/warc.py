@@ -19,7 +19,7 @@ from flawlake.frames import skew_join, spread
 from flawlake.llm import warc_records
 from flawlake.llm.documents import text_of
 from flawlake.llm.warc_records import DAMAGED, RESPONSE, REVISIT
-from flawlake.sources.files import FileSystem
+from flawlake.sources.files import FileSystem, task_storage
 from flawlake.sources.scratch import Workspace, materialize
 from flawlake.sources.task_files import BUFFER_BYTES, Storage, in_batches
 
@@ -58,12 +58,14 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
     files.make_folder(folder)
     write = partial(
         _write_file,
-        storage=files.for_tasks(),
+        storage=task_storage(pages.sparkSession),
         prefix=f"{files.resolve(folder)}/{uuid.uuid4().hex}",
         date=(date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
     )
     rows = pages.select(
-        F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), text_of("html").cast("binary").alias("payload")
+        F.col("page_id").cast("bigint"),
+        F.make_valid_utf8("url").alias("url"),
+        text_of("html").cast("binary").alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     repeated = groups.agg(F.max("page_id").alias("response_id"), F.count("*").alias("pages")).where(F.col("pages") > 1)
@@ -85,7 +87,7 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES)
     listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup="true")
     start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes)))
     ranges = listing.load(files.resolve(folder)).select("path", "length", start.alias("start"))
-    read = partial(_read_ranges, storage=files.for_tasks(), range_bytes=range_bytes)
+    read = partial(_read_ranges, storage=task_storage(spark), range_bytes=range_bytes)
     return spread(ranges, "path", "start").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
@@ -96,7 +98,8 @@ def capture_index(records: DataFrame) -> DataFrame:
     revisit's response) and ``url``. A revisit whose response is missing has nulls in the place of its values.
     """
     described = records.where(F.col("record_type").isin(RESPONSE, REVISIT))
-    described = materialize(described.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload"), "captures")
+    sized = described.withColumn("payload_bytes", F.length("payload").cast("bigint"))
+    described = materialize(sized.drop("payload"), "captures")
     content = F.struct("payload_bytes", "payload_digest", "page_id")
     responses, revisits = (described.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
     originals = responses.dropna(subset=["record_id"]).groupBy(F.col("record_id").alias("refers_to_id"))
@@ -106,7 +109,9 @@ def capture_index(records: DataFrame) -> DataFrame:
     return captures.select("page_id", "full.payload_bytes", "full.payload_digest", "record_type", refers_to, "url")
 
 
-def _write_file(batches: Iterable[pa.RecordBatch], storage: Storage, prefix: str, date: str) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    batches: Iterable[pa.RecordBatch], storage: Storage, prefix: str, date: str
+) -> Iterator[pa.RecordBatch]:
     pages = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
     if (first := next(pages, None)) is None:
         return

@@ -21,18 +21,18 @@ _SCHEMAS = {
 
 # Made up for the tests, like the addresses below.
 _ODD_TEXTS = [
-    *[None, None, "", " ", "\n", "\n\n \t\r\x0b\x0c", "one", "One", "o n e", "\u00a0one", "one\x1c\x85", "\0"],
-    *["É\né\nÉ\n É", "\U0001f600 \U0001f600", "#*$%&|<> ###", "a b c d e " * 2, "a " * 6, "a b c d e x a b c d e y"],
-    *[prose(1, 30_000), prose(1, 30_000) + " ", prose(1, 30_000) + " more", "x" * 100_000, "same\n" * 5000],
+    None, None, "", " ", "\n", "\n\n \t\r\x0b\x0c", "one", "One", "o n e", "\u00a0one", "one\x1c\x85", "\0",
+    "É\né\nÉ\n É", "\U0001f600 \U0001f600", "#*$%&|<> ###", "a b c d e " * 2, "a " * 6, "a b c d e x a b c d e y",
+    prose(1, 30_000), prose(1, 30_000) + " ", prose(1, 30_000) + " more", "x" * 100_000, "same\n" * 5000,
     *[f"{prose(seed, 40)}\n{' ' * seed}Shared Footer\r\nÉTÉ\n\n" for seed in range(2, 26)],
-    *["shared footer", "été\nshared  footer", "a b c d e f g h i j\nshared footer"],
+    "shared footer", "été\nshared  footer", "a b c d e f g h i j\nshared footer",
 ]
 _ODD_URLS = [
-    *[None, "", "example.com/en/", "://", "http://", "http:///en/", "http://example.com", "http://example.com?/en/"],
-    *["HTTP://WWW.Example.COM/en/x", "http://a.www.example.com/en/", "http://xwww.example.com/en/#a", "a://com/"],
-    *["http://example.com/EN/", "http://example.com/en", "http://example.com:80/en/", "http://example.com./en/"],
-    *["http://badexample.com/en/", "http://net/es/", "http://a.net/fr/\U0010ffff", "http://É.net/es/\n", "http://.net/fr/"],
-    *["x?u=http://a.net/es/?v=http://b.com/", "http://internet/es/", "http://net.org/es/"],
+    None, "", "example.com/en/", "://", "http://", "http:///en/", "http://example.com", "http://example.com?/en/",
+    "HTTP://WWW.Example.COM/en/x", "http://a.www.example.com/en/", "http://xwww.example.com/en/#a", "a://com/",
+    "http://example.com/EN/", "http://example.com/en", "http://example.com:80/en/", "http://example.com./en/",
+    "http://badexample.com/en/", "http://net/es/", "http://a.net/fr/\U0010ffff", "http://É.net/es/\n",
+    "http://.net/fr/", "x?u=http://a.net/es/?v=http://b.com/", "http://internet/es/", "http://net.org/es/",
 ]
 
 

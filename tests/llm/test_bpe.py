@@ -64,13 +64,15 @@ def test_long_words_and_random_characters_agree_with_the_library(codec, library)
     random = Random(4)
     latin = [chr(number) for number in range(0x250)]
     anywhere = [chr(number) for number in range(0, 0x34000, 7) if not 0xD800 <= number < 0xE000]
-    texts = [*(letter * length for letter in "a!é" for length in (2, 3, 4, 5, 64, 20_001)), *(f"a{x}1{x}'{x}" for x in latin)]
+    texts = [letter * length for letter in "a!é" for length in (2, 3, 4, 5, 64, 20_001)]
+    texts += [f"a{letter}1{letter}'{letter}" for letter in latin]
     texts += ["".join(random.choices(letters, k=20_000)) for letters in ("aeinst", latin, anywhere)]
     assert_same_as_library(codec, library, texts)
 
 
 def test_a_word_is_cut_between_bytes_that_no_token_joins(codec):
-    assert codec.fragments(pa.array(["hello , ", "!\x01! "])).to_pylist() == [[b"hello ", b", "], [b"!", b"\x01", b"! "]]
+    fragments = codec.fragments(pa.array(["hello , ", "!\x01! "]))
+    assert fragments.to_pylist() == [[b"hello ", b", "], [b"!", b"\x01", b"! "]]
 
 
 def test_null_and_repeated_rows_make_the_round_trip(spark):

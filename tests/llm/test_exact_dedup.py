@@ -44,4 +44,5 @@ def test_null_and_repeated_ids_are_reported_row_by_row(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_copies(with_clashing_columns(documents(spark, ODD_IDS)))
-    assert_rows(kept, [(*row, "web", *CLASHING_NAMES) for row in [(7, "a\tb"), (7, "other"), (None, "lone"), (9, None)]])
+    expected = [(7, "a\tb"), (7, "other"), (None, "lone"), (9, None)]
+    assert_rows(kept, [(*row, "web", *CLASHING_NAMES) for row in expected])

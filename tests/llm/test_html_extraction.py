@@ -44,7 +44,7 @@ TABLES = {
     "<table><td colspan=2>wide cell<td>z<tr><td>a<td>b<td>c</table>": "wide cell  z\na  b       c",
     "<table><tr><td rowspan=2>tall<td>a<tr><td>b</table>": "tall  a\n      b",
     "<table><tr><td>日本<td>a<tr><td>x<td>b</table>": "日本  a\nx     b",
-    "<table><caption>top</caption><tbody><tr hidden><td>x<tr><td>a<br>b<td><p>c</td>stray</table>": "top\nstray\na b  c",
+    "<table><caption>top<tbody><tr hidden><td>x<tr><td>a<br>b<td><p>c</td>stray</table>": "top\nstray\na b  c",
     "<table><tr><td><p>a<p>b<td><table><tr><td>c<td>d</table></table>e": "a\n\nb\n\nc  d\n\ne",
     "<div><table><td>a</div><td>b</table>": "a  b",
     "<td>a</td><tr>b": "ab",
@@ -91,7 +91,8 @@ def test_sample_pages_keep_all_their_visible_letters(spark, sample_dir):
     invisible = re.compile(r"<(script|style|title)>.*?</\1>|<!--.*?-->|<[a-zA-Z/!][^>]*>?", re.DOTALL)
     pages = read_rows(sample_dir, "pages")
     expected = [(page["page_id"], letters(html.unescape(invisible.sub("", page["html"])))) for page in pages]
-    assert_rows([(page_id, letters(text)) for page_id, text in queries.page_texts(spark, sample_dir).collect()], expected)
+    found = queries.page_texts(spark, sample_dir).collect()
+    assert_rows([(page_id, letters(text)) for page_id, text in found], expected)
 
 
 def test_every_page_gets_one_text(spark, corpus_dir):

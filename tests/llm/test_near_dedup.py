@@ -19,7 +19,8 @@ def brute_force(rows: list[tuple[int, str | None]], similarity: Similarity) -> l
     sets, width = {}, similarity.shingle_words
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {b" ".join(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)} - {b""}
+        starts = range(max(len(words) - width, 0) + 1)
+        sets[doc_id] = {b" ".join(words[start : start + width]) for start in starts if words}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (left, one), (right, other) in combinations(sets.items(), 2):
         if one and groups[left] is not groups[right] and 2 * min(len(one), len(other)) >= max(len(one), len(other)):
@@ -79,18 +80,20 @@ def test_large_groups_and_common_passages_take_few_comparisons(spark, monkeypatc
 def test_odd_ids_and_empty_texts(spark):
     rows = [(None, "A b"), (3, "a B"), (3, "a B"), (3, "other"), (None, "lone"), (4, None), (5, ""), (5, "")]
     texts = with_clashing_columns(documents(spark, rows))
-    expected = [(None, 1, 3, False), *[(3, 1, 3, True)] * 3, (None, 1, None, True), (4, 0, 4, True), *[(5, 0, 5, True)] * 2]
+    expected = [(None, 1, 3, False), *[(3, 1, 3, True)] * 3, (None, 1, None, True)]
+    expected += [(4, 0, 4, True), *[(5, 0, 5, True)] * 2]
     assert_rows(near_copy_groups(texts), expected)
     assert_rows(drop_near_copies(texts), [(*row, "web", *CLASHING_NAMES) for row in set(rows[1:])])
 
 
 def test_a_crowded_region_is_descended_and_a_sparse_one_is_not():
     prefixes = [[0], [1, 1, 1, 1, 1], [1, 1, 1, 1, 2], *([2, 2, 2, 2, branch] for branch in (1, 1, 1, 2, 2, 2)), [3]]
-    labels = [np.uint16([*prefix, *[row] * (lsh_forest.MAX_DEPTH - len(prefix))]) for row, prefix in enumerate(prefixes)]
+    labels = [np.uint16([*prefix, *[row] * 20][: lsh_forest.MAX_DEPTH]) for row, prefix in enumerate(prefixes)]
     batch = pa.record_batch({"tree": [0] * 10, "label": [label.tobytes() for label in labels], "node": range(10)})
     (found,) = lsh_forest.neighbours([batch])
     pairs = {(row["node"], row["peer"], row["crowded"]) for row in found.to_pylist() if row["node"] < row["peer"]}
-    assert pairs == {(1, 2, False), *((*pair, True) for leaf in ([3, 4, 5], [6, 7, 8]) for pair in combinations(leaf, 2))}
+    in_leaves = {(*pair, True) for leaf in ([3, 4, 5], [6, 7, 8]) for pair in combinations(leaf, 2)}
+    assert pairs == {(1, 2, False), *in_leaves}
 
 
 def test_signatures_agree_as_often_as_the_sets_are_similar():

@@ -39,7 +39,8 @@ def test_values_equal_to_a_limit_pass(spark):
 def test_boilerplate_goes_only_on_its_own_host_and_depletes_bare_pages(spark, many_pieces):
     framed = [(seed, f"{prose(seed, 20)}\n{' ' * seed}{FOOTER.upper()}\n\nend {seed}", None) for seed in range(8)]
     elsewhere, bare = [(0, framed[0][1], "other"), (20, FOOTER, "other")], (21, f"tiny\n{FOOTER}", None)
-    kept = apply_quality_rules(with_clashing_columns(documents(spark, [*framed, framed[1], *elsewhere, bare, (22, None)])))
+    rows = documents(spark, [*framed, framed[1], *elsewhere, bare, (22, None)])
+    kept = apply_quality_rules(with_clashing_columns(rows))
     cleaned = [(seed, f"{prose(seed, 20)}\n\nend {seed}", None) for seed in [*range(8), 1]]
     assert_rows(kept, [(*row, *CLASHING_NAMES) for row in [*cleaned, *elsewhere]])
 

@@ -43,7 +43,7 @@ def test_pages_come_back_as_responses_and_revisits(spark, corpus_dir):
 
 def test_many_tasks_read_one_file_and_each_record_once(spark, tmp_path):
     folder = str(tmp_path / "with space%20")
-    pages = [(number, f"http://a.test/{number}", f"\r\n\r\nWARC/1.1 {prose(number, number**2)}") for number in range(80)]
+    pages = [(seed, f"http://a.test/{seed}", f"\r\n\r\nWARC/1.1 {prose(seed, seed**2)}") for seed in range(80)]
     assert write_warc(frame(spark, PAGES, pages).coalesce(1), folder, date=datetime(2030, 1, 2, tzinfo=UTC)) == 80
     found = read_warc(spark, folder, range_bytes=9000).select("page_id", "url", "payload", "date")
     assert_rows(found, [(page_id, url, html.encode(), "2030-01-02T00:00:00Z") for page_id, url, html in pages])
@@ -52,7 +52,8 @@ def test_many_tasks_read_one_file_and_each_record_once(spark, tmp_path):
 
 
 def test_odd_rows_and_payloads_too_small_to_revisit(spark, tmp_path):
-    pages = [(None, None, "long"), *[(5, "x://a\r\nB: c", "long")] * 2, (1, "", "s"), (2, "x://b", "s"), (3, "x://c", None)]
+    pages = [(None, None, "long"), *[(5, "x://a\r\nB: c", "long")] * 2]
+    pages += [(1, "", "s"), (2, "x://b", "s"), (3, "x://c", None)]
     write_warc(with_clashing_columns(frame(spark, PAGES, pages)), str(tmp_path), min_revisit_bytes=2)
     expected = [
         (None, 4, "revisit", 5, "about:blank"),
@@ -95,7 +96,6 @@ def test_damage_is_reported_and_costs_no_other_record(range_bytes):
     wrong_checksum = member(b"lost")[:-8] + bytes(8)
     content = b"junk" + member(b"a") + member(b"b") + wrong_checksum + member(b"c") + member(b"cut off")[:-5]
     found = read_in_ranges(content, range_bytes)
-    assert [record.payload or record.headers["warc-type"] for record in found] == [
-        *["damaged", b"a", b"b", "damaged", b"c", "damaged"]
-    ]
+    expected = ["damaged", b"a", b"b", "damaged", b"c", "damaged"]
+    assert [record.payload or record.headers["warc-type"] for record in found] == expected
     assert sum(record.end - record.start for record in found) == len(content)
