@@ -22,6 +22,9 @@ _NOT_SHOWN = frozenset(
 _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
 _SPACED = HEADINGS | LISTS | _PREFORMATTED | frozenset("blockquote dl figure hr p table".split())
 _ON_OWN_LINE = BLOCKS | TABLE_PARTS | {"optgroup", "option"}
+# Elements that are boxes within a line, and so part the words on their sides.
+_BOXES = frozenset("button img input select".split())
+_ROW_GROUP_PLACES = {"thead": -1, "tfoot": 1}
 _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
 
 # These bound the padding that a page can ask for. They never cut its text.
@@ -51,8 +54,8 @@ class _Lines:
         self.parts: list[str] = []
         self.breaks, self.space, self.marker = 0, False, ""
 
-    def end_block(self, breaks: int) -> None:
-        self.breaks = max(self.breaks, breaks)
+    def set_off(self, breaks: int, space: bool = False) -> None:
+        self.breaks, self.space = max(self.breaks, breaks), self.space or space
 
     def write(self, text: str, indent: int) -> None:
         if self.breaks or not self.parts:
@@ -94,7 +97,7 @@ def _lay_out(element: Element, context: _Context, lines: _Lines) -> Iterator[tup
         return
     name, context = element.name, _styled(element, context)
     breaks = _breaks_around(element, context)
-    lines.end_block(breaks)
+    lines.set_off(breaks, name in _BOXES)
     children, grid = element.children, []
     if name == "br":
         lines.breaks = min(lines.breaks + 1, 2)
@@ -115,11 +118,11 @@ def _lay_out(element: Element, context: _Context, lines: _Lines) -> Iterator[tup
         elif context.visible:
             lines.flow(child, context)
     for row in _aligned(grid) if grid else ():
-        lines.end_block(1)
+        lines.set_off(1)
         lines.write(row, context.indent)
     if name == "li":
         lines.marker = ""
-    lines.end_block(breaks)
+    lines.set_off(breaks, name in _BOXES)
 
 
 def _style(element: Element) -> dict[str, str]:
@@ -196,7 +199,7 @@ def _split_table(table: Element, context: _Context) -> tuple[list[Element | str]
     above, rows = [], []
 
     def visit(parent: Element, inherited: _Context) -> None:
-        for child in parent.children:
+        for child in sorted(parent.children, key=lambda node: _ROW_GROUP_PLACES.get(getattr(node, "name", ""), 0)):
             if isinstance(child, str) or not (child.name in CELLS or child.name in ROW_GROUPS or child.name == "tr"):
                 above.append(child)
             elif _is_hidden(child):

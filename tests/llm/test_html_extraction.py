@@ -20,6 +20,7 @@ BLOCKS = {
     "<blockquote>a<p>b</blockquote>c": "  a\n\n  b\n\nc",
     "a</p>b<hr>c": "a\n\nb\n\nc",
     "<h1>a<h2>b</h1>c": "a\n\nb\n\nc",
+    "<button>a</button><button>b</button>c<img src=x>d": "a b c d",
     "<b><p>a</b>b</p>c": "ab\n\nc",
     "<span style='display:block'>a</span>b<div style='display: inline'>c</div>": "a\nbc",
 }
@@ -46,6 +47,7 @@ TABLES = {
     "<table><tr><td>日本<td>a<tr><td>x<td>b</table>": "日本  a\nx     b",
     "<table><caption>top<tbody><tr hidden><td>x<tr><td>a<br>b<td><p>c</td>stray</table>": "top\nstray\na b  c",
     "<table><tr><td><p>a<p>b<td><table><tr><td>c<td>d</table></table>e": "a\n\nb\n\nc  d\n\ne",
+    "<table><tfoot><td>c<tbody><td>b<thead><td>a</table>": "a\nb\nc",
     "<div><table><td>a</div><td>b</table>": "a  b",
     "<td>a</td><tr>b": "ab",
 }
