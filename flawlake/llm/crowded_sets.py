@@ -39,12 +39,14 @@ def early_shingles(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     hubs = hubs.agg(F.max("member").alias("hub"), F.min("member.size").alias("least_size"))
     within_reach = skew_join(members, hubs, ["shingle"]).where(F.col("member.reach") >= F.col("least_size"))
     fits_hub = _may_be_similar(F.col("member"), F.col("hub"), percent).alias("fits_hub")
-    return work.keep(within_reach.select("shingle", "member", F.col("hub.node").alias("hub"), fits_hub))[0]
+    hub = [F.col("hub.node").alias("hub"), F.col("hub.reach").alias("hub_reach")]
+    return work.keep(within_reach.select("shingle", "member", *hub, fits_hub))[0]
 
 
 def hub_pairs(early: DataFrame) -> DataFrame:
-    """Each ``node`` with the hubs that it may be similar to, as its ``peer``."""
-    return early.where("fits_hub").select("member.node", F.col("hub").alias("peer"))
+    """Each ``node`` with the hub of the greatest reach that it may be similar to, as its ``peer``."""
+    fitting = early.where(F.col("fits_hub") & (F.col("hub") != F.col("member.node")))
+    return fitting.groupBy("member.node").agg(F.max(F.struct("hub_reach", "hub"))["hub"].alias("peer"))
 
 
 def unconnected_pairs(early: DataFrame, components: DataFrame, percent: int) -> DataFrame:

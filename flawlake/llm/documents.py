@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SCREEN_WORDS = 1 << 20
+
 
 def text_of(column: str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -44,6 +46,17 @@ def declaration(rows: DataFrame, column: str) -> str:
     return f"{column} {rows.schema[column].dataType.simpleString()}"
 
 
+def screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``key`` is not in ``wanted``, and none that is, so that a join need not shuffle them.
+
+    The keys set bits in a Bloom filter of a fixed 8 MB, which is safe to broadcast whatever their number.
+    """
+    word = F.pmod(F.shiftright("key.mark", 6), F.lit(_SCREEN_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("key.mark", F.lit(64)).cast("int"))
+    screen = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(screen), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def one_row_each(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``key`` is in ``chosen``, without their repeats. The texts are shuffled once."""
     return keyed_rows(documents).dropDuplicates(["key"]).join(chosen, "key", "left_semi").select("row.*")

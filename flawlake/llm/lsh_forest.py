@@ -62,7 +62,7 @@ def sketch(batches: Iterable[pa.RecordBatch], shingle_words: int, trees: int) ->
 
 
 def full_sets(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    """From ``(node, text)`` to ``(node, shingles, parity)``.
+    """From ``(node, crowded, text)`` to ``(node, crowded, shingles, parity)``.
 
     Each shingle flips one bit of the parity, so two parities differ in no more bits than their sets in shingles.
     """
@@ -73,6 +73,7 @@ def full_sets(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator
         yield pa.record_batch(
             {
                 "node": batch["node"],
+                "crowded": batch["crowded"],
                 "shingles": [shingles.view(np.int64) for shingles in sets],
                 "parity": [np.packbits(flipped).view(np.int64) for flipped in flips],
             }

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flawlake.frames import skew_join
 from flawlake.llm import crowded_sets, lsh_forest
-from flawlake.llm.documents import declaration, keyed_bytes, one_row_each
+from flawlake.llm.documents import declaration, keyed_bytes, one_row_each, screened
 from flawlake.operators.graphs import connected_components, relabel
 from flawlake.sources.scratch import Workspace, materialize
 
@@ -62,7 +62,7 @@ def _judge(documents: DataFrame, similarity: Similarity) -> DataFrame:
         sketches, _ = work.keep(texts.mapInArrow(sketch, columns))
         candidates, _ = work.keep(_forest_candidates(sketches, trees))
         examples, _ = work.keep(_examples(candidates, sketches))
-        sets, _ = work.keep(_full_sets(texts.join(examples, "key"), similarity))
+        sets, _ = work.keep(_full_sets(screened(texts, examples).join(examples, "key"), similarity))
         components = _components(candidates, sets, similarity.percent, work)
         placed = relabel(sketches.drop("signature"), "node", components)
         first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("keeper")
@@ -93,31 +93,33 @@ def _forest_candidates(sketches: DataFrame, trees: int) -> DataFrame:
 
 def _examples(candidates: DataFrame, sketches: DataFrame) -> DataFrame:
     """The ``key`` of one document for each node in a pair. Sets are larger than texts, so only theirs are stored."""
-    paired = candidates.select(F.explode(F.array("node", "peer")).alias("node")).distinct()
+    paired = candidates.select(F.explode(F.array("node", "peer")).alias("node"), "crowded")
+    paired = paired.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
     return sketches.groupBy("node").agg(F.min("key").alias("key")).join(paired, "node")
 
 
 def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    wanted = texts.select("node", "text").dropDuplicates(["node"])
+    wanted = texts.select("node", "crowded", "text").dropDuplicates(["node"])
     shingle = partial(lsh_forest.full_sets, shingle_words=similarity.shingle_words)
-    return wanted.mapInArrow(shingle, "node binary, shingles array<bigint>, parity array<bigint>")
+    return wanted.mapInArrow(shingle, "node binary, crowded boolean, shingles array<bigint>, parity array<bigint>")
 
 
 def _components(candidates: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    crowded = sets.join(candidates.where("crowded"), "node", "left_semi")
-    early = crowded_sets.early_shingles(crowded, percent, work)
-    links, _ = work.keep(_confirm(candidates.drop("crowded").union(crowded_sets.hub_pairs(early)), sets, percent))
+    early = crowded_sets.early_shingles(sets.where("crowded"), percent, work)
+    links, _ = _confirm(candidates.drop("crowded").union(crowded_sets.hub_pairs(early)), sets, percent, work)
     components = connected_components(links)
-    further, any_further = work.keep(_confirm(crowded_sets.unconnected_pairs(early, components, percent), sets, percent))
+    further, any_further = _confirm(crowded_sets.unconnected_pairs(early, components, percent), sets, percent, work)
     return connected_components(further.union(components)) if any_further else components
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs whose full sets are similar enough."""
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> tuple[DataFrame, int]:
+    """The distinct pairs whose full sets are similar enough, and their number."""
     ends = [F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer")]
-    pairs = pairs.where(F.col("node") != F.col("peer")).select(*ends).distinct()
+    pairs, count = work.keep(pairs.where(F.col("node") != F.col("peer")).select(*ends).distinct())
+    if not count:
+        return pairs, 0
     for end in ("node", "peer"):
         pairs = skew_join(pairs, sets.select("node", "shingles").toDF(end, f"{end}_set"), [end])
     common = F.size(F.array_intersect("node_set", "peer_set")).cast("bigint")
     sizes = F.size("node_set").cast("bigint") + F.size("peer_set")
-    return pairs.where((100 + percent) * common >= percent * sizes).select("node", "peer")
+    return work.keep(pairs.where((100 + percent) * common >= percent * sizes).select("node", "peer"))
