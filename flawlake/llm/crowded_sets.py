@@ -16,6 +16,8 @@ from flawlake.llm.lsh_forest import PARITY_WORDS
 from flawlake.operators.graphs import relabel
 from flawlake.sources.scratch import Workspace
 
+_BLOCK_MEMBERS = 500
+
 
 def early_shingles(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The shingles in which each set could first meet a similar one: ``(shingle, member, hub)``.
@@ -53,15 +55,24 @@ def unconnected_pairs(early: DataFrame, components: DataFrame, percent: int) ->
     """All pairs ``(node, peer)`` from different components that may be similar.
 
     The members of a shingle that are connected to its hub get a join key of their own, so they never meet.
+    Where many others are left, they are dealt into blocks, so that many tasks share the filtering.
     """
+    side = ["shingle", "with_hub"]
     placed = relabel(early.withColumn("component", F.col("member.node")), "component", components)
     placed = relabel(placed, "hub", components).withColumn("with_hub", F.col("component") == F.col("hub"))
-    smaller = placed.where(_can_be_smaller()).select(
-        "shingle", "with_hub", F.col("member").alias("other"), F.col("component").alias("other_component")
+    smaller = placed.where(_can_be_smaller())
+    blocks = smaller.groupBy(*side).agg(F.ceil(F.count("*") / _BLOCK_MEMBERS).alias("blocks"))
+    smaller = skew_join(smaller, blocks, side).select(
+        *side,
+        F.pmod(F.xxhash64("member.node"), "blocks").alias("block"),
+        F.col("member").alias("other"),
+        F.col("component").alias("other_component"),
     )
     sides = F.when(F.col("with_hub"), F.lit([False])).otherwise(F.lit([False, True]))
+    larger = skew_join(placed.withColumn("with_hub", F.explode(sides)), blocks, side)
+    larger = larger.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (
-        skew_join(placed.withColumn("with_hub", F.explode(sides)), smaller, ["shingle", "with_hub"])
+        skew_join(larger, smaller, [*side, "block"])
         .where((F.col("other.size") <= F.col("member.size")) & (F.col("component") != F.col("other_component")))
         .where(_may_be_similar(F.col("member"), F.col("other"), percent))
         .select("member.node", F.col("other.node").alias("peer"))
@@ -75,7 +86,8 @@ def _can_be_smaller() -> Column:
 
 def _may_be_similar(left: Column, right: Column, percent: int) -> Column:
     """False only if two sets that first meet in this shingle are certainly not similar."""
-    differences = sum(F.bit_count(left["parity"][word].bitwiseXOR(right["parity"][word])) for word in range(PARITY_WORDS))
+    flipped = (left["parity"][word].bitwiseXOR(right["parity"][word]) for word in range(PARITY_WORDS))
+    differences = sum(map(F.bit_count, flipped))
     return (
         (left["reach"] >= right["size"])
         & (right["reach"] >= left["size"])

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flawlake.functions.bitmaps import bit_of
+
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,8 +53,7 @@ def screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The keys set bits in a Bloom filter of a fixed 8 MB, which is safe to broadcast whatever their number.
     """
-    word = F.pmod(F.shiftright("key.mark", 6), F.lit(_SCREEN_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("key.mark", F.lit(64)).cast("int"))
+    word, bit = F.pmod(F.shiftright("key.mark", 6), _SCREEN_WORDS), bit_of(F.col("key.mark"))
     screen = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     return rows.join(F.broadcast(screen), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
 

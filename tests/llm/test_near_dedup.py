@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flawlake.llm import lsh_forest, near_dedup, queries
+from flawlake.llm import crowded_sets, lsh_forest, near_dedup, queries
 from flawlake.llm.near_dedup import Similarity, drop_near_copies, near_copy_groups
 from tests.llm.corpora import CLASHING_NAMES, documents, prose, with_clashing_columns
 from tests.rows import assert_rows, read_rows
@@ -48,7 +48,8 @@ def test_groups_agree_with_comparing_all_pairs(spark, corpus_dir):
 
 
 @pytest.mark.parametrize(("similarity", "edits"), [(Similarity(3, 85), range(1, 10)), (Similarity(5, 80), range(4, 7))])
-def test_no_link_is_lost_in_a_crowd_around_the_limit(spark, similarity, edits):
+def test_no_link_is_lost_in_a_crowd_around_the_limit(spark, monkeypatch, similarity, edits):
+    monkeypatch.setattr(crowded_sets, "_BLOCK_MEMBERS", 20)
     rows = list(enumerate(variants(700, edits)))
     expected = brute_force(rows, similarity)
     assert 20 < sum(kept for *_, kept in expected) < 600
@@ -58,8 +59,8 @@ def test_no_link_is_lost_in_a_crowd_around_the_limit(spark, similarity, edits):
 def test_a_chain_and_pairs_right_at_the_limit(spark, many_pieces):
     words = prose(1, 700).split()
     chain = [" ".join(words[start : start + 100]) for start in range(0, 600, 10)]
-    at_limit, below = ([prose(seed, size) for seed in seeds for size in (104, least)] for seeds, least in
-                       [(range(2, 30), 84), (range(30, 40), 83)])
+    at_limit = [prose(seed, size) for seed in range(2, 30) for size in (104, 84)]
+    below = [prose(seed, size) for seed in range(30, 40) for size in (104, 83)]
     rows = list(enumerate([*chain, *at_limit, *below]))
     found = near_copy_groups(documents(spark, rows)).collect()
     assert_rows(found, brute_force(rows, Similarity()))
