@@ -70,7 +70,7 @@ def pass_on(links: DataFrame, values: DataFrame, rule: Rule, graph: Sequence[str
     passes depends on how often a way changes its batch, and not on its length. A graph drops out with
     the first pass that changes nothing in it.
     """
-    node, spark = [*graph, "node"], links.sparkSession
+    node, order, spark = [*graph, "node"], [*graph, "place", "node", "peer"], links.sparkSession
     improve = partial(link_batches.better_values, receive=rule.receive)
     with Workspace(spark, "passing") as work, scoped_defaults(spark, _LARGE_BATCHES):
         links, _ = work.keep(links)
@@ -81,8 +81,8 @@ def pass_on(links: DataFrame, values: DataFrame, rule: Rule, graph: Sequence[str
             unsettled = skew_join(links, changed_graphs, graph, "left_semi") if graph else links
             offered = (
                 skew_join(unsettled, known, node, "left")
-                .repartitionByRange(*graph, "place", "node", "peer")
-                .sortWithinPartitions(*graph, "place", "node")
+                .repartitionByRange(*order)
+                .sortWithinPartitions(*order)
                 .select(*node, "peer", "value")
                 .mapInArrow(improve, known.schema)
             )
