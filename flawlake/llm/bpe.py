@@ -37,7 +37,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, with_decoded: bo
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Report each row's ``doc_id``, and its ``token_ids`` as the text ``decoded``.
 
-    That is the tokens, special ones too, joined by spaces. A null list is empty, and unknown ids are left out.
+    A plain byte-level vocabulary gives back the very text that was encoded; one with word ends gives its tokens
+    joined by spaces. Special tokens are spelt out, a null list is empty, and unknown ids are left out.
     """
     ids = encoded.select("doc_id", F.coalesce(F.col("token_ids").cast("array<bigint>"), F.array()).alias("token_ids"))
     columns = f"{declaration(ids, 'doc_id')}, decoded string"

@@ -15,35 +15,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from tokenizers import Regex, normalizers, pre_tokenizers
 
+from flawlake.llm.bpe_pieces import LoweredPieces, VerbatimPieces, pieces_for
 from flawlake.llm.documents import run_starts
 
-# White space is never encoded, so a space is free to mark the end of a word.
-_WORD_END = ord(" ")
 _NO_MERGE = np.iinfo(np.int64).max
 
-# The steps that a tokenizer file must name for this codec to apply.
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-# Unicode versions and regex engines all agree on the Latin blocks, which NFC leaves as they are.
-_BEYOND_LATIN = r"[^\x{0}-\x{24F}]"
 # The bytes that tokenizer files spell as themselves; the others are spelt from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 @dataclass(frozen=True)
 class Codec:
-    """A byte-level vocabulary with word ends, as lookup tables of about 2 MB."""
+    """A byte-level vocabulary, as lookup tables of about 2 MB."""
 
     tokens: pa.Array
     special_ids: dict[str, int]
-    piece_pattern: str
-    # The id of each byte inside a word (row 0) and at its end (row 1).
+    pieces: LoweredPieces | VerbatimPieces
+    longest_token: int
+    # The id of each byte inside a piece (row 0) and at its end (row 1).
     byte_ids: np.ndarray
     # Whether two bytes stand side by side in any token.
     joinable: np.ndarray
@@ -53,32 +43,34 @@ class Codec:
 
     @staticmethod
     def load(path: str) -> Codec:
-        """Read a tokenizer file that lowers text, drops white space and marks word ends. Others are refused."""
+        """Read a tokenizer file of one of the two kinds in ``bpe_pieces``. Others are refused."""
         described = json.loads(Path(path).read_text(encoding="utf-8"))
-        model = described["model"]
-        suffix = model.get("end_of_word_suffix")
-        if not suffix or (described["normalizer"] or {}).get("normalizers") != _NORMALIZERS or described["decoder"]:
-            raise ValueError(f"{path} is not a lower-case BPE vocabulary with word ends")
+        model, pieces = described["model"], pieces_for(described)
+        if not pieces:
+            raise ValueError(f"{path} is neither a plain byte-level BPE vocabulary nor a lower-case one with word ends")
+        suffix = model.get("end_of_word_suffix") or ""
         ids, special_ids = model["vocab"], {token["content"]: token["id"] for token in described["added_tokens"]}
         others = iter(range(0x100, 0x200))
         byte_of = {chr(byte if byte in _PRINTABLE_BYTES else next(others)): byte for byte in range(256)}
 
+        contents = {token: [byte_of[letter] for letter in token.removesuffix(suffix)] for token in ids}
         joinable = np.zeros((256, 256), bool)
-        for token in ids:
-            spelt = [byte_of[letter] for letter in token.removesuffix(suffix)]
-            joinable[spelt[:-1], spelt[1:]] = True
-        joinable[:, _WORD_END], joinable[_WORD_END, :] = True, False
+        for content in contents.values():
+            joinable[content[:-1], content[1:]] = True
+        joinable[:, ord(pieces.end)], joinable[ord(pieces.end), :] = True, False
 
         left, right, results = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]]).T
         made_at = np.full(max(ids.values()) + 1, -1)
         made_at[results] = np.arange(len(results))
         if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(results))).any():
             raise ValueError(f"{path} has a merge that comes before those of its parts")
-        spellings = {number: token for token, number in {**ids, **special_ids}.items()}
+        decoded = {ids[token]: pieces.decoded_token(token, bytes(content)) for token, content in contents.items()}
+        decoded |= {number: token.encode() for token, number in special_ids.items()}
         return Codec(
-            tokens=pa.array([spellings.get(number) for number in range(max(spellings) + 1)]),
+            tokens=pa.array([decoded.get(number) for number in range(max(decoded) + 1)]),
             special_ids=special_ids,
-            piece_pattern=described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
+            pieces=pieces,
+            longest_token=max(map(len, contents.values())),
             byte_ids=np.array([[ids[letter + end] for letter in byte_of] for end in ("", suffix)]),
             joinable=joinable,
             merge_pairs=pd.Index(left << 32 | right),
@@ -87,11 +79,9 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        for token in self.special_ids:
-            texts = pc.replace_substring(texts, token, f" {token} ")
-        split = pc.ascii_split_whitespace(texts)
+        split = self.pieces.words(texts, self.special_ids)
         words = split.flatten().dictionary_encode()
-        fragments = self.fragments(self._pieces(words.dictionary))
+        fragments = self.fragments(self.pieces.marked(words.dictionary))
         distinct = fragments.values.dictionary_encode()
         word_ids = _concatenate(self._merge(distinct.dictionary).take(distinct.indices), fragments.offsets)
 
@@ -101,15 +91,15 @@ class Codec:
         return _concatenate(pa.concat_arrays([word_ids, special_ids]).take(choice.take(words.indices)), split.offsets)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
-        """The tokens of each list as the file spells them, joined by spaces. Unknown and null ids are left out."""
+        """The text of each list of ids. Unknown and null ids are left out."""
         numbers = token_ids.flatten().fill_null(-1).to_numpy()
         known = (numbers >= 0) & (numbers < len(self.tokens))
         offsets = token_ids.offsets.to_numpy() - token_ids.offsets[0].as_py()
         offsets -= np.searchsorted(np.flatnonzero(~known), offsets).astype(offsets.dtype)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.tokens.take(numbers[known])), " ")
+        return self.pieces.texts(pa.ListArray.from_arrays(offsets, self.tokens.take(numbers[known])))
 
     def fragments(self, words: pa.Array) -> pa.ListArray:
-        """Cut words, whose pieces each end in a space, between all bytes that no token joins."""
+        """Cut words, in which the ends of the pieces are marked, between all bytes that no token joins."""
         data, offsets = _bytes_and_offsets(words)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.joinable[data[:-1], data[1:]]
@@ -117,38 +107,24 @@ class Codec:
         between = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), between)
 
-    def _pieces(self, words: pa.Array) -> pa.Array:
-        """Each word normalised, with a space after every piece that the pattern finds in it."""
-        beyond_latin = pc.match_substring_regex(words, _BEYOND_LATIN)
-        lines = pc.binary_join_element_wise(pc.if_else(beyond_latin, "", words), "", "\n")
-        latin = regex.findall(f"{self.piece_pattern}|\n", _bytes_and_offsets(lines)[0].tobytes().decode().lower())
-        pieces = pc.split_pattern(pa.array([" ".join([*latin, ""])]), "\n ").values[:-1]
-
-        # All other scripts need the very character tables that the vocabulary is used with.
-        normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        splitter = pre_tokenizers.Split(Regex(self.piece_pattern), "removed", invert=True)
-        others = [
-            "".join(f"{piece} " for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word)))
-            for word in words.filter(beyond_latin).to_pylist()
-        ]
-        return pc.replace_with_mask(pieces, beyond_latin, pa.array(others, pa.string()))
-
     def _merge(self, fragments: pa.Array) -> pa.ListArray:
-        """The ids of each fragment. Each pass applies the best merge of every fragment that still has one."""
+        """The ids of each fragment. Each pass applies every merge that has no better one near it."""
         data, offsets = _bytes_and_offsets(fragments)
-        is_mark = data == _WORD_END
+        is_mark = data == ord(self.pieces.end)
         ids = self.byte_ids[np.append(is_mark, False)[1:].view(np.uint8), data][~is_mark]
         owners = np.repeat(np.arange(len(fragments), dtype=np.int32), np.diff(offsets))[~is_mark]
         finished = [(owners[:0], ids[:0])]
         while len(ids):
-            starts = np.flatnonzero(run_starts(owners))
+            is_first = run_starts(owners)
+            starts = np.flatnonzero(is_first)
             ranks = np.append(self.merge_pairs.get_indexer(ids[:-1] << 32 | ids[1:]), -1)
             ranks[starts - 1] = -1
             ranks[ranks < 0] = _NO_MERGE
-            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ids)))
-            goes_on = best != _NO_MERGE
+            can_merge = ranks != _NO_MERGE
+            goes_on = np.repeat(np.logical_or.reduceat(can_merge, starts), np.diff(starts, append=len(ids)))
             finished.append((owners[~goes_on], ids[~goes_on]))
-            at = _without_overlaps(np.flatnonzero(goes_on & (ranks == best)))
+            is_best = can_merge & (ranks == _best_nearby(ranks, is_first, self.longest_token))
+            at = _without_overlaps(np.flatnonzero(is_best), ranks)
             ids[at], goes_on[at + 1] = self.merge_results[ranks[at]], False
             ids, owners = ids[goes_on], owners[goes_on]
         owners, ids = map(np.concatenate, zip(*finished, strict=True))
@@ -156,10 +132,26 @@ class Codec:
         return pa.ListArray.from_arrays(np.append(0, ends), ids[np.argsort(owners, kind="stable")].astype(np.int32))
 
 
-def _without_overlaps(positions: np.ndarray) -> np.ndarray:
-    """Of pairs that overlap, as in ``aaaa``, every other one from the left."""
+def _best_nearby(ranks: np.ndarray, is_first: np.ndarray, reach: int) -> np.ndarray:
+    """The least rank in a stretch of each pair's fragment that goes at least ``reach`` pairs to both sides.
+
+    A pair can only be broken up by a token that grows out of a better pair, and no token is longer than
+    ``reach``. So all parts of a long fragment advance at once, with the result of merging in rank order.
+    """
+    opens_block = is_first.copy()
+    opens_block[::reach] = True
+    starts = np.flatnonzero(opens_block)
+    own, continues = np.minimum.reduceat(ranks, starts), ~is_first[starts[1:]]
+    best = own.copy()
+    np.minimum(best[1:], own[:-1], out=best[1:], where=continues)
+    np.minimum(best[:-1], own[1:], out=best[:-1], where=continues)
+    return np.repeat(best, np.diff(starts, append=len(ranks)))
+
+
+def _without_overlaps(positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs that overlap, as in ``aaaa``, every other one from the left; none while the leftmost must wait."""
     first = np.maximum.accumulate(np.where(np.diff(positions, prepend=-2) > 1, positions, 0))
-    return positions[(positions - first) % 2 == 0]
+    return positions[((positions - first) % 2 == 0) & (ranks[first - 1] != ranks[first])]
 
 
 def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 from hashlib import sha256
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -28,6 +30,17 @@ def codec() -> Codec:
     return Codec.load(queries.tokenizer_file())
 
 
+@pytest.fixture(scope="module")
+def byte_level_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def codec_and_library(request: pytest.FixtureRequest) -> tuple[Codec, Tokenizer]:
+    path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
+    return Codec.load(path), Tokenizer.from_file(path)
+
+
 def assert_same_as_library(codec: Codec, library: Tokenizer, texts: list[str]) -> None:
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     found = codec.encode(pa.array(texts))
@@ -54,20 +67,46 @@ def test_digests_agree_with_the_library(spark, corpus_dir, library):
         "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|>\u0338",
         "ΟΔΟΣ İstanbul e\u0301 \u0301e 각 日本語\u3000です \U0001f469\u200d\U0001f4bb",
         "a\x1cb\x85c\0d\x0be",
+        "  a  b\n\n c \u00a0  d\x85 \n\x1c  e\u180e  \u3000 f  <|endoftext|>  ",
     ],
 )
-def test_awkward_texts_agree_with_the_library(codec, library, text):
-    assert_same_as_library(codec, library, [text])
+def test_awkward_texts_agree_with_the_library(codec_and_library, text):
+    assert_same_as_library(*codec_and_library, [text])
 
 
-def test_long_words_and_random_characters_agree_with_the_library(codec, library):
+def test_long_words_and_random_characters_agree_with_the_library(codec_and_library):
     random = Random(4)
     latin = [chr(number) for number in range(0x250)]
     anywhere = [chr(number) for number in range(0, 0x34000, 7) if not 0xD800 <= number < 0xE000]
     texts = [letter * length for letter in "a!é" for length in (2, 3, 4, 5, 64, 20_001)]
     texts += [f"a{letter}1{letter}'{letter}" for letter in latin]
     texts += ["".join(random.choices(letters, k=20_000)) for letters in ("aeinst", latin, anywhere)]
-    assert_same_as_library(codec, library, texts)
+    assert_same_as_library(*codec_and_library, texts)
+
+
+def test_long_runs_of_one_letter_inside_a_long_word_agree_with_the_library(codec_and_library):
+    random = Random(9)
+
+    def word(parts: list[str]) -> str:
+        return "".join(random.choice(parts) * random.choice([1, 1, 2, 3, random.randrange(700)]) for _ in range(150))
+
+    alphabets = [list("aeiothn"), list("!.-=*"), ["ha", "o", "the", "in", "a", "z"]]
+    assert_same_as_library(*codec_and_library, [word(parts) for parts in alphabets for _ in range(4)])
+
+
+def test_a_byte_level_vocabulary_gives_every_text_back(spark, corpus_dir, byte_level_file):
+    library, rows = Tokenizer.from_file(byte_level_file), read_rows(corpus_dir, "documents")
+    encoded = encode_documents(queries.read_table(spark, corpus_dir, "documents"), byte_level_file)
+    expected = {row["doc_id"]: library.encode(row["text"] or "").ids for row in rows}
+    assert {row.doc_id: row.token_ids for row in encoded.collect()} == expected
+    assert_rows(decode_documents(encoded, byte_level_file), [(row["doc_id"], row["text"] or "") for row in rows])
+
+
+def test_any_ids_are_decoded_as_by_the_library(codec_and_library):
+    codec, library = codec_and_library
+    lists = [Random(limit).choices(range(limit), k=2000) for limit in (256, 1000, library.get_vocab_size())]
+    expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
+    assert codec.decode(pa.array(lists)).to_pylist() == expected
 
 
 def test_a_word_is_cut_between_bytes_that_no_token_joins(codec):
@@ -91,6 +130,11 @@ def test_unknown_ids_are_left_out(spark):
     assert_rows(decode_documents(encoded.coalesce(1), queries.tokenizer_file()), [(1, ""), (2, '! "'), (3, "#")])
 
 
-def test_another_kind_of_vocabulary_is_refused():
+@pytest.mark.parametrize(
+    "change", [{"normalizer": {"type": "NFKC"}}, {"decoder": None}, {"model": {"type": "Unigram"}}]
+)
+def test_another_kind_of_vocabulary_is_refused(byte_level_file, tmp_path, change):
+    changed = tmp_path / "changed.json"
+    changed.write_text(json.dumps(json.loads(Path(byte_level_file).read_bytes()) | change))
     with pytest.raises(ValueError, match="word ends"):
-        Codec.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        Codec.load(str(changed))
