@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from flawlake.llm.documents import declaration, slices, text_of
 from flawlake.llm.html_layout import visible_text
+from flawlake.llm.html_styles import apply_styles
 from flawlake.llm.html_tree import build_tree
 
 _SLICE_BYTES = 8 * 1024 * 1024
@@ -20,6 +21,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Paragraphs, headings and tables are set off by an empty line, and other blocks start a new line.
     List items get a dash or their number and are indented by level; table cells are aligned in columns.
+    What attributes, inline styles or the page's own style sheets hide for certain is left out.
     Broken markup is read as browsers read it. A null, empty or invisible page gives the empty text, a
     page of any length or depth is read in full, and null or repeated ids are passed through.
     """
@@ -29,7 +31,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def page_text(page: str) -> str:
     """The visible text of one page."""
-    return visible_text(build_tree(page))
+    root = build_tree(page)
+    apply_styles(root)
+    return visible_text(root)
 
 
 def _render_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

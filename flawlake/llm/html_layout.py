@@ -1,7 +1,7 @@
 """Laying out the visible text of an element tree, much as a text browser does.
 
-Visibility follows the standard's default style, the ``hidden`` attribute and inline styles. Style sheets
-and scripts are not run. Tags add nothing but white space and the markers of list items.
+Visibility follows the standard's default style, the ``hidden`` attribute and each element's ``style``.
+Scripts are not run. Tags add nothing but white space and the markers of list items.
 """
 
 from __future__ import annotations
@@ -30,11 +30,10 @@ _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row
 # These bound the padding that a page can ask for. They never cut its text.
 _MAX_INDENT = 40
 _MAX_COLUMN_WIDTH = 80
-_MAX_SPAN = 64
+_MAX_COLUMN_SPAN = 64
 _COLUMN_GAP = 2
 
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_STYLE = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)")
 _NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 
 
@@ -125,15 +124,11 @@ def _lay_out(element: Element, context: _Context, lines: _Lines) -> Iterator[tup
     lines.set_off(breaks, name in _BOXES)
 
 
-def _style(element: Element) -> dict[str, str]:
-    return dict(_STYLE.findall(element.attributes["style"].lower())) if "style" in element.attributes else {}
-
-
 def _is_hidden(element: Element) -> bool:
     name, attributes = element.name, element.attributes
     if name in _NOT_SHOWN or (name == "dialog" and "open" not in attributes):
         return True
-    return bool(attributes) and _style(element).get("display", "none" if "hidden" in attributes else "") == "none"
+    return element.style.get("display", "none" if "hidden" in attributes else "") == "none"
 
 
 def _shown_children(element: Element) -> list[Element]:
@@ -141,7 +136,7 @@ def _shown_children(element: Element) -> list[Element]:
 
 
 def _styled(element: Element, context: _Context) -> _Context:
-    style = _style(element)
+    style = element.style
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = context._replace(visible=style["visibility"] == "visible")
     if element.name in _PREFORMATTED or "white-space" in style:
@@ -155,7 +150,7 @@ def _indented(context: _Context, columns: int) -> _Context:
 
 def _breaks_around(element: Element, context: _Context) -> int:
     """Two line breaks leave an empty line; inside a list, blocks follow each other without one."""
-    display = _style(element).get("display", "")
+    display = element.style.get("display", "")
     if display.startswith("inline") and element.name != "li":
         return 0
     if element.name in _SPACED:
@@ -239,7 +234,8 @@ def _in_columns(rows: list[list[tuple[Element, str]]]) -> Iterator[list[tuple[in
         for cell, text in row:
             while taken_until.get(column, 0) > number:
                 column += 1
-            across, down = (min(max(_number(cell, span, 1), 1), _MAX_SPAN) for span in ("colspan", "rowspan"))
+            across = min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
+            down = _number(cell, "rowspan", 1) or len(rows)
             taken_until.update(dict.fromkeys(range(column, column + across), number + down))
             cells += [(column, column + across, text)] if text else []
             column += across

@@ -50,11 +50,12 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """An element with its child elements and texts."""
+    """An element with its child elements and texts. Its ``style`` is left for ``html_styles`` to set."""
 
     name: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
 
 def build_tree(page: str) -> Element:

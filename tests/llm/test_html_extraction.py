@@ -34,6 +34,18 @@ VISIBILITY = {
     "<b hidden><p>a</b></p>b": "b",
     "<ul><li hidden>a<li>b</ul>": "- b",
 }
+STYLE_SHEETS = {
+    "<p class='x ad'>a<p class=Ad>b<p id=top>c<style>.ad, P#top { DISPLAY: none }</style>": "b",
+    "<style>.tab.on{display:block} .tab{display:none}</style><i class=tab>a</i><i class='on tab'>b</i>c": "b\nc",
+    "<style>i{display:none}</style><style>i{display:inline}b{display:none</style><i>a</i><b>b</b>": "a",
+    "<style>i{display:none}b{display:none!important}</style><i style=display:inline>a<b style=display:inline>b": "a",
+    "<style>@import 'x';/* b{display:none} */i{content:'}';visibility:hidden}</style><i>a</i><b>b</b>": "b",
+    "<style>.code{white-space:pre}</style><div class=code>a  b</div>": "a  b",
+    "<style>@media print{p{display:none}} nav p,p:hover{display:none} :is(a,p,b) i{display:none}</style><p>a": "a",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a": "a",
+    r"<style>.no{display:none}@media(width>9em){.w\:on{display:flex}}</style><p class='no w:on'>a<p class=no>b": "a",
+    "<style>body{display:none} nav div{display:inline}</style><body><div>a</div><div>b</div>": "a\nb",
+}
 LISTS = {
     "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>g": "- a\n- b\n  9. c\n  10. d\n      e\n- f\n\ng",
     "<ol reversed><li>a<li>b</ol><ol><li value=5>c<li><p>d</ol>": "2. a\n1. b\n\n5. c\n6. d",
@@ -44,6 +56,7 @@ TABLES = {
     "<table><tr><th>name<th>n<tr><td>a<td>1000<tr><td><td>2</table>": "name  n\na     1000\n      2",
     "<table><td colspan=2>wide cell<td>z<tr><td>a<td>b<td>c</table>": "wide cell  z\na  b       c",
     "<table><tr><td rowspan=2>tall<td>a<tr><td>b</table>": "tall  a\n      b",
+    "<table><tr><td rowspan=0>tall<td>a<tr><td>b<tr><td>c</table>": "tall  a\n      b\n      c",
     "<table><tr><td>日本<td>a<tr><td>x<td>b</table>": "日本  a\nx     b",
     "<table><caption>top<tbody><tr hidden><td>x<tr><td>a<br>b<td><p>c</td>stray</table>": "top\nstray\na b  c",
     "<table><tr><td><p>a<p>b<td><table><tr><td>c<td>d</table></table>e": "a\n\nb\n\nc  d\n\ne",
@@ -62,7 +75,7 @@ BROKEN = {
 }
 
 
-@pytest.mark.parametrize(("page", "text"), {**BLOCKS, **VISIBILITY, **LISTS, **TABLES, **BROKEN}.items())
+@pytest.mark.parametrize(("page", "text"), (BLOCKS | VISIBILITY | STYLE_SHEETS | LISTS | TABLES | BROKEN).items())
 def test_a_page_is_laid_out(page, text):
     assert page_text(page) == text
 
@@ -74,6 +87,18 @@ def test_deep_nesting_loses_no_text_and_adds_bounded_padding(opening):
     assert len(text) < 5000 * 60
 
 
+def test_a_cell_reaches_down_any_number_of_rows():
+    assert page_text("<table><td rowspan=500>a<td>b" + "<tr><td>b" * 499) == "a  b" + "\n   b" * 499
+
+
+def test_any_soup_of_style_rules_keeps_the_text_that_none_of_them_names():
+    random = Random(6)
+    parts = [*"{}{},;.#:()[]>\\'\" ", "/*", "*/", "@media", "i", "i", "display:none", "display:block", "!important"]
+    for _ in range(2000):
+        page = f"<style>{''.join(random.choices(parts, k=25)).replace('*{', '{')}</style>word<i>"
+        assert page_text(page) == "word", page
+
+
 def test_a_very_long_character_reference_is_replaced():
     assert page_text(f"&#{'9' * 5000};&#{'0' * 5000}65;") == "\ufffdA"
 
