@@ -8,6 +8,7 @@ and read back for the next, so no stage is ever computed twice. All but the last
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flawlake.llm.bpe import encode_documents
 from flawlake.llm.exact_dedup import drop_copies
@@ -39,8 +40,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``; a null or blank text has none."""
-    return encode_documents(docs, tokenizer_file())
+    """Each row's ``doc_id``, ``n_tokens``, ``token_ids``, and as ``decoded_sha256`` a digest of what they decode to.
+
+    A null or blank text has no tokens.
+    """
+    encoded = encode_documents(docs, tokenizer_file(), with_decoded=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
