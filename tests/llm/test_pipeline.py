@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ def test_each_stage_removes_its_own_kind_of_document(spark):
     assert left[:3] == [Counter(row[0] for row in rows) for rows in ([*clean, *copies, *near], [*clean, *near], clean)]
     assert left[3] == left[4] == {number: 2 - number % 2 for number in range(20)}
     library = Tokenizer.from_file(tokenizer_file())
-    assert all(row.token_ids == library.encode(clean[row.doc_id][1]).ids for row in docs.collect())
+    for row in docs.collect():
+        assert row.token_ids == library.encode(clean[row.doc_id][1]).ids
+        assert row.decoded_sha256 == sha256(library.decode(row.token_ids).encode()).hexdigest()
 
 
 @pytest.mark.parametrize("corpus_dir", ["odd_corpus_dir", "empty_corpus_dir"], indirect=True)
