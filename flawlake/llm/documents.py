@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawlake.functions.bitmaps import bit_of
+from flawlake.sources.scratch import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,19 +49,26 @@ def declaration(rows: DataFrame, column: str) -> str:
     return f"{column} {rows.schema[column].dataType.simpleString()}"
 
 
-def screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose ``key`` is not in ``wanted``, and none that is, so that a join need not shuffle them.
+def screened(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``wanted``, and those whose key is not, which a join need not shuffle.
 
     The keys set bits in a Bloom filter of a fixed 8 MB, which is safe to broadcast whatever their number.
     """
     word, bit = F.pmod(F.shiftright("key.mark", 6), _SCREEN_WORDS), bit_of(F.col("key.mark"))
-    screen = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return rows.join(F.broadcast(screen), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+    screen = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(screen, is_set, "left_semi"), rows.join(screen, is_set, "left_anti")
 
 
-def one_row_each(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is in ``chosen``, without their repeats. The texts are shuffled once."""
-    return keyed_rows(documents).dropDuplicates(["key"]).join(chosen, "key", "left_semi").select("row.*")
+def one_row_each(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents without their repeats, and without those that ``(key, kept, n_rows)`` does not keep.
+
+    Only the texts that may have to go are shuffled.
+    """
+    surplus = materialize(verdicts.where(~F.col("kept") | (F.col("n_rows") > 1)).select("key", "kept"), "surplus")
+    suspects, others = screened(keyed_rows(documents), surplus)
+    cleared = suspects.dropDuplicates(["key"]).join(surplus.where(~F.col("kept")), "key", "left_anti")
+    return others.unionByName(cleared).select("row.*")
 
 
 def with_new_text(rows: DataFrame, changed: Column, text: Column) -> DataFrame:

@@ -29,7 +29,8 @@ def copy_groups(documents: DataFrame, fingerprint_bits: int = 63) -> DataFrame:
     a row count in ``group_size`` and share its verdict. Texts of any length are compared in full.
     Fewer ``fingerprint_bits`` give more collisions to resolve, but never another result.
     """
-    judged = _judge(documents, fingerprint_bits).select(
+    recipes = _recipes(documents, fingerprint_bits)
+    judged = _judge(recipes, _keepers(recipes)).select(
         "key.doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", "kept", "text_sha256", "n_rows"
     )
     return repeat_rows(judged, "n_rows")
@@ -37,7 +38,8 @@ def copy_groups(documents: DataFrame, fingerprint_bits: int = 63) -> DataFrame:
 
 def drop_copies(documents: DataFrame, fingerprint_bits: int = 63) -> DataFrame:
     """Keep exactly one row, unchanged, of each group that ``copy_groups`` finds."""
-    return one_row_each(documents, _keepers(_recipes(documents, fingerprint_bits)).select(F.col("keeper").alias("key")))
+    recipes = _recipes(documents, fingerprint_bits)
+    return one_row_each(documents, _judge(recipes, _keepers(recipes).where(F.col("group_size") > 1)))
 
 
 def chunks_of(text: Column, min_chunk: int = MIN_CHUNK, max_chunk: int = MAX_CHUNK) -> Column:
@@ -49,9 +51,8 @@ def chunks_of(text: Column, min_chunk: int = MIN_CHUNK, max_chunk: int = MAX_CHU
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{min_chunk}}}+(?:{rest}?[{_ANCHORS}]|{rest}+.?)"), 0)
 
 
-def _judge(documents: DataFrame, fingerprint_bits: int) -> DataFrame:
-    recipes = _recipes(documents, fingerprint_bits)
-    return skew_join(recipes, _keepers(recipes), ["recipe"]).withColumn("kept", F.col("key") == F.col("keeper"))
+def _judge(recipes: DataFrame, keepers: DataFrame) -> DataFrame:
+    return skew_join(recipes, keepers, ["recipe"]).withColumn("kept", F.col("key") == F.col("keeper"))
 
 
 def _keepers(recipes: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def near_copy_groups(documents: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row, unchanged, of each component that ``near_copy_groups`` finds."""
-    return one_row_each(documents, _judge(documents, similarity).where("kept").select("key"))
+    verdicts = _judge(documents, similarity).groupBy("key", "kept").agg(F.count("*").alias("n_rows"))
+    return one_row_each(documents, verdicts)
 
 
 def _judge(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -62,7 +63,8 @@ def _judge(documents: DataFrame, similarity: Similarity) -> DataFrame:
         sketches, _ = work.keep(texts.mapInArrow(sketch, columns))
         candidates, _ = work.keep(_forest_candidates(sketches, trees))
         examples, _ = work.keep(_examples(candidates, sketches))
-        sets, _ = work.keep(_full_sets(screened(texts, examples).join(examples, "key"), similarity))
+        paired, _ = screened(texts, examples)
+        sets, _ = work.keep(_full_sets(paired.join(examples, "key"), similarity))
         components = _components(candidates, sets, similarity.percent, work)
         placed = relabel(sketches.drop("signature"), "node", components)
         first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("keeper")
