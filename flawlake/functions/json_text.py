@@ -88,6 +88,30 @@ def parse_object(text: Column, struct_type: str) -> Column:
     return F.coalesce(in_one_pass, F.when(is_object(text), _read_members(_marked(text), data_type)))
 
 
+def outline(text: Column) -> Column:
+    """The members of one strict JSON object, with their values left as text for ``objects_in``; else null.
+
+    It is also null if a value is nested over 1,000 deep, since Spark cannot give that as text.
+    """
+    return F.map_entries(_read_exactly(_with_marked_strings(text), "map<string, string>")["value"])
+
+
+def keys_of(members: Column) -> Column:
+    """The keys of an ``outline``, each as often as it is written."""
+    return F.transform(members, lambda member: F.replace(member["key"], F.lit(_MARK)))
+
+
+def objects_in(members: Column, key: str) -> Column:
+    """The outlines of the objects in the list that an ``outline`` last gives for a key; null if that is no list."""
+
+    def of_list(marked: Column) -> Column:
+        elements = F.when(marked.startswith("["), F.from_json(marked, "array<string>", _ANY_LENGTH))
+        objects = F.filter(elements, lambda element: element.startswith("{"))
+        return F.transform(objects, lambda text: F.map_entries(F.from_json(text, "map<string, string>", _ANY_LENGTH)))
+
+    return let(F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"], of_list)
+
+
 def _read_exactly(text: Column, data_type: str) -> Column:
     """``struct<value>`` if the text is one strict JSON value that fits ``data_type``, else null."""
     before, after = _BOUNDARY
@@ -129,8 +153,11 @@ def _repeats_map_key(value: Column, data_type: DataType) -> Column:
 
 def _marked(text: Column) -> Column:
     """Turn numbers into marked strings, and mark the strings that could be taken for a list or an object."""
-    quoted = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
-    return F.regexp_replace(quoted, r'"(?=[\[{]|\\u00[57][bB])', f'"{_MARK}')
+    return _with_marked_strings(F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"'))
+
+
+def _with_marked_strings(text: Column) -> Column:
+    return F.regexp_replace(text, r'"(?=[\[{]|\\u00[57][bB])', f'"{_MARK}')
 
 
 def _unmarked(text: Column) -> Column:

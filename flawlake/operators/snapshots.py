@@ -9,15 +9,12 @@ from pyspark.sql.types import StructType
 from flawlake.frames import skew_join, with_costly_column
 from flawlake.functions.basics import concat_lists, let
 from flawlake.functions.dates import day_text, written_date
-from flawlake.functions.json_text import missing_keys, parse_object, text_members
+from flawlake.functions.json_text import keys_of, missing_keys, objects_in, outline, text_members
 from flawlake.functions.text import digest
 from flawlake.schema import DOCUMENT, REQUIRED_KEYS
 from flawlake.sources.folders import LOCATION
 from flawlake.sources.scratch import materialize
 
-_ENTRIES_AS_MAPS = "struct<affected: array<map<string, string>>>"
-_RANGES_AS_MAPS = "struct<affected: array<struct<ranges: array<map<string, string>>>>>"
-
 
 def undeclared_keys(documents: DataFrame) -> DataFrame:
     """The keys of documents, entries and ranges that the declared schema drops, per source.
@@ -27,26 +24,22 @@ def undeclared_keys(documents: DataFrame) -> DataFrame:
     document = StructType.fromDDL(DOCUMENT)
     entry = document["affected"].dataType.elementType
     version_range = entry["ranges"].dataType.elementType
-    text = F.col("value")
-
-    def keys_of(objects: Column) -> Column:
-        return concat_lists(F.transform(objects, F.map_keys))
 
-    def beyond(level: str, keys: Column, declared: StructType) -> Column:
+    def beyond(level: str, objects: Column, declared: StructType) -> Column:
         return F.transform(
-            F.array_except(keys, F.lit(declared.names)),
+            F.array_except(concat_lists(F.transform(objects, keys_of)), F.lit(declared.names)),
             lambda key: F.struct(F.lit(level).alias("level"), key.alias("json_key")),
         )
 
-    def all_levels(parsed: Column) -> Column:
-        found = F.concat(
-            beyond("document", F.json_object_keys(text), document),
-            beyond("entry", keys_of(parse_object(text, _ENTRIES_AS_MAPS)["affected"]), entry),
-            beyond("range", keys_of(concat_lists(parsed["affected"]["ranges"])), version_range),
-        )
-        return F.when(parsed.isNotNull(), found)
+    def in_entries(entries: Column) -> Column:
+        ranges = concat_lists(F.transform(entries, lambda members: objects_in(members, "ranges")))
+        return F.concat(beyond("entry", entries, entry), beyond("range", ranges, version_range))
+
+    def in_document(members: Column) -> Column:
+        below = let(objects_in(members, "affected"), in_entries)
+        return F.concat(beyond("document", F.array(members), document), below)
 
-    found = let(parse_object(text, _RANGES_AS_MAPS), all_levels)
+    found = let(outline(F.col("value")), in_document)
     return (
         documents.select("source", day_text().alias("folder_date"), F.inline(found))
         .groupBy("source", "level", "json_key")

@@ -10,7 +10,17 @@ from typing import Any
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from flawlake.functions.json_text import is_json, is_object, missing_keys, parse_object, text_elements, text_members
+from flawlake.functions.json_text import (
+    is_json,
+    is_object,
+    keys_of,
+    missing_keys,
+    objects_in,
+    outline,
+    parse_object,
+    text_elements,
+    text_members,
+)
 from flawlake.schema import DOCUMENT
 from tests.awkward import DOCUMENTS, document
 from tests.brute_force.documents import NO_JSON, as_text, strict_json
@@ -67,6 +77,28 @@ def test_wrong_shapes_numbers_and_repeated_keys_at_any_depth(spark):
         assert record == typed(strict_json(text), data_type), text
 
 
+def test_an_outline_has_the_keys_of_an_object_and_of_the_objects_in_its_list(spark):
+    def expected(value: Any) -> tuple:
+        if not isinstance(value, dict):
+            return None, []
+        listed = value["affected"] if isinstance(value.get("affected"), list) else []
+        return set(value), [set(entry) for entry in listed if isinstance(entry, dict)]
+
+    random, data_type = Random(3), StructType.fromDDL(DOCUMENT)
+    lookalikes = [json.dumps({"[a": 1, "affected": value}) for value in ('[{"b": 1}]', ['{"b": 1}', {'{"[': None}])]
+    texts = [*DOCUMENTS, *lookalikes]
+    texts += [text for _ in range(1000) for text in (damaged(random), roughly(data_type, random))]
+    members = outline(F.col("x"))
+    found = evaluate(spark, F.struct(keys_of(members), F.transform(objects_in(members, "affected"), keys_of)), texts)
+    for text, (keys, entries) in zip(texts, found, strict=True):
+        assert (None if keys is None else set(keys), list(map(set, entries or []))) == expected(strict_json(text)), text
+
+
+def test_a_document_with_deep_lists_and_a_very_long_number_has_an_outline(spark):
+    text = f'{{"deep": {"[" * 900}{"]" * 900}, "long": {"9" * 1500}}}'
+    assert evaluate(spark, keys_of(outline(F.col("x"))), [text]) == [["deep", "long"]]
+
+
 def test_a_very_long_document_is_read_whole(spark):
     details = ('line "1.5",\n' + "x" * 100) * 200_000
     checksum = zlib.crc32(details.encode())
