@@ -8,6 +8,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -76,11 +77,11 @@ def records_in(file: BinaryIO, size: int, start: int, end: int) -> Iterator[Reco
     stop = _first_certain(file, size, end, size) if position < end else position
     while position < stop:
         records = _member(file, position)
-        if not records:
-            resumed = next((offset for offset in _candidates(file, position + 1, stop) if _member(file, offset)), stop)
-            records = [Record(position, resumed, {"warc-type": DAMAGED}, b"")]
-        yield from records
-        position = records[-1].end
+        if not (first := next(records, None)):
+            sound = (offset for offset in _candidates(file, position + 1, stop) if next(_member(file, offset), None))
+            first = Record(position, next(sound, stop), {"warc-type": DAMAGED}, b"")
+        yield from chain([first], records)
+        position = first.end
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -91,8 +92,8 @@ def _first_certain(file: BinaryIO, size: int, start: int, end: int) -> int:
     """The first offset in a range from which members follow on for longer than a payload could hold; else ``end``."""
     for candidate in _candidates(file, start, end):
         position = candidate
-        while records := _member(file, position):
-            position = records[-1].end
+        while record := next(_member(file, position), None):
+            position = record.end
             if position == size or position - candidate > _STORED_BLOCK_BYTES:
                 return candidate
     return end
@@ -106,33 +107,65 @@ def _candidates(file: BinaryIO, start: int, end: int) -> Iterator[int]:
         yield from (offset + found.start() for found in re.finditer(_GZIP_MAGIC, window))
 
 
-def _member(file: BinaryIO, start: int) -> list[Record]:
-    """The records of the gzip member at an offset; none unless its checksum and all its headers are sound."""
-    file.seek(start)
-    inflater, content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+def _member(file: BinaryIO, start: int) -> Iterator[Record]:
+    """The records of the gzip member at an offset; none unless its checksum and all its headers are sound.
+
+    Some writers put a whole file into one member. That is inflated a second time rather than held in memory.
+    """
+    reader = _MemberReader(file, start)
     try:
-        while not inflater.eof:
-            compressed = file.read(_READ_BYTES)
-            content += inflater.decompress(compressed)
-            if not compressed or not _VERSION.startswith(content[: len(_VERSION)]):
-                return []
-        end = file.tell() - len(inflater.unused_data)
-        return [Record(start, end, *record) for record in _parse(bytes(content))]
+        records = reader.records()
+        first, further = next(records, None), sum(1 for _ in records)
     except (zlib.error, ValueError):
-        return []
-
-
-def _parse(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and block of each record. Raises ``ValueError`` at anything else."""
-    position = 0
-    while position < len(content):
-        block_start = content.index(_BLANK_LINE, position) + len(_BLANK_LINE)
-        unfolded = re.sub(r"\r\n[ \t]+", " ", content[position:block_start].decode(errors="replace"))
-        version, *fields = (line.partition(":") for line in unfolded.split("\r\n") if line)
-        headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
-        block_end = block_start + int(headers.get("content-length", ""))
-        is_complete = block_end >= block_start and content.startswith(_BLANK_LINE, block_end)
-        if not (version[0].encode().startswith(_VERSION) and "warc-type" in headers and is_complete):
+        return
+    if first:
+        rest = islice(_MemberReader(file, start).records(), 1, None) if further else ()
+        yield from (Record(start, reader.end, *record) for record in chain([first], rest))
+
+
+class _MemberReader:
+    """Inflates a gzip member one record at a time. ``end`` is the offset in the file up to which it has come."""
+
+    def __init__(self, file: BinaryIO, start: int) -> None:
+        self._file, self.end = file, start
+        self._inflater, self._content = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+
+    def records(self) -> Iterator[tuple[dict[str, str], bytes]]:
+        """The headers and block of each record. Raises ``ValueError`` or ``zlib.error`` at anything else."""
+        while self._content or self._inflate():
+            headers = self._headers()
+            block = self._take(int(headers.get("content-length", "")))
+            if "warc-type" not in headers or self._take(len(_BLANK_LINE)) != _BLANK_LINE:
+                raise ValueError("Not a WARC record")
+            yield headers, block
+
+    def _headers(self) -> dict[str, str]:
+        if self._take(len(_VERSION)) != _VERSION:
             raise ValueError("Not a WARC record")
-        yield headers, content[block_start:block_end]
-        position = block_end + len(_BLANK_LINE)
+        while _BLANK_LINE not in self._content and self._inflate():
+            pass
+        head = self._take(self._content.index(_BLANK_LINE) + len(_BLANK_LINE)).decode(errors="replace")
+        fields = (line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", head).split("\r\n")[1:] if line)
+        return {name.lower(): value.strip(" \t") for name, _, value in fields}
+
+    def _take(self, size: int) -> bytes:
+        while len(self._content) < size and self._inflate():
+            pass
+        if not 0 <= size <= len(self._content):
+            raise ValueError("The member ends within a record")
+        taken = bytes(self._content[:size])
+        del self._content[:size]
+        return taken
+
+    def _inflate(self) -> bool:
+        """Add to the content. Returns false at the end of the member."""
+        while not self._inflater.eof:
+            self._file.seek(self.end)
+            if not (compressed := self._file.read(_READ_BYTES)):
+                raise ValueError("The file ends within a member")
+            inflated = self._inflater.decompress(compressed)
+            self.end += len(compressed) - len(self._inflater.unused_data)
+            if inflated:
+                self._content += inflated
+                return True
+        return False
