@@ -52,7 +52,8 @@ def declaration(rows: DataFrame, column: str) -> str:
 def screened(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in ``wanted``, and those whose key is not, which a join need not shuffle.
 
-    The keys set bits in a Bloom filter of a fixed 8 MB, which is safe to broadcast whatever their number.
+    The keys set bits in a Bloom filter of at most 2^20 rows of 64 bits, which is safe to broadcast whatever their
+    number. Beyond some 20 million keys it fills up, and more and more rows count among the former.
     """
     word, bit = F.pmod(F.shiftright("key.mark", 6), _SCREEN_WORDS), bit_of(F.col("key.mark"))
     screen = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
@@ -60,6 +61,12 @@ def screened(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(screen, is_set, "left_semi"), rows.join(screen, is_set, "left_anti")
 
 
+def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """A left join on ``key`` with a written table, which shuffles only the rows that may have a match."""
+    suspects, others = screened(rows, changes)
+    return suspects.join(changes, "key", "left").unionByName(others, allowMissingColumns=True)
+
+
 def one_row_each(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents without their repeats, and without those that ``(key, kept, n_rows)`` does not keep.
 

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from flawlake.functions.basics import let
 from flawlake.functions.bitmaps import bit_of, has_bit, word_of
-from flawlake.llm.documents import declaration, keyed_bytes, keyed_rows, run_starts, slices, text_of, with_new_text
+from flawlake.llm.documents import (
+    declaration,
+    keyed_bytes,
+    keyed_rows,
+    run_starts,
+    slices,
+    text_of,
+    with_changes,
+    with_new_text,
+)
 from flawlake.sources.scratch import Workspace, materialize
 
 _HASH = ("high", "low")
@@ -73,7 +82,7 @@ def drop_repeated_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Da
 
 
 def _with_bitmaps(documents: DataFrame, rule: LineRule) -> DataFrame:
-    return keyed_rows(documents).join(keep_bitmaps(documents, rule), "key", "left")
+    return with_changes(keyed_rows(documents), keep_bitmaps(documents, rule))
 
 
 def _kept_text() -> Column:

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawlake.frames import skew_join, union_all, with_costly_column
+from flawlake.frames import skew_join, with_costly_column
 from flawlake.functions.basics import let
-from flawlake.llm.documents import WORD, document_key, keyed_rows, screened, text_of, with_new_text, words_of
+from flawlake.llm.documents import WORD, document_key, keyed_rows, text_of, with_changes, with_new_text, words_of
 from flawlake.sources.scratch import materialize
 
 _SYMBOL = "[#*$%&|<>]"
@@ -61,9 +61,7 @@ def apply_quality_rules(documents: DataFrame, limits: Limits = Limits(), host: s
     """The rows that ``judge_quality`` keeps, without their boilerplate lines. Clean texts are seldom shuffled."""
     touched = _verdicts(documents, limits, host).where(~F.col("kept") | F.col("removed").isNotNull())
     rows = keyed_rows(documents).withColumn("key", _with_host(F.col("key"), F.col("row")[host]))
-    changes = materialize(touched.select("key", "kept", "removed").distinct(), "changes")
-    suspects, others = screened(rows, changes)
-    judged = union_all([suspects.join(changes, "key", "left"), others])
+    judged = with_changes(rows, materialize(touched.select("key", "kept", "removed").distinct(), "changes"))
 
     def other_lines(lines: Column) -> Column:
         positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
