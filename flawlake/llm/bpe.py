@@ -51,6 +51,8 @@ def _encode(batches: Iterable[pa.RecordBatch], codec: Codec, with_decoded: bool)
             ids = codec.encode(part["text"].cast(pa.string()))
             encoded = {"doc_id": part["doc_id"], "n_tokens": ids.value_lengths().cast(pa.int64()), "token_ids": ids}
             yield pa.record_batch({**encoded, "decoded": codec.decode(ids)} if with_decoded else encoded)
+            # Arrow's allocator would keep the freed work space for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def _decode(batches: Iterable[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:
