@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +19,7 @@ _S3_SETTINGS = {
     "endpoint_override": "fs.s3a.endpoint",
     "region": "fs.s3a.endpoint.region",
 }
+_MOVES_AT_ONCE = 16
 
 
 def _hadoop_settings(spark: SparkSession) -> JavaObject:
@@ -69,6 +72,12 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, source: str, target: str, paths: Iterable[str]) -> None:
+        """Move paths from below one folder to below another, several at a time, since remote storage answers slowly."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            for moving in [pool.submit(self.move, f"{source}/{path}", f"{target}/{path}") for path in paths]:
+                moving.result()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,19 +65,33 @@ class Scope:
             levels.pop()
         return "/".join(levels)
 
+    def outermost(self, folders: Iterable[str]) -> list[Partition]:
+        """These partitions, each cut to the fewest leading values that none of the other ``folders`` starts with."""
+        stored = {tuple(unquote(level.partition("=")[2]) for level in folder.split("/")) for folder in folders}
+        depths = range(1, len(self.columns) + 1)
+        shared = {other[:depth] for other in stored.difference(self.values) for depth in depths}
+
+        def cut(partition: Partition) -> Partition:
+            return next(partition[:depth] for depth in depths if partition[:depth] not in shared)
+
+        return sorted({cut(partition) if partition in stored else partition for partition in self.values})
+
 
 WHOLE_TABLE = Scope(columns=(), values=[()])
 
 
-def overwrite_with_nothing(scan: DataFrame, scope: Scope) -> None:
-    """Overwrite partitions of a scanned folder with zero rows, which a dynamic overwrite would pass over."""
+def overwrite_with_nothing(scan: DataFrame, scope: Scope, folders: Iterable[str]) -> None:
+    """Overwrite partitions of a scanned table with zero rows, which a dynamic overwrite would pass over.
+
+    ``folders`` are those of all its partitions. Where all below one parent go, a single statement empties them.
+    """
     spark, view = scan.sparkSession, f"emptied_{uuid.uuid4().hex}"
-    values = ", ".join(f"`{name}` = :{name}" for name in scope.columns)
-    nulls = ", ".join("NULL" for name in scan.columns if name not in scope.columns)
-    statement = f"INSERT OVERWRITE {view} PARTITION ({values}) SELECT {nulls} WHERE false"
     scan.createTempView(view)
     try:
-        for partition in scope.values:
-            spark.sql(statement, args=dict(zip(scope.columns, partition, strict=True)))
+        for leading in scope.outermost(folders):
+            fixed = dict(zip(scope.columns, leading))
+            values = ", ".join(f"`{name}` = :{name}" if name in fixed else f"`{name}`" for name in scope.columns)
+            nulls = ", ".join("NULL" for name in scan.columns if name not in fixed)
+            spark.sql(f"INSERT OVERWRITE {view} PARTITION ({values}) SELECT {nulls} WHERE false", args=fixed)
     finally:
         spark.catalog.dropTempView(view)

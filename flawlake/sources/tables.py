@@ -219,10 +219,20 @@ class Table:
         if change.replaces:
             self._overwrite((arrange or self._balanced)(self._scan(change.rows_path)), change.replaces)
         else:
-            for file in self._files.find(change.rows_path, "*/" * len(self.partition_by) + "part-*"):
-                self._files.move(f"{change.rows_path}/{file}", f"{self.path}/{file}")
+            self._move_in(change.rows_path)
         self._journal.mark_applied(change)
 
+    def _move_in(self, written: str) -> None:
+        """A partition that the table lacks moves as one folder, so its files are not even listed."""
+        new = [folder for folder in self._folders(written) if not self._files.exists(f"{self.path}/{folder}")]
+        self._files.move_all(written, self.path, new)
+        self._files.move_all(written, self.path, self._files.find(written, "*/" * len(self.partition_by) + "part-*"))
+
+    def _folders(self, path: str) -> list[str]:
+        """The folders of all partitions below a path."""
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
+        return self._files.find(path, pattern) if pattern else []
+
     def _overwrite(self, rows: DataFrame, outdated: Sequence[Partition]) -> Scope:
         """Overwrite and return the partitions that have rows, and empty the ``outdated`` ones that have none."""
         if not self.partition_by:
@@ -234,7 +244,8 @@ class Table:
         written = sorted(map(tuple, seen.get["partitions"]))
         if emptied := set(outdated).difference(written):
             reader = self.spark.read.schema(self.schema()).option("partitionOverwriteMode", "static")
-            overwrite_with_nothing(reader.load(self.path, self.format), Scope(self.partition_by, sorted(emptied)))
+            scope = Scope(self.partition_by, sorted(emptied))
+            overwrite_with_nothing(reader.load(self.path, self.format), scope, self._folders(self.path))
         return Scope(self.partition_by, written)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
