@@ -11,17 +11,17 @@ from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flawlake.frames import skew_join, spread
+from flawlake.frames import skew_join, spread, union_all
 from flawlake.llm import warc_records
-from flawlake.llm.documents import text_of
+from flawlake.llm.documents import screened, text_of
 from flawlake.llm.warc_records import DAMAGED, RESPONSE, REVISIT
 from flawlake.sources.files import FileSystem, task_storage
 from flawlake.sources.scratch import Workspace, materialize
-from flawlake.sources.task_files import BUFFER_BYTES, Storage, in_batches
+from flawlake.sources.task_files import BUFFER_BYTES, Storage, files_below, in_batches
 
 RANGE_BYTES = 8 * 1024 * 1024
 
@@ -82,13 +82,17 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES)
     A row has the ``file``, ``offset`` and ``length`` of its gzip member, the main headers, the ``payload``
     and the ``payload_digest`` computed from it. A revisit has no payload of its own. Neither has a
     stretch of bytes that holds no sound record, which is reported with the ``record_type`` ``damaged``.
+
+    A task lists the files, since Spark's own scan passes over names that start with a dot or an underscore.
+    An empty file has no records, and a missing folder is an error.
     """
-    files = FileSystem(spark, folder)
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup="true")
+    storage, uri = task_storage(spark), FileSystem(spark, folder).resolve(folder)
+    root = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(uri).alias("uri"))
+    listed = root.mapInArrow(partial(files_below, storage=storage), "path string, uri string, length bigint")
     start = F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes)))
-    ranges = listing.load(files.resolve(folder)).select("path", "length", start.alias("start"))
-    read = partial(_read_ranges, storage=task_storage(spark), range_bytes=range_bytes)
-    return spread(ranges, "path", "start").mapInArrow(read, from_arrow_schema(_RECORDS))
+    ranges = listed.where(F.col("uri").endswith(_SUFFIX)).select("uri", "length", start.alias("start"))
+    read = partial(_read_ranges, storage=storage, range_bytes=range_bytes)
+    return spread(ranges, "uri", "start").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def capture_index(records: DataFrame) -> DataFrame:
@@ -109,6 +113,25 @@ def capture_index(records: DataFrame) -> DataFrame:
     return captures.select("page_id", "full.payload_bytes", "full.payload_digest", "record_type", refers_to, "url")
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """Turn each response and revisit of ``read_warc`` back into a row ``(page_id, url, html)``.
+
+    A revisit gets the html of its response, or null if that is missing. Bytes that are not UTF-8 become
+    U+FFFD. Only the payloads that may be revisited are shuffled; for that the records are read three times.
+    """
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
+    revisits = materialize(revisits.select("page_id", "url", _record_key("refers_to_id")), "revisits")
+    payloads = responses.dropna(subset=["record_id"]).select(_record_key("record_id"), "payload")
+    revisited, _ = screened(payloads, revisits)
+    resolved = skew_join(revisits, revisited.groupBy("key").agg(F.max("payload").alias("payload")), ["key"], "left")
+    html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    return union_all(pages.select("page_id", "url", html) for pages in (responses, resolved))
+
+
+def _record_key(column: str) -> Column:
+    return F.struct(F.col(column).alias("record_id"), F.xxhash64(column).alias("mark")).alias("key")
+
+
 def _write_file(
     batches: Iterable[pa.RecordBatch], storage: Storage, prefix: str, date: str
 ) -> Iterator[pa.RecordBatch]:
@@ -127,10 +150,10 @@ def _write_file(
 
 
 def _read_ranges(batches: Iterable[pa.RecordBatch], storage: Storage, range_bytes: int) -> Iterator[pa.RecordBatch]:
-    def rows_of(path: str, length: int, start: int) -> Iterator[tuple]:
-        with storage.open(path) as file:
+    def rows_of(uri: str, length: int, start: int) -> Iterator[tuple]:
+        with storage.open(uri) as file:
             for record in warc_records.records_in(file, length, start, min(start + range_bytes, length)):
-                yield path, *_as_row(record)
+                yield uri, *_as_row(record)
 
     return in_batches((row for batch in batches for part in batch.to_pylist() for row in rows_of(**part)), _RECORDS)
 

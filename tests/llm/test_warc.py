@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from flawlake.llm import queries
-from flawlake.llm.warc import capture_index, read_warc, write_warc
-from flawlake.llm.warc_records import Record, records_in
+from flawlake.llm.warc import capture_index, read_warc, restore_pages, write_warc
+from flawlake.llm.warc_records import Record, page_member, records_in
 from tests.llm.corpora import PAGES, prose, with_clashing_columns
 from tests.rows import assert_rows, frame, read_rows
 
@@ -51,6 +51,30 @@ def test_many_tasks_read_one_file_and_each_record_once(spark, tmp_path):
     assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
 
 
+def test_files_of_any_name_are_read(spark, tmp_path):
+    names = ["_a", ".b", "c:1", "d[1]*", "_crawl/e", "day=1/f"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / f"{name}.warc.gz").write_bytes(member(name.encode()))
+    (tmp_path / "empty.warc.gz").touch()
+    (tmp_path / "unfinished.warc.gz.7.open").write_bytes(member(b"unfinished"))
+    assert_rows(read_warc(spark, str(tmp_path)).select("payload"), [(name.encode(),) for name in names])
+
+
+def test_all_pages_make_the_round_trip(spark, corpus_dir, tmp_path):
+    write_warc(queries.read_table(spark, corpus_dir, "pages"), str(tmp_path))
+    expected = [(page["page_id"], page["html"] or "") for page in read_rows(corpus_dir, "pages")]
+    assert_rows(restore_pages(read_warc(spark, str(tmp_path))).drop("url"), expected)
+
+
+def test_revisits_of_repeated_and_missing_responses_are_restored_once(spark, tmp_path):
+    captures = [(2, b"a\xff", 2), (2, b"a\xff", 2), (1, b"a\xff", 2), (3, b"lost", 4)]
+    members = [page_member(page_id, "x://a", *rest, "2030-01-02T00:00:00Z") for page_id, *rest in captures]
+    (tmp_path / "all.warc.gz").write_bytes(b"".join(members))
+    expected = [*[(page_id, "x://a", "a\ufffd") for page_id in (1, 2, 2)], (3, "x://a", None)]
+    assert_rows(restore_pages(read_warc(spark, str(tmp_path))), expected)
+
+
 def test_odd_rows_and_payloads_too_small_to_revisit(spark, tmp_path):
     pages = [(None, None, "long"), *[(5, "x://a\r\nB: c", "long")] * 2]
     pages += [(1, "", "s"), (2, "x://b", "s"), (3, "x://c", None)]
