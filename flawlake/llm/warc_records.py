@@ -24,6 +24,8 @@ _STORED_BLOCK_BYTES = 65_535
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _VERSION = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
+_CHUNKED = re.compile(rb"^transfer-encoding:[ \t]*chunked[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
+_CHUNK_START = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*|\r)?\n")
 
 
 class Record(NamedTuple):
@@ -36,9 +38,11 @@ class Record(NamedTuple):
 
     @property
     def payload(self) -> bytes:
-        """The block without any HTTP header."""
-        is_http = self.headers.get("content-type", "").startswith("application/http")
-        return b"".join(re.split(rb"\r?\n\r?\n", self.block, maxsplit=1)[1:]) if is_http else self.block
+        """The block without any HTTP header, and in one piece if it was sent in chunks."""
+        if not self.headers.get("content-type", "").startswith("application/http"):
+            return self.block
+        head, body = [*re.split(rb"\r?\n\r?\n", self.block, maxsplit=1), b""][:2]
+        return _joined_chunks(body) if _CHUNKED.search(head) else body
 
 
 def digest_of(payload: bytes) -> str:
@@ -84,6 +88,19 @@ def records_in(file: BinaryIO, size: int, start: int, end: int) -> Iterator[Reco
         position = first.end
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a body's chunks. Any other body stays, as some crawlers join the chunks but keep the header."""
+    chunks, position = [], 0
+    while position < len(body):
+        if not (start := _CHUNK_START.match(body, position)):
+            return body
+        if not (size := int(start[1], 16)):
+            break
+        position = start.end() + size
+        chunks.append(body[start.end() : position])
+    return b"".join(chunks)
+
+
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"
 

@@ -1,4 +1,4 @@
-"""Reading gzip members that hold many records. The pages are made up for the tests."""
+"""Reading gzip members that hold many records, and bodies in chunks. The pages are made up for the tests."""
 
 from __future__ import annotations
 
@@ -41,3 +41,19 @@ def test_a_file_of_one_member_is_read_without_holding_it():
 def test_a_member_that_goes_wrong_after_its_first_record_is_damaged_as_a_whole(ending):
     archive = gzip.compress(gzip.decompress(member(1, b"a")) + ending) + member(2, b"b")
     assert [record.headers["warc-type"] for record in read(archive)] == [DAMAGED, RESPONSE]
+
+
+@pytest.mark.parametrize(
+    ("header", "body", "payload"),
+    [
+        (b"Transfer-Encoding: chunked", b"1\r\na\r\nA;x=y\r\n0\r\n\r\n56789\r\n0\r\nA: b\r\n\r\n", b"a0\r\n\r\n56789"),
+        (b"transfer-encoding:CHUNKED", b"1\na\nff\ncut off", b"acut off"),
+        (b"Transfer-Encoding: chunked", b"<p>joined already", b"<p>joined already"),
+        (b"Transfer-Encoding: chunked", b"1\nis a number", b"1\nis a number"),
+        (b"Transfer-Encoding: chunked", b"", b""),
+        (b"X-Former-Transfer-Encoding: chunked", b"1\r\na\r\n0\r\n\r\n", b"1\r\na\r\n0\r\n\r\n"),
+    ],
+)
+def test_a_body_that_was_sent_in_chunks_is_joined(header, body, payload):
+    block = b"HTTP/1.1 200 OK\r\n" + header + b"\r\nServer: x\r\n\r\n" + body
+    assert Record(0, 0, {"content-type": "application/http; msgtype=response"}, block).payload == payload
