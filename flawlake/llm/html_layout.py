@@ -31,6 +31,8 @@ _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row
 _MAX_INDENT = 40
 _MAX_COLUMN_WIDTH = 80
 _MAX_COLUMN_SPAN = 64
+_MAX_PADDING = 400
+_MAX_HELD_COLUMNS = 128
 _COLUMN_GAP = 2
 
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
@@ -220,7 +222,7 @@ def _aligned(rows: list[list[tuple[Element, str]]]) -> Iterator[str]:
     for row in filter(None, placed):
         parts, position = [], 0
         for start, _, text in row:
-            padding = max(offsets[start] - position, _COLUMN_GAP if parts else 0)
+            padding = min(max(offsets[start] - position, _COLUMN_GAP if parts else 0), _MAX_PADDING)
             parts.append(" " * padding + text)
             position += padding + _width(text)
         yield "".join(parts)
@@ -236,7 +238,7 @@ def _in_columns(rows: list[list[tuple[Element, str]]]) -> Iterator[list[tuple[in
                 column += 1
             across = min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
             down = _number(cell, "rowspan", 1) or len(rows)
-            taken_until.update(dict.fromkeys(range(column, column + across), number + down))
+            taken_until.update(dict.fromkeys(range(column, min(column + across, _MAX_HELD_COLUMNS)), number + down))
             cells += [(column, column + across, text)] if text else []
             column += across
         yield cells

@@ -130,3 +130,9 @@ def test_every_page_gets_one_text(spark, corpus_dir):
 def test_null_and_repeated_rows_pass_through(spark):
     pages = frame(spark, PAGES, [(None, None, None), (1, None, "<p>a"), (1, None, "<p>a")])
     assert_rows(extract_text(with_clashing_columns(pages)), [(None, ""), (1, "a"), (1, "a")])
+
+
+def test_cells_that_each_push_the_next_row_aside_give_text_of_linear_size():
+    short, long = (page_text("<table>" + "<tr><td rowspan=0>x" * rows) for rows in (2000, 4000))
+    assert long.split() == ["x"] * 4000 and long.startswith("x\n   x\n      x\n")
+    assert len(long) < 2.1 * len(short)
