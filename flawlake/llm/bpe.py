@@ -1,4 +1,4 @@
-"""Encoding documents as token ids and back, with the same results as the ``tokenizers`` library.
+"""Encoding documents as token ids and back, with the same results as ``tokenizers`` or ``tiktoken``.
 
 The tokenizer file is read where the job starts, and its tables travel with the tasks. Nothing is shuffled.
 """

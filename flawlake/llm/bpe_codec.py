@@ -7,23 +7,20 @@ each distinct one once per batch and all of them side by side in numpy, and thei
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
-from pathlib import Path
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flawlake.llm.bpe_pieces import LoweredPieces, VerbatimPieces, pieces_for
+from flawlake.llm.bpe_files import read_vocabulary
+from flawlake.llm.bpe_pieces import LoweredPieces, VerbatimPieces
 from flawlake.llm.documents import run_starts
 
 _NO_MERGE = np.iinfo(np.int64).max
 
-# The bytes that tokenizer files spell as themselves; the others are spelt from U+0100 on.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
 
 @dataclass(frozen=True)
 class Codec:
@@ -43,35 +40,25 @@ class Codec:
 
     @staticmethod
     def load(path: str) -> Codec:
-        """Read a tokenizer file of one of the two kinds in ``bpe_pieces``. Others are refused."""
-        described = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, pieces = described["model"], pieces_for(described)
-        if not pieces:
-            raise ValueError(f"{path} is neither a plain byte-level BPE vocabulary nor a lower-case one with word ends")
-        suffix = model.get("end_of_word_suffix") or ""
-        ids, special_ids = model["vocab"], {token["content"]: token["id"] for token in described["added_tokens"]}
-        others = iter(range(0x100, 0x200))
-        byte_of = {chr(byte if byte in _PRINTABLE_BYTES else next(others)): byte for byte in range(256)}
-
-        contents = {token: [byte_of[letter] for letter in token.removesuffix(suffix)] for token in ids}
+        """Build the tables for a file that ``read_vocabulary`` reads."""
+        vocabulary = read_vocabulary(path)
+        decoded, end = vocabulary.decoded, ord(vocabulary.pieces.end)
         joinable = np.zeros((256, 256), bool)
-        for content in contents.values():
-            joinable[content[:-1], content[1:]] = True
-        joinable[:, ord(pieces.end)], joinable[ord(pieces.end), :] = True, False
+        for pair in {pair for content in vocabulary.contents for pair in pairwise(content)}:
+            joinable[pair] = True
+        joinable[:, end], joinable[end, :] = True, False
 
-        left, right, results = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]]).T
-        made_at = np.full(max(ids.values()) + 1, -1)
+        left, right, results = np.array(vocabulary.merges).T
+        made_at = np.full(max(decoded) + 1, -1)
         made_at[results] = np.arange(len(results))
         if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(results))).any():
             raise ValueError(f"{path} has a merge that comes before those of its parts")
-        decoded = {ids[token]: pieces.decoded_token(token, bytes(content)) for token, content in contents.items()}
-        decoded |= {number: token.encode() for token, number in special_ids.items()}
         return Codec(
             tokens=pa.array([decoded.get(number) for number in range(max(decoded) + 1)]),
-            special_ids=special_ids,
-            pieces=pieces,
-            longest_token=max(map(len, contents.values())),
-            byte_ids=np.array([[ids[letter + end] for letter in byte_of] for end in ("", suffix)]),
+            special_ids=vocabulary.special_ids,
+            pieces=vocabulary.pieces,
+            longest_token=max(map(len, vocabulary.contents)),
+            byte_ids=np.array(vocabulary.byte_ids),
             joinable=joinable,
             merge_pairs=pd.Index(left << 32 | right),
             merge_results=results,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 from hashlib import sha256
@@ -10,6 +11,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -19,6 +21,9 @@ from flawlake.llm.bpe_codec import Codec
 from tests.llm.corpora import documents, with_clashing_columns
 from tests.rows import assert_rows, frame, read_rows
 
+# The pieces that the rank files are used with.
+RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 @pytest.fixture(scope="module")
 def library() -> Tokenizer:
@@ -102,6 +107,26 @@ def test_a_byte_level_vocabulary_gives_every_text_back(spark, corpus_dir, byte_l
     assert_rows(decode_documents(encoded, byte_level_file), [(row["doc_id"], row["text"] or "") for row in rows])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_agree_with_their_library_and_give_every_text_back(spark, sample_dir, odd_corpus_dir, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding(name, pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for folder in (sample_dir, odd_corpus_dir):
+        texts = {row["doc_id"]: row["text"] or "" for row in read_rows(folder, "documents")}
+        found = encode_documents(queries.read_table(spark, folder, "documents"), path, with_decoded=True).collect()
+        assert {row.doc_id: row.decoded for row in found} == texts
+        assert [row.doc_id for row in found if row.token_ids != library.encode_ordinary(row.decoded)] == []
+
+
+def test_a_rank_file_with_a_token_that_no_merges_lead_to_is_refused(tmp_path):
+    tokens, path = [*(bytes([byte]) for byte in range(256)), b"abc"], tmp_path / "made_up.tiktoken"
+    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    with pytest.raises(ValueError, match="no merges lead to"):
+        Codec.load(str(path))
+
+
 def test_any_ids_are_decoded_as_by_the_library(codec_and_library):
     codec, library = codec_and_library
     lists = [Random(limit).choices(range(limit), k=2000) for limit in (256, 1000, library.get_vocab_size())]
