@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flawlake.frames import greatest_per_key, skew_join, union_all
 from flawlake.functions.basics import ascii_lower
 from flawlake.functions.bitmaps import WORD_BITS, bit_of, has_bit, word_of
-from flawlake.llm.documents import text_of
+from flawlake.llm.documents import screened, text_of
 from flawlake.operators.scans import cut_into_blocks, running
 from flawlake.sources.scratch import materialize
 
@@ -53,6 +53,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     return skew_join(best, rules, ["rule_key"], "left").select("page_id", "host", "path", "rule", verdict)
 
 
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """The rows, unchanged and with their repeats, whose ``url`` is not blocked by ``judge_urls``.
+
+    Each distinct address is judged once, and only the pages that may be blocked are shuffled.
+    """
+    key = F.struct(text_of("url").alias("url"), F.xxhash64(text_of("url")).alias("mark"))
+    judged = judge_urls(pages.select("url").distinct().withColumn("page_id", key), rules, default)
+    blocked = materialize(judged.where(F.col("verdict") == BLOCK).select(F.col("page_id").alias("key")), "blocked")
+    suspects, others = screened(pages.select(key.alias("key"), F.struct("*").alias("row")), blocked)
+    return others.unionByName(skew_join(suspects, blocked, ["key"], "left_anti")).select("row.*")
+
+
 def _addresses(pages: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(text_of("url"), _HOST_AND_PATH, group) for group in (1, 2))
     number = F.monotonically_increasing_id()
