@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flawlake.llm import byte_network
@@ -56,12 +57,41 @@ def score_documents(documents: DataFrame, network: Network) -> DataFrame:
     return _as_bytes(documents).mapInArrow(partial(_score, network=network), columns)
 
 
+def drop_low_scores(documents: DataFrame, network: Network, threshold: float = 0.5) -> DataFrame:
+    """The rows, unchanged and with their repeats, that ``score_documents`` gives at least ``threshold``."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return _scores(texts, network)
+
+    return documents.where(score(text_of().cast("binary")) >= threshold)
+
+
+def save_classifier(spark: SparkSession, network: Network, path: str) -> None:
+    """Store a network as a small Parquet table, so that later jobs score alike. ``path`` must not exist yet."""
+    layers = [
+        {"layer": name, "dtype": weights.dtype.name, "shape": weights.shape, "weights": weights.ravel().tolist()}
+        for name, weights in network._asdict().items()
+    ]
+    spark.createDataFrame(pa.Table.from_pylist(layers)).write.parquet(path)
+
+
+def load_classifier(spark: SparkSession, path: str) -> Network:
+    """The network that ``save_classifier`` has stored, which is one row per layer."""
+    layers = spark.read.parquet(path).collect()
+    return Network(**{row.layer: np.array(row.weights, row.dtype).reshape(row.shape) for row in layers})
+
+
 def _as_bytes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", text_of().cast("binary").alias("text"))
 
 
 def _score(batches: Iterable[pa.RecordBatch], network: Network) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES):
-            scores = byte_network.probabilities(network, part["text"].to_pylist())
-            yield pa.record_batch({"doc_id": part["doc_id"], "score": scores})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "score": _scores(batch["text"], network)})
+
+
+def _scores(texts: pa.Array, network: Network) -> pa.Array:
+    parts = slices(pa.record_batch({"text": texts}), pc.binary_length(texts), _SLICE_BYTES)
+    scores = [byte_network.probabilities(network, part["text"].to_pylist()) for part in parts]
+    return pa.chunked_array(scores, pa.float64()).combine_chunks()
