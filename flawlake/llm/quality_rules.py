@@ -2,7 +2,7 @@
 
 A document fails on its own if it is too short or repeats itself. Beyond that, a line that many documents
 of one host share is boilerplate: it is removed, and a document with little else is rejected. The texts
-are read once for the verdicts, and only counts and line hashes are shuffled.
+are read once for their counts and line hashes, and once more to compare those that may be near copies.
 """
 
 from __future__ import annotations
@@ -15,12 +15,23 @@ from pyspark.sql import functions as F
 
 from flawlake.frames import skew_join, with_costly_column
 from flawlake.functions.basics import let
-from flawlake.llm.documents import WORD, document_key, keyed_rows, text_of, with_changes, with_new_text, words_of
+from flawlake.llm.documents import (
+    WORD,
+    document_key,
+    keyed_rows,
+    screened,
+    text_of,
+    with_changes,
+    with_new_text,
+    words_of,
+)
 from flawlake.sources.scratch import materialize
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
 _POSITION_BITS = 32
+_ANCHOR_PARTS = 6
+_EVIDENT_ANCHORS = 10
 
 
 @dataclass(frozen=True)
@@ -36,6 +47,10 @@ class Limits:
     # A document that loses lines is depleted if fewer characters are left than either of these asks for.
     min_left_chars: int = 40
     min_left_percent: int = 20
+    # A line in more documents of its host than this is boilerplate whatever their share.
+    max_line_documents_at_any_share: int = 10
+    # Neither number of documents counts near copies: those with at least this share of their windows in earlier ones.
+    near_copy_percent: int = 80
 
 
 def judge_quality(documents: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
@@ -49,8 +64,9 @@ def judge_quality(documents: DataFrame, limits: Limits = Limits(), host: str = "
     - ``kept``: neither that nor ``depleted`` by the loss of its ``n_removed_lines``.
 
     Lines are compared in lower case and with single spaces. Copies and repeated rows count as one
-    document of their host, so a text is not boilerplate just for being copied. Null hosts are one
-    host. A null or empty text measures 0 throughout and fails; a value equal to a limit passes.
+    document of their host and a group of near copies as about two, so a text is not boilerplate just for
+    being copied. Null hosts are one host. A null or empty text measures 0 throughout and fails; a value equal
+    to a limit passes.
     """
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     n_removed = F.coalesce(F.array_size("removed"), F.lit(0)).cast("bigint").alias("n_removed_lines")
@@ -77,37 +93,113 @@ def _with_host(key: Column, host: Column) -> Column:
 
 def _verdicts(documents: DataFrame, limits: Limits, host: str) -> DataFrame:
     measured = materialize(_measures(documents, host), "measures")
+    frequent = _frequent_lines(measured, _originals(_texts(documents, host), measured, limits), limits)
     n_words, left = F.col("n_words"), F.col("line_chars") - F.col("removed_chars")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
     too_little = (left < limits.min_left_chars) | (100 * left < limits.min_left_percent * F.col("line_chars"))
     return (
-        measured.withColumn("line_chars", _total(F.col("lines.chars")))
-        .drop("lines")
-        .join(_boilerplate(measured, limits), "key", "left")
+        measured.drop("lines")
+        .join(_boilerplate(measured, frequent), "key", "left")
         .withColumns({"base_failed": base_failed, "depleted": F.coalesce(too_little, F.lit(False))})
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
     )
 
 
-def _boilerplate(measured: DataFrame, limits: Limits) -> DataFrame:
+def _boilerplate(measured: DataFrame, frequent: DataFrame) -> DataFrame:
     """For each document with boilerplate, the positions of the ``removed`` lines and their characters."""
-    lines = measured.select("key", "key.host", "text_hash", F.posexplode("lines").alias("position", "line"))
-    lines = lines.select("key", "host", "text_hash", "position", "line.*").where(F.col("chars") > 0)
-    documents = F.count_distinct("text_hash")
-    hosts = measured.groupBy("key.host").agg(documents.alias("host_documents"))
-    shared = lines.groupBy("host", "line_hash").agg(documents.alias("documents"))
-    frequent = skew_join(shared.where(F.col("documents") > limits.max_line_documents), hosts, ["host"]).where(
-        100 * F.col("documents") > limits.max_line_percent * F.col("host_documents")
-    )
+    lines = measured.select("key", "key.host", F.posexplode("lines").alias("position", "line"))
+    lines = lines.select("key", "host", "position", "line.line_hash", "line.chars").where(F.col("chars") > 0)
     # Written out, the frequent lines have a known size, and Spark broadcasts them only while they are few.
-    found = skew_join(lines, materialize(frequent.select("host", "line_hash"), "boilerplate"), ["host", "line_hash"])
+    found = skew_join(lines, materialize(frequent, "boilerplate"), ["host", "line_hash"])
     gathered = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("position", "chars"))).alias("found"))
     removed_chars = _total(F.col("found.chars")).alias("removed_chars")
     return gathered.select("key", F.col("found.position").alias("removed"), removed_chars)
 
 
+def _frequent_lines(measured: DataFrame, originals: DataFrame, limits: Limits) -> DataFrame:
+    """The ``host`` and ``line_hash`` of each line that is boilerplate."""
+    hosts = measured.groupBy("key.host").agg(F.count_distinct("text_hash").alias("host_documents"))
+    texts = measured.select("key.host", "text_hash", F.col("lines.line_hash").alias("line_hashes"))
+    shared = (
+        skew_join(texts, originals.withColumn("is_original", F.lit(True)), ["host", "text_hash"], "left")
+        .select("host", "text_hash", "is_original", F.explode("line_hashes").alias("line_hash"))
+        .distinct()
+        .groupBy("host", "line_hash")
+        .agg(F.count("*").alias("documents"), F.count("is_original").alias("originals"))
+    )
+    in_several = F.col("originals") > limits.max_line_documents
+    in_many = F.col("originals") > limits.max_line_documents_at_any_share
+    has_share = 100 * F.col("documents") > limits.max_line_percent * F.col("host_documents")
+    frequent = skew_join(shared.where(in_several | in_many), hosts, ["host"]).where(in_many | has_share)
+    return frequent.select("host", "line_hash")
+
+
+def _originals(texts: DataFrame, measured: DataFrame, limits: Limits) -> DataFrame:
+    """The ``host`` and ``text_hash`` of the texts that are more than a near copy of others.
+
+    Most are known by their anchors. The rest are compared with each other by all their windows.
+    """
+    evident = materialize(_evident_originals(measured), "evident-originals")
+    doubtful = skew_join(measured.select("key", "key.host", "text_hash"), evident, ["host", "text_hash"], "left_anti")
+    doubtful = materialize(doubtful.dropDuplicates(["host", "text_hash"]), "possible-copies")
+
+    def windows_of(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(words))
+        return F.array_distinct(F.transform(starts, lambda start: _window_hash(words, start)))
+
+    suspects, _ = screened(texts, doubtful)
+    windows = let(words_of(F.lower("text")), windows_of)
+    compared = with_costly_column(suspects.join(doubtful, "key"), "windows", windows)
+    compared = materialize(compared.select("host", "text_hash", "windows"), "windows")
+    sizes = compared.select("host", "text_hash", F.size("windows").cast("bigint").alias("n_windows"))
+    is_copy = 100 * (F.col("n_windows") - F.col("n_own")) >= limits.near_copy_percent * F.col("n_windows")
+    others = skew_join(_own_windows(compared), sizes, ["host", "text_hash"]).where(~is_copy)
+    return evident.unionByName(materialize(others.select("host", "text_hash"), "other-originals"))
+
+
+def _evident_originals(measured: DataFrame) -> DataFrame:
+    """The ``host`` and ``text_hash`` of the texts that are the first of their host with nearly all their anchors."""
+    anchors = measured.select("key.host", "text_hash", F.col("anchors").alias("windows"))
+    return _own_windows(anchors).where(F.col("n_own") >= _EVIDENT_ANCHORS).select("host", "text_hash")
+
+
+def _own_windows(texts: DataFrame) -> DataFrame:
+    """As ``n_own``, how many of a text's ``windows`` are in no text of its host with a lesser ``text_hash``."""
+    holders = texts.withColumn("window", F.explode("windows")).groupBy("host", "window")
+    firsts = holders.agg(F.min("text_hash").alias("text_hash"))
+    return firsts.groupBy("host", "text_hash").agg(F.count("*").alias("n_own"))
+
+
+def _anchors(words: Column) -> Column:
+    """Hashes by which a text is known again after edits: of the windows at each part's least and greatest word.
+
+    A short text has none, since a few edits could change them all.
+    """
+    length = (F.size(words) / _ANCHOR_PARTS).cast("int")
+
+    def of_part(number: Column) -> Column:
+        part = F.slice(words, number * length + 1, length)
+        places = [F.array_position(part, pick(part)).cast("int") for pick in (F.array_min, F.array_max)]
+        return F.array(*[_window_hash(words, number * length + place) for place in places])
+
+    parts = F.sequence(F.lit(0), F.lit(_ANCHOR_PARTS - 1))
+    return F.when(length >= 2 * _WINDOW_WORDS, F.flatten(F.transform(parts, of_part)))
+
+
+def _last_start(words: Column) -> Column:
+    return F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(1))
+
+
+def _window_hash(words: Column, start: Column) -> Column:
+    return F.xxhash64(F.slice(words, start, _WINDOW_WORDS))
+
+
+def _texts(documents: DataFrame, host: str) -> DataFrame:
+    return documents.select(_with_host(document_key(), F.col(host)).alias("key"), text_of().alias("text"))
+
+
 def _measures(documents: DataFrame, host: str) -> DataFrame:
-    """All that the verdicts need of a text: its counts, and the hash and length of each normalised line."""
+    """All that the verdicts need of a text: its counts and anchors, and the hash and length of each normalised line."""
     text = F.col("text")
 
     def of_line(words: Column) -> Column:
@@ -122,14 +214,17 @@ def _measures(documents: DataFrame, host: str) -> DataFrame:
             F.length(F.array_join(F.flatten(line_words), "")).cast("bigint").alias("word_chars"),
             let(F.flatten(line_words), _repeated_words).alias("n_repeat_words"),
             F.transform(line_words, of_line).alias("lines"),
+            let(F.transform(F.flatten(line_words), lambda word: F.lower(word)), _anchors).alias("anchors"),
         )
 
-    texts = documents.select(_with_host(document_key(), F.col(host)).alias("key"), text_of().alias("text"))
+    texts = _texts(documents, host)
     counted = with_costly_column(texts, "counts", let(F.transform(F.split(text, "\n"), words_of), of_words))
     return counted.select(
         "key",
         "counts.*",
-        F.xxhash64(text).alias("text_hash"),
+        _total(F.col("counts.lines.chars")).alias("line_chars"),
+        # Its order picks the original among near copies, so it is a digest that any SQL engine has.
+        F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint").alias("text_hash"),
         F.regexp_count(text, F.lit(_SYMBOL)).cast("bigint").alias("n_symbols"),
         let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus).cast("bigint").alias("n_dup_lines"),
     )

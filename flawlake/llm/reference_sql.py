@@ -64,10 +64,33 @@ WITH texts AS (
                  unnest(string_split(body, chr(10))) AS line
           FROM texts)
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+), parts AS (
+    SELECT source, md5(body) AS copy, [lower(word) FOR word IN words] AS lowered, len(words) // 6 AS size,
+           number * size AS passed, lowered[passed + 1:passed + size] AS part
+    FROM texts, range(6) AS numbers(number) WHERE len(words) >= 60
+), anchors AS (
+    SELECT source, copy, passed + list_position(part, word) AS opening, lowered[opening:opening + 4] AS anchor
+    FROM (SELECT *, unnest([list_min(part), list_max(part)]) AS word FROM parts)
+), evident AS (
+    SELECT source, copy FROM (SELECT source, min(copy) AS copy FROM anchors GROUP BY source, anchor)
+    GROUP BY source, copy HAVING count(*) >= 10
+), compared AS (
+    SELECT DISTINCT source, copy, five
+    FROM (SELECT source, md5(body) AS copy,
+                 unnest([lower(array_to_string(words[i:i + 4], ' '))
+                         FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS five
+          FROM texts t ANTI JOIN evident e ON t.source IS NOT DISTINCT FROM e.source AND md5(body) = e.copy)
+), originals(host, original) AS (
+    FROM evident
+    UNION ALL
+    SELECT source, copy
+    FROM (SELECT *, copy > min(copy) OVER (PARTITION BY source, five) AS is_taken FROM compared)
+    GROUP BY source, copy HAVING 100 * count(*) FILTER (is_taken) < 80 * count(*)
 ), judged AS (
-    SELECT *, count(DISTINCT copy) OVER (PARTITION BY source, lower(spaced)) AS sharing,
-           sharing > 5 AND 100 * sharing > 5 * host_documents AS removed
-    FROM lines
+    SELECT *, count(DISTINCT copy) OVER same_line AS sharing, count(DISTINCT original) OVER same_line AS n_originals,
+           n_originals > 10 OR (n_originals > 5 AND 100 * sharing > 5 * host_documents) AS removed
+    FROM lines LEFT JOIN originals ON source IS NOT DISTINCT FROM host AND copy = original
+    WINDOW same_line AS (PARTITION BY source, lower(spaced))
 ), by_lines AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS doubled, count(*) FILTER (removed) AS lost,
            sum(length(spaced)) AS chars, coalesce(sum(length(spaced)) FILTER (NOT removed), 0) AS left_chars

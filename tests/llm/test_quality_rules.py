@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 from flawlake.llm import queries
 from flawlake.llm.quality_rules import apply_quality_rules, judge_quality
 from flawlake.llm.reference_sql import QUALITY_VERDICTS_SQL
@@ -49,3 +51,26 @@ def test_copies_and_rare_lines_of_a_large_host_are_no_boilerplate(spark):
     copies = [(doc_id, prose(1, 20), "web") for doc_id in [None, None, *range(300, 400)]]
     others = [(seed, prose(seed, 20) + f"\n{FOOTER}" * (seed < 10), "web") for seed in range(2, 300) if seed != 100]
     assert_rows(apply_quality_rules(documents(spark, [*copies, *others])), [*copies, *others])
+
+
+def test_a_line_of_many_documents_goes_however_small_their_share(spark):
+    ends = [f"\n{FOOTER}"] * 11 + [f"\n{prose(101, 30)}"] * 10 + [""] * 400
+    bodies = [f"Every page starts with these words: {prose(1000 + number, 60)}" for number in range(len(ends))]
+    rows = [(number, body + end) for number, (body, end) in enumerate(zip(bodies, ends, strict=True))]
+    kept = apply_quality_rules(documents(spark, [*rows, (999, f"tiny\n{FOOTER}")]))
+    assert_rows(kept, [(number, text.removesuffix(f"\n{FOOTER}"), "web") for number, text in rows])
+
+
+@pytest.mark.parametrize("n_others", [20, 3000])
+def test_white_space_and_near_copies_lose_only_the_lines_that_other_documents_share(spark, n_others):
+    def edited(number: int) -> str:
+        lines = [prose(seed, 40).split() for seed in (1, 2, 3)]
+        lines[number % 3][number // 3 : number // 3 + number % 2] = [f"edit{number}"]
+        return "\n".join(map(" ".join, lines))
+
+    spaced = [f"{prose(4, 20)}{' ' * number}\n{prose(5, 20)}" for number in range(30)]
+    extended = [f"{prose(6, 40)}\n{prose(7, 40)}\n{prose(200 + number, 8)}" for number in range(30)]
+    framed = [*map(edited, range(120)), *spaced, *extended, *(prose(300 + number, 20) for number in range(11))]
+    clean = [prose(1000 + number, 20) for number in range(n_others)]
+    kept = apply_quality_rules(documents(spark, enumerate([*(f"{text}\n{FOOTER}" for text in framed), *clean])))
+    assert_rows(kept.select("doc_id", "text"), enumerate([*framed, *clean]))
