@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flawlake.sources.lake import Lake
-from flawlake.sources.partitions import Scope
 from flawlake.streaming.runner import Batch
 
 _BATCH = "batch"
@@ -22,43 +21,21 @@ class UpsertTable:
     partitions are numbered by one checkpoint: a job that starts from a new checkpoint needs a new table.
     """
 
-    def __init__(self, lake: Lake, name: str, columns: str, keys: Sequence[str], fold_every: int = 16) -> None:
-        if fold_every < 2:
-            raise ValueError("A fold needs at least two batches")
+    def __init__(self, lake: Lake, name: str, columns: str, keys: Sequence[str]) -> None:
         self._table = lake.table(name, f"{columns}, {_BATCH} string", partition_by=[_BATCH], sort_by=keys)
-        self._keys, self._fold_every = keys, fold_every
+        self._keys = keys
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        return self._current(self._table.read(missing_ok=True))
+        rows = self._table.read(missing_ok=True)
+        last_first = Window.partitionBy(*self._keys).orderBy(_number().desc())
+        return rows.withColumn("_age", F.rank().over(last_first)).where(F.col("_age") == 1).drop("_age", _BATCH)
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Put rows in the place of all rows with their keys. A repeated batch overwrites itself."""
         if batch.number == 0 and self._table.exists() and not self._table.read().where(_number() > 0).isEmpty():
             raise ValueError(f"{self._table.path} was written by a job with another checkpoint")
         self._table.replace(rows.withColumn(_BATCH, F.lit(str(batch.number))))
-        self._fold_before(batch.number)
-
-    def _fold_before(self, number: int) -> None:
-        """Drop outdated rows: after every 16 batches among those 16, after every 256 among those 256, and so on.
-
-        A row is thus rewritten, and a reader opens partitions, only a logarithmic number of times.
-        """
-        span = 1
-        while number and number % (span * self._fold_every) == 0:
-            span *= self._fold_every
-        if span > 1:
-            rows = self._batches(number - span, number)
-            folded = Scope.of(rows, [_BATCH])
-            last = max((name for (name,) in folded.values), key=int, default="")
-            self._table.rewrite(self._current(rows).withColumn(_BATCH, F.lit(last)), folded)
-
-    def _batches(self, first: int, stop: int) -> DataFrame:
-        return self._table.read_to_change().where(_number().between(first, stop - 1))
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        last_first = Window.partitionBy(*self._keys).orderBy(_number().desc())
-        return rows.withColumn("_age", F.rank().over(last_first)).where(F.col("_age") == 1).drop("_age", _BATCH)
 
 
 def _number() -> Column:

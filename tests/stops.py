@@ -28,6 +28,19 @@ def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *_:
         yield
 
 
+@contextmanager
+def stopped_after(owner: type, method: str) -> Iterator[None]:
+    """The block must end in a failure, raised once a call to the method has done its work."""
+    original = getattr(owner, method)
+
+    def has_run(*args: Any) -> bool:
+        original(*args)
+        return True
+
+    with stopped_at(owner, method, has_run):
+        yield
+
+
 def on_table(name: str) -> Callable[..., bool]:
     """Fits the calls on one table of a lake."""
     return lambda table, *_: table.path.endswith(f"/{name}")

@@ -23,7 +23,7 @@ from flawlake.streaming.runner import Batch, StreamRun
 from flawlake.streaming.upserts import UpsertTable
 from tests.awkward import TODAY, document
 from tests.rows import Record, assert_rows, data_files, frame, write_files, write_rows
-from tests.stops import on_table, stopped_at
+from tests.stops import on_table, stopped_after, stopped_at
 
 
 def deliver(lake: Lake, job: StreamingJob, dataset: str, *rows: Record) -> None:
@@ -69,7 +69,7 @@ def test_a_revision_is_emitted_once_with_its_first_text(lake):
 
 def test_a_repeated_batch_is_counted_once_and_an_old_revision_replaces_nothing(lake):
     land = partial(deliver, lake, advisories.track_current, "advisories")
-    with stopped_at(UpsertTable, "_fold_before"):
+    with stopped_after(UpsertTable, "upsert"):
         land(record(1, "12:00"))
     land(record(2, "09:00"))
     assert_rows(advisories.current_advisories(lake).read(), [("ADV-1", 1, None, at("12:00"), False, 2)])
@@ -79,7 +79,7 @@ def test_a_late_update_joins_two_bursts_even_if_its_batch_is_repeated(lake):
     land = partial(deliver, lake, advisories.track_bursts, "advisories")
     land(record(1, "10:00"), record(2, "11:00"))
     assert advisories.update_bursts(lake).read().count() == 2
-    with stopped_at(UpsertTable, "_fold_before"):
+    with stopped_after(UpsertTable, "upsert"):
         land(record(3, "10:30"))
     land()
     assert_rows(advisories.update_bursts(lake).read(), [("Go", "pkg", at("10:00"), at("11:00"), 3)])
@@ -125,14 +125,24 @@ def test_loose_files_count_however_old_they_are(lake, tmp_path):
     assert_rows(on_the_hour, [("Go", datetime(2025, 3, 1), 1, 0, 0), ("Go", datetime(2024, 1, 1), 1, 1, 0)])
 
 
-def test_upserts_fold_old_batches_and_refuse_another_checkpoint(lake):
+def test_upserts_give_each_keys_last_batch_and_refuse_another_checkpoint(lake):
     columns, expected = "key string, value int", {}
-    table = UpsertTable(lake, "upserts", columns, ["key"], fold_every=2)
+    table = UpsertTable(lake, "upserts", columns, ["key"])
     for number, changes in enumerate([{"a": 1, None: 1}, {}, {"a": 2, "b": 2}, {None: 3}, {"b": 4}]):
         for _ in range(2):
             table.upsert(frame(lake.spark, columns, changes.items()), Batch("first", number))
         expected |= changes
         assert_rows(table.read(), expected.items())
-    assert {file.parent.name for file in data_files(f"{lake.root}/upserts")} == {"batch=3", "batch=4"}
+    assert {file.parent.name for file in data_files(f"{lake.root}/upserts")} == {f"batch={n}" for n in (0, 2, 3, 4)}
     with pytest.raises(ValueError, match="another checkpoint"):
         table.upsert(frame(lake.spark, columns, []), Batch("second", 0))
+
+
+def test_an_upsert_leaves_the_files_of_earlier_batches_alone(lake):
+    columns = "key string, value int"
+    table, written = UpsertTable(lake, "upserts", columns, ["key"]), set()
+    for number in (9, 15, 16, 256):
+        table.upsert(frame(lake.spark, columns, [("a", number)]), Batch("first", number))
+        assert written < data_files(f"{lake.root}/upserts")
+        written = data_files(f"{lake.root}/upserts")
+    assert_rows(table.read(), [("a", 256)])
