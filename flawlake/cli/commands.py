@@ -144,9 +144,10 @@ def migrate(lake: Lake, args: Namespace) -> None:
 
 @_command()
 def compact(lake: Lake, args: Namespace) -> None:
-    """Merge the small files of both published tables."""
+    """Merge the small files of both published tables, and give grown tables of current state more buckets."""
     for table in lake.published.values():
         maintenance.compact(table)
+    derived.rebucket(lake)
 
 
 @_command(Option("name", help="a name for this repair; a stopped repair resumes under the same name"))

@@ -38,6 +38,12 @@ def refresh(lake: Lake, documents: DataFrame) -> None:
     extend_alias_groups(lake, arrived)
 
 
+def rebucket(lake: Lake) -> None:
+    """Give more buckets to the tables of current state that have outgrown theirs."""
+    for table in (current_vulnerabilities, unusable_records, current_fixes, alias_groups):
+        table(lake).rebucket()
+
+
 def store_advisory_records(lake: Lake, documents: DataFrame) -> Scope:
     """Parse located documents into ``lake.advisories``, in the place of their days. Returns the days."""
     documents = documents.where(stored_day().isNotNull())
@@ -82,10 +88,15 @@ def merge_revisions(lake: Lake, advisories: DataFrame) -> None:
     table.merge(current.newer_revisions(stored, advisories), [ID])
 
 
+def unusable_records(lake: Lake) -> KeyedTable:
+    """One row per record that was set aside."""
+    columns = "record_id bigint, id string, modified string, reason string"
+    return lake.keyed_table("unusable_records", columns, ["record_id"])
+
+
 def set_aside_unusable(lake: Lake, advisories: DataFrame) -> KeyedTable:
     """Keep note of the records that no merge can place, and of the ``reason``."""
-    columns = "record_id bigint, id string, modified string, reason string"
-    table = lake.keyed_table("unusable_records", columns, ["record_id"])
+    table = unusable_records(lake)
     table.merge(current.unusable_records(advisories), ["record_id"])
     return table
 

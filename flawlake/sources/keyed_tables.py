@@ -16,14 +16,12 @@ from flawlake.sources.tables import Table
 ROWS_PER_BUCKET_SETTING = "spark.flawlake.rowsPerBucket"
 
 _BUCKET = ("buckets", "bucket")
-# Buckets are split once they hold this many times their share, so a growing table is seldom written whole.
-_OVERFULL = 4
 _LISTED_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that is partitioned by a hash of ``keys``, into more buckets the larger it gets.
+    """A table that is partitioned by a hash of ``keys``, into as many buckets as it needs when written whole.
 
     A bucket is meant for 50,000 rows, or as many as the setting ``spark.flawlake.rowsPerBucket`` says.
     The number of buckets is part of the folder names, so it changes together with the rows.
@@ -49,19 +47,22 @@ class KeyedTable:
             self._laid_out(max(self._buckets(), self._buckets_for(rows.count()))).replace_all(rows)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None) -> None:
-        """See ``Table.merge``. The changed buckets are a sample of all, and tell when the table needs more."""
-        buckets = self._buckets()
-        table = self._laid_out(buckets)
-        if not table.exists():
+        """See ``Table.merge``. A stored table keeps its number of buckets."""
+        table = self._laid_out(self._buckets())
+        if table.exists():
+            table.merge(rows, keys, deletes)
+        else:
             self.replace_all(rows)
-            return
-        changed = table.merge(rows, keys, deletes)
-        needed = self._buckets_for(table.read(changed).count() * buckets / len(changed.values)) if changed.values else 0
-        if needed >= _OVERFULL * buckets:
-            self._laid_out(needed).rewrite(table.read(), Scope(_BUCKET, [*_numbered(buckets), *_numbered(needed)]))
+
+    def rebucket(self) -> None:
+        """Write the whole table again if its rows need more buckets than it has."""
+        buckets, rows = self._buckets(), self.read(missing_ok=True)
+        needed = self._buckets_for(rows.count())
+        if needed > buckets:
+            self._laid_out(needed).rewrite(rows, Scope(_BUCKET, [*_numbered(buckets), *_numbered(needed)]))
 
     def _buckets(self) -> int:
-        """The stored number of buckets, once any split that a stopped job left is finished."""
+        """The stored number of buckets, once any write that a stopped job left is finished."""
         self._laid_out(1).recover()
         folders = FileSystem(self.spark, self.path).find(self.path, "buckets=*")
         return max((int(name.partition("=")[2]) for name in folders), default=1)
