@@ -2,6 +2,9 @@
 
 The model is a logistic regression over the words that a description contains. Most words say nothing
 about the label, so it is regularised towards few of them, and less so the more examples there are.
+
+Every pass of the training collects a gradient as large as the model. So only the hash buckets that the
+examples use get weights, and the executors add up all their gradients before the sum is collected.
 """
 
 from __future__ import annotations
@@ -9,9 +12,9 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from flawlake.functions.records import description
 from flawlake.functions.text import words
 from flawlake.operators.revisions import last_records
 from flawlake.schema import ID
+from flawlake.session import cached
 
 # Words are hashed to features, so none is left out. Every task gets a copy of the model, and where
 # that would exceed this many weights (16 MiB), more words share a feature.
@@ -27,6 +31,7 @@ _MAX_WEIGHTS = 1 << 21
 _FEATURES_PER_WORD = 4
 _LASSO_SHARE = 0.3
 _PASSES = 25
+_FAN_IN = 4
 
 
 def labelled_descriptions(advisories: DataFrame, label: Column, train_before: date) -> DataFrame:
@@ -41,19 +46,28 @@ def labelled_descriptions(advisories: DataFrame, label: Column, train_before: da
 
 
 def train_classifier(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model to rows with ``words`` and ``label``; ``None`` if there are no rows."""
+    """Fit a model for ``classify`` to rows with ``words`` and ``label``; ``None`` if there are no rows."""
     rows, labels = examples.agg(F.count("*"), F.count_distinct("label")).first()
     if not rows:
         return None
     (vocabulary,) = examples.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()
     features = max(1, min(_FEATURES_PER_WORD * vocabulary, _MAX_WEIGHTS // labels))
-    vectorizer = HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=features)
-    indexer = StringIndexer(inputCol="taught", outputCol="class")
-    regression = LogisticRegression(
-        labelCol="class", regParam=1 / math.sqrt(rows), elasticNetParam=_LASSO_SHARE, maxIter=_PASSES
-    )
-    pipeline = Pipeline(stages=[indexer, vectorizer, regression])
-    return pipeline.fit(examples.select("words", F.col("label").alias("taught")))
+    hashing = HashingTF(inputCol="words", outputCol="hashed", binary=True, numFeatures=features)
+    partitions, depth = _summing_tree(examples.rdd.getNumPartitions())
+    hashed = _with_buckets(examples, hashing).select("buckets", F.col("label").alias("taught"))
+    with cached(hashed.repartition(partitions)) as taught:
+        indexer = StringIndexer(inputCol="taught", outputCol="class").fit(taught)
+        # A bucket that no example uses would keep the weight 0. Without any words, one such bucket has to stay.
+        numbering = (
+            CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=features).fit(taught)
+            if vocabulary
+            else CountVectorizerModel.from_vocabulary(["0"], inputCol="buckets", outputCol="features")
+        )
+        regression = LogisticRegression(
+            labelCol="class", regParam=1 / math.sqrt(rows), elasticNetParam=_LASSO_SHARE, maxIter=_PASSES
+        )
+        fitted = regression.setAggregationDepth(depth).fit(numbering.transform(indexer.transform(taught)))
+    return PipelineModel([indexer, hashing, numbering, fitted])
 
 
 def classify(descriptions: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -63,7 +77,24 @@ def classify(descriptions: DataFrame, model: PipelineModel | None) -> DataFrame:
         return descriptions.select(
             ID, "label", unknown.cast("string").alias("predicted"), unknown.cast("double").alias("confidence")
         )
-    indexer, vectorizer, regression = model.stages
+    indexer, hashing, numbering, regression = model.stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    scored = naming.transform(regression.transform(vectorizer.transform(descriptions)))
+    scored = naming.transform(regression.transform(numbering.transform(_with_buckets(descriptions, hashing))))
     return scored.select(ID, "label", "predicted", F.array_max(vector_to_array("probability")).alias("confidence"))
+
+
+def _with_buckets(rows: DataFrame, hashing: HashingTF) -> DataFrame:
+    return hashing.transform(rows).withColumn("buckets", F.unwrap_udt("hashed")["indices"].cast("array<string>"))
+
+
+def _summing_tree(least_partitions: int) -> tuple[int, int]:
+    """A number of partitions and an aggregation depth with which a tree aggregate ends in a single sum.
+
+    Spark collects the last few partial sums as they are. Seven, with a fan-in of four, are still added up to one.
+    """
+    if least_partitions == 1:
+        return 1, 2
+    partitions, depth = 7 * _FAN_IN, 3
+    while partitions < least_partitions:
+        partitions, depth = partitions * _FAN_IN, depth + 1
+    return partitions, depth

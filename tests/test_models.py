@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from flawlake.operators.learning import train_classifier
 from flawlake.plans import models
 from tests.brute_force.advisories import last_records, specific, weaknesses_of
 from tests.rows import Record, write_datasets
@@ -100,3 +101,13 @@ def test_a_word_of_a_single_example_is_learnt(spark, tmp_path):
     data_dir = write_datasets(tmp_path, advisories=[*taught, *others])
     answers = {row[0]: row[2:] for row in models.predict_weakness(spark, data_dir).collect()}
     assert answers["ADV-31"] != answers["ADV-32"]
+
+
+def test_training_collects_a_single_sum_per_pass(spark):
+    examples = spark.range(60, numPartitions=5).selectExpr("array(string(id % 6)) AS words", "string(id % 3) AS label")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    train_classifier(examples)
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    last_stages = filter(None, (tracker.getStageInfo(max(job.stageIds)) for job in jobs))
+    assert {stage.numTasks for stage in last_stages if stage.name.startswith("treeAggregate")} == {1}
