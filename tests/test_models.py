@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.ml import PipelineModel
 
+from flawlake.functions.records import severity_label
+from flawlake.jobs.derived import train_and_classify
 from flawlake.operators.learning import train_classifier
 from flawlake.plans import models
 from tests.brute_force.advisories import last_records, specific, weaknesses_of
-from tests.rows import Record, write_datasets
+from tests.rows import Record, frame, write_datasets
 
 
 def severity_of(record: Record) -> str | None:
@@ -111,3 +114,15 @@ def test_training_collects_a_single_sum_per_pass(spark):
     jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
     last_stages = filter(None, (tracker.getStageInfo(max(job.stageIds)) for job in jobs))
     assert {stage.numTasks for stage in last_stages if stage.name.startswith("treeAggregate")} == {1}
+
+
+def test_a_stored_severity_model_has_no_more_features_than_words(spark, tmp_path):
+    rated = [("remote code execution", "HIGH", 1), ("verbose log", "LOW", 1)] * 4 + [("remote execution", "", 20)]
+    records = [
+        advisory(number, summary, day) | {"database_specific": {"severity": severity}}
+        for number, (summary, severity, day) in enumerate(rated)
+    ]
+    path = str(tmp_path / "model")
+    found = train_and_classify(frame(spark, "advisories", records), severity_label(), date(2025, 2, 15), path)
+    assert [row.predicted for row in found.collect()] == ["HIGH"]
+    assert PipelineModel.load(path).stages[-1].numFeatures <= 5
