@@ -3,8 +3,7 @@
 The model is a logistic regression over the words that a description contains. Most words say nothing
 about the label, so it is regularised towards few of them, and less so the more examples there are.
 
-Every pass of the training collects a gradient as large as the model. So only the hash buckets that the
-examples use get weights, and the executors add up all their gradients before the sum is collected.
+Only the hash buckets that the examples use get weights, and those stay on the executors until the training ends.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ import math
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flawlake.functions.records import description
 from flawlake.functions.text import words
+from flawlake.operators.regression import block_count, fit_regression
 from flawlake.operators.revisions import last_records
 from flawlake.schema import ID
 from flawlake.session import cached
@@ -31,7 +30,6 @@ _MAX_WEIGHTS = 1 << 21
 _FEATURES_PER_WORD = 4
 _LASSO_SHARE = 0.3
 _PASSES = 25
-_FAN_IN = 4
 
 
 def labelled_descriptions(advisories: DataFrame, label: Column, train_before: date) -> DataFrame:
@@ -50,12 +48,12 @@ def train_classifier(examples: DataFrame) -> PipelineModel | None:
     rows, labels = examples.agg(F.count("*"), F.count_distinct("label")).first()
     if not rows:
         return None
-    (vocabulary,) = examples.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()
+    all_words = examples.select(F.explode("words").alias("word"))
+    entries, vocabulary = all_words.agg(F.count("*"), F.approx_count_distinct("word")).first()
     features = max(1, min(_FEATURES_PER_WORD * vocabulary, _MAX_WEIGHTS // labels))
     hashing = HashingTF(inputCol="words", outputCol="hashed", binary=True, numFeatures=features)
-    partitions, depth = _summing_tree(examples.rdd.getNumPartitions())
     hashed = _with_buckets(examples, hashing).select("buckets", F.col("label").alias("taught"))
-    with cached(hashed.repartition(partitions)) as taught:
+    with cached(hashed.repartition(block_count(rows, entries, labels))) as taught:
         indexer = StringIndexer(inputCol="taught", outputCol="class").fit(taught)
         # A bucket that no example uses would keep the weight 0. Without any words, one such bucket has to stay.
         numbering = (
@@ -63,10 +61,8 @@ def train_classifier(examples: DataFrame) -> PipelineModel | None:
             if vocabulary
             else CountVectorizerModel.from_vocabulary(["0"], inputCol="buckets", outputCol="features")
         )
-        regression = LogisticRegression(
-            labelCol="class", regParam=1 / math.sqrt(rows), elasticNetParam=_LASSO_SHARE, maxIter=_PASSES
-        )
-        fitted = regression.setAggregationDepth(depth).fit(numbering.transform(indexer.transform(taught)))
+        numbered = numbering.transform(indexer.transform(taught))
+        fitted = fit_regression(numbered, penalty=1 / math.sqrt(rows), lasso_share=_LASSO_SHARE, passes=_PASSES)
     return PipelineModel([indexer, hashing, numbering, fitted])
 
 
@@ -85,16 +81,3 @@ def classify(descriptions: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 def _with_buckets(rows: DataFrame, hashing: HashingTF) -> DataFrame:
     return hashing.transform(rows).withColumn("buckets", F.unwrap_udt("hashed")["indices"].cast("array<string>"))
-
-
-def _summing_tree(least_partitions: int) -> tuple[int, int]:
-    """A number of partitions and an aggregation depth with which a tree aggregate ends in a single sum.
-
-    Spark collects the last few partial sums as they are. Seven, with a fan-in of four, are still added up to one.
-    """
-    if least_partitions == 1:
-        return 1, 2
-    partitions, depth = 7 * _FAN_IN, 3
-    while partitions < least_partitions:
-        partitions, depth = partitions * _FAN_IN, depth + 1
-    return partitions, depth
