stream_fix_transitions: keep advisory state in a Spark aggregation

Symptom: The stream took 7153 CPU seconds per input GB, 6646 of them in Python.
Evidence: The three stages with the pandas state function took 220 task seconds but only 5 of JVM CPU; Spark builds several pandas objects for each advisory in each batch.
Fix: A streaming aggregation (Spark's internal collect_top_k) remembers two records per advisory, and a window compares each batch with them. Running streams need a new checkpoint and output table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1962 -> 777 s, shuffle 0.09 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 7736 -> 1347 s, shuffle 0.46 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.94 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 1894 -> 788 s, shuffle 0.08 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.45 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -16,8 +16,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flawlake.functions.dates import epoch_micros, from_epoch_micros
@@ -30,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SPAN = ["first_at", "last_at", "updates"]
 _SPANS = "ecosystem string, package_name string, first_at bigint, last_at bigint, updates bigint"
 _RECORD = ["record_id", "day", "has_fix"]
+_RECENCY = ["day", "record_id", "has_fix"]
 
 
 def update_bursts(updates: DataFrame, gap: timedelta) -> DataFrame:
@@ -54,26 +56,32 @@ def update_bursts(updates: DataFrame, gap: timedelta) -> DataFrame:
     return bursts.withColumns({name: from_epoch_micros(F.col(name)) for name in _SPAN[:2]})
 
 
-def fix_transitions(records: DataFrame) -> DataFrame:
-    """The records whose ``has_fix`` differs from that of their advisory's previous one, in ``record_id`` order.
+def with_latest_records(records: DataFrame) -> DataFrame:
+    """Each batch's records that may be a transition, and the two latest that are remembered of each of its advisories.
 
-    A record is stale, and passed over, if an earlier one has a later ``load_date``. An advisory's state
-    is its last record that counts. Batches must come in ``record_id`` order.
+    The latter have a ``place``, 0 for the latest. A batch adds only its last record of an advisory to the
+    state, so one of the two is the last of all earlier batches. The stream must run in update mode.
     """
     narrow = records.select(ID, "record_id", F.unix_date("load_date").alias("day"), F.col("has_fix").cast("int"))
-    changes = (
-        narrow.repartitionByRange(ID, "record_id")
-        .mapInArrow(_ends_of_runs, narrow.schema)
+    ends = narrow.repartitionByRange(ID, "record_id").mapInArrow(_ends_of_runs, narrow.schema).repartition(ID)
+    remembered = (
+        ends.mapInArrow(_last_of_each, narrow.schema)
         .groupBy(ID)
-        .applyInPandasWithState(
-            _follow_advisory,
-            f"{ID} string, record_id bigint, day bigint, has_fix bigint, previous_record_id bigint",
-            "record_id bigint, day bigint, has_fix bigint",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        .agg(InternalFunction.collect_top_k(F.struct(*_RECENCY), 2, reverse=False).alias("latest"))
+        .where(F.size("latest") > 1)
+        .select(ID, F.posexplode("latest").alias("place", "record"))
     )
-    load_date = F.date_from_unix_date(F.col("day").cast("int")).alias("load_date")
+    return ends.unionByName(remembered.select(ID, "record.*", "place"), allowMissingColumns=True)
+
+
+def fix_transitions(records: DataFrame) -> DataFrame:
+    """The records whose ``has_fix`` differs from that of their advisory's previous one, in ``record_id`` order.
+
+    ``records`` is one batch of ``with_latest_records``. A record is stale, and passed over, if an earlier
+    one has a later ``load_date``. Batches must come in ``record_id`` order.
+    """
+    changes = _follow_advisory(records).where(F.col("place").isNull() & (F.col("has_fix") != F.col("had_fix")))
+    load_date = F.date_from_unix_date("day").alias("load_date")
     transition = F.when(F.col("has_fix") == 1, "fix_added").otherwise("fix_removed").alias("transition")
     return changes.select("record_id", ID, load_date, "previous_record_id", transition)
 
@@ -110,13 +118,28 @@ def _ends_of_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from records.filter(counts).filter(np.append(True, differs) | np.append(differs, True)).to_batches()
 
 
-def _follow_advisory(advisory: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    previous, changes = state.get if state.exists else None, []
-    for record in sorted(row for part in parts for row in zip(*(part[name].tolist() for name in _RECORD), strict=True)):
-        if previous is None or record[1] >= previous[1]:
-            if previous is not None and record[2] != previous[2]:
-                changes.append((*advisory, *record, previous[0]))
-            previous = record
-    state.update(previous)
-    if changes:
-        yield pd.DataFrame(changes, columns=[ID, *_RECORD, "previous_record_id"])
+def _last_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The latest record of each advisory in a partition. Its parts are reduced as they come."""
+
+    def latest(records: pa.Table) -> pa.Table:
+        ordered = records.sort_by([(name, "descending") for name in _RECENCY])
+        return ordered.take(pc.index_in(pc.unique(ordered[ID]), ordered[ID]))
+
+    if parts := [latest(pa.table(batch)) for batch in batches]:
+        yield from latest(pa.concat_tables(parts)).to_batches()
+
+
+def _follow_advisory(records: DataFrame) -> DataFrame:
+    """The records that count, remembered ones first, each with the previous one's id and whether that ``had_fix``."""
+    in_order = Window.partitionBy(ID).orderBy(F.desc_nulls_last("place"), *_RECORD)
+    whole, so_far = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, 0))
+    record = F.struct(*_RECENCY)
+    last_of_batch = F.max(F.when(F.col("place").isNull(), record)).over(whole)
+    return (
+        records.withColumn("just_added", F.col("place").eqNullSafe(0) & (record == last_of_batch))
+        .where(~F.col("just_added"))
+        .withColumn("is_stale", F.col("day") < F.max("day").over(so_far))
+        .where(~F.col("is_stale"))
+        .withColumn("previous_record_id", F.lag("record_id").over(in_order))
+        .withColumn("had_fix", F.lag("has_fix").over(in_order))
+    )

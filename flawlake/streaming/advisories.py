@@ -96,8 +96,12 @@ def fix_transitions(lake: Lake) -> Table:
 
 def emit_fix_transitions(lake: Lake, advisories: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append to ``fix_transitions``. Batches must come in ``record_id`` order; inside one, any order will do."""
-    transitions = activity.fix_transitions(identified(advisories).select(ID, *LOAD_ORDER, has_fix().alias("has_fix")))
-    return run.start(transitions, lambda rows, batch: fix_transitions(lake).append(rows, once_as=batch.name))
+    records = identified(advisories).select(ID, *LOAD_ORDER, has_fix().alias("has_fix"))
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        fix_transitions(lake).append(activity.fix_transitions(rows), once_as=batch.name)
+
+    return run.start(activity.with_latest_records(records), store, "update")
 
 
 def inventory_alerts(lake: Lake) -> Table:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from flawlake.operators import activity
 from flawlake.schema import ID
@@ -26,13 +28,19 @@ from tests.rows import Record, assert_rows, data_files, frame, write_files, writ
 from tests.stops import on_table, stopped_after, stopped_at
 
 
-def deliver(lake: Lake, job: StreamingJob, dataset: str, *rows: Record) -> None:
+def deliver(lake: Lake, job: StreamingJob, dataset: str, *rows: Record) -> StreamingQuery:
     """Land rows, if any, and let the job catch up."""
     landing = Path(lake.root) / "landing"
     if rows:
         write_rows(landing / f"{len(list(landing.glob('*')))}.parquet", dataset, rows)
     stream = read_landing(lake.spark, str(landing), DATASETS[dataset])
-    job(lake, stream, StreamRun(f"{lake.root}/checkpoint")).awaitTermination()
+    query = job(lake, stream, StreamRun(f"{lake.root}/checkpoint"))
+    query.awaitTermination()
+    return query
+
+
+def state_operators(query: StreamingQuery) -> set[str]:
+    return {operator.operatorName for operator in query.lastProgress.stateOperators}
 
 
 def record(record_id: int, time: str = "10:00", fixed: str | None = None, day: int = 28) -> Record:
@@ -104,6 +112,30 @@ def test_a_hot_advisory_reaches_its_state_as_a_few_rows(lake):
     assert {path.name for path in Path(lake.root).iterdir()} == {"landing", "checkpoint", "fix_transitions"}
 
 
+def test_an_advisory_is_remembered_as_two_records_of_an_aggregate_however_long_its_history(lake):
+    for first in (0, 100, 200):
+        flapping = [record(number, fixed="1.0.0" if number % 2 else None) for number in range(first, first + 100)]
+        query = deliver(lake, advisories.emit_fix_transitions, "advisories", *flapping)
+    assert state_operators(query) == {"stateStoreSave"}
+    state = lake.spark.read.format("statestore")
+    earlier, later = (state.load(f"{lake.root}/checkpoint", batchId=number).first().value[0] for number in (1, 2))
+    assert len(later) == len(earlier)
+    found = advisories.fix_transitions(lake).read().select("previous_record_id", "record_id")
+    assert_rows(found, pairwise(range(300)))
+
+
+def test_repeated_stale_and_nameless_records_raise_no_transition(lake):
+    land = partial(deliver, lake, advisories.emit_fix_transitions, "advisories")
+    history = [record(1, day=26), record(2, fixed="1.0.0", day=27)]
+    land(*history, *history)
+    land(record(3) | {"id": None}, record(4, fixed="1.0.0") | {"id": None})
+    land(*history)
+    land(record(5, day=25), record(6, fixed="1.0.0", day=26), record(7) | {"id": ""})
+    land(record(8) | {"affected": None}, record(9, fixed="") | {"id": ""}, record(10, fixed="1.0.0", day=27))
+    found = advisories.fix_transitions(lake).read().drop("load_date")
+    assert_rows(found, [(2, "ADV-1", 1, "fix_added"), (8, "ADV-1", 2, "fix_removed"), (9, "", 7, "fix_added")])
+
+
 @pytest.mark.parametrize("step", ["mark_ready", "mark_applied"])
 def test_no_alert_is_lost_or_sent_twice(lake, step):
     inventory = frame(lake.spark, "package_inventory", [(1, "Go", "pkg", "0.1.0"), (2, "Go", "pkg", None)])
