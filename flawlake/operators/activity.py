stream_update_bursts: convert fewer pandas columns per package

Symptom: The stream took 2496 CPU seconds per input GB, 2077 of them in Python.
Evidence: The three state stages took 75 task seconds but only 5 of JVM CPU; a profile of the state call shows pandas converting, checking and assembling five columns for each package, not the merging of bursts.
Fix: A span reaches the state function as one array column, and the result is built from one array with ready labels. The state and its keys are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 960 -> 807 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2747 -> 2081 s, shuffle 0.77 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 966 -> 830 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Inside tasks, times are microseconds and dates are days since 1970.
 _SPAN = ["first_at", "last_at", "updates"]
 _SPANS = "ecosystem string, package_name string, first_at bigint, last_at bigint, updates bigint"
+_BURST_LABELS = pd.Index([*PACKAGE, *_SPAN])
 _RECORD = ["record_id", "day", "has_fix"]
 _RECENCY = ["day", "record_id", "has_fix"]
 
@@ -44,6 +45,8 @@ def update_bursts(updates: DataFrame, gap: timedelta) -> DataFrame:
     timed = updates.select(*PACKAGE, epoch_micros(F.col("modified_at")).alias("time"))
     bursts = (
         timed.mapInArrow(partial(_sum_up_slots, pause=pause), _SPANS)
+        # Spark converts each column to pandas once per package, and also checks and casts each numeric one.
+        .select(*PACKAGE, F.array(*_SPAN).alias("span"))
         .groupBy(*PACKAGE)
         .applyInPandasWithState(
             partial(_join_spans, pause=pause),
@@ -97,12 +100,14 @@ def _sum_up_slots(batches: Iterable[pa.RecordBatch], pause: int) -> Iterator[pa.
 def _join_spans(package: tuple, parts: Iterable[pd.DataFrame], state: GroupState, pause: int) -> Iterator[pd.DataFrame]:
     bursts = np.array(state.get[0] if state.exists else [[], [], []], np.int64)
     for part in parts:
-        spans = np.hstack([bursts, [part[name].to_numpy() for name in _SPAN]])
+        spans = np.hstack([bursts, np.transpose(part["span"].tolist())])
         first, last, updates = spans[:, np.argsort(spans[0])]
         starts = np.flatnonzero(np.append(True, first[1:] - np.maximum.accumulate(last)[:-1] > pause))
         bursts = np.array([first[starts], np.maximum.reduceat(last, starts), np.add.reduceat(updates, starts)])
-    state.update((bursts.tolist(),))
-    yield pd.DataFrame(dict(zip([*PACKAGE, *_SPAN], [*package, *bursts], strict=True)))
+    names, numbers = [[name] * bursts.shape[1] for name in package], bursts.tolist()
+    state.update((numbers,))
+    # Given one array and ready labels, pandas has no types to infer.
+    yield pd.DataFrame(np.array([*names, *numbers], object).T, columns=_BURST_LABELS, dtype=object)
 
 
 def _ends_of_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

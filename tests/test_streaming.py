@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flawlake.operators import activity
 from flawlake.schema import ID
+from flawlake.session import scoped_settings
 from flawlake.sources.datasets import DATASETS
 from flawlake.sources.journal import Journal
 from flawlake.sources.lake import Lake
@@ -24,7 +25,7 @@ from flawlake.streaming.replay import StreamingJob
 from flawlake.streaming.runner import Batch, StreamRun
 from flawlake.streaming.upserts import UpsertTable
 from tests.awkward import TODAY, document
-from tests.rows import Record, assert_rows, data_files, frame, write_files, write_rows
+from tests.rows import Record, assert_rows, data_files, frame, physical_plan, write_files, write_rows
 from tests.stops import on_table, stopped_after, stopped_at
 
 
@@ -93,6 +94,26 @@ def test_a_late_update_joins_two_bursts_even_if_its_batch_is_repeated(lake):
     assert_rows(advisories.update_bursts(lake).read(), [("Go", "pkg", at("10:00"), at("11:00"), 3)])
 
 
+def test_a_package_reaches_its_state_with_one_column_beside_its_key(lake, tmp_path):
+    columns = "ecosystem string, package_name string, modified_at timestamp_ntz"
+    bursts = activity.update_bursts(read_landing(lake.spark, str(tmp_path), columns), advisories.BURST_GAP)
+    assert "FlatMapGroupsInPandasWithState\nInput [3]" in physical_plan(bursts)
+
+
+def test_bursts_count_repeated_records_pass_over_unusable_ones_and_keep_every_microsecond(lake):
+    land = partial(deliver, lake, advisories.track_bursts, "advisories")
+    alone = ["1969-12-31T23:59:59.999999", "2025-02-28T11:00:00.000001", "9999-01-01T00:00:00.000001"]
+    unusable = [{"modified": None}, {"modified": ""}, {"affected": None}, {"affected": [{"package": {"name": "pkg"}}]}]
+    blank = {"affected": [None, {"package": {"name": "", "ecosystem": ""}}]}
+    with scoped_settings(lake.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        land(record(1), record(1), record(2) | blank, *[record(3) | {"modified": f"{time}Z"} for time in alone])
+        land(*[record(4) | fields for fields in unusable])
+        land(record(5, "10:30") | {"id": None})
+    singles = [("Go", "pkg", time, time, 1) for time in map(datetime.fromisoformat, alone)]
+    expected = [("Go", "pkg", at("10:00"), at("10:30"), 3), ("", "", at("10:00"), at("10:00"), 1), *singles]
+    assert_rows(advisories.update_bursts(lake).read(), expected)
+
+
 def test_transitions_survive_a_stop_after_the_state_has_moved_on(lake):
     land = partial(deliver, lake, advisories.emit_fix_transitions, "advisories")
     land(record(1))
