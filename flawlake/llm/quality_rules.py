@@ -116,16 +116,13 @@ def _boilerplate(measured: DataFrame, frequent: DataFrame) -> DataFrame:
     return gathered.select("key", F.col("found.position").alias("removed"), removed_chars)
 
 
-def _frequent_lines(measured: DataFrame, originals: DataFrame, limits: Limits) -> DataFrame:
-    """The ``host`` and ``line_hash`` of each line that is boilerplate."""
-    hosts = measured.groupBy("key.host").agg(F.count_distinct("text_hash").alias("host_documents"))
-    texts = measured.select("key.host", "text_hash", F.col("lines.line_hash").alias("line_hashes"))
+def _frequent_lines(measured: DataFrame, texts: DataFrame, limits: Limits) -> DataFrame:
+    """The ``host`` and ``line_hash`` of each line that is boilerplate. ``texts`` are those of ``_originals``."""
+    hosts = texts.groupBy("host").agg(F.count("*").alias("host_documents"))
     shared = (
-        skew_join(texts, originals.withColumn("is_original", F.lit(True)), ["host", "text_hash"], "left")
-        .select("host", "text_hash", "is_original", F.explode("line_hashes").alias("line_hash"))
-        .distinct()
-        .groupBy("host", "line_hash")
-        .agg(F.count("*").alias("documents"), F.count("is_original").alias("originals"))
+        _lines_once(measured, texts)
+        .groupBy("line_hash", "host")
+        .agg(F.count("*").alias("documents"), F.count_if("is_original").alias("originals"))
     )
     in_several = F.col("originals") > limits.max_line_documents
     in_many = F.col("originals") > limits.max_line_documents_at_any_share
@@ -134,40 +131,62 @@ def _frequent_lines(measured: DataFrame, originals: DataFrame, limits: Limits) -
     return frequent.select("host", "line_hash")
 
 
+def _lines_once(measured: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct line of each distinct text, as ``host``, ``line_hash`` and whether the text ``is_original``.
+
+    Most texts are originals that only one row has. Their lines need no join and are not shuffled here.
+    """
+    key = F.struct("host", F.col("text_hash").alias("mark")).alias("key")
+    copies = texts.where((F.col("n_rows") > 1) | ~F.col("is_original")).select(key, "is_original")
+    rows = measured.select("key.host", "text_hash", F.array_distinct("lines.line_hash").alias("hashes"))
+    suspects, others = screened(rows.select(key, "hashes"), copies)
+    once = suspects.dropDuplicates(["key"]).join(copies, "key", "left").unionByName(others, allowMissingColumns=True)
+    return once.select("key.host", F.explode("hashes").alias("line_hash"), "is_original").fillna({"is_original": True})
+
+
 def _originals(texts: DataFrame, measured: DataFrame, limits: Limits) -> DataFrame:
-    """The ``host`` and ``text_hash`` of the texts that are more than a near copy of others.
+    """Each ``host`` and ``text_hash`` once, with its ``n_rows`` and whether it ``is_original``: more than a near copy.
 
-    Most are known by their anchors. The rest are compared with each other by all their windows.
+    Most originals are known by their anchors. The other texts are compared with each other by all their windows.
     """
-    evident = materialize(_evident_originals(measured), "evident-originals")
-    doubtful = skew_join(measured.select("key", "key.host", "text_hash"), evident, ["host", "text_hash"], "left_anti")
-    doubtful = materialize(doubtful.dropDuplicates(["host", "text_hash"]), "possible-copies")
+    distinct = materialize(_evident_originals(measured), "distinct-texts")
+    doubtful = materialize(distinct.where(~F.col("is_original")).drop("host", "is_original"), "possible-copies")
 
     def windows_of(words: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(words))
         return F.array_distinct(F.transform(starts, lambda start: _window_hash(words, start)))
 
-    suspects, _ = screened(texts, doubtful)
+    suspects, _ = screened(texts.withColumn("key", F.struct("key.host", "key.mark")), doubtful)
     windows = let(words_of(F.lower("text")), windows_of)
     compared = with_costly_column(suspects.join(doubtful, "key"), "windows", windows)
-    compared = materialize(compared.select("host", "text_hash", "windows"), "windows")
-    sizes = compared.select("host", "text_hash", F.size("windows").cast("bigint").alias("n_windows"))
+    compared = materialize(compared.select("key.host", "text_hash", "n_rows", "windows"), "windows")
+    sized = compared.withColumn("n_windows", F.size("windows").cast("bigint"))
+    counted = _own_windows(sized, F.max("n_windows").alias("n_windows"), F.max("n_rows").alias("n_rows"))
     is_copy = 100 * (F.col("n_windows") - F.col("n_own")) >= limits.near_copy_percent * F.col("n_windows")
-    others = skew_join(_own_windows(compared), sizes, ["host", "text_hash"]).where(~is_copy)
-    return evident.unionByName(materialize(others.select("host", "text_hash"), "other-originals"))
+    others = counted.select("host", "text_hash", "n_rows", ((F.col("n_own") > 0) & ~is_copy).alias("is_original"))
+    return distinct.where("is_original").drop("key").unionByName(materialize(others, "compared-texts"))
 
 
 def _evident_originals(measured: DataFrame) -> DataFrame:
-    """The ``host`` and ``text_hash`` of the texts that are the first of their host with nearly all their anchors."""
-    anchors = measured.select("key.host", "text_hash", F.col("anchors").alias("windows"))
-    return _own_windows(anchors).where(F.col("n_own") >= _EVIDENT_ANCHORS).select("host", "text_hash")
+    """Each ``host`` and ``text_hash`` once, with its ``n_rows`` and, as ``key``, the host and mark of one of those.
+
+    ``is_original`` holds for the texts that are the first of their host with nearly all their anchors.
+    """
+    anchors = measured.select("key.host", "key.mark", "text_hash", F.col("anchors").alias("windows"))
+    key = F.struct("host", F.min("mark").alias("mark"))
+    texts = _own_windows(anchors, F.count("mark").alias("n_rows"), key.alias("key"))
+    return texts.withColumn("is_original", F.col("n_own") >= _EVIDENT_ANCHORS).drop("n_own")
 
 
-def _own_windows(texts: DataFrame) -> DataFrame:
-    """As ``n_own``, how many of a text's ``windows`` are in no text of its host with a lesser ``text_hash``."""
+def _own_windows(texts: DataFrame, *aggregates: Column) -> DataFrame:
+    """As ``n_own``, how many of a text's ``windows`` are in no text of its host with a lesser ``text_hash``.
+
+    Each distinct text gets one row. The same shuffle gives it any ``aggregates`` of its rows, which must ignore nulls.
+    """
     holders = texts.withColumn("window", F.explode("windows")).groupBy("host", "window")
     firsts = holders.agg(F.min("text_hash").alias("text_hash"))
-    return firsts.groupBy("host", "text_hash").agg(F.count("*").alias("n_own"))
+    rows = firsts.unionByName(texts.drop("windows"), allowMissingColumns=True)
+    return rows.groupBy("text_hash", "host").agg(F.count("window").alias("n_own"), *aggregates)
 
 
 def _anchors(words: Column) -> Column:
